@@ -1,7 +1,7 @@
 """The DuckDB statements in `sql/`, which state the queries' results independently of Spark.
 
-They read the extract's tables as views of the same names. `@name` in a statement stands for the statement of that
-name, or for the fragment in `sql/parts/`, so that a rule is written once.
+They read the extract's tables as views of the same names. So that a rule is written once, `{{name}}` stands for
+the statement of that name or the fragment in `sql/parts/`, and `{{name x}}` also puts `x` for the fragment's `$1`.
 """
 
 import re
@@ -9,7 +9,7 @@ from importlib.resources import files
 
 _STATEMENTS = files(__package__) / "sql"
 _PARTS = _STATEMENTS / "parts"
-_INCLUDE = re.compile(r"(?<=\()@(\w+)(?=\))")
+_INCLUDE = re.compile(r"\{\{(\w+)((?: [\w.]+)*)\}\}")
 
 
 def names() -> list[str]:
@@ -17,8 +17,9 @@ def names() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _STATEMENTS.iterdir() if entry.is_file())
 
 
-def statement(name: str) -> str:
+def statement(name: str, *arguments: str) -> str:
     """The full text of a statement or fragment."""
     folder = _STATEMENTS if name in names() else _PARTS
     text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: f"\n{statement(include[1])}", text)
+    text = re.sub(r"\$(\d)", lambda placeholder: arguments[int(placeholder[1]) - 1], text)
+    return _INCLUDE.sub(lambda include: f"(\n{statement(include[1], *include[2].split())})", text)
