@@ -1,8 +1,17 @@
 """Expressions on names and email addresses."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The lower-case Latin, Greek and Cyrillic letters that Unicode splits into a base letter and accents.
+_BASE_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x1F00)])
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def outer_words(column: str) -> Column:
     """The first and the last space-separated word, or the only one; null if there is none."""
@@ -14,3 +23,9 @@ def outer_words(column: str) -> Column:
 def email_address(column: str) -> Column:
     """An email in comparable form, trimmed and in lower case; null for junk without an `@`."""
     return F.when(F.col(column).contains("@"), F.lower(F.trim(column)))
+
+
+def fold(text: Column) -> Column:
+    """Text in lower case without accents, whether they were precomposed or combining."""
+    bare = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.regexp_replace(bare, r"[\u0300-\u036f]", "")

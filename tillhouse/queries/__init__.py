@@ -1,6 +1,23 @@
-"""Named jobs and reports on an extract of a warehouse, each a function of `(spark, data_dir)`.
+"""Named jobs and reports, each a function of `(spark, data_dir)`.
 
-`data_dir` holds the tables that `tillhouse.queries.extract` describes, and is only ever read. A job that writes
-does so in a warehouse in scratch space, which makes every query a safe trial run of the real job. Where SQL can
-state a result, `sql/` has an independent DuckDB statement of it under the same name.
+`data_dir` is a warehouse or an extract, as `tillhouse.queries.extract` describes, and is only ever read. A job that
+writes does so in a warehouse in scratch space, which makes every query a safe trial run of the real job. Where SQL
+can state a result, `sql/` has an independent DuckDB statement of it under the same name.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.queries import analytics, exchange, learning, loading, refining, runs, streams, upkeep
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query under the name of its function."""
+    return {
+        name: member
+        for module in (loading, refining, runs, upkeep, exchange, streams, analytics, learning)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,8 @@
-"""An extract: a folder with one Parquet file or folder per table of an existing warehouse.
+"""The input of the named queries: the root of a warehouse, or an extract of another system's.
 
-It holds `customers_raw`, `orders_raw`, `dim_customers` and `fact_orders`, the marts as `old_daily_sales` and
-`old_customer_summary`, and the log of not yet loaded uploads as `stage_lines`.
+An extract is a folder with one Parquet file or folder per table: `customers_raw`, `orders_raw`, `dim_customers`
+and `fact_orders`, the marts as `old_daily_sales` and `old_customer_summary`, and the log of uploads that aren't
+loaded yet as `stage_lines`, each name followed by `.parquet`.
 """
 
 from datetime import datetime
@@ -20,21 +21,29 @@ BACKLOG_RUN = datetime(2025, 7, 8, 6)
 UPLOAD_RUNS = (datetime(2025, 7, 9, 6), datetime(2025, 7, 10, 6))
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the extract keeps the warehouse table, or the upload log, of this name."""
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the warehouse table, or the upload log, of this name lies."""
+    if name in LAYER_OF and files.exists(spark, f"{data_dir}/{LAYER_OF[name]}/{name}"):
+        return Warehouse(spark, data_dir).tables[name].live_paths()
     prefix = "old_" if name in LAYERS["gold"] else ""
-    return f"{data_dir}/{prefix}{name}.parquet"
+    return [f"{data_dir}/{prefix}{name}.parquet"]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A warehouse table, or the upload log, as the extract has it."""
+    """A warehouse table, or the upload log."""
     schema = schemas.UPLOAD_LOG if name == UPLOAD_LOG else LAYERS[LAYER_OF[name]][name]
-    return spark.read.schema(schema).parquet(files.literal(table_path(data_dir, name)))
+    return spark.read.schema(schema).parquet(*map(files.literal, table_paths(spark, data_dir, name)))
+
+
+def adopt(warehouse: Warehouse, data_dir: str, *names: str) -> None:
+    """Let the named tables of a warehouse start from the input's files, without copying them."""
+    for name in names:
+        for path in table_paths(warehouse.spark, data_dir, name):
+            warehouse.tables[name].adopt(path)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse in scratch space. The named tables start from the extract's files, uncopied; others empty."""
+    """A new warehouse in scratch space, in which the named tables start from the input and the others empty."""
     warehouse = Warehouse(spark, scratch_folder(spark))
-    for name in names:
-        warehouse.tables[name].adopt(table_path(data_dir, name))
+    adopt(warehouse, data_dir, *names)
     return warehouse
