@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def at(moment: datetime | None) -> Column:
     """A zoneless literal. A plain `lit` would read the value in the machine's zone."""
-    return F.lit(moment.isoformat(sep=" ") if moment else None).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def day_of(column: str) -> Column:

@@ -21,7 +21,7 @@ def lookup(
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     right = (table if null_safe else complete(table, keys)).withColumnsRenamed(aliases)
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(right, condition, how).drop(*aliases.values())
 
 

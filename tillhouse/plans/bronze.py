@@ -11,24 +11,24 @@ from tillhouse.plans.records import customer_failures, order_failures
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import CUSTOMER_FEED, FEEDS, FILE_IDENTITY, ORDER_FEED, Feed, LandingFolder
+from tillhouse.sources.scratch import cached
 
 _FAILURES = {CUSTOMER_FEED: customer_failures, ORDER_FEED: order_failures}
 
 
-def ingest_feed(warehouse: Warehouse, landing: str, feed: Feed, run_time: datetime) -> bool:
-    """Append the well-formed lines of the feed's files that aren't loaded yet. Returns whether there was a file.
+def ingest_feed(warehouse: Warehouse, landing: str, feed: Feed, run_time: datetime) -> None:
+    """Append the well-formed lines of the feed's files that aren't loaded yet.
 
     The list of files is stored in the same write as their rows, so each upload is loaded once whatever fails.
     """
     folder = LandingFolder(warehouse.spark, landing)
     table = warehouse.tables[feed.table_name]
-    new_files = folder.listing(feed).join(table.receipts(FILE_IDENTITY), FILE_IDENTITY.names, "left_anti")
-    lines = folder.lines(feed, new_files)
-    if lines is None:
-        return False
-    documents = with_document(lines).where(F.col("document").isNotNull()).drop("document")
-    table.append(documents, run_time, receipt=new_files)
-    return True
+    unloaded = folder.listing(feed).join(table.receipts(FILE_IDENTITY), FILE_IDENTITY.names, "left_anti")
+    with cached(unloaded) as new_files:
+        lines = folder.lines(feed, new_files)
+        if lines is not None:
+            documents = with_document(lines).where(F.col("document").isNotNull()).drop("document")
+            table.append(documents, run_time, receipt=new_files.select(*FILE_IDENTITY.names).hint("rebalance"))
 
 
 def ingest(warehouse: Warehouse, landing: str, run_time: datetime) -> None:

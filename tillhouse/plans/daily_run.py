@@ -18,7 +18,7 @@ from tillhouse.plans import bronze, gold, quality, silver
 from tillhouse.plans.records import ConversionError
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
-from tillhouse.sources.landing import FEEDS
+from tillhouse.sources.landing import CUSTOMER_FEED, ORDER_FEED
 
 T = TypeVar("T")
 
@@ -45,8 +45,8 @@ class Retry:
         return step()
 
 
-def _log_milestone(name: str) -> None:
-    log.info("finished %s", name)
+def _log_step(name: str) -> None:
+    log.info("starting %s", name)
 
 
 def run_daily(
@@ -58,37 +58,37 @@ def run_daily(
     strict: bool = False,
     as_written: bool = False,
     retry: Retry = Retry(),
-    on_milestone: Callable[[str], None] = _log_milestone,
+    before_step: Callable[[str], None] = _log_step,
 ) -> list[Row]:
     """Bring all six tables of the warehouse at `root` up to date from a landing folder, creating them if need be.
 
     Returns the quality report, or raises `QualityGateError` with it; failed checks undo nothing. `strict` and
-    `as_written` are passed to the silver steps. `on_milestone` hears of `customers_raw`, `orders_raw`, `silver`,
-    `positions` and `gold` as each is stored, and may stop the run by raising.
+    `as_written` are passed to the silver steps. `before_step` is told each step's name as it is about to start,
+    and may stop the run there by raising.
     """
     warehouse = Warehouse(spark, root)
 
-    def side_by_side(*steps: Callable[[], T]) -> list[T]:
-        return in_parallel(spark, *(partial(retry, step) for step in steps))
+    def perform(name: str, step: Callable[[], T]) -> T:
+        before_step(name)
+        return retry(step)
 
-    retry(warehouse.create)
-    for feed in FEEDS:
-        retry(partial(bronze.ingest_feed, warehouse, landing, feed, run_time))
-        on_milestone(feed.table_name)
+    def side_by_side(**steps: Callable[[], None]) -> None:
+        in_parallel(spark, *(partial(perform, name, step) for name, step in steps.items()))
 
-    # Each silver step probes its change stream and does nothing if it is empty.
+    perform("create_tables", warehouse.create)
     side_by_side(
-        partial(silver.load_customers, warehouse, run_time, strict, as_written),
-        partial(silver.load_orders, warehouse, run_time, strict),
+        ingest_customers=partial(bronze.ingest_feed, warehouse, landing, CUSTOMER_FEED, run_time),
+        ingest_orders=partial(bronze.ingest_feed, warehouse, landing, ORDER_FEED, run_time),
     )
-    on_milestone("silver")
-
-    retry(partial(warehouse.customer_changes.acknowledge, warehouse.dim_customers))
-    retry(partial(warehouse.order_changes.acknowledge, warehouse.fact_orders))
-    on_milestone("positions")
-
+    # Each silver step probes its change stream and does nothing if that is empty.
+    side_by_side(
+        load_customers=partial(silver.load_customers, warehouse, run_time, strict, as_written),
+        load_orders=partial(silver.load_orders, warehouse, run_time, strict),
+    )
+    perform("record_positions", partial(silver.record_positions, warehouse))
     # Even after empty streams, since the previous run may have stopped between silver and gold.
-    side_by_side(partial(gold.refresh_daily_sales, warehouse), partial(gold.refresh_customer_summary, warehouse))
-    on_milestone("gold")
-
-    return retry(partial(quality.enforce, warehouse))
+    side_by_side(
+        refresh_daily_sales=partial(gold.refresh_daily_sales, warehouse),
+        refresh_customer_summary=partial(gold.refresh_customer_summary, warehouse),
+    )
+    return perform("check_quality", partial(quality.enforce, warehouse))

@@ -46,6 +46,12 @@ def load_orders(warehouse: Warehouse, run_time: datetime, strict: bool = False)
         facts.append(unseen_rows(stored, lines, LINE_KEY), run_time, batch.progress)
 
 
+def record_positions(warehouse: Warehouse) -> None:
+    """Move both change streams past what the silver tables hold."""
+    warehouse.customer_changes.acknowledge(warehouse.dim_customers)
+    warehouse.order_changes.acknowledge(warehouse.fact_orders)
+
+
 def apply_customer_loads(versions: DataFrame, records: DataFrame) -> DataFrame:
     """The dimension after each load of customer records was applied in turn, at the load's own time."""
     return CUSTOMERS.apply(versions, records, _ARRIVAL_ORDER, F.col("loaded_at"))

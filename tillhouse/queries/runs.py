@@ -45,21 +45,21 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_times: Sequence[da
     warehouse = trial_warehouse(spark, data_dir)
     for landing, run_time in replay(read(spark, data_dir, UPLOAD_LOG), run_times):
         if run_time == run_times[-1]:
-            _run(warehouse, landing, run_time, stop_after="customers_raw")
-            _run(warehouse, landing, run_time, stop_after="silver")
+            _run(warehouse, landing, run_time, stop_before="ingest_orders")
+            _run(warehouse, landing, run_time, stop_before="record_positions")
         _run(warehouse, landing, run_time)
     _run(warehouse, landing, run_times[-1] + timedelta(days=1))
     return warehouse.control_totals()
 
 
-def _run(warehouse: Warehouse, landing: str, run_time: datetime, stop_after: str | None = None) -> None:
-    def stop_if_due(milestone: str) -> None:
-        if milestone == stop_after:
-            raise _PlannedStop(milestone)
+def _run(warehouse: Warehouse, landing: str, run_time: datetime, stop_before: str | None = None) -> None:
+    def stop_if_due(step: str) -> None:
+        if step == stop_before:
+            raise _PlannedStop(step)
 
     try:
         with suppress(_PlannedStop):
             retry = Retry(pause_seconds=0)
-            run_daily(warehouse.spark, landing, warehouse.root, run_time, retry=retry, on_milestone=stop_if_due)
+            run_daily(warehouse.spark, landing, warehouse.root, run_time, retry=retry, before_step=stop_if_due)
     except QualityGateError as failure:
         log.warning("the run of %s failed: %s", run_time, failure)

@@ -1,18 +1,28 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import re
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
+@lru_cache(maxsize=256)
+def _locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    path_class, configuration = _hadoop(context)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -23,13 +33,13 @@ def literal(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = _locate(spark.sparkContext, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -37,7 +47,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that disappears when the Spark application ends."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = _locate(spark.sparkContext, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     if not file_system.mkdirs(location):
@@ -47,7 +57,7 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -57,7 +67,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file that must not exist yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -67,8 +77,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must still be free."""
-    file_system, source_location = _locate(spark, source)
-    _, target_location = _locate(spark, target)
+    file_system, source_location = _locate(spark.sparkContext, source)
+    _, target_location = _locate(spark.sparkContext, target)
     if file_system.exists(target_location):
         raise FileExistsError(target)
     if not file_system.rename(source_location, target_location):

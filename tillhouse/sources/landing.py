@@ -3,13 +3,17 @@
 Senders reuse names, so a file is identified by path, size and modification time. Spark's file stream source
 remembers paths only and would miss a name that was uploaded again.
 
-A gzip file can be read by one task only, so a large upload may come in volumes: `NAME`, `NAME.volume-1`, and so
-on, each followed by `.gz` if compressed. All of them are recorded under `NAME`.
+An upload normally lies at its own name. There are two exceptions, after which it is still recorded under that name:
+
+- A gzip file can be read by one task only, so a large upload may come in volumes, `NAME.volume-1` and so on, each
+  followed by `.gz` if compressed.
+- Spark takes whatever starts with `_` or `.` for unfinished, and can't read a colon. Such a step of the path is
+  sent percent-encoded behind `%%`.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -18,16 +22,31 @@ from tillhouse.sources import files
 FILE_IDENTITY = StructType().add("path", StringType()).add("size", LongType()).add("modified_micros", LongType())
 
 _VOLUME_MARK = ".volume-"
-_VOLUME_SUFFIX = rf"\Q{_VOLUME_MARK}\E\d+(\.gz)?\z"
+_VOLUME_SUFFIX = r"\.volume-\d+(\.gz)?\z"
+_ESCAPE = "%%"
+_NEEDS_ESCAPE = rf"\A([_.]|{_ESCAPE})|:"
+# Endings that the reader would take for a volume, an unfinished copy, or another compression than gzip.
+_MISLEADING_ENDING = rf"{_VOLUME_SUFFIX}|\._COPYING_\z|\.(?i:bz2|deflate|gzip|lz4|snappy|zstd?|(?-i:(?!gz))gz)\z"
+
 _BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_BESIDE_PATH = 48
+_LISTED = ("location", "size", "modified_micros")
+
+
+def landing_path(file_name: Column, volume: Column) -> Column:
+    """The path below the landing folder for a volume, from 0, of the upload of this name."""
+    steps = F.transform(
+        F.split(file_name, "/"),
+        lambda step: F.when(step.rlike(_NEEDS_ESCAPE), F.concat(F.lit(_ESCAPE), F.url_encode(step))).otherwise(step),
+    )
+    suffix = F.concat(F.lit(_VOLUME_MARK), volume.cast("string"), F.when(file_name.endswith(".gz"), ".gz").otherwise(""))
+    return F.concat_ws("", F.array_join(steps, "/"), F.when((volume > 0) | file_name.rlike(_MISLEADING_ENDING), suffix))
 
 
-def volume_path(file_name: Column, volume: Column) -> Column:
-    """The path of a volume of an upload; volume 0 has the upload's own name."""
-    extension = F.when(file_name.endswith(".gz"), ".gz").otherwise("")
-    numbered = F.concat(file_name, F.lit(_VOLUME_MARK), volume.cast("string"), extension)
-    return F.when(volume == 0, file_name).otherwise(numbered)
+def _upload_name(path: Column) -> Column:
+    def unescaped(step: Column) -> Column:
+        return F.coalesce(F.when(step.startswith(_ESCAPE), F.try_url_decode(F.substr(step, F.lit(3)))), step)
+
+    return F.array_join(F.transform(F.split(F.regexp_replace(path, _VOLUME_SUFFIX, ""), "/"), unescaped), "/")
 
 
 @dataclass(frozen=True)
@@ -56,8 +75,8 @@ class LandingFolder:
         self.path = files.qualify(spark, path)
 
     def listing(self, feed: Feed) -> DataFrame:
-        """The identity of each of the feed's files. No file is opened."""
-        return self._scan(self.spark.read.format("binaryFile")).where(feed.matches("path"))
+        """The identity and absolute `location` of each of the feed's files. No file is opened."""
+        return self._scan("binaryFile", feed)
 
     def lines(self, feed: Feed, wanted: DataFrame) -> DataFrame | None:
         """The `file_name` and `raw_data` of every line of some listed files; None if no file is wanted.
@@ -65,29 +84,28 @@ class LandingFolder:
         Files of other feeds, and files older than all the wanted ones, aren't opened. A file that was replaced
         after it was listed gives no lines, so that its successor isn't loaded under the wrong identity.
         """
-        oldest, size = wanted.agg(F.min("modified_micros"), F.sum(F.octet_length("path") + _BYTES_BESIDE_PATH)).first()
+        oldest, size = wanted.selectExpr("min(modified_micros)", "sum(2 * octet_length(location) + 64)").first()
         if oldest is None:
             return None
+        names = wanted.select(*_LISTED, _upload_name(F.col("path")).alias("file_name"))
         return (
-            self._scan(self.spark.read.format("text"), F.col("value").alias("raw_data"))
-            .where(feed.matches("path") & (F.col("modified_micros") >= oldest))
-            .join(F.broadcast(wanted) if size <= _BROADCAST_BYTES else wanted, FILE_IDENTITY.names, "left_semi")
-            .select(F.regexp_replace("path", _VOLUME_SUFFIX, "").alias("file_name"), "raw_data")
+            self._scan("text", feed, "value AS raw_data")
+            .where(F.col("modified_micros") >= oldest)
+            .join(F.broadcast(names) if size <= _BROADCAST_BYTES else names, list(_LISTED))
+            .select("file_name", "raw_data")
         )
 
-    def _scan(self, reader: DataFrameReader, *columns: Column) -> DataFrame:
+    def _scan(self, file_format: str, feed: Feed, *columns: str) -> DataFrame:
+        # Spark reports paths percent-encoded but leaves `+` alone, which the decoder would turn into a space.
+        path = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(self.path.rstrip('/')) + 2})"
         return (
-            reader.option("recursiveFileLookup", True)
-            .load(files.literal(self.path))
-            .select(
-                self._relative_path().alias("path"),
-                F.col("_metadata.file_size").alias("size"),
-                F.unix_micros("_metadata.file_modification_time").alias("modified_micros"),
+            self.spark.read.load(files.literal(self.path), file_format, recursiveFileLookup=True)
+            .selectExpr(
+                "_metadata.file_path AS location",
+                f"{path} AS path",
+                "_metadata.file_size AS size",
+                "unix_micros(_metadata.file_modification_time) AS modified_micros",
                 *columns,
             )
+            .where(feed.matches("path"))
         )
-
-    def _relative_path(self) -> Column:
-        # Spark reports paths percent-encoded but leaves `+` alone, which the decoder would turn into a space.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self.path.rstrip("/")) + 2))

@@ -22,6 +22,7 @@ Progress = Mapping[str, int | str]
 
 _ROWS = "rows"
 _RECEIPT = "receipt"
+_SCHEMA = "_schema.json"
 
 
 def conform(rows: DataFrame, schema: StructType, run_time: datetime | None = None) -> DataFrame:
@@ -32,13 +33,14 @@ def conform(rows: DataFrame, schema: StructType, run_time: datetime | None = Non
     unknown = sorted(set(rows.columns) - set(schema.names))
     if unknown:
         raise ValueError(f"the table has no column named {', '.join(unknown)}")
-    now = at(run_time) if run_time else F.localtimestamp()
-    defaults = {"loaded_at": now, "start_date": now, "is_current": F.lit(True)}
 
-    def value(name: str) -> Column:
-        return F.col(name) if name in rows.columns else defaults.get(name, F.lit(None))
+    def default(name: str) -> Column:
+        if name in ("loaded_at", "start_date"):
+            return at(run_time) if run_time else F.localtimestamp()
+        return F.lit(True if name == "is_current" else None)
 
-    return rows.select(*(value(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    omitted = {name: default(name) for name in schema.names if name not in rows.columns}
+    return (rows.withColumns(omitted) if omitted else rows).to(schema)
 
 
 @dataclass(frozen=True)
@@ -111,15 +113,20 @@ class Table:
         return [path or self._rows_folder(number) for number, path in self.snapshot().parts.items()]
 
     def retired_paths(self) -> list[str]:
-        """Folders that later writes have replaced. They can be removed once no running job reads them."""
-        numbers = self._versions.numbers()
-        parts = self.snapshot().parts
-        return [self._versions.folder(number) for number in numbers if number not in parts]
+        """Folders of rows that later writes have replaced. They can be removed once no running job reads them."""
+        snapshot = self.snapshot()
+        folders = (self._rows_folder(number) for number in range(1, snapshot.version) if number not in snapshot.parts)
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def create(self) -> None:
-        """Store the empty table, unless it exists."""
-        if not self.snapshot().version:
-            self.append(self._no_rows(self.schema))
+        """Store the empty table with its schema. If the table exists, check that it has this schema."""
+        path = f"{self.path}/{_SCHEMA}"
+        if not files.exists(self.spark, path):
+            draft = self._versions.draft()
+            files.write_text(self.spark, draft, self.schema.json())
+            files.rename(self.spark, draft, path)
+        elif files.read_text(self.spark, path) != self.schema.json():
+            raise ValueError(f"{self.path} holds a table with other columns")
 
     def adopt(self, path: str) -> None:
         """Add existing Parquet files to the table where they lie. They are neither copied nor ever changed."""
@@ -161,8 +168,7 @@ class Table:
         return f"{self._versions.folder(number)}/{_ROWS}"
 
     def _no_rows(self, schema: StructType) -> DataFrame:
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(0).select(*columns).limit(0)
+        return self.spark.read.schema(schema).parquet().limit(0)
 
     def _write_draft(self, rows: DataFrame, run_time: datetime | None = None) -> str:
         draft = self._versions.draft()

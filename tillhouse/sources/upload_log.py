@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import at
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import greatest_per_key
-from tillhouse.sources.landing import volume_path
+from tillhouse.sources.landing import landing_path
 from tillhouse.sources.scratch import scratch_folder
 
 UPLOAD_KEY = ("file_name", "uploaded_at")
@@ -49,7 +49,7 @@ def replay(
 def _land(log: DataFrame, folder: str, lines_per_volume: int) -> None:
     uploads = log.groupBy(*UPLOAD_KEY).agg(F.ceil(F.count("*") / lines_per_volume).alias("volumes"))
     latest = greatest_per_key(uploads, ["file_name"], ["uploaded_at", "volumes"])
-    path = volume_path(F.col("file_name"), F.pmod(F.xxhash64("line_id"), F.col("volumes")))
+    path = landing_path(F.col("file_name"), F.pmod(F.xxhash64("line_id"), F.col("volumes")))
     (
         lookup(log, latest, UPLOAD_KEY, "inner")
         .select(path.alias("path"), "line_id", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
@@ -71,8 +71,6 @@ def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         file_system, root = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
         for path, lines in itertools.groupby(rows, itemgetter(0)):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path!r} would leave the landing folder")
             target = f"{root}/{path}"
             # A retried or speculative task must not write into the same file as its twin.
             draft = f"{root}/_uploading/{uuid.uuid4().hex}"

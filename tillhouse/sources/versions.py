@@ -24,6 +24,7 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = files.qualify(spark, path)
+        self._last_seen: tuple[int, dict] | None = None
 
     def numbers(self) -> list[int]:
         """The published versions, oldest first."""
@@ -36,9 +37,14 @@ class Versions:
 
     def latest(self) -> tuple[int, dict]:
         """The newest version and its note; 0 and an empty note before the first."""
+        # Numbers have no gaps, so one probe spares a listing that grows with every write.
+        if self._last_seen and not files.exists(self.spark, self.folder(self._last_seen[0] + 1)):
+            return self._last_seen
         number = max(self.numbers(), default=0)
-        note = json.loads(files.read_text(self.spark, f"{self.folder(number)}/{_NOTE}")) if number else {}
-        return number, note
+        if not number:
+            return 0, {}
+        self._last_seen = number, json.loads(files.read_text(self.spark, f"{self.folder(number)}/{_NOTE}"))
+        return self._last_seen
 
     def draft(self) -> str:
         """A fresh hidden path to write the next version to."""
@@ -48,3 +54,4 @@ class Versions:
         """Make a draft visible. Raises `FileExistsError` if another writer has taken the number."""
         files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
         files.rename(self.spark, draft, self.folder(number))
+        self._last_seen = number, note
