@@ -58,9 +58,9 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.schema = schema
+        self.schema = schema.toNullable()
         self._versions = Versions(spark, path)
-        self._schema_with_version = StructType([*schema, StructField(VERSION, IntegerType())])
+        self._schema_with_version = StructType([*self.schema, StructField(VERSION, IntegerType())])
 
     @property
     def path(self) -> str:
