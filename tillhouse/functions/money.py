@@ -1,25 +1,32 @@
-"""Exact sums of amounts that are stored as doubles but stand for whole cents."""
+"""Exact arithmetic on amounts that are stored as doubles but stand for whole cents.
 
-from decimal import Decimal
+Results are doubles that stand for whole cents again, so they can be stored and added up further. A double tells
+cents apart up to 70 trillion.
+"""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_MILLION = 1_000_000
-_CENT = Decimal("0.01")
+_MILLION = 1e6
 
 
-def money_sum(column: str = "total_item_cost") -> Column:
-    """Sum amounts exactly, as a decimal with two places; null if the group has no amount.
+def money_sum(amount: Column | str = "total_item_cost", over: WindowSpec | None = None) -> Column:
+    """The sum of a group's amounts, or of those in a window; null if there is none.
 
-    Adding the doubles would make the last digits depend on row order, and casting each row to a decimal is
-    about eight times slower than this. Each amount is split into whole millions and remaining cents, two
-    whole numbers that add up exactly in primitive types, so that not even an absurd amount overflows the sum.
+    Adding the doubles would make the last digits depend on row order, and decimals are several times slower. Each
+    amount is split into whole millions and remaining cents, two whole numbers that add up exactly in primitive
+    types, so that not even an absurd amount overflows the sum.
     """
-    amount = F.col(column)
+    amount = F.col(amount) if isinstance(amount, str) else amount
     millions = F.rint(amount / _MILLION)
-    cents = F.rint((amount - millions * _MILLION) * 100).cast("long")
-    return F.sum(millions).cast("decimal(27,0)") * Decimal(_MILLION) + F.sum(cents) * _CENT
+    cents = F.rint((amount - millions * _MILLION) * 100).try_cast("long")
+    all_millions, all_cents = (F.sum(part).over(over) if over else F.sum(part) for part in (millions, cents))
+    return (all_millions * (100 * _MILLION) + or_zero(all_cents)) / 100
+
+
+def money_times(amount: str, times: Column) -> Column:
+    """An amount taken a whole number of times."""
+    return F.rint(F.col(amount) * 100) * times / 100
 
 
 def or_zero(figure: Column | str) -> Column:

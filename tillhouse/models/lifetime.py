@@ -88,7 +88,7 @@ def _histories(facts: DataFrame, cutoff: date) -> _Histories:
     is_past, is_ahead = age > 0, age.between(1 - HORIZON_DAYS, 0)
 
     def spend_if(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, spend))).cast("double")
+        return or_zero(money_sum(F.when(condition, spend)))
 
     buyers = materialize(
         complete(facts, ["customer_id", "order_date"])

@@ -2,34 +2,38 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.partitioning import pinned, spread
+
 _EXPONENT_FORM = r"\A-?[\d.]+E-?\d+\z"
 
 
-def with_document(rows: DataFrame, text_column: str = "raw_data") -> DataFrame:
-    """Add the variant `document`, which is null unless the text is exactly one valid JSON value.
+def is_json(text_column: str) -> Column:
+    """Whether a text is exactly one valid JSON value, with no field name twice in an object."""
+    return _is_unbroken(_sealed(text_column), text_column)
+
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first element
-    of an array whose second is the text's own hash: the hash arrives in second place only if the text held one
-    value and nothing else. Objects that repeat a field name are invalid too.
+def _sealed(text_column: str) -> Column:
+    """The text parsed as the first element of an array whose second is the text's own hash.
+
+    Spark's parser stops after the first value and ignores the rest. The hash arrives in second place only if the
+    text held one value and nothing else.
     """
-    seal = F.xxhash64(text_column)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    return (
-        # No filter is pushed through a generator, so later filters can't cause a second parse.
-        rows.withColumn("_sealed", F.explode(F.array(sealed)))
-        .withColumn("document", F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant")))
-        .drop("_sealed")
-    )
+    seal = F.xxhash64(text_column).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(","), seal, F.lit("]")))
+
+
+def _is_unbroken(sealed: Column | str, text_column: str) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text_column))
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column to read from a JSON object. Without `convert` it is read as text."""
+    """A column to read from a JSON object, or from the object `within` it. Without `convert` it is text."""
 
     name: str
     convert: Callable[[Column], Column] | None = None
@@ -37,69 +41,103 @@ class Field:
 
     @property
     def path(self) -> str:
-        """The steps from the object to the field, such as `.location.city`."""
-        return f".{self.within}.{self.name}" if self.within else f".{self.name}"
-
-
-@dataclass(frozen=True, eq=False)
-class Node:
-    """A JSON value inside a row's document: the parsed value, its path and the document's text."""
-
-    value: Column
-    path: Column
-    source: Column
-
-    @classmethod
-    def root(cls, text_column: str = "raw_data") -> "Node":
-        """The whole document of rows that went through `with_document`."""
-        return cls(F.col("document"), F.lit("$"), F.col(text_column))
-
-    def array(self, name: str) -> Column:
-        """The elements of an array field; null if it is missing or no array."""
-        return F.try_variant_get(self.value, f"$.{name}", "array<variant>")
-
-    def element(self, name: str, position: Column, value: Column) -> "Node":
-        """One of the elements that `array` returned."""
-        path = F.concat(self.path, F.lit(f".{name}["), position.cast("string"), F.lit("]"))
-        return Node(value, path, self.source)
-
-    def read(self, fields: Sequence[Field]) -> list[Column]:
-        """One typed column per field; null where it is missing, JSON null or unconvertible."""
-        return [
-            (field.convert(self._scalar(field)) if field.convert else self._text(field)).alias(field.name)
-            for field in fields
-        ]
-
-    def failures(self, fields: Sequence[Field]) -> Column:
-        """An array with `field_name` and `bad_value` for each field that is present yet unconvertible."""
-        checks = [
-            F.when(
-                self._scalar(field).isNotNull() & field.convert(self._scalar(field)).isNull(),
-                F.struct(F.lit(field.name).alias("field_name"), self._text(field).alias("bad_value")),
-            )
-            for field in fields
-            if field.convert
-        ]
-        return F.array_compact(F.array(*checks))
-
-    def _scalar(self, field: Field) -> Column:
-        return F.try_variant_get(self.value, f"${field.path}", "string")
-
-    def _text(self, field: Field) -> Column:
-        """A string unescaped, any other value as compact JSON.
-
-        A variant sorts object fields and writes `1.0` as `1`, so the rare values that aren't strings are taken
-        from the document's text. That reader in turn gives long numbers an exponent, which the variant doesn't.
+        """The steps from the object to the field, such as `location.city`."""
+        return f"{self.within}.{self.name}" if self.within else self.name
+
+    def text(self, parent: Column) -> Column:
+        """A string unescaped, any other value as compact JSON; null if it is missing or JSON null."""
+        return (parent[self.within] if self.within else parent)[self.name]
+
+    def value(self, parent: Column) -> Column:
+        """The typed column, which is also null if the value is unconvertible."""
+        text = self.text(parent)
+        return (self.convert(text) if self.convert else text).alias(self.name)
+
+
+def failures(parent: Column, fields: Sequence[Field], line_no: Column) -> Column:
+    """An array with `field_name`, `line_no` and `bad_value` for each field that is present yet unconvertible."""
+    checks = (
+        F.when(
+            field.text(parent).isNotNull() & field.value(parent).isNull(),
+            F.struct(
+                F.lit(field.name).alias("field_name"),
+                line_no.cast("int").alias("line_no"),
+                field.text(parent).alias("bad_value"),
+            ),
+        )
+        for field in fields
+        if field.convert
+    )
+    return F.array_compact(F.array(*checks))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What to read from a kind of document: its own `fields`, and the `element_fields` of one `array` of objects."""
+
+    fields: tuple[Field, ...]
+    array: str | None = None
+    element_fields: tuple[Field, ...] = ()
+    text_column: str = "raw_data"
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the struct `document`, which holds each field as text, from one parse and one walk of the JSON.
+
+        Invalid JSON has no fields, and neither has anything that stands in the place of an object or the array.
         """
-        scalar = self._scalar(field)
-        is_string = F.schema_of_variant(F.try_variant_get(self.value, f"${field.path}", "variant")) == "STRING"
-        as_sent = F.call_function("get_json_object", self.source, F.concat(self.path, F.lit(field.path)))
         return (
-            F.when(is_string | scalar.isNull(), scalar)
-            .when(as_sent.rlike(_EXPONENT_FORM), F.regexp_replace(scalar, r"\A(-?\d+)\z", "$1.0"))
-            .otherwise(as_sent)
+            spread(rows)
+            .withColumn("_sealed", _sealed(self.text_column))
+            .withColumn("_walked", self._walked)
+            .withColumn("_document", self._document)
+            .select(*rows.columns, pinned("_document").alias("document"))
         )
 
+    @cached_property
+    def _walked(self) -> Column:
+        arrays = [f"{self.array}: array<{_as_text(self.element_fields)}>"] if self.array else []
+        document = F.try_variant_get("_sealed", "$[0]", _as_text(self.fields, *arrays))
+        return F.when(_is_unbroken("_sealed", self.text_column), document)
+
+    @cached_property
+    def _document(self) -> Column:
+        """A variant sorts an object's members and writes `1.0` as `1`. Where that may show, the text is read again."""
+        walked, source = F.col("_walked"), F.col(self.text_column)
+        texts = {field: F.array(field.text(walked)) for field in self.fields}
+        as_sent = _as_sent(walked, source, self.fields)
+        if self.array:
+            elements = walked[self.array]
+            texts |= {field: F.coalesce(field.text(elements), F.array()) for field in self.element_fields}
+            sources = F.from_json(source, f"{self.array} array<string>")[self.array]
+            sent_elements = F.zip_with(elements, sources, lambda item, text: _as_sent(item, text, self.element_fields))
+            as_sent = as_sent.withField(self.array, sent_elements)
+
+        all_text = F.concat_ws("", *texts.values())
+        # Digits and the minus sign sort before the colon.
+        may_be_number = F.array_min(F.concat(*(text for field, text in texts.items() if not field.convert))) < ":"
+        return F.when(all_text.contains("{") | all_text.contains("[") | may_be_number, as_sent).otherwise(walked)
+
+
+def _as_text(fields: Sequence[Field], *others: str) -> str:
+    def members(parent: str | None) -> list[str]:
+        return [f"{field.name}: string" for field in fields if field.within == parent]
+
+    parents = dict.fromkeys(field.within for field in fields if field.within)
+    objects = [f"{parent}: struct<{', '.join(members(parent))}>" for parent in parents]
+    return f"struct<{', '.join([*members(None), *objects, *others])}>"
+
+
+def _as_sent(walked: Column, source: Column, fields: Sequence[Field]) -> Column:
+    """An object's fields as its JSON text has them, but without the exponent that this reader gives long numbers."""
+    result = walked
+    for field in fields:
+        found, sent = field.text(walked), F.get_json_object(source, f"$.{field.path}")
+        in_full = F.regexp_replace(found, r"\A(-?\d+)\z", "$1.0")
+        text = F.when(found.isNull(), found).when(sent.rlike(_EXPONENT_FORM), in_full).otherwise(sent)
+        # A number to be converted stays as the variant has it, with all its digits.
+        result = result.withField(field.path, F.when(found < ":", found).otherwise(text) if field.convert else text)
+    return result
+
 
 def with_members(value: Column, **members: Column) -> Column:
     """A variant object with some members set and all others kept. A value that is no object counts as empty."""

@@ -1,27 +1,27 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins that hold up when one key owns a large share of the rows, or one side dwarfs the other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 100 MB as a hash table of 64-bit ids.
-BROADCAST_IDS = 4_000_000
+# A prime, so that ids of any stride spread over all the bits. They fill 4.2 million words, or 32 MB.
+BITMAP_BITS = 2**28 - 57
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join rows, however skewed, to a table with at most one row per key.
+    """Join rows, however skewed, to a table with at most one row per key. Nulls match only if `null_safe`.
 
-    Adaptive execution splits a hot partition only if both inputs come straight from a shuffle. After a plain
-    equi-join to an aggregate on the same keys they don't, and the hot key stays in one task. Null-safe equality
-    partitions by other expressions than the aggregate did, which gives the table a shuffle of its own. Unless
-    `null_safe` is set, the table's null keys are dropped first, so that they still match nothing.
+    Adaptive execution splits a hot partition only if both inputs come straight from a shuffle and nothing after the
+    join relies on its partitioning. An aggregate on the same keys, before or after, would spoil that. Comparing
+    expressions of the keys, instead of the bare columns, gives the join shuffles of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     right = (table if null_safe else complete(table, keys)).withColumnsRenamed(aliases)
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    equal = "`{0}` <=> `{1}`" if null_safe else "greatest(`{0}`, `{0}`) = greatest(`{1}`, `{1}`)"
+    condition = F.expr(" AND ".join(equal.format(*pair) for pair in aliases.items()))
     return rows.join(right, condition, how).drop(*aliases.values())
 
 
@@ -30,13 +30,16 @@ def complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def narrow(stored: DataFrame, batch: DataFrame, id_column: str, limit: int = BROADCAST_IDS) -> DataFrame:
-    """Spare a coming join the stored rows whose integer id isn't in a batch.
+def narrow(stored: DataFrame, batch: DataFrame, id_column: str, bits: int = BITMAP_BITS) -> DataFrame:
+    """Spare a coming join most of the stored rows whose integer id isn't in a batch. No matching row is lost.
 
-    The batch's ids are counted. Up to `limit` they are broadcast and filter the scan, so the large table isn't
-    shuffled. Beyond it all rows are returned, and the caller's own join does the work.
+    The batch's range of ids lets the scan skip files. Its ids are also folded into a bitmap of fixed size, which is
+    broadcast and thins out the rest before any shuffle. The larger the batch, the more strangers get through.
     """
-    ids = complete(batch, [id_column]).select(id_column).distinct()
-    if ids.count() > limit:
-        return stored
-    return stored.join(F.broadcast(ids), id_column, "left_semi").select(*stored.columns)
+    ids = complete(batch, [id_column])
+    lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
+    slot = f"pmod(CAST(`{id_column}` AS BIGINT), {bits})"
+    word, bit = F.expr(f"shiftright({slot}, 6)"), F.expr(f"shiftleft(1L, CAST({slot} % 64 AS INT))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return stored.where(F.col(id_column).between(lowest, highest)).join(F.broadcast(bitmap), is_marked, "left_semi")

@@ -29,12 +29,17 @@ def first_arrivals(source: DataFrame, keys: Sequence[str], arrival: str) -> Data
 
     Merging these at once equals merging the arrivals one after another.
     """
-    firsts = source.groupBy(*keys).agg(F.min(arrival).alias("_first"))
+    firsts = (
+        source.groupBy(*keys)
+        .agg(F.min(arrival).alias("_first"), F.max(arrival).alias("_last"))
+        .where(F.col("_first") != F.col("_last"))
+        .drop("_last")
+    )
     is_first = F.col("_first").isNull() | (F.col(arrival) == F.col("_first"))
     return lookup(source, firsts, keys).where(is_first).drop("_first")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
     """The target after the source's rows have replaced all rows of their keys, or been added.
 
     Keys that the source lacks stay as they are. Without `null_safe` a null key never matches, as in SQL's `MERGE`.

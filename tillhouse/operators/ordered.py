@@ -153,12 +153,17 @@ class OrderedGroups:
         )
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-    """Prepare rows for scans. Without keys the whole table is one group, which is always sliced."""
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sample_from: DataFrame | None = None
+) -> OrderedGroups:
+    """Prepare rows for scans. Without keys the whole table is one group, which is always sliced.
+
+    If the rows are costly to compute, `sample_from` names cheaper ones that have at least their keys.
+    """
     if not keys:
         return OrderedGroups(_slice(rows, order), keys, order)
     group = F.xxhash64(*keys)
-    hot_groups = _hot_groups(rows, group)
+    hot_groups = _hot_groups(rows if sample_from is None else sample_from, group)
     if not hot_groups:
         return OrderedGroups(rows, keys, order)
     is_hot = group.isin(hot_groups)

@@ -52,7 +52,8 @@ class Dimension:
             keyed.withColumns({"start_date": F.col("_applied_at"), "_is_change": F.lit(True)}),
             allowMissingColumns=True,
         )
-        runs = self._runs(entries, ["_is_change", "start_date", *order], ["start_date", "_applied_at"])
+        all_keys = versions.where("is_current").select(self.key).unionByName(keyed.select(self.key))
+        runs = self._runs(entries, ["_is_change", "start_date", *order], ["start_date", "_applied_at"], all_keys)
         return (
             versions.where(~F.col("is_current"))
             .unionByName(current.where(F.col("_applied_at").isNull()).drop("_applied_at"))
@@ -137,8 +138,10 @@ class Dimension:
             {"is_current": F.col("is_current") | reopens, "end_date": F.when(~reopens, F.col("end_date"))}
         )
 
-    def _runs(self, entries: DataFrame, order: Sequence[str], opening: Sequence[str]) -> DataFrame:
-        return ordered_groups(entries, [self.key], [*order, *self.attributes]).runs(self.tracked, opening)
+    def _runs(
+        self, entries: DataFrame, order: Sequence[str], opening: Sequence[str], sample_from: DataFrame | None = None
+    ) -> DataFrame:
+        return ordered_groups(entries, [self.key], [*order, *self.attributes], sample_from).runs(self.tracked, opening)
 
     def _as_versions(self, rows: DataFrame, start: Column, end: Column, *extra: Column) -> DataFrame:
         return rows.select(

@@ -64,7 +64,7 @@ class MonthlyArchive:
                 F.count("*").alias("line_count"),
                 F.count_distinct("order_id").alias("total_orders"),
                 F.sum("qty").alias("units"),
-                money_sum().cast("double").alias("total_revenue"),
+                money_sum().alias("total_revenue"),
                 F.min("loaded_at").alias("first_loaded_at"),
                 F.max("loaded_at").alias("last_loaded_at"),
             )

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.documents import with_document
+from tillhouse.operators.documents import is_json
 from tillhouse.plans.records import customer_failures, order_failures
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
@@ -27,7 +27,7 @@ def ingest_feed(warehouse: Warehouse, landing: str, feed: Feed, run_time: dateti
     with cached(unloaded) as new_files:
         lines = folder.lines(feed, new_files)
         if lines is not None:
-            documents = with_document(lines).where(F.col("document").isNotNull()).drop("document")
+            documents = lines.where(is_json("raw_data"))
             table.append(documents, run_time, receipt=new_files.select(*FILE_IDENTITY.names).hint("rebalance"))
 
 

@@ -14,7 +14,7 @@ from typing import TypeVar
 
 from pyspark.sql import Row, SparkSession
 
-from tillhouse.plans import bronze, gold, quality, silver
+from tillhouse.plans import bronze, catch_up, quality, silver
 from tillhouse.plans.records import ConversionError
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
@@ -62,9 +62,9 @@ def run_daily(
 ) -> list[Row]:
     """Bring all six tables of the warehouse at `root` up to date from a landing folder, creating them if need be.
 
-    Returns the quality report, or raises `QualityGateError` with it; failed checks undo nothing. `strict` and
-    `as_written` are passed to the silver steps. `before_step` is told each step's name as it is about to start,
-    and may stop the run there by raising.
+    Returns the quality report, or raises `QualityGateError` with it; failed checks undo nothing. With `strict`, an
+    unconvertible value fails the run. `as_written` keeps the dimension and the daily mart as plain SQL would.
+    `before_step` is told each step's name as it is about to start, and may stop the run there by raising.
     """
     warehouse = Warehouse(spark, root)
 
@@ -88,7 +88,7 @@ def run_daily(
     perform("record_positions", partial(silver.record_positions, warehouse))
     # Even after empty streams, since the previous run may have stopped between silver and gold.
     side_by_side(
-        refresh_daily_sales=partial(gold.refresh_daily_sales, warehouse),
-        refresh_customer_summary=partial(gold.refresh_customer_summary, warehouse),
+        refresh_daily_sales=partial(catch_up.daily_sales, warehouse, as_written),
+        refresh_customer_summary=partial(catch_up.customer_summary, warehouse),
     )
     return perform("check_quality", partial(quality.enforce, warehouse))

@@ -1,7 +1,6 @@
-"""The two marts: sales per day and lifetime figures per customer.
+"""The two marts, sales per day and lifetime figures per customer, and their refreshes from the facts.
 
-Rows are always recomputed from the facts, never adjusted: distinct counts don't add up across loads, and a
-customer's row can change without a new fact.
+Whatever these jobs refresh, they recompute from all of its facts, so they also mend a mart that was damaged.
 """
 
 from datetime import datetime
@@ -10,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.money import money_sum, or_zero
+from tillhouse.functions.money import money_sum, money_times, or_zero
 from tillhouse.functions.times import at, day_of
 from tillhouse.operators.joins import complete, lookup, narrow
 from tillhouse.operators.merge import match_keys, upsert
 from tillhouse.plans.warehouse import CUSTOMERS, Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import cached, materialize
-from tillhouse.sources.table import Progress, Table, conform
+from tillhouse.sources.table import Progress, Table
 
 REFRESHED_AT = "refreshed_at"
 
@@ -25,39 +24,49 @@ REFRESHED_AT = "refreshed_at"
 def daily_sales(facts: DataFrame) -> DataFrame:
     """Distinct orders and revenue per calendar day. Undated lines form one row."""
     return facts.groupBy(day_of("order_date").alias("sales_date")).agg(
-        F.count_distinct("order_id").alias("total_orders"), money_sum().cast("double").alias("total_revenue")
+        F.count_distinct("order_id").alias("total_orders"), money_sum().alias("total_revenue")
     )
 
 
-def customer_totals(facts: DataFrame) -> DataFrame:
-    """Lifetime figures per non-null customer, with the spend as an exact decimal.
+def customer_totals(facts: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+    """Lifetime figures per non-null customer, optionally on top of the totals `so_far` of other facts.
 
     Joining these rather than the facts to a dimension leaves no hot customer to skew the join.
     """
+    lines = complete(facts, ["customer_id"]).select("customer_id", "total_item_cost", "qty", "order_date", "order_date")
+    shares = lines.toDF(*schemas.CUSTOMER_TOTALS.names)
     return (
-        complete(facts, ["customer_id"])
+        (shares if so_far is None else shares.unionByName(so_far))
         .groupBy("customer_id")
         .agg(
-            money_sum().alias("total_spent"),
-            F.sum("qty").alias("total_items_bought"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
+            money_sum("total_spent").alias("total_spent"),
+            F.sum("total_items_bought").alias("total_items_bought"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
         )
     )
 
 
+def with_current_names(totals: DataFrame, versions: DataFrame) -> DataFrame:
+    """The customer mart's rows: the totals of the customers who have a current row, under that row's name."""
+    names = CUSTOMERS.current(versions, ["name"])
+    return totals.join(names, "customer_id").select(*schemas.CUSTOMER_SUMMARY.names)
+
+
 def customer_summary(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Lifetime figures under the current name, for customers with facts and a current row."""
-    names = CUSTOMERS.current(versions, ["name"]).select("customer_id", "name")
-    return conform(customer_totals(facts).join(names, "customer_id"), schemas.CUSTOMER_SUMMARY)
+    return with_current_names(customer_totals(facts), versions)
 
 
 def customer_summary_as_written(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """What a plain join of facts to current rows gives: each line counts once per current row of its customer."""
     copies = versions.where("is_current").groupBy("customer_id", "name").agg(F.count("*").alias("copies"))
-    multiplied = {name: F.col(name) * F.col("copies") for name in ("total_spent", "total_items_bought")}
-    pairs = customer_totals(facts).join(copies, "customer_id").withColumns(multiplied).drop("copies")
-    return conform(pairs, schemas.CUSTOMER_SUMMARY)
+    multiplied = {
+        "total_spent": money_times("total_spent", F.col("copies")),
+        "total_items_bought": F.col("total_items_bought") * F.col("copies"),
+    }
+    pairs = customer_totals(facts).join(copies, "customer_id").withColumns(multiplied)
+    return pairs.select(*schemas.CUSTOMER_SUMMARY.names)
 
 
 def merge_preview(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -92,7 +101,7 @@ def refresh_daily_sales(warehouse: Warehouse, as_written: bool = False) -> None:
 def refresh_customer_summary(warehouse: Warehouse) -> None:
     """Recompute every customer and upsert them."""
     recomputed = customer_summary(warehouse.fact_orders.read(), warehouse.dim_customers.read())
-    _upsert(warehouse.customer_summary, recomputed, "customer_id")
+    _upsert(warehouse.customer_summary, recomputed, "customer_id", null_safe=False)
 
 
 def rebuild_marts(warehouse: Warehouse) -> None:
@@ -105,30 +114,6 @@ def rebuild_marts(warehouse: Warehouse) -> None:
     )
 
 
-def days_of(lines: DataFrame) -> DataFrame:
-    """The distinct `sales_date` values of some lines."""
-    return lines.select(day_of("order_date").alias("sales_date")).distinct()
-
-
-def refresh_days(warehouse: Warehouse, days: DataFrame, progress: Progress | None = None) -> None:
-    """Recompute and upsert the days in `days_of` some lines."""
-    first_day = days.agg(F.min("sales_date")).first()[0]
-    order_date = F.col("order_date")
-    # The range lets the scan skip old files. The calendar bounds the broadcast.
-    lines = (
-        warehouse.fact_orders.read()
-        .where(order_date.isNull() | (order_date >= F.lit(first_day).cast("timestamp_ntz")))
-        .join(F.broadcast(days), day_of("order_date").eqNullSafe(F.col("sales_date")), "left_semi")
-    )
-    _upsert(warehouse.daily_sales, daily_sales(lines), "sales_date", progress)
-
-
-def refresh_customers(warehouse: Warehouse, touched: DataFrame) -> None:
-    """Recompute and upsert the customers whose `customer_id` occurs in `touched`."""
-    recomputed = _summary_of(warehouse, touched.select("customer_id").distinct())
-    _upsert(warehouse.customer_summary, recomputed, "customer_id")
-
-
 def refresh_touched_days(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Refresh the days with lines loaded after `since`, by default the mart's last position, and return them.
 
@@ -141,8 +126,16 @@ def refresh_touched_days(warehouse: Warehouse, since: datetime | None = None) ->
         .groupBy(day_of("order_date").alias("sales_date"))
         .agg(F.max("loaded_at").alias("touched_at"))
     )
-    days = touched.select("sales_date")
-    refresh_days(warehouse, days, _new_position(touched, since))
+    days, order_date = touched.select("sales_date"), F.col("order_date")
+    first_day, latest = touched.agg(F.min("sales_date"), F.max("touched_at")).first()
+    # The range lets the scan skip old files. The calendar bounds the broadcast.
+    lines = (
+        warehouse.fact_orders.read()
+        .where(order_date.isNull() | (order_date >= F.lit(first_day).cast("timestamp_ntz")))
+        .join(F.broadcast(days), day_of("order_date").eqNullSafe(F.col("sales_date")), "left_semi")
+    )
+    position = _new_position(latest, since)
+    _upsert(warehouse.daily_sales, daily_sales(lines), "sales_date", null_safe=True, progress=position)
     return days
 
 
@@ -161,20 +154,14 @@ def refresh_touched_customers(warehouse: Warehouse, since: datetime | None = Non
         .groupBy("customer_id")
         .agg(F.max("touched_at").alias("touched_at"))
     )
-    recomputed = materialize(_summary_of(warehouse, touched.select("customer_id")))
-    _upsert(warehouse.customer_summary, recomputed, "customer_id", _new_position(touched, since))
+    touched_versions = lookup(versions, touched.select("customer_id"), ["customer_id"], "left_semi")
+    recomputed = materialize(customer_summary(narrow(facts, touched, "customer_id"), touched_versions))
+    mart, latest = warehouse.customer_summary, touched.agg(F.max("touched_at")).first()[0]
+    mart.replace(upsert(mart.read(), recomputed, ["customer_id"]), _new_position(latest, since))
     return recomputed.select("customer_id")
 
 
-def _summary_of(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
-    facts = narrow(warehouse.fact_orders.read(), ids, "customer_id")
-    versions = lookup(warehouse.dim_customers.read(), ids, ["customer_id"], "left_semi")
-    return customer_summary(facts, versions)
-
-
-def _upsert(
-    mart: Table, recomputed: DataFrame, key: str, progress: Progress | None = None, null_safe: bool = True
-) -> None:
+def _upsert(mart: Table, recomputed: DataFrame, key: str, null_safe: bool, progress: Progress | None = None) -> None:
     with cached(recomputed) as source:
         mart.replace(upsert(mart.read(), source, [key], null_safe), progress)
 
@@ -183,6 +170,5 @@ def _refreshed_at(mart: Table) -> datetime:
     return datetime.fromisoformat(mart.snapshot().progress.get(REFRESHED_AT, datetime.min.isoformat()))
 
 
-def _new_position(touched: DataFrame, since: datetime) -> Progress:
-    latest = touched.agg(F.greatest(F.max("touched_at"), at(since))).first()[0]
-    return {REFRESHED_AT: latest.isoformat()}
+def _new_position(latest: datetime | None, since: datetime) -> Progress:
+    return {REFRESHED_AT: max(latest or since, since).isoformat()}

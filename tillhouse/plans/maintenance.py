@@ -29,7 +29,7 @@ def rebuild_from_bronze(warehouse: Warehouse) -> list[Row]:
     def rebuild_dimension() -> None:
         dimension, batch = warehouse.dim_customers, warehouse.customer_changes.everything()
         with cached(customer_records(batch.rows.drop("file_name"))) as records:
-            dimension.replace(silver.apply_customer_loads(dimension.read().limit(0), records), batch.progress)
+            dimension.replace(silver.with_customer_records(dimension.read().limit(0), records), batch.progress)
         warehouse.customer_changes.acknowledge(dimension)
 
     def rebuild_facts() -> None:
@@ -96,7 +96,7 @@ def add_inferred_members(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.min("loaded_at").alias("start_date"),
             F.count("*").alias("waiting_lines"),
-            money_sum().cast("double").alias("waiting_revenue"),
+            money_sum().alias("waiting_revenue"),
         )
     )
     unknown = materialize(buyers.join(dimension.read().select("customer_id").distinct(), "customer_id", "left_anti"))
@@ -117,5 +117,5 @@ def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> None:
     orders = lines.select("order_id").distinct()
     warehouse.fact_orders.rewrite(
         affected=lambda stored: lookup(narrow(stored, orders, "order_id"), orders, ["order_id"], "left_semi"),
-        change=lambda stored: upsert(stored, lines, ["order_id"], null_safe=False),
+        change=lambda stored: upsert(stored, lines, ["order_id"]),
     )

@@ -9,19 +9,23 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import to_integer, to_price, to_time
-from tillhouse.operators.documents import Field, Node, with_document
-
-CUSTOMER_FIELDS = (
-    Field("customer_id", to_integer),
-    Field("name"),
-    Field("email"),
-    Field("city", within="location"),
-    Field("country", within="location"),
-    Field("updated_at", to_time),
+from tillhouse.operators.documents import Field, Layout, failures
+
+CUSTOMER = Layout(
+    fields=(
+        Field("customer_id", to_integer),
+        Field("name"),
+        Field("email"),
+        Field("city", within="location"),
+        Field("country", within="location"),
+        Field("updated_at", to_time),
+    )
+)
+ORDER = Layout(
+    fields=(Field("order_id", to_integer), Field("customer_id", to_integer), Field("order_date", to_time)),
+    array="items",
+    element_fields=(Field("item_name"), Field("price", to_price), Field("qty", to_integer)),
 )
-ORDER_FIELDS = (Field("order_id", to_integer), Field("customer_id", to_integer), Field("order_date", to_time))
-ITEM_FIELDS = (Field("item_name"), Field("price", to_price), Field("qty", to_integer))
-ITEMS = "items"
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -42,14 +46,14 @@ def customer_records(raw: DataFrame, strict: bool = False, keep_text: bool = Fal
     """
     if strict:
         _refuse(customer_failures(raw))
-    return with_document(raw).select(*Node.root().read(CUSTOMER_FIELDS), *(raw.columns if keep_text else _lineage(raw)))
+    passed_on = raw.columns if keep_text else _lineage(raw)
+    return CUSTOMER.parse(raw).select(*_values("document", CUSTOMER.fields), *passed_on)
 
 
 def order_headers(raw: DataFrame) -> DataFrame:
     """One typed row per order document, with its `item_count`. `raw_data` is kept."""
-    order = Node.root()
-    item_count = F.coalesce(F.array_size(order.array(ITEMS)), F.lit(0))
-    return with_document(raw).select(*order.read(ORDER_FIELDS), item_count.alias("item_count"), *raw.columns)
+    item_count = F.coalesce(F.array_size("document.items"), F.lit(0))
+    return ORDER.parse(raw).select(*_values("document", ORDER.fields), item_count.alias("item_count"), *raw.columns)
 
 
 def order_lines(raw: DataFrame, strict: bool = False, keep_empty: bool = False) -> DataFrame:
@@ -60,16 +64,14 @@ def order_lines(raw: DataFrame, strict: bool = False, keep_empty: bool = False)
     """
     if strict:
         _refuse(order_failures(raw))
-    order = Node.root()
-    item = order.element(ITEMS, F.col("line_no"), F.col("item"))
     flatten = F.posexplode_outer if keep_empty else F.posexplode
-    header = F.struct(*order.read(ORDER_FIELDS), order.array(ITEMS).alias(ITEMS))
+    header = F.struct(*_values("document", ORDER.fields), "document.items")
     return (
+        ORDER.parse(raw)
         # Passing the header through a generator converts it once per order instead of once per line.
-        with_document(raw)
-        .select(F.inline(F.array(header)), *raw.columns)
-        .select("*", flatten(ITEMS).alias("line_no", "item"))
-        .select("*", *item.read(ITEM_FIELDS))
+        .select(F.inline(F.array(header)), *_lineage(raw))
+        .select("*", flatten("items").alias("line_no", "item"))
+        .select("*", *_values("item", ORDER.element_fields))
         .select(
             "order_id",
             "customer_id",
@@ -86,31 +88,26 @@ def order_lines(raw: DataFrame, strict: bool = False, keep_empty: bool = False)
 
 def customer_failures(raw: DataFrame) -> DataFrame:
     """The raw customer rows with unconvertible values, which the array `failures` lists."""
-    return _failing(raw, _on_line(Node.root().failures(CUSTOMER_FIELDS), F.lit(None)))
+    return _failing(CUSTOMER.parse(raw), failures(F.col("document"), CUSTOMER.fields, F.lit(None)))
 
 
 def order_failures(raw: DataFrame) -> DataFrame:
     """The raw order rows with unconvertible values, in the header or an item, which the array `failures` lists."""
-    order = Node.root()
-    in_header = _on_line(order.failures(ORDER_FIELDS), F.lit(None))
-    per_item = F.transform(
-        order.array(ITEMS),
-        lambda item, line_no: _on_line(order.element(ITEMS, line_no, item).failures(ITEM_FIELDS), line_no),
-    )
-    return _failing(raw, F.concat(in_header, F.coalesce(F.flatten(per_item), F.array())))
+    in_header = failures(F.col("document"), ORDER.fields, F.lit(None))
+    per_item = F.transform("document.items", lambda item, line_no: failures(item, ORDER.element_fields, line_no))
+    return _failing(ORDER.parse(raw), F.concat(in_header, F.coalesce(F.flatten(per_item), F.array())))
 
 
-def _lineage(raw: DataFrame) -> list[str]:
-    return [column for column in raw.columns if column != "raw_data"]
+def _values(parent: str, fields: Sequence[Field]) -> list[Column]:
+    return [field.value(F.col(parent)) for field in fields]
 
 
-def _on_line(failures: Column, line_no: Column) -> Column:
-    return F.transform(failures, lambda failure: failure.withField("line_no", line_no.cast("int")))
+def _lineage(raw: DataFrame) -> list[str]:
+    return [column for column in raw.columns if column != "raw_data"]
 
 
-def _failing(raw: DataFrame, failures: Column) -> DataFrame:
-    checked = with_document(raw).select(*raw.columns, failures.alias("failures"))
-    return checked.where(F.size("failures") > 0)
+def _failing(parsed: DataFrame, found: Column) -> DataFrame:
+    return parsed.withColumn("failures", found).drop("document").where(F.size("failures") > 0)
 
 
 def _refuse(failing: DataFrame) -> None:

@@ -1,4 +1,9 @@
-"""Turn unconsumed raw documents into customer history and order facts."""
+"""Turn unconsumed raw documents into customer history and order facts.
+
+A batch either counts as a whole at a run's time, or, without a run time, load by load, each at its own `loaded_at`.
+Both take one pass however many loads there are. The batch's progress is stored in the same write as its result, so
+a retry applies nothing twice.
+"""
 
 from datetime import datetime
 
@@ -12,38 +17,25 @@ from tillhouse.operators.merge import first_arrivals, unseen_rows
 from tillhouse.plans.records import customer_records, order_lines
 from tillhouse.plans.warehouse import CUSTOMERS, LINE_KEY, Warehouse
 from tillhouse.sources.scratch import cached
+from tillhouse.sources.table import Table
+from tillhouse.streaming.change_stream import Batch
 
 # A later load wins over an earlier one, whatever the documents' own times say.
 _ARRIVAL_ORDER = ("loaded_at", "updated_at")
 
 
 def load_customers(warehouse: Warehouse, run_time: datetime, strict: bool = False, as_written: bool = False) -> None:
-    """Apply all pending customer documents to the dimension as one batch. A retry applies nothing twice.
-
-    `as_written` reproduces a plain update and insert, duplicate current rows included, for parity with an
-    existing warehouse.
-    """
-    dimension = warehouse.dim_customers
-    batch = warehouse.customer_changes.pending(dimension)
-    if batch.rows.isEmpty():
-        return
-    with cached(customer_records(batch.rows.drop("file_name"), strict)) as records:
-        if as_written:
-            versions = CUSTOMERS.close_and_insert(dimension.read(), records, at(run_time))
-        else:
-            versions = CUSTOMERS.apply(dimension.read(), records, _ARRIVAL_ORDER, at(run_time))
-        dimension.replace(versions, batch.progress)
+    """Probe the customer stream, and apply whatever is pending to the dimension as one batch."""
+    batch = warehouse.customer_changes.pending(warehouse.dim_customers)
+    if not batch.rows.isEmpty():
+        apply_customers(warehouse.dim_customers, batch, run_time, strict, as_written)
 
 
 def load_orders(warehouse: Warehouse, run_time: datetime, strict: bool = False) -> None:
-    """Insert the unseen lines of all pending order documents as one batch. A retry inserts nothing twice."""
-    facts = warehouse.fact_orders
-    batch = warehouse.order_changes.pending(facts)
-    if batch.rows.isEmpty():
-        return
-    with cached(order_lines(batch.rows.select("raw_data"), strict).drop("line_no")) as lines:
-        stored = narrow(facts.read(), lines, "order_id")
-        facts.append(unseen_rows(stored, lines, LINE_KEY), run_time, batch.progress)
+    """Probe the order stream, and merge whatever is pending into the fact table as one batch."""
+    batch = warehouse.order_changes.pending(warehouse.fact_orders)
+    if not batch.rows.isEmpty():
+        insert_lines(warehouse.fact_orders, batch, run_time, strict)
 
 
 def record_positions(warehouse: Warehouse) -> None:
@@ -52,9 +44,35 @@ def record_positions(warehouse: Warehouse) -> None:
     warehouse.order_changes.acknowledge(warehouse.fact_orders)
 
 
-def apply_customer_loads(versions: DataFrame, records: DataFrame) -> DataFrame:
-    """The dimension after each load of customer records was applied in turn, at the load's own time."""
-    return CUSTOMERS.apply(versions, records, _ARRIVAL_ORDER, F.col("loaded_at"))
+def apply_customers(
+    dimension: Table, batch: Batch, run_time: datetime | None = None, strict: bool = False, as_written: bool = False
+) -> None:
+    """Close and open versions. Those that were closed before are set aside once and never written again.
+
+    `as_written` reproduces a plain update and insert, duplicate current rows included, for parity with an
+    existing warehouse.
+    """
+    with cached(customer_records(batch.rows.select("raw_data", "loaded_at"), strict)) as records:
+
+        def change(versions: DataFrame) -> DataFrame:
+            if as_written:
+                return CUSTOMERS.close_and_insert(versions, records, at(run_time))
+            return with_customer_records(versions, records, run_time)
+
+        dimension.revise(change, ~F.col("is_current"), batch.progress)
+
+
+def insert_lines(facts: Table, batch: Batch, run_time: datetime | None = None, strict: bool = False) -> None:
+    """Append the lines whose order and item the fact table lacks. Stored rows are read but never rewritten."""
+    with cached(order_lines(batch.rows.select("raw_data", "loaded_at"), strict).drop("line_no")) as lines:
+        offered = lines.drop("loaded_at") if run_time else first_sent_lines(lines)
+        stored = narrow(facts.read(), lines, "order_id")
+        facts.append(unseen_rows(stored, offered, LINE_KEY), run_time, batch.progress)
+
+
+def with_customer_records(versions: DataFrame, records: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The dimension after a batch of customer records."""
+    return CUSTOMERS.apply(versions, records, _ARRIVAL_ORDER, at(run_time) if run_time else F.col("loaded_at"))
 
 
 def first_sent_lines(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def top_per_city(facts: DataFrame, versions: DataFrame, count: int) -> DataFrame
         .join(CUSTOMERS.current(versions), "customer_id")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
-        .select("country", "city", "place", "customer_id", "name", F.col("total_spent").cast("double"))
+        .select("country", "city", "place", "customer_id", "name", "total_spent")
     )
 
 
@@ -40,7 +40,7 @@ def cohorts(facts: DataFrame) -> DataFrame:
         .agg(money_sum().alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", "month")
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), money_sum("revenue").alias("revenue"))
     )
     last_month = activity.agg(F.max("month")).scalar()
     grid = (
@@ -57,8 +57,8 @@ def cohorts(facts: DataFrame) -> DataFrame:
         "cohort_size",
         active.alias("active_customers"),
         (active / size).alias("retention"),
-        revenue.cast("double").alias("revenue"),
-        (F.sum(revenue).over(months_so_far).cast("double") / size).alias("value_per_customer"),
+        revenue.alias("revenue"),
+        (money_sum(revenue, over=months_so_far) / size).alias("value_per_customer"),
     )
 
 
@@ -70,7 +70,7 @@ def rfm_measures(facts: DataFrame) -> DataFrame:
         .agg(
             F.max(day_of("order_date")).alias("last_day"),
             F.count_distinct("order_id").alias("total_orders"),
-            or_zero(money_sum()).cast("double").alias("total_spent"),
+            or_zero(money_sum()).alias("total_spent"),
         )
     )
     recency = F.datediff(F.lit(buyers.agg(F.max("last_day")).first()[0]), "last_day")
@@ -115,15 +115,13 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
 def revenue_concentration(facts: DataFrame) -> DataFrame:
     """All buyers with a positive spend, highest first, with their running sum and its share of the total."""
     buyers = materialize(_spend(facts).where(F.col("total_spent") > 0))
-    total = buyers.agg(F.sum("total_spent").cast("double")).scalar()
+    total = buyers.agg(money_sum("total_spent")).scalar()
     running = F.col("running_spent").cast("double")
     return (
         ordered_groups(buyers, [], [F.desc("total_spent"), "customer_id"])
-        .scan(place=row_number(), running_spent=running_sum(F.col("total_spent")))
+        .scan(place=row_number(), running_spent=running_sum(F.col("total_spent").cast("decimal(38,2)")))
         .rows()
-        .select(
-            "customer_id", "place", F.col("total_spent").cast("double"), running, (running / total).alias("running_share")
-        )
+        .select("customer_id", "place", "total_spent", running, (running / total).alias("running_share"))
     )
 
 
@@ -146,7 +144,7 @@ def identity_clusters(versions: DataFrame, facts: DataFrame) -> DataFrame:
         .select("customer_id", F.coalesce("root", "customer_id").alias("cluster_id"), "total_spent")
     )
     clusters = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), or_zero(F.sum("total_spent")).cast("double").alias("cluster_spent")
+        F.count("*").alias("cluster_size"), or_zero(money_sum("total_spent")).alias("cluster_spent")
     )
     return lookup(members.drop("total_spent"), clusters, ["cluster_id"])
 

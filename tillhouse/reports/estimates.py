@@ -67,7 +67,7 @@ def order_value_quantiles(facts: DataFrame, percents: Sequence[int]) -> DataFram
     return (
         complete(facts, ["order_id", "order_date", "total_item_cost"])
         .groupBy("order_id")
-        .agg(F.min("order_date").alias("order_date"), money_sum().cast("double").alias("value"))
+        .agg(F.min("order_date").alias("order_date"), money_sum().alias("value"))
         .groupBy(month_of("order_date").alias("sales_month"))
         .agg(
             F.count("*").alias("total_orders"),

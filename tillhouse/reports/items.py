@@ -23,7 +23,7 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             or_zero(F.sum("qty")).alias("units"),
-            or_zero(money_sum()).cast("double").alias("revenue"),
+            or_zero(money_sum()).alias("revenue"),
         )
         .withColumn("previous_revenue", F.when(follows_on, F.lag("revenue").over(months_of_item)))
     )

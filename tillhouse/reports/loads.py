@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, or_zero
-from tillhouse.operators.documents import with_document
+from tillhouse.operators.documents import is_json
 from tillhouse.operators.joins import lookup, narrow
 from tillhouse.operators.json_paths import count_paths
 from tillhouse.operators.ordered import ordered_groups, row_number
+from tillhouse.operators.partitioning import pinned, spread
 from tillhouse.plans.records import order_lines
 from tillhouse.plans.warehouse import LINE_KEY
 from tillhouse.sources.landing import CUSTOMER_FEED, ORDER_FEED
@@ -96,8 +97,8 @@ def order_reconciliation(raw: DataFrame, facts: DataFrame) -> DataFrame:
             F.count_if(is_line).alias("lines_offered"),
             F.count_if(is_known).alias("lines_known"),
             F.count_if(is_line & ~is_known).alias("lines_new"),
-            or_zero(money_sum("known_amount")).cast("double").alias("revenue_known"),
-            or_zero(money_sum("new_amount")).cast("double").alias("revenue_new"),
+            or_zero(money_sum("known_amount")).alias("revenue_known"),
+            or_zero(money_sum("new_amount")).alias("revenue_new"),
         )
     )
 
@@ -109,7 +110,7 @@ def resend_conflicts(raw: DataFrame, facts: DataFrame) -> DataFrame:
     offered_keys = lines.select(*LINE_KEY).distinct()
     stored = materialize(lookup(narrow(facts.drop("loaded_at"), lines, "order_id"), offered_keys, LINE_KEY, "left_semi"))
     per_key = stored.groupBy(*LINE_KEY).agg(
-        F.count("*").alias("stored_lines"), money_sum().cast("double").alias("stored_total")
+        F.count("*").alias("stored_lines"), money_sum().alias("stored_total")
     )
     resent = lookup(lines, per_key, LINE_KEY, "inner")
     return lookup(resent, stored.select(*whole_line).distinct(), whole_line, "left_anti", null_safe=True)
@@ -117,8 +118,8 @@ def resend_conflicts(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _with_line_kind(log: DataFrame) -> DataFrame:
     kind = (
-        F.when(F.col("document").isNotNull(), "good")
+        F.when(is_json("line_text"), "good")
         .when(F.col("line_text").rlike(r"\A[ \t]*\z"), "blank")
         .otherwise("bad")
     )
-    return with_document(log, "line_text").withColumn("kind", kind).drop("document")
+    return spread(log).withColumn("kind", pinned(kind))

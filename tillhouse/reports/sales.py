@@ -1,9 +1,11 @@
 """Sales by order, day and place."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum, or_zero
+from tillhouse.functions.money import money_sum, money_times, or_zero
 from tillhouse.functions.times import day_of
 from tillhouse.operators.as_of import with_valid_version
 from tillhouse.operators.joins import complete, lookup
@@ -22,20 +24,45 @@ def timeline(daily_mart: DataFrame) -> DataFrame:
 
 
 def order_totals(facts: DataFrame) -> DataFrame:
-    """One row per order, flagging lines that disagree on customer or date and items that are listed twice."""
-    return (
-        complete(facts, ["order_id"])
+    """One row per order, flagging lines that disagree on customer or date and items that are listed twice.
+
+    Counting distinct values in the same aggregate would shuffle every line three times. Few orders repeat an item
+    or span several loads, so these are found separately and joined on.
+    """
+    lines = complete(facts, ["order_id"])
+    repeats = (
+        complete(lines, ["item_name"])
+        .groupBy("order_id", "item_name")
+        .count()
+        .where(F.col("count") > 1)
         .groupBy("order_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("order_date").alias("order_date"),
-            F.count("*").alias("line_count"),
-            F.sum("qty").alias("units"),
-            money_sum().cast("double").alias("order_total"),
-            F.count_distinct("loaded_at").alias("loads"),
-            (~F.min("customer_id").eqNullSafe(F.max("customer_id"))).alias("customer_conflict"),
-            (~F.min("order_date").eqNullSafe(F.max("order_date"))).alias("date_conflict"),
-            (F.count("item_name") - F.count_distinct("item_name")).alias("repeated_lines"),
+        .agg(F.sum(F.col("count") - 1).alias("repeated_lines"))
+    )
+    loads = lines.groupBy("order_id").agg(F.count_distinct("loaded_at").alias("loads")).where(F.col("loads") != 1)
+    orders = lines.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("order_date").alias("order_date"),
+        F.count("*").alias("line_count"),
+        F.sum("qty").alias("units"),
+        money_sum().alias("order_total"),
+        (~F.min("customer_id").eqNullSafe(F.max("customer_id"))).alias("customer_conflict"),
+        (~F.min("order_date").eqNullSafe(F.max("order_date"))).alias("date_conflict"),
+    )
+    return (
+        orders.join(loads, "order_id", "left")
+        .join(repeats, "order_id", "left")
+        .fillna({"loads": 1, "repeated_lines": 0})
+        .select(
+            "order_id",
+            "customer_id",
+            "order_date",
+            "line_count",
+            "units",
+            "order_total",
+            "loads",
+            "customer_conflict",
+            "date_conflict",
+            "repeated_lines",
         )
     )
 
@@ -60,12 +87,12 @@ def mart_reconciliation(facts: DataFrame, versions: DataFrame) -> DataFrame:
         "anonymous_revenue": F.when(is_anonymous, revenue),
         "orphan_revenue": F.when(~is_anonymous & ~is_matched, revenue),
         "matched_revenue": F.when(is_matched, revenue),
-        "double_counted_revenue": F.when(F.col("copies") > 1, revenue * (F.col("copies") - 1)),
+        "double_counted_revenue": F.when(F.col("copies") > 1, money_times("revenue", F.col("copies") - 1)),
     }
     return (
         lookup(per_customer, copies, ["customer_id"])
         .groupBy("sales_date")
-        .agg(*(or_zero(F.sum(share)).cast("double").alias(name) for name, share in shares.items()))
+        .agg(*(or_zero(money_sum(share)).alias(name) for name, share in shares.items()))
     )
 
 
@@ -90,9 +117,9 @@ def restatements(facts: DataFrame) -> DataFrame:
         F.row_number().over(loads_so_far).alias("revision"),
         F.datediff(day_of("loaded_at"), "sales_date").alias("days_after"),
         "added_lines",
-        F.col("added_revenue").cast("double").alias("added_revenue"),
+        "added_revenue",
         F.sum(or_zero("new_orders")).over(loads_so_far).alias("total_orders"),
-        F.sum("added_revenue").over(loads_so_far).cast("double").alias("total_revenue"),
+        money_sum("added_revenue", over=loads_so_far).alias("total_revenue"),
     )
 
 
@@ -113,7 +140,7 @@ def anomalies(facts: DataFrame) -> DataFrame:
         _zero_filled(daily)
         .withColumn("earlier", F.collect_list("revenue").over(earlier_weeks))
         .withColumn("expected_revenue", median)
-        .select("sales_date", "line_count", revenue.cast("double"), expected.cast("double"), verdict.alias("verdict"))
+        .select("sales_date", "line_count", "revenue", "expected_revenue", verdict.alias("verdict"))
     )
 
 
@@ -133,12 +160,12 @@ def trend(facts: DataFrame) -> DataFrame:
     )
     daily = _zero_filled(sales.join(buyers, "sales_date", "left").join(new_buyers, "sales_date", "left"))
     year_so_far = Window.partitionBy(F.year("sales_date")).orderBy("sales_date")
-    return trailing(daily, "sales_date", {"revenue_7d": (7, F.sum("revenue").over)}).select(
+    return trailing(daily, "sales_date", {"revenue_7d": (7, partial(money_sum, "revenue"))}).select(
         "sales_date",
         "total_orders",
-        F.col("revenue").cast("double"),
-        F.col("revenue_7d").cast("double"),
-        F.sum("revenue").over(year_so_far).cast("double").alias("revenue_ytd"),
+        "revenue",
+        "revenue_7d",
+        money_sum("revenue", over=year_so_far).alias("revenue_ytd"),
         "new_buyers",
         (F.col("buyers") - F.col("new_buyers")).alias("returning_buyers"),
     )
@@ -155,7 +182,7 @@ def rollup_by_location(facts: DataFrame, versions: DataFrame) -> DataFrame:
         .agg(money_sum().alias("revenue"))
         .join(homes, "customer_id")
         .rollup("country", "city")
-        .agg(level.alias("level"), F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"))
+        .agg(level.alias("level"), F.count("*").alias("buyers"), money_sum("revenue").alias("revenue"))
     )
     orders = (
         lookup(lines.select("customer_id", "order_id"), homes, ["customer_id"], "inner")
@@ -171,7 +198,7 @@ def rollup_by_location(facts: DataFrame, versions: DataFrame) -> DataFrame:
         .agg(
             or_zero(F.sum("orders")).alias("total_orders"),
             or_zero(F.sum("buyers")).alias("buyers"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
+            money_sum("revenue").alias("total_revenue"),
         )
     )
 

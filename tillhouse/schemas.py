@@ -54,3 +54,5 @@ CUSTOMER_SUMMARY = _schema(
     first_order_date=TimestampNTZType(),
     last_order_date=TimestampNTZType(),
 )
+
+CUSTOMER_TOTALS = StructType([field for field in CUSTOMER_SUMMARY if field.name != "name"])

@@ -34,6 +34,8 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
 
     Every job runs to its end before the first failure is raised, so none is still writing afterwards.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

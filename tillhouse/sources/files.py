@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import re
+import urllib.parse
 from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -37,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, given percent-encoded as `DataFrame.inputFiles` reports it."""
+    file_system, location = _locate(spark.sparkContext, urllib.parse.unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark.sparkContext, folder)

@@ -6,18 +6,22 @@ progress thus change together, which is what makes a retry safe. Nothing is ever
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.functions.times import at
+from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.versions import VERSION, Versions
 
+# The versions whose rows make up a table; an adopted one maps to the outside path of its files.
+Parts = Mapping[int, str | None]
+# How far the writer of a table has come in each of its inputs.
 Progress = Mapping[str, int | str]
 
 _ROWS = "rows"
@@ -47,10 +51,38 @@ def conform(rows: DataFrame, schema: StructType, run_time: datetime | None = Non
 class Snapshot:
     """A table at one version."""
 
-    version: int
-    # The versions whose rows make up the table; an adopted one maps to the outside path of its files.
-    parts: Mapping[int, str | None]
-    progress: Progress
+    version: int = 0
+    parts: Parts = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
+    # The parts that `Table.revise` has set aside for good.
+    settled: Collection[int] = ()
+    # The last version that did more than add rows.
+    last_rewrite: int = 0
+
+    def up_to(self, version: int) -> Parts:
+        """The parts written up to and including a version."""
+        return {number: path for number, path in self.parts.items() if number <= version}
+
+    def after(self, version: int) -> Parts:
+        """The parts written after a version."""
+        return {number: path for number, path in self.parts.items() if number > version}
+
+    def only_grew_since(self, version: int) -> bool:
+        """Whether all rows of an earlier version are still there, in the same parts."""
+        return self.last_rewrite <= version
+
+    def followed_by(
+        self, retired: Collection[int] = (), progress: Progress | None = None, adopted: str | None = None
+    ) -> "Snapshot":
+        """The next version, which adds one part and may retire others."""
+        number = self.version + 1
+        return Snapshot(
+            version=number,
+            parts={**{part: path for part, path in self.parts.items() if part not in retired}, number: adopted},
+            progress={**self.progress, **(progress or {})},
+            settled=[part for part in self.settled if part not in retired],
+            last_rewrite=number if retired else self.last_rewrite,
+        )
 
 
 class Table:
@@ -69,15 +101,19 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """The table as it is now."""
-        version, note = self._versions.latest()
-        parts = {int(number): path for number, path in note.get("parts", {}).items()}
-        return Snapshot(version, parts, note.get("progress", {}))
+        _, note = self._versions.latest()
+        return Snapshot(**{**note, "parts": {int(number): path for number, path in note.get("parts", {}).items()}})
 
-    def read(self) -> DataFrame:
-        """All rows. Later writes don't affect the returned DataFrame."""
-        return self.read_parts(self.snapshot().parts).drop(VERSION)
+    def has_reached(self, versions: Mapping[str, int]) -> bool:
+        """Whether the table was written from at least these versions of its inputs."""
+        progress = self.snapshot().progress
+        return all(progress.get(name, 0) >= version for name, version in versions.items())
 
-    def read_parts(self, parts: Mapping[int, str | None]) -> DataFrame:
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """All rows, or those of some parts. Later writes don't affect the returned DataFrame."""
+        return self.read_parts(self.snapshot().parts if parts is None else parts).drop(VERSION)
+
+    def read_parts(self, parts: Parts) -> DataFrame:
         """The rows of some parts, with the `version` that wrote each."""
         frames = [
             self.spark.read.schema(self.schema).parquet(files.literal(path)).withColumn(VERSION, F.lit(number))
@@ -135,7 +171,7 @@ class Table:
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
         if path not in base.parts.values():
-            self._publish(self._versions.draft(), base, adopted=path)
+            self._publish(self._versions.draft(), base.followed_by(adopted=path))
 
     def append(
         self,
@@ -145,24 +181,44 @@ class Table:
         receipt: DataFrame | None = None,
     ) -> None:
         """Add rows by column name. A `receipt` says where they came from and is stored in the same step."""
-        base = self.snapshot()
-        draft = self._write_draft(rows, run_time)
-        if receipt is not None:
-            receipt.write.parquet(f"{draft}/{_RECEIPT}")
-        self._publish(draft, base, progress=progress)
+        base, draft = self.snapshot(), self._versions.draft()
+        contents = {_ROWS: conform(rows, self.schema, run_time)} | ({} if receipt is None else {_RECEIPT: receipt})
+        in_parallel(self.spark, *(partial(part.write.parquet, f"{draft}/{name}") for name, part in contents.items()))
+        self._publish(draft, base.followed_by(progress=progress))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap the whole content for rows that may be computed from the table itself."""
         base = self.snapshot()
-        self._publish(self._write_draft(rows), base, retired=base.parts, progress=progress)
+        self._publish(self._write_draft(rows), base.followed_by(base.parts, progress))
 
     def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass only the parts in which `affected` finds rows through `change`, leaving the others as they lie."""
         base = self.snapshot()
         found = affected(self.read_parts(base.parts)).select(VERSION).distinct().collect()
         parts = {row[VERSION]: base.parts[row[VERSION]] for row in found}
-        draft = self._write_draft(change(self.read_parts(parts).drop(VERSION)))
-        self._publish(draft, base, retired=parts)
+        self._publish(self._write_draft(change(self.read(parts))), base.followed_by(parts))
+
+    def revise(self, change: Callable[[DataFrame], DataFrame], is_settled: Column, progress: Progress) -> None:
+        """Pass the rows that can still change through `change`.
+
+        Settled rows move to a part that no later revision reads, so the cost doesn't grow with the table's past.
+        """
+        base = self.snapshot()
+        open_parts = {number: path for number, path in base.parts.items() if number not in base.settled}
+        rows, is_settled = self.read(open_parts), is_settled.eqNullSafe(True)
+        if not open_parts:
+            self.append(change(rows), progress=progress)
+            return
+        settled, changed = in_parallel(
+            self.spark,
+            lambda: self._write_draft(rows.where(is_settled)),
+            lambda: self._write_draft(change(rows.where(~is_settled))),
+        )
+        # The settled rows take a version's number now, but join the table only together with the changed ones.
+        number = base.version + 1
+        self._publish(settled, replace(base, version=number))
+        with_settled = replace(base.followed_by(), settled=[*base.settled, number])
+        self._publish(changed, with_settled.followed_by(open_parts, progress))
 
     def _rows_folder(self, number: int) -> str:
         return f"{self._versions.folder(number)}/{_ROWS}"
@@ -170,20 +226,10 @@ class Table:
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet().limit(0)
 
-    def _write_draft(self, rows: DataFrame, run_time: datetime | None = None) -> str:
+    def _write_draft(self, rows: DataFrame) -> str:
         draft = self._versions.draft()
-        conform(rows, self.schema, run_time).write.parquet(f"{draft}/{_ROWS}")
+        conform(rows, self.schema).write.parquet(f"{draft}/{_ROWS}")
         return draft
 
-    def _publish(
-        self,
-        draft: str,
-        base: Snapshot,
-        retired: Collection[int] = (),
-        progress: Progress | None = None,
-        adopted: str | None = None,
-    ) -> None:
-        number = base.version + 1
-        kept = {part: path for part, path in base.parts.items() if part not in retired}
-        note = {"parts": {**kept, number: adopted}, "progress": {**base.progress, **(progress or {})}}
-        self._versions.publish(draft, number, note)
+    def _publish(self, draft: str, snapshot: Snapshot) -> None:
+        self._versions.publish(draft, snapshot.version, asdict(snapshot))

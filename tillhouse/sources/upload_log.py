@@ -4,15 +4,18 @@ Rows that share name and time are one upload. Replaying a log puts a landing fol
 run found it, so that past runs can be repeated on real files.
 """
 
+import gzip
 import itertools
 import posixpath
 import urllib.parse
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,9 @@ from tillhouse.sources.landing import landing_path
 from tillhouse.sources.scratch import scratch_folder
 
 UPLOAD_KEY = ("file_name", "uploaded_at")
-LINES_PER_VOLUME = 500_000
+LINES_PER_VOLUME = 100_000
+
+_GZIP_LEVEL = 1
 
 
 def next_run(run_times: Sequence[datetime]) -> Column:
@@ -67,18 +72,23 @@ def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     scheme, _, location = folder.partition(":")
     uri = f"{'s3' if scheme == 's3a' else scheme}:{urllib.parse.quote(location, safe='/:@')}"
 
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["path"])
+            lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
+            yield from zip(runs.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
-        for path, lines in itertools.groupby(rows, itemgetter(0)):
+        for path, contents in itertools.groupby(pieces(batches), itemgetter(0)):
             target = f"{root}/{path}"
             # A retried or speculative task must not write into the same file as its twin.
             draft = f"{root}/_uploading/{uuid.uuid4().hex}"
             for location in (draft, target):
                 file_system.create_dir(posixpath.dirname(location))
-            compression = "gzip" if path.endswith(".gz") else None
-            with file_system.open_output_stream(draft, compression, buffer_size=1 << 20) as stream:
-                stream.writelines(map(itemgetter(1), lines))
+            with file_system.open_output_stream(draft, compression=None) as file:
+                with gzip.open(file, "wb", _GZIP_LEVEL) if path.endswith(".gz") else nullcontext(file) as stream:
+                    stream.writelines(map(itemgetter(1), contents))
             file_system.move(draft, target)
             yield pa.record_batch({"path": [path]})
 

@@ -96,8 +96,8 @@ class ChangeStream:
 
     def _read_from(self, start: Position) -> Batch:
         snapshot = self.table.snapshot()
-        parts = {number: path for number, path in snapshot.parts.items() if number > start.version}
-        return Batch(self._after(self.table.read_parts(parts), start), {self.name: snapshot.version})
+        rows = self.table.read_parts(snapshot.after(start.version))
+        return Batch(self._after(rows, start), {self.name: snapshot.version})
 
     def _start(self, target: Table | None) -> Position:
         position = self.position()

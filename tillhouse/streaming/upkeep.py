@@ -1,101 +1,81 @@
 """Keep silver and gold up to date as loads arrive, instead of once a day.
 
 A load is appended to its raw table in one step, so a micro-batch always holds whole loads. Each counts at its own
-`loaded_at`, however many are read at once. The silver tables record the same progress as under the daily job, so
-the two can take turns on one warehouse, and a replayed micro-batch is never applied twice.
+`loaded_at`, however many are read at once. The tables record the same progress as under the daily job, so the two
+can take turns on one warehouse, and a replayed micro-batch is never applied twice.
 """
 
-import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import narrow
-from tillhouse.operators.merge import unseen_rows
-from tillhouse.plans import gold, silver
-from tillhouse.plans.records import customer_records, order_lines
-from tillhouse.plans.warehouse import LINE_KEY, Warehouse
-from tillhouse.sources import files
-from tillhouse.sources.scratch import cached
+from tillhouse.plans import catch_up, silver
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import in_parallel
+from tillhouse.streaming.change_stream import ChangeStream
 from tillhouse.streaming.running import writer
 
-Step = Callable[[Warehouse, DataFrame], None]
+Consumer = Callable[[Warehouse, DataFrame], None]
 
 
 def maintain_dimension(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
     """Apply the customer stream to the Type 2 dimension."""
-    return [_follow_customers(warehouse, "dim_customers", interval)]
+    return _follow(warehouse, "dim_customers", interval, {warehouse.customer_changes: _apply_customers})
 
 
 def maintain_facts(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
     """Insert the order stream's lines that neither the fact table nor an earlier load has."""
-    return [_follow_orders(warehouse, "fact_orders", interval)]
+    return _follow(warehouse, "fact_orders", interval, {warehouse.order_changes: _insert_lines})
 
 
 def maintain_daily_sales(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
-    """Maintain the facts and recompute the days that each micro-batch touches. The first start refreshes all."""
-    job = "daily_sales"
-    if _is_first_start(warehouse, job):
-        gold.refresh_daily_sales(warehouse)
-    return [_follow_orders(warehouse, job, interval, _refresh_days)]
+    """Maintain the facts, and fold each micro-batch's new lines into the daily mart, however late they are."""
+    return _follow(warehouse, "daily_sales", interval, {warehouse.order_changes: _insert_lines}, catch_up.daily_sales)
 
 
 def maintain_customer_summary(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
-    """Maintain both silver tables and recompute the customers that either stream touches.
+    """Maintain both silver tables, each from its own position, and the customer mart when either stream has data.
 
-    Every silver write is followed by a refresh from the latest state of both tables, so it doesn't matter which
-    stream runs ahead. The first start refreshes all customers.
+    The mart is always brought up to the latest state of both tables, so it doesn't matter which stream runs ahead.
     """
-    job = "customer_summary"
-    if _is_first_start(warehouse, job):
-        gold.refresh_customer_summary(warehouse)
-    single_writer = threading.Lock()
+    consumers = {warehouse.customer_changes: _apply_customers, warehouse.order_changes: _insert_lines}
+    return _follow(warehouse, "customer_summary", interval, consumers, catch_up.customer_summary)
 
-    def refresh(warehouse: Warehouse, touched: DataFrame) -> None:
-        with single_writer:
-            gold.refresh_customers(warehouse, touched)
 
-    return [_follow_customers(warehouse, job, interval, refresh), _follow_orders(warehouse, job, interval, refresh)]
-
-
-def _is_first_start(warehouse: Warehouse, job: str) -> bool:
-    return not files.exists(warehouse.spark, warehouse.checkpoint(job))
-
-
-def _follow_customers(warehouse: Warehouse, job: str, interval: str | None, *afterwards: Step) -> StreamingQuery:
-    records = customer_records(warehouse.customers_raw.read_stream().drop("file_name"))
-    return _follow(warehouse, records, f"{job}/customers", interval, _apply_customers, *afterwards)
-
-
-def _follow_orders(warehouse: Warehouse, job: str, interval: str | None, *afterwards: Step) -> StreamingQuery:
-    lines = order_lines(warehouse.orders_raw.read_stream().drop("file_name"))
-    return _follow(warehouse, lines, f"{job}/orders", interval, _insert_lines, *afterwards)
-
-
-def _follow(warehouse: Warehouse, stream: DataFrame, name: str, interval: str | None, *steps: Step) -> StreamingQuery:
+def _follow(
+    warehouse: Warehouse,
+    job: str,
+    interval: str | None,
+    consumers: Mapping[ChangeStream, Consumer],
+    refresh_mart: Callable[[Warehouse], None] | None = None,
+) -> list[StreamingQuery]:
     def handle(micro_batch: DataFrame, _batch_id: int) -> None:
-        with cached(micro_batch) as rows:
-            for step in steps:
-                step(warehouse, rows)
-
-    return writer(stream, warehouse.checkpoint(name), interval).foreachBatch(handle).start()
-
-
-def _apply_customers(warehouse: Warehouse, records: DataFrame) -> None:
-    dimension = warehouse.dim_customers
-    if batch := warehouse.customer_changes.pending_among(records, dimension):
-        dimension.replace(silver.apply_customer_loads(dimension.read(), batch.rows), batch.progress)
-    warehouse.customer_changes.acknowledge(dimension)
-
-
-def _insert_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    facts = warehouse.fact_orders
-    if batch := warehouse.order_changes.pending_among(lines, facts):
-        stored = narrow(facts.read(), batch.rows, "order_id")
-        facts.append(unseen_rows(stored, silver.first_sent_lines(batch.rows), LINE_KEY), progress=batch.progress)
-    warehouse.order_changes.acknowledge(facts)
-
-
-def _refresh_days(warehouse: Warehouse, lines: DataFrame) -> None:
-    gold.refresh_days(warehouse, gold.days_of(lines))
+        steps = (
+            partial(consume, warehouse, micro_batch.where(F.col("source") == source.name).drop("source"))
+            for source, consume in consumers.items()
+        )
+        in_parallel(warehouse.spark, *steps)
+        if refresh_mart:
+            refresh_mart(warehouse)
+
+    # With nothing pending, no micro-batch may come that would bring an outdated mart up to date.
+    if refresh_mart and not any(source.has_data() for source in consumers):
+        refresh_mart(warehouse)
+    streams = (source.table.read_stream().withColumn("source", F.lit(source.name)) for source in consumers)
+    documents = reduce(DataFrame.unionByName, streams).drop("file_name")
+    return [writer(documents, warehouse.checkpoint(job), interval).foreachBatch(handle).start()]
+
+
+def _apply_customers(warehouse: Warehouse, documents: DataFrame) -> None:
+    if batch := warehouse.customer_changes.pending_among(documents, warehouse.dim_customers):
+        silver.apply_customers(warehouse.dim_customers, batch)
+    warehouse.customer_changes.acknowledge(warehouse.dim_customers)
+
+
+def _insert_lines(warehouse: Warehouse, documents: DataFrame) -> None:
+    if batch := warehouse.order_changes.pending_among(documents, warehouse.fact_orders):
+        silver.insert_lines(warehouse.fact_orders, batch)
+    warehouse.order_changes.acknowledge(warehouse.fact_orders)
