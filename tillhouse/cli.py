@@ -95,10 +95,19 @@ def _check(warehouse: Warehouse, options: Namespace) -> None:
     _print_report(quality.enforce(warehouse))
 
 
-def _refresh(warehouse: Warehouse, _: Namespace) -> None:
-    """Refresh only the days and customers that were touched since the last such refresh."""
-    gold.refresh_touched_days(warehouse)
-    gold.refresh_touched_customers(warehouse)
+def _refresh(warehouse: Warehouse, options: Namespace) -> None:
+    """Recompute both marts from the facts and upsert them."""
+    if options.touched:
+        gold.refresh_touched_days(warehouse)
+        gold.refresh_touched_customers(warehouse)
+    else:
+        gold.refresh_daily_sales(warehouse)
+        gold.refresh_customer_summary(warehouse)
+
+
+def _compact(warehouse: Warehouse, _: Namespace) -> None:
+    """Merge the small files that frequent loads leave in the silver tables."""
+    maintenance.compact_silver(warehouse)
 
 
 def _rebuild(warehouse: Warehouse, _: Namespace) -> None:
@@ -144,9 +153,8 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 def _retired(warehouse: Warehouse, _: Namespace) -> None:
     """List the folders that later writes have replaced, for a clean-up job to remove."""
-    for table in warehouse.tables.values():
-        for path in table.retired_paths():
-            print(path)
+    for path in warehouse.retired_paths():
+        print(path)
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
@@ -191,7 +199,7 @@ def _parser() -> ArgumentParser:
         loader.add_argument("landing", help="folder that senders upload to")
         loader.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     run.add_argument("--strict", action="store_true", help="fail on an unconvertible value instead of storing null")
-    run.add_argument("--as-written", action="store_true", help="keep history by a plain update and insert")
+    run.add_argument("--as-written", action="store_true", help="give plain SQL's results, double counting included")
     run.add_argument("--retries", type=int, default=Retry.times)
     run.add_argument("--retry-pause", type=float, default=Retry.pause_seconds, metavar="SECONDS")
 
@@ -201,7 +209,10 @@ def _parser() -> ArgumentParser:
 
     command("backlog", _backlog)
     command("check", _check).add_argument("--quarantine", action="store_true", help="also store the offending rows")
-    command("refresh", _refresh)
+    command("refresh", _refresh).add_argument(
+        "--touched", action="store_true", help="only the days and customers touched since the last such refresh"
+    )
+    command("compact", _compact)
     command("rebuild", _rebuild)
     command("rollback", _rollback).add_argument("run_time", type=datetime.fromisoformat, help="the last run to keep")
     command("repair-history", _repair_history)

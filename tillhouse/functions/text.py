@@ -28,4 +28,5 @@ def email_address(column: str) -> Column:
 def fold(text: Column) -> Column:
     """Text in lower case without accents, whether they were precomposed or combining."""
     bare = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_replace(bare, r"[\u0300-\u036f]", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.regexp_replace(bare, r"[\u0300-\u036f]", ""))

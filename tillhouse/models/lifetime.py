@@ -84,34 +84,40 @@ def value_forecast(facts: DataFrame, cutoff: date) -> Evaluated:
 def _histories(facts: DataFrame, cutoff: date) -> _Histories:
     """Both views from one pass. Summing by day first leaves even the hottest account one row per day."""
     earlier = cutoff - timedelta(days=HORIZON_DAYS)
-    age, spend = F.datediff("seen_from", "day"), F.col("spend")
-    is_past, is_ahead = age > 0, age.between(1 - HORIZON_DAYS, 0)
-
-    def spend_if(condition: Column) -> Column:
-        return or_zero(money_sum(F.when(condition, spend)))
-
     buyers = materialize(
         complete(facts, ["customer_id", "order_date"])
         .groupBy("customer_id", day_of("order_date").alias("day"))
         .agg(money_sum().alias("spend"))
-        .withColumn("seen_from", F.explode(F.lit([earlier, cutoff])))
-        .groupBy("seen_from", "customer_id")
-        .agg(
-            F.min(F.when(is_past, age)).alias("recency"),
-            F.max(age).alias("tenure"),
-            F.count_if(is_past).alias("visits"),
-            F.count_if(age.between(1, HORIZON_DAYS)).alias("recent_visits"),
-            F.count_if(age.between(1, 2 * HORIZON_DAYS)).alias("fairly_recent_visits"),
-            spend_if(is_past).alias("lifetime_spend"),
-            spend_if(age.between(1, HORIZON_DAYS)).alias("previous_spend"),
-            spend_if(is_ahead).alias("actual_spend"),
-            F.bool_or(is_ahead).alias("ordered_again"),
-        )
+        .groupBy("customer_id")
+        .agg(F.array(_seen_from(earlier), _seen_from(cutoff)).alias("views"))
+        .select("customer_id", F.inline("views"))
         .where(F.col("visits") > 0)
     )
     return _Histories(buyers.where(F.col("seen_from") == earlier), buyers.where(F.col("seen_from") == cutoff))
 
 
+def _seen_from(day: date) -> Column:
+    """Aggregate a buyer's days into features of the time before a day, and outcomes of the horizon from it."""
+    age = F.datediff(F.lit(day), "day")
+    is_past, is_recent, is_ahead = age > 0, age.between(1, HORIZON_DAYS), age.between(1 - HORIZON_DAYS, 0)
+
+    def spend_if(condition: Column) -> Column:
+        return or_zero(money_sum(F.when(condition, F.col("spend"))))
+
+    return F.struct(
+        F.lit(day).alias("seen_from"),
+        F.min(F.when(is_past, age)).alias("recency"),
+        F.max(age).alias("tenure"),
+        F.count_if(is_past).alias("visits"),
+        F.count_if(is_recent).alias("recent_visits"),
+        F.count_if(age.between(1, 2 * HORIZON_DAYS)).alias("fairly_recent_visits"),
+        spend_if(is_past).alias("lifetime_spend"),
+        spend_if(is_recent).alias("previous_spend"),
+        spend_if(is_ahead).alias("actual_spend"),
+        F.bool_or(is_ahead).alias("ordered_again"),
+    )
+
+
 def _learn_propensity(past: DataFrame) -> Column:
     """Logistic regression on how recently, how long and how often a buyer has ordered."""
     buyers, repeaters = past.agg(F.count("*"), F.count_if("ordered_again")).first()

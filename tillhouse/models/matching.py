@@ -6,11 +6,12 @@ evidence:
 
 - `address`: the same email address, ignoring case, accents, dots and a `+tag`;
 - `mailbox_and_city`: the same city, and the same mailbox name at any provider;
-- `rare_city`: the same city, where that city is so small and the name so rare that chance is unlikely.
+- `rare_name_in_city`: the same city, where that city is so small and the name so rare that chance is unlikely.
 
 Names are similar if they agree, ignoring case, accents, punctuation, middle names and word order, after dropping
-at most one letter from each. Every rule is thus an equality of keys. The accounts of a key are linked to its first
-account and never compared with one another, so even a key held by millions costs only linear work.
+at most one letter from each. Every rule is thus an equality of keys, which travel as 64-bit hashes. The accounts of a
+key are linked to its first account and never compared with one another, so even a key held by millions costs only
+linear work.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,12 @@ from tillhouse.functions.text import email_address, fold, outer_words
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.merge import greatest_per_key
+from tillhouse.operators.partitioning import pinned, spread
 from tillhouse.sources.scratch import materialize
 
-# A city counts as evidence if fewer than this many bearers of the name are expected in it by chance.
-MAX_COINCIDENCE = 0.002
+# A city counts as evidence if fewer than this many bearers of the name are expected in it by chance. Such matches
+# are mostly right as long as this lies well below the share of accounts that have a duplicate.
+MAX_COINCIDENCE = 0.01
 
 # One letter is too much of a shorter name, and a longer one wasn't typed by hand. Both must agree in full.
 _TYPO_TOLERANT_LENGTHS = (7, 100)
@@ -35,9 +38,11 @@ def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCI
     `person_id` is the smallest id among the `accounts` that are matched with it, directly or through others.
     """
     traits = materialize(_traits(versions))
-    clues = _shared(_clues(traits, max_coincidence), ["evidence", "clue"]).drop("first_account")
-    keyed = clues.select("customer_id", "evidence", "clue", F.explode(_name_keys()).alias("name_key"))
-    links = materialize(_shared(keyed, ["evidence", "clue", "name_key"]).drop("clue", "name_key").distinct())
+    clues = _shared(_clues(traits, max_coincidence), "clue").select("customer_id", "words", "evidence", "clue").distinct()
+    keyed = clues.withColumn("name_key", F.explode(_name_keys())).select(
+        "customer_id", "evidence", F.xxhash64("clue", "name_key").alias("key")
+    )
+    links = materialize(_shared(materialize(keyed), "key").drop("key").distinct())
 
     roots = connected_components(links, "customer_id", "first_account").withColumnRenamed("node", "customer_id")
     matched = materialize(
@@ -69,8 +74,9 @@ def _traits(versions: DataFrame) -> DataFrame:
     address = fold(email_address("email"))
     letters = F.regexp_replace(F.regexp_replace(fold(F.col("name")), r"[\s\p{Z}]+", " "), r"[^\p{L}\p{N} ]", "")
     return (
-        complete(versions, ["customer_id"])
-        .withColumns({"letters": letters, "address": address})
+        spread(complete(versions, ["customer_id", "name"]))
+        .withColumn("letters", pinned(letters))
+        .withColumn("address", address)
         .select(
             "customer_id",
             outer_words("letters").alias("words"),
@@ -85,28 +91,35 @@ def _traits(versions: DataFrame) -> DataFrame:
 
 def _clues(traits: DataFrame, max_coincidence: float) -> DataFrame:
     """One row per account, name and piece of evidence that it could share with another."""
-    homes = complete(traits, ["city"]).select("customer_id", "words", "city").distinct()
-    bearers = homes.groupBy("words").agg(F.count("*").alias("bearers"))
-    shares = homes.groupBy("city").agg((F.count("*") / max(homes.count(), 1)).alias("share"))
-    in_small_cities = lookup(homes, shares.where(F.col("share") < max_coincidence), ["city"], "inner")
-    unlikely = lookup(in_small_cities, bearers, ["words"]).where(F.col("bearers") * F.col("share") < max_coincidence)
 
     def clue(rows: DataFrame, evidence: str, *columns: str) -> DataFrame:
-        return complete(rows, columns).select(
-            "customer_id", "words", F.lit(evidence).alias("evidence"), F.concat_ws("@", *columns).alias("clue")
-        )
+        found = complete(rows, columns).withColumn("evidence", F.lit(evidence))
+        return found.select("customer_id", "words", "evidence", F.xxhash64("evidence", *columns).alias("clue"))
 
-    return materialize(
+    return (
         clue(traits, "address", "mailbox", "provider")
         .unionByName(clue(traits, "mailbox_and_city", "mailbox", "city"))
-        .unionByName(clue(unlikely, "rare_city", "city"))
+        .unionByName(materialize(clue(_unlikely_homes(traits, max_coincidence), "rare_name_in_city", "city")))
     )
 
 
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _unlikely_homes(traits: DataFrame, max_coincidence: float) -> DataFrame:
+    """The names and cities that would rarely meet if first word, last word and city were drawn independently."""
+    parts = {"first_word": F.col("words")[0], "last_word": F.col("words")[1], "city": F.col("city")}
+    full_names = complete(traits, ["city"]).where(F.size("words") > 1)
+    homes = materialize(full_names.select("customer_id", "words", "city").distinct()).withColumns(parts)
+    total = homes.count()
+    weighed = homes.withColumn("expected", F.lit(total))
+    for part in parts:
+        weighed = lookup(weighed, homes.groupBy(part).count(), [part])
+        weighed = weighed.withColumn("expected", F.col("expected") * (F.col("count") / total)).drop("count")
+    return weighed.where(F.col("expected") < max_coincidence)
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key belongs to several accounts, with the `first_account` of these."""
-    holders = rows.groupBy(*keys).agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last"))
-    return lookup(rows, holders.where(F.col("first_account") != F.col("last")).drop("last"), keys, "inner")
+    holders = rows.groupBy(key).agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last"))
+    return lookup(rows, holders.where(F.col("first_account") != F.col("last")).drop("last"), [key], "inner")
 
 
 def _name_keys() -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import at
 from tillhouse.models.common import Evaluated
 from tillhouse.operators.joins import complete, lookup
+from tillhouse.operators.partitioning import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 # The catalogue is scored in slices of about this size, each broadcast on its own.
@@ -26,7 +27,7 @@ _PASSES = 5
 _REGULARIZATION = 1.0
 _CONFIDENCE = 10.0
 _SCORES_AT_ONCE = 4_000_000
-_PICKS = "customer_id long, method string, item_name string, score double"
+_PICKS = "customer_id long, method string, place int, item_name string, score double"
 
 
 def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int = CATALOGUE_SLICE_BYTES) -> Evaluated:
@@ -37,12 +38,7 @@ def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int =
     purchases = complete(facts, ["customer_id", "item_name", "order_date"]).where(F.col("qty") > 0)
     is_earlier = F.col("order_date") < at(cutoff)
     bought = materialize(purchases.where(is_earlier).select("customer_id", "item_name").distinct())
-    ranking = Window.partitionBy("customer_id", "method").orderBy(F.desc("score"), "item_name")
-    picks = materialize(
-        _best_per_slice(bought, count, slice_bytes)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= count)
-    )
+    picks = materialize(_best(bought, count, slice_bytes).drop("score"))
     later = purchases.where(~is_earlier).select("customer_id", "item_name").distinct()
     by_model = F.col("method") == "model"
     hits = picks.join(later, ["customer_id", "item_name"]).agg(
@@ -53,7 +49,7 @@ def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int =
 
 def _factorize(bought: DataFrame) -> ALSModel:
     """ALS wants 32-bit ids. Hashes serve, since a rare collision only makes two buyers or items share a vector."""
-    blocks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = shuffle_tasks(bought)
     als = ALS(
         implicitPrefs=True,
         rank=_RANK,
@@ -67,8 +63,8 @@ def _factorize(bought: DataFrame) -> ALSModel:
     return als.fit(bought.withColumns({"user": F.hash("customer_id"), "item": F.hash("item_name"), "rating": F.lit(1)}))
 
 
-def _best_per_slice(bought: DataFrame, count: int, slice_bytes: int) -> DataFrame:
-    """Each buyer's best candidates within each slice of the catalogue, which together hold their best overall."""
+def _best(bought: DataFrame, count: int, slice_bytes: int) -> DataFrame:
+    """Each buyer's best candidates by either method, which are among their best within each slice of the catalogue."""
     spark = bought.sparkSession
     items = bought.groupBy("item_name").agg(F.count("*").alias("buyers"))
     catalogue_bytes = items.agg(F.sum(F.octet_length("item_name") + 4 * _RANK + 16)).first()[0]
@@ -86,7 +82,11 @@ def _best_per_slice(bought: DataFrame, count: int, slice_bytes: int) -> DataFram
         by_popularity = catalogue.toArrow().sort_by([("buyers", "descending"), ("item_name", "ascending")])
         return tastes.mapInArrow(_picker(spark.sparkContext.broadcast(by_popularity), count), _PICKS)
 
-    return reduce(DataFrame.unionByName, map(best_in, range(slices)))
+    if slices == 1:
+        return best_in(0)
+    ranking = Window.partitionBy("customer_id", "method").orderBy(F.desc("score"), "item_name")
+    candidates = reduce(DataFrame.unionByName, map(best_in, range(slices)))
+    return candidates.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
 
 
 def _picker(shared: Broadcast, count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -95,32 +95,38 @@ def _picker(shared: Broadcast, count: int) -> Callable[[Iterator[pa.RecordBatch]
     def matrix(vectors: pa.Array) -> np.ndarray:
         return np.asarray(pc.list_flatten(vectors)).reshape(-1, _RANK)
 
+    def best_of(merit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, place from 0 and column of each row's highest finite values."""
+        kept = min(count, merit.shape[1])
+        best = np.argpartition(merit, -kept, axis=1)[:, -kept:]
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(merit, best, axis=1), axis=1), axis=1)
+        rows, places = np.nonzero(np.take_along_axis(merit, best, axis=1) > -np.inf)
+        return rows, places, best[rows, places]
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         catalogue = shared.value
+        if not len(catalogue):
+            return
         names, vectors = catalogue["item_name"].combine_chunks(), matrix(catalogue["features"])
         popularity = np.asarray(catalogue["buyers"], dtype=float)
         # The catalogue comes most popular first, ties already broken.
         popularity_order = -np.arange(len(names), dtype=np.float32)
-        kept, step = min(count, len(names)), max(1, _SCORES_AT_ONCE // max(len(names), 1))
-        for batch in batches if kept else ():
-            for start in range(0, len(batch), step):
-                buyers = batch.slice(start, step)
-                owners = np.asarray(pc.list_parent_indices(buyers["owned"]))
-                owned = np.asarray(pc.index_in(pc.list_flatten(buyers["owned"]), names))
-                affinity = matrix(buyers["features"]) @ vectors.T
-                for method, merit in (("model", affinity), ("popularity", np.tile(popularity_order, (len(buyers), 1)))):
-                    merit[owners, owned] = -np.inf
-                    best = np.argpartition(merit, -kept, axis=1)[:, -kept:]
-                    rows, places = np.nonzero(np.take_along_axis(merit, best, axis=1) > -np.inf)
-                    columns = best[rows, places]
-                    scores = merit[rows, columns].astype(float) if method == "model" else popularity[columns]
-                    yield pa.record_batch(
-                        {
-                            "customer_id": buyers["customer_id"].take(rows),
-                            "method": pa.repeat(method, len(rows)),
-                            "item_name": names.take(columns),
-                            "score": scores,
-                        }
-                    )
+        step = max(1, _SCORES_AT_ONCE // len(names))
+        for buyers in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            owners = np.asarray(pc.list_parent_indices(buyers["owned"]))
+            owned = np.asarray(pc.index_in(pc.list_flatten(buyers["owned"]), names))
+            affinity = matrix(buyers["features"]) @ vectors.T
+            for method, merit in (("model", affinity), ("popularity", np.tile(popularity_order, (len(buyers), 1)))):
+                merit[owners, owned] = -np.inf
+                rows, places, columns = best_of(merit)
+                yield pa.record_batch(
+                    {
+                        "customer_id": buyers["customer_id"].take(rows),
+                        "method": pa.repeat(method, len(rows)),
+                        "place": (places + 1).astype(np.int32),
+                        "item_name": names.take(columns),
+                        "score": merit[rows, columns].astype(float) if method == "model" else popularity[columns],
+                    }
+                )
 
     return pick

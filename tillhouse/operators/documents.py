@@ -103,6 +103,8 @@ class Layout:
     def _document(self) -> Column:
         """A variant sorts an object's members and writes `1.0` as `1`. Where that may show, the text is read again."""
         walked, source = F.col("_walked"), F.col(self.text_column)
+        if all(field.convert for field in (*self.fields, *self.element_fields)):
+            return walked
         texts = {field: F.array(field.text(walked)) for field in self.fields}
         as_sent = _as_sent(walked, source, self.fields)
         if self.array:

@@ -1,82 +1,128 @@
-"""Exact counts of the items that occur together. The input has one row per distinct `basket` and `item`.
+"""Exact counts of the items that occur together. The input has `basket` and `item`, non-null, and may repeat rows.
 
-Only items and sets that can still reach the threshold are combined. Their combinations are counted as they are
-produced, before any shuffle, in tiles of bounded size, so that a huge basket is shared among many tasks.
+Items too rare to reach the threshold are dropped first, and the others travel as numeric codes. The lines are
+shuffled once, to gather each basket. Combinations are then counted as they are produced, before any shuffle.
 MLlib's FP-growth isn't used, since a single basket of some thousand items overflows its stack.
 """
 
-from collections.abc import Sequence
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import in_chunks
+from tillhouse.operators.partitioning import fan_out
 from tillhouse.sources.scratch import materialize
 
-TILE_ITEMS = 256
+SHELF_ITEMS = 2048
+_WIDE_BASKET = 256
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_items: int = SHELF_ITEMS) -> DataFrame:
     """The pairs `item_a` < `item_b` in at least `min_baskets`, with `baskets_both`, `baskets_a` and `baskets_b`.
 
-    Such a pair also occurs outside any `min_baskets - 1` baskets. So that many of the widest baskets are never
-    combined at all: each item notes which of them hold it, and they are added to the pairs found elsewhere.
+    The catalogue is cut into shelves of about `shelf_items` and a basket is gathered per shelf, so that a huge one
+    is shared among many tasks. A frequent pair also occurs outside any `min_baskets - 1` baskets. So that many of
+    the widest are never combined: each item notes which of them hold it, and they add to the pairs found elsewhere.
     """
-    wide = members.groupBy("basket").count().where(F.col("count") > tile)
-    widest = [row["basket"] for row in wide.orderBy(F.desc("count")).limit(min_baskets - 1).collect()]
-    is_set_aside = F.col("basket").isin(widest)
+    catalogue = _catalogue(lines, min_baskets)
+    shelves = max(math.ceil(catalogue.count() / shelf_items), 1)
+    baskets = _gather(lines, catalogue, shelves)
+
+    wide = baskets.where(F.size("codes") > min(_WIDE_BASKET, shelf_items // 2)).groupBy("basket")
+    widest = wide.agg(F.sum(F.size("codes")).alias("items")).orderBy(F.desc("items")).limit(min_baskets - 1)
+    is_set_aside = F.col("basket").isin([row["basket"] for row in widest.collect()])
     items = materialize(
-        members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+        baskets.select("basket", F.explode("codes").alias("code"))
+        .groupBy("code")
+        .agg(F.count("*").alias("baskets"), F.collect_list(F.when(is_set_aside, F.col("basket"))).alias("widest"))
+        .join(catalogue, "code")
+        .select("code", F.struct("item", "baskets", "widest").alias("about"))
     )
-    set_aside = members.where(is_set_aside).groupBy("item").agg(F.collect_list("basket").alias("widest"))
-    described = items.join(set_aside, "item", "left")
-
-    combined = lookup(members.where(~is_set_aside), items, ["item"], "left_semi")
-    pairs = _combinations(combined, ["basket"], tile).groupBy("item_a", "item_b").count()
-    for side in "ab":
-        pairs = lookup(pairs, described.toDF(*(f"{name}_{side}" for name in described.columns)), [f"item_{side}"])
-    in_widest = F.coalesce(F.array_size(F.array_intersect("widest_a", "widest_b")), F.lit(0))
+
+    pairs = _combinations(baskets.where(~is_set_aside), shelves).groupBy("one", "other").count()
+    for side in ("one", "other"):
+        pairs = lookup(pairs, items.toDF(side, f"about_{side}"), [side])
+    one, other = F.col("about_one"), F.col("about_other")
+    first, second = (pick(one.dropFields("widest"), other.dropFields("widest")) for pick in (F.least, F.greatest))
+    in_widest = or_zero(F.array_size(F.array_intersect(one["widest"], other["widest"])))
     return pairs.select(
-        "item_a", "item_b", (F.col("count") + in_widest).alias("baskets_both"), "baskets_a", "baskets_b"
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        (F.col("count") + in_widest).alias("baskets_both"),
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
     ).where(F.col("baskets_both") >= min_baskets)
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, tile: int = TILE_ITEMS) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of `items`, in ascending order, that at least `min_baskets` hold, with their number of `baskets`.
 
-    Sets grow by one item per pass. A basket offers a set only if it holds two frequent sets that differ in their
-    last item, and a basket with nothing to offer drops out.
+    Sets grow by one item per pass. For each frequent `prefix` that it holds, a basket offers only the later items
+    that were frequent beside the prefix's parent, and drops out once it has none. `min_baskets` should be a fixed
+    share of the baskets, which bounds the number of frequent items and with it every array.
     """
-    no_items = F.array().cast(f"array<{members.schema['item'].dataType.simpleString()}>")
-    offers = members.withColumn("prefix", no_items)
+    catalogue = _catalogue(lines, min_baskets)
+    offers = _gather(lines, catalogue, shelves=1).select(F.array().cast("array<long>").alias("prefix"), "codes")
     levels = []
     while True:
-        counts = offers.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
-        frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
-        levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        if frequent.groupBy("prefix").count().where(F.col("count") > 1).isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        held = materialize(lookup(offers, frequent, ["prefix", "item"], "left_semi"))
-        offers = _combinations(held, ["basket", "prefix"], tile).select(
-            "basket", F.array_append("prefix", F.col("item_a")).alias("prefix"), F.col("item_b").alias("item")
+        counts = offers.select("prefix", F.explode("codes").alias("code")).groupBy("prefix", "code").count()
+        frequent = materialize(counts.where(F.col("count") >= min_baskets))
+        levels.append(frequent)
+        siblings = frequent.groupBy("prefix").agg(F.collect_list("code").alias("kept")).where(F.size("kept") > 1)
+        if siblings.isEmpty():
+            return _named(reduce(DataFrame.unionByName, levels), catalogue)
+        held = offers.where(F.size("codes") > 1)
+        # The catalogue has already thinned out the single items.
+        if len(levels) > 1:
+            held = lookup(held, siblings, ["prefix"], "inner").withColumn("codes", F.array_intersect("codes", "kept"))
+            held = materialize(held.drop("kept").where(F.size("codes") > 1))
+        offers = held.select("*", F.posexplode("codes").alias("place", "code")).select(
+            F.array_append("prefix", F.col("code")).alias("prefix"),
+            F.slice("codes", F.col("place") + 2, F.size("codes")).alias("codes"),
         )
 
 
-def _combinations(members: DataFrame, group: Sequence[str], tile: int) -> DataFrame:
-    """`item_a` < `item_b` within each group, produced from tiles of at most `tile` by `tile` items."""
-    chunks = in_chunks(members, group, tile).groupBy(*group, "chunk").agg(F.collect_list("item").alias("firsts"))
-    within_chunk = chunks.where(F.size("firsts") > 1).select(*group, "firsts", F.col("firsts").alias("seconds"))
-    later = chunks.where(F.col("chunk") > 0).select(
-        *group, F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("chunk"), F.col("firsts").alias("seconds")
+def _catalogue(lines: DataFrame, min_lines: int) -> DataFrame:
+    """A `code` for each `item` on enough lines. Storing the codes keeps them the same wherever they are used."""
+    common = lines.groupBy("item").count().where(F.col("count") >= min_lines)
+    return materialize(common.select("item", F.monotonically_increasing_id().alias("code")))
+
+
+def _gather(lines: DataFrame, catalogue: DataFrame, shelves: int) -> DataFrame:
+    """The distinct `codes`, in ascending order, per `basket` and `shelf`."""
+    return materialize(
+        lookup(lines, catalogue, ["item"], "inner")
+        .groupBy("basket", F.pmod(F.hash("code"), shelves).alias("shelf"))
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    )
+
+
+def _combinations(baskets: DataFrame, shelves: int) -> DataFrame:
+    """The codes `one` and `other` of each two items of a basket, in an order that is the same in every basket."""
+    within_shelf = (
+        baskets.select(F.explode("codes").alias("one"), "codes")
+        .select("one", F.explode("codes").alias("other"))
+        .where(F.col("one") < F.col("other"))
+    )
+    if shelves == 1:
+        return within_shelf
+    later = baskets.toDF("basket", "later_shelf", "later_codes")
+    tiles = baskets.join(later, "basket").where(F.col("shelf") < F.col("later_shelf"))
+    return within_shelf.unionByName(
+        fan_out(tiles, "basket", "shelf", "later_shelf")
+        .select(F.explode("codes").alias("one"), "later_codes")
+        .select("one", F.explode("later_codes").alias("other"))
     )
-    # A tile is small to send but long to work through, so its size is no guide to the number of tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    across_chunks = lookup(later, chunks, [*group, "chunk"], "inner").repartition(tasks, *group, "chunk", "seconds")
+
+
+def _named(frequent: DataFrame, catalogue: DataFrame) -> DataFrame:
+    sets = frequent.select(F.array_append("prefix", F.col("code")).alias("codes"), F.col("count").alias("baskets"))
     return (
-        within_chunk.unionByName(across_chunks.drop("chunk"))
-        .select(*group, F.explode("firsts").alias("item_a"), "seconds")
-        .select(*group, "item_a", F.explode("seconds").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
+        lookup(sets.withColumn("code", F.explode("codes")), catalogue, ["code"])
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "baskets")
     )

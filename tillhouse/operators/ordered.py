@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.partitioning import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.tillhouse.hotGroupRows"
@@ -22,6 +23,7 @@ _MAX_HOT_GROUPS = 2_000
 
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
+_TASK = "_task"
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -131,7 +133,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(_SLICE, _SEQUENCE)
+        return self._rows.drop(_SLICE, _SEQUENCE, _TASK)
 
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_key = F.struct(*self._keys, _SLICE)
@@ -144,9 +146,14 @@ class OrderedGroups:
             .withColumns({name: scan.carry(F.col(name), slices) for name, scan in scans.items()})
             .select(slice_key.alias("_slice_key"), F.struct(*scans).alias("_carry"))
         )
-        window = Window.partitionBy(*self._keys, _SLICE).orderBy(_SEQUENCE, *self._order)
+        rows = self._rows
+        if _TASK not in rows.columns:
+            # Hashing would give some tasks several slices and others none.
+            task = F.coalesce(_SLICE, F.hash(slice_key))
+            rows = rows.withColumn(_TASK, task).repartitionById(shuffle_tasks(rows), _TASK)
+        window = Window.partitionBy(_TASK, *self._keys, _SLICE).orderBy(_SEQUENCE, *self._order)
         return (
-            self._rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
+            rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
             .join(F.broadcast(carries), slice_key == F.col("_slice_key"), "left")
             .withColumns({name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
             .drop("_slice_key", "_carry")
@@ -163,7 +170,8 @@ def ordered_groups(
     if not keys:
         return OrderedGroups(_slice(rows, order), keys, order)
     group = F.xxhash64(*keys)
-    hot_groups = _hot_groups(rows if sample_from is None else sample_from, group)
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+    hot_groups = _groups_over(limit, rows if sample_from is None else sample_from, group)
     if not hot_groups:
         return OrderedGroups(rows, keys, order)
     is_hot = group.isin(hot_groups)
@@ -187,13 +195,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def in_chunks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Add `chunk`, from 0, which cuts each group into as few pieces as have at most `size` rows."""
+    if not _groups_over(size / 2, rows, F.xxhash64(*keys)):
+        return rows.withColumn("chunk", F.lit(0))
     order = [column for column in rows.columns if column not in keys]
     numbered = ordered_groups(rows, keys, order).scan(chunk=row_number()).rows()
     return numbered.withColumn("chunk", F.floor((F.col("chunk") - 1) / size))
 
 
-def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+def _groups_over(limit: float, rows: DataFrame, group: Column) -> list[int]:
     rate = min(1.0, _SAMPLED_ROWS_OF_HOT_GROUP / limit)
     sizes = rows.select(group.alias("group")).sample(rate, seed=1).groupBy("group").count()
     largest = sizes.where(F.col("count") > limit * rate).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)

@@ -1,5 +1,7 @@
 """Give costly work enough tasks where the size of its input would give it too few."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if not 0 < len(paths) < _FEW_FILES:
         return rows
     ample = _AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return rows if sum(files.size(spark, path) for path in paths) >= ample else rows.hint("rebalance")
+    return rows if sum(files.size(spark, unquote(path)) for path in paths) >= ample else rows.hint("rebalance")
 
 
 def pinned(value: Column | str) -> Column:
@@ -38,5 +40,5 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by keys into the full number of tasks, which adaptive execution won't merge for being small."""
+    """Partition by keys, or evenly, into the full number of tasks, which aren't merged again for being small."""
     return rows.repartition(shuffle_tasks(rows), *keys)

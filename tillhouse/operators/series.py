@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.operators.partitioning import fan_out
 from tillhouse.sources.scratch import materialize
 
 _BLOCK_DAYS = 64
@@ -28,9 +29,9 @@ def trailing(
     day_no = F.unix_date(day)
     own_block = F.floor(day_no / _BLOCK_DAYS)
     block = Window.partitionBy("_block").orderBy("_day_no")
+    blocks = F.explode(F.sequence(own_block, F.floor((day_no + reach) / _BLOCK_DAYS)))
     return (
-        daily.withColumn("_day_no", day_no)
-        .withColumn("_block", F.explode(F.sequence(own_block, F.floor((day_no + reach) / _BLOCK_DAYS))))
+        fan_out(daily.withColumn("_day_no", day_no).withColumn("_block", blocks), "_block")
         .withColumns({name: figure(block.rangeBetween(1 - days, 0)) for name, (days, figure) in figures.items()})
         .where(F.col("_block") == own_block)
         .drop("_block", "_day_no")

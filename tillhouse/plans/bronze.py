@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.documents import is_json
+from tillhouse.operators.partitioning import pinned
 from tillhouse.plans.records import customer_failures, order_failures
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
@@ -27,7 +28,7 @@ def ingest_feed(warehouse: Warehouse, landing: str, feed: Feed, run_time: dateti
     with cached(unloaded) as new_files:
         lines = folder.lines(feed, new_files)
         if lines is not None:
-            documents = lines.where(is_json("raw_data"))
+            documents = lines.withColumn("good", pinned(is_json("raw_data"))).where("good").drop("good")
             table.append(documents, run_time, receipt=new_files.select(*FILE_IDENTITY.names).hint("rebalance"))
 
 

@@ -19,11 +19,10 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import narrow
 from tillhouse.operators.merge import upsert
 from tillhouse.plans import gold
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import TOTALS, Warehouse
+from tillhouse.reports import estimates
 from tillhouse.sources.table import Table
 
-LAYER = "totals"
-
 _FACTS = "fact_orders"
 _VERSIONS = "dim_customers"
 
@@ -36,35 +35,46 @@ def daily_sales(warehouse: Warehouse, as_written: bool = False) -> None:
     mart, sources = warehouse.daily_sales, {_FACTS: warehouse.fact_orders.snapshot().version}
     if mart.has_reached(sources):
         return
-    table = warehouse.table(LAYER, "days", schemas.DAILY_SALES)
-    totals = _advance(table, warehouse.fact_orders, gold.daily_sales, _add_to_days)
+    table = warehouse.table(TOTALS, "days", schemas.DAILY_SALES)
+    totals = advance(table, warehouse.fact_orders, gold.daily_sales, _add_to_days)
     mart.replace(upsert(mart.read(), totals, ["sales_date"], null_safe=not as_written), sources)
 
 
-def customer_summary(warehouse: Warehouse) -> None:
-    """Upsert every current customer's lifetime figures, unless the mart already reflects both silver tables."""
+def customer_summary(warehouse: Warehouse, as_written: bool = False) -> None:
+    """Upsert every current customer's lifetime figures, unless the mart already reflects both silver tables.
+
+    `as_written` counts each line once per current row of its customer, as a plain join does.
+    """
     mart = warehouse.customer_summary
     sources = {name: warehouse.tables[name].snapshot().version for name in (_FACTS, _VERSIONS)}
     if mart.has_reached(sources):
         return
-    table = warehouse.table(LAYER, "customers", schemas.CUSTOMER_TOTALS)
-    totals = _advance(table, warehouse.fact_orders, gold.customer_totals, _add_to_customers)
-    recomputed = gold.with_current_names(totals, warehouse.dim_customers.read())
+    table = warehouse.table(TOTALS, "customers", schemas.CUSTOMER_TOTALS)
+    totals = advance(table, warehouse.fact_orders, gold.customer_totals, _add_to_customers)
+    recomputed = gold.with_current_names(totals, warehouse.dim_customers.read(), as_written)
     mart.replace(upsert(mart.read(), recomputed, ["customer_id"]), sources)
 
 
-def _advance(
+def daily_sketches(warehouse: Warehouse) -> DataFrame:
+    """Let the stored sketches of each day's orders and buyers absorb the new facts, and return them."""
+    table = warehouse.table(TOTALS, "day_sketches", schemas.DAILY_SKETCHES)
+    return advance(table, warehouse.fact_orders, estimates.daily_sketches, _add_to_sketches)
+
+
+def advance(
     totals: Table,
     facts: Table,
     compute: Callable[[DataFrame], DataFrame],
     add: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
+    """Make a stored aggregate cover all facts, and return it.
+
+    `compute` makes it from facts. `add` makes it from the stored rows, the facts that they cover and the new facts.
+    """
     covered, now = totals.snapshot().progress.get(_FACTS, 0), facts.snapshot()
     if covered < now.version:
-        if covered and now.only_grew_since(covered):
-            rows = add(totals.read(), facts.read(now.up_to(covered)), facts.read(now.after(covered)))
-        else:
-            rows = compute(facts.read(now.parts))
+        halves = now.split_at(covered) if covered else None
+        rows = add(totals.read(), *map(facts.read, halves)) if halves else compute(facts.read(now.parts))
         totals.replace(rows, {_FACTS: now.version})
     return totals.read()
 
@@ -88,3 +98,7 @@ def _add_to_days(totals: DataFrame, earlier: DataFrame, added: DataFrame) -> Dat
 
 def _add_to_customers(totals: DataFrame, _earlier: DataFrame, added: DataFrame) -> DataFrame:
     return gold.customer_totals(added, so_far=totals)
+
+
+def _add_to_sketches(sketches: DataFrame, _earlier: DataFrame, added: DataFrame) -> DataFrame:
+    return estimates.absorb(sketches, added)

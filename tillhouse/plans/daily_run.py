@@ -63,7 +63,7 @@ def run_daily(
     """Bring all six tables of the warehouse at `root` up to date from a landing folder, creating them if need be.
 
     Returns the quality report, or raises `QualityGateError` with it; failed checks undo nothing. With `strict`, an
-    unconvertible value fails the run. `as_written` keeps the dimension and the daily mart as plain SQL would.
+    unconvertible value fails the run. `as_written` keeps the dimension and the marts as plain SQL would.
     `before_step` is told each step's name as it is about to start, and may stop the run there by raising.
     """
     warehouse = Warehouse(spark, root)
@@ -89,6 +89,6 @@ def run_daily(
     # Even after empty streams, since the previous run may have stopped between silver and gold.
     side_by_side(
         refresh_daily_sales=partial(catch_up.daily_sales, warehouse, as_written),
-        refresh_customer_summary=partial(catch_up.customer_summary, warehouse),
+        refresh_customer_summary=partial(catch_up.customer_summary, warehouse, as_written),
     )
     return perform("check_quality", partial(quality.enforce, warehouse))

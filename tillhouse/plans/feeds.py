@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import outer_words
-from tillhouse.functions.times import feed_time
+from tillhouse.functions.times import at, feed_time
 from tillhouse.operators.documents import with_members
 from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.ordered import in_chunks
@@ -15,13 +15,10 @@ from tillhouse.plans.records import customer_records
 from tillhouse.plans.warehouse import CUSTOMERS
 from tillhouse.sources import files
 
-CUSTOMER_DOCUMENT = (
+_CUSTOMER_VALUES = (
     "customer_id bigint, name string, email string, location struct<city: string, country: string>, updated_at string"
 )
-ORDER_DOCUMENT = (
-    "order_id bigint, customer_id bigint, order_date string, "
-    "items array<struct<item_name: string, price: decimal(38,2), qty: bigint>>"
-)
+_ORDER_FIGURES = "order_id bigint, customer_id bigint, order_date string, items array<struct<price: double, qty: bigint>>"
 # A longer order would outgrow the 128 MB that the loader can parse as one document.
 MAX_ITEMS = 1_500_000
 
@@ -49,7 +46,7 @@ def order_documents(facts: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
     orders = (
         in_chunks(lines, header, max_items)
         .groupBy(*header, "chunk")
-        .agg(F.sort_array(F.collect_list(F.struct(*item))).alias("items"))
+        .agg(F.collect_list(F.struct(*item)).alias("items"))
     )
     return orders.select(F.to_json(F.struct(*header, "items")).alias("document"))
 
@@ -65,29 +62,29 @@ def write_feed(documents: DataFrame, folder: str) -> DataFrame:
 
 def describe_customer_feed(documents: DataFrame) -> DataFrame:
     """Each exported customer `document` beside the values that it holds."""
-    return documents.select(F.inline(F.array(F.from_json("document", CUSTOMER_DOCUMENT))), "document").select(
+    return documents.select(F.inline(F.array(F.from_json("document", _CUSTOMER_VALUES))), "document").select(
         "customer_id", "name", "email", "location.city", "location.country", "updated_at", "document"
     )
 
 
 def describe_order_feed(documents: DataFrame) -> DataFrame:
     """Each exported order `document` beside its header and control totals."""
-    amounts = F.transform("items", lambda item: item["price"] * item["qty"])
-    return documents.select(F.inline(F.array(F.from_json("document", ORDER_DOCUMENT))), "document").select(
+    cents = F.transform("items", lambda item: F.rint(item["price"] * 100) * item["qty"])
+    return documents.select(F.inline(F.array(F.from_json("document", _ORDER_FIGURES))), "document").select(
         "order_id",
         "customer_id",
         "order_date",
         F.size("items").cast("long").alias("item_count"),
         _array_sum(F.col("items.qty"), "long").alias("units"),
-        _array_sum(amounts, "decimal(38,2)").cast("double").alias("order_total"),
+        (_array_sum(cents, "double") / 100).alias("order_total"),
         "document",
     )
 
 
 def fill_missing_cities(raw: DataFrame, versions: DataFrame, run_time: datetime) -> DataFrame:
-    """Raw customer rows, `patched` with the customer's current city and a new update time where the city is null.
+    """Customer records, `patched` with the customer's current city and a new update time where the city is null.
 
-    Every other field keeps its value, and a document that isn't patched keeps its very text.
+    In `raw_data` every other field keeps its value, and a document that isn't patched keeps its very text.
     """
     known = CUSTOMERS.current(versions).select(F.col("customer_id").alias("wanted_id"), F.col("city").alias("known_city"))
     records = customer_records(raw, keep_text=True)
@@ -96,10 +93,12 @@ def fill_missing_cities(raw: DataFrame, versions: DataFrame, run_time: datetime)
     )
     document = F.try_parse_json("raw_data")
     location = with_members(F.try_variant_get(document, "$.location", "variant"), city=F.col("known_city"))
-    rewritten = with_members(document, location=location, updated_at=F.lit(run_time.isoformat(" ", "seconds")))
+    rewritten = with_members(document, location=location, updated_at=F.lit(run_time.isoformat(" ")))
     patched = F.col("known_city").isNotNull()
-    text = F.when(patched, F.to_json(rewritten)).otherwise(F.col("raw_data"))
-    return matched.withColumns({"raw_data": text, "patched": patched}).select(*raw.columns, "patched")
+    changes = {"raw_data": F.to_json(rewritten), "city": F.col("known_city"), "updated_at": at(run_time)}
+    return matched.withColumns(
+        {"patched": patched, **{name: F.when(patched, new).otherwise(F.col(name)) for name, new in changes.items()}}
+    ).select(*records.columns, "patched")
 
 
 def change_batch(records: DataFrame, versions: DataFrame) -> DataFrame:
@@ -141,7 +140,4 @@ def contact_fields(versions: DataFrame, domain: str) -> DataFrame:
 
 
 def _array_sum(values: Column, data_type: str) -> Column:
-    def add(total: Column, value: Column) -> Column:
-        return F.coalesce(total + value, total, value).cast(data_type)
-
-    return F.aggregate(values, F.lit(None).cast(data_type), add)
+    return F.aggregate(values, F.lit(None).cast(data_type), lambda total, value: F.coalesce(total + value, total, value))

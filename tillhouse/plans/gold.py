@@ -47,26 +47,57 @@ def customer_totals(facts: DataFrame, so_far: DataFrame | None = None) -> DataFr
     )
 
 
-def with_current_names(totals: DataFrame, versions: DataFrame) -> DataFrame:
-    """The customer mart's rows: the totals of the customers who have a current row, under that row's name."""
-    names = CUSTOMERS.current(versions, ["name"])
-    return totals.join(names, "customer_id").select(*schemas.CUSTOMER_SUMMARY.names)
+def with_current_names(totals: DataFrame, versions: DataFrame, as_written: bool = False) -> DataFrame:
+    """The customer mart's rows: the totals of the customers who have a current row, under that row's name.
+
+    `as_written` gives what a plain join of facts to current rows does: a row per name, in which each line counts
+    once per current row.
+    """
+    if as_written:
+        copies = versions.where("is_current").groupBy("customer_id", "name").count()
+        named = totals.join(copies, "customer_id").withColumns(
+            {
+                "total_spent": money_times("total_spent", F.col("count")),
+                "total_items_bought": F.col("total_items_bought") * F.col("count"),
+            }
+        )
+    else:
+        named = totals.join(CUSTOMERS.current(versions, ["name"]), "customer_id")
+    return named.select(*schemas.CUSTOMER_SUMMARY.names)
 
 
-def customer_summary(facts: DataFrame, versions: DataFrame) -> DataFrame:
+def customer_summary(facts: DataFrame, versions: DataFrame, as_written: bool = False) -> DataFrame:
     """Lifetime figures under the current name, for customers with facts and a current row."""
-    return with_current_names(customer_totals(facts), versions)
-
-
-def customer_summary_as_written(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """What a plain join of facts to current rows gives: each line counts once per current row of its customer."""
-    copies = versions.where("is_current").groupBy("customer_id", "name").agg(F.count("*").alias("copies"))
-    multiplied = {
-        "total_spent": money_times("total_spent", F.col("copies")),
-        "total_items_bought": F.col("total_items_bought") * F.col("copies"),
-    }
-    pairs = customer_totals(facts).join(copies, "customer_id").withColumns(multiplied)
-    return pairs.select(*schemas.CUSTOMER_SUMMARY.names)
+    return with_current_names(customer_totals(facts), versions, as_written)
+
+
+def daily_sales_drift(stored: DataFrame, facts: DataFrame) -> DataFrame:
+    """The days on which the stored daily mart disagrees with the facts, each with its `finding`.
+
+    A day is `missing` from the mart, `unbacked` by any fact, `repeated`, or `outdated` in one of its figures.
+    """
+    figures = F.struct("total_orders", "total_revenue")
+    finding = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(F.col("actual").isNull(), "unbacked")
+        .when(F.col("stored_rows") > 1, "repeated")
+        .when(F.col("stored") != F.col("actual"), "outdated")
+    )
+    return (
+        stored.select("sales_date", figures.alias("stored"))
+        .unionByName(daily_sales(facts).select("sales_date", figures.alias("actual")), allowMissingColumns=True)
+        .groupBy("sales_date")
+        .agg(F.count("stored").alias("stored_rows"), F.max("stored").alias("stored"), F.max("actual").alias("actual"))
+        .where(finding.isNotNull())
+        .select(
+            "sales_date",
+            finding.alias("finding"),
+            "stored_rows",
+            F.col("stored.total_orders").alias("stored_orders"),
+            F.col("stored.total_revenue").alias("stored_revenue"),
+            "actual.*",
+        )
+    )
 
 
 def merge_preview(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

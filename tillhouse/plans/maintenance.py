@@ -12,7 +12,7 @@ from tillhouse.operators.joins import complete, lookup, narrow
 from tillhouse.operators.merge import greatest_per_key, upsert
 from tillhouse.plans import gold, quality, silver
 from tillhouse.plans.records import customer_records, order_headers, order_lines
-from tillhouse.plans.warehouse import CUSTOMERS, Warehouse
+from tillhouse.plans.warehouse import CUSTOMERS, QUARANTINE, Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import cached, materialize
 from tillhouse.sources.table import conform
@@ -66,7 +66,7 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
     """
     dimension = warehouse.dim_customers
     damaged, source = dimension.read(), {"dim_customers": dimension.snapshot().version}
-    keyless = warehouse.table("quarantine", KEYLESS_CUSTOMERS, dimension.schema)
+    keyless = warehouse.table(QUARANTINE, KEYLESS_CUSTOMERS, dimension.schema)
     if keyless.snapshot().progress != source:
         keyless.append(damaged.where(F.col("customer_id").isNull()), progress=source)
     repaired = materialize(CUSTOMERS.repair(damaged))
@@ -119,3 +119,12 @@ def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> None:
         affected=lambda stored: lookup(narrow(stored, orders, "order_id"), orders, ["order_id"], "left_semi"),
         change=lambda stored: upsert(stored, lines, ["order_id"]),
     )
+
+
+def compact_silver(warehouse: Warehouse) -> None:
+    """Merge the small parts of both silver tables, sorted by their ids so that later merges can skip files."""
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.fact_orders.compact("order_id"),
+        lambda: warehouse.dim_customers.compact("customer_id"),
+    )

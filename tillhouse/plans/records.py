@@ -4,6 +4,7 @@ Every function takes raw rows with the JSON text in `raw_data` and passes their
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ ORDER = Layout(
     array="items",
     element_fields=(Field("item_name"), Field("price", to_price), Field("qty", to_integer)),
 )
+_CUSTOMER_KEY = Layout(CUSTOMER.fields[:1])
+_ORDER_HEADER = replace(ORDER, element_fields=())
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -50,10 +53,15 @@ def customer_records(raw: DataFrame, strict: bool = False, keep_text: bool = Fal
     return CUSTOMER.parse(raw).select(*_values("document", CUSTOMER.fields), *passed_on)
 
 
+def customer_ids(raw: DataFrame) -> DataFrame:
+    """Each raw row, of either feed, with the `customer_id` of its document."""
+    return _CUSTOMER_KEY.parse(raw).select(*_values("document", _CUSTOMER_KEY.fields), *raw.columns)
+
+
 def order_headers(raw: DataFrame) -> DataFrame:
     """One typed row per order document, with its `item_count`. `raw_data` is kept."""
-    item_count = F.coalesce(F.array_size("document.items"), F.lit(0))
-    return ORDER.parse(raw).select(*_values("document", ORDER.fields), item_count.alias("item_count"), *raw.columns)
+    item_count = F.coalesce(F.array_size("document.items"), F.lit(0)).alias("item_count")
+    return _ORDER_HEADER.parse(raw).select(*_values("document", ORDER.fields), item_count, *raw.columns)
 
 
 def order_lines(raw: DataFrame, strict: bool = False, keep_empty: bool = False) -> DataFrame:

@@ -20,6 +20,8 @@ LAYERS = {
     "silver": {"dim_customers": schemas.DIM_CUSTOMERS, "fact_orders": schemas.FACT_ORDERS},
     "gold": {"daily_sales": schemas.DAILY_SALES, "customer_summary": schemas.CUSTOMER_SUMMARY},
 }
+# Beside them lie running totals, the tables of the stream monitors, and rows that need a person's attention.
+SIDE_LAYERS = TOTALS, MONITORS, QUARANTINE = "totals", "monitors", "quarantine"
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
 _AMOUNTS = {"fact_orders": "total_item_cost", "daily_sales": "total_revenue", "customer_summary": "total_spent"}
 
@@ -64,7 +66,8 @@ class Warehouse:
 
     def backlog(self) -> DataFrame:
         """One row per raw table on what silver hasn't consumed yet."""
-        return self.customer_changes.backlog().unionByName(self.order_changes.backlog())
+        customers = self.customer_changes.backlog(self.dim_customers)
+        return customers.unionByName(self.order_changes.backlog(self.fact_orders))
 
     def inventory(self) -> DataFrame:
         """One row per stored column, with its `position`, the table's `row_count` and its `null_count`."""
@@ -104,10 +107,19 @@ class Warehouse:
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows that need a person's attention as the quarantine table of this name, and read them back."""
-        table = self.table("quarantine", name, rows.schema)
+        table = self.table(QUARANTINE, name, rows.schema)
         table.replace(rows)
         return table.read()
 
+    def retired_paths(self) -> list[str]:
+        """The folders, in any layer, that later writes have replaced. The library itself never removes them."""
+        return [
+            path
+            for layer in (*LAYERS, *SIDE_LAYERS)
+            for name in sorted(files.list_names(self.spark, f"{self.root}/{layer}"))
+            for path in Table(self.spark, f"{self.root}/{layer}/{name}", StructType()).retired_paths()
+        ]
+
     def register_views(self) -> None:
         """Offer the tables, as they are now, to SQL as temporary views named like `silver_dim_customers`."""
         for name, table in self.tables.items():

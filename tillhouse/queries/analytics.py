@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans import catch_up
 from tillhouse.plans.warehouse import CUSTOMERS, LAYERS
 from tillhouse.queries.extract import read, trial_warehouse
 from tillhouse.reports import customers, estimates, history, items, sales
@@ -126,10 +127,7 @@ def frequent_item_sets(spark: SparkSession, data_dir: str, min_baskets: int = 5,
 
 def approx_orders_and_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and buyers per day, per month and overall, from stored daily sketches."""
-    sketches = estimates.daily_sketches(_facts(spark, data_dir))
-    table = trial_warehouse(spark, data_dir).table("gold", "daily_sketches", sketches.schema)
-    table.replace(sketches)
-    return estimates.orders_and_buyers(table.read())
+    return estimates.orders_and_buyers(catch_up.daily_sketches(trial_warehouse(spark, data_dir, "fact_orders")))
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

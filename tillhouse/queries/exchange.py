@@ -26,7 +26,7 @@ def export_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def patch_customer_documents(spark: SparkSession, data_dir: str, run_time: datetime = BACKLOG_RUN) -> DataFrame:
     """The raw customer documents with missing cities filled in from the dimension."""
     raw, versions = read(spark, data_dir, "customers_raw"), read(spark, data_dir, "dim_customers")
-    return customer_records(feeds.fill_missing_cities(raw, versions, run_time), keep_text=True).select(
+    return feeds.fill_missing_cities(raw, versions, run_time).select(
         "customer_id", "city", "country", "updated_at", "patched", F.col("raw_data").alias("document")
     )
 

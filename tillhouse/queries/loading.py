@@ -36,9 +36,7 @@ def ingest_bronze(spark: SparkSession, data_dir: str, run_times: Sequence[dateti
         DataFrame.unionByName,
         (warehouse.tables[feed.table_name].read().withColumn("target_table", F.lit(feed.table_name)) for feed in FEEDS),
     )
-    return records.customer_records(loaded, keep_text=True).select(
-        "target_table", "file_name", "loaded_at", "customer_id", "raw_data"
-    )
+    return records.customer_ids(loaded).select("target_table", "file_name", "loaded_at", "customer_id", "raw_data")
 
 
 def check_streams(

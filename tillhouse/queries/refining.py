@@ -95,7 +95,13 @@ def customer_summary_refresh_touched(
 
 def customer_summary_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary as a plain join to current rows gives it, double counting included."""
-    return gold.customer_summary_as_written(read(spark, data_dir, "fact_orders"), read(spark, data_dir, "dim_customers"))
+    facts, versions = read(spark, data_dir, "fact_orders"), read(spark, data_dir, "dim_customers")
+    return gold.customer_summary(facts, versions, as_written=True)
+
+
+def daily_sales_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the stored daily mart is missing, repeated, outdated or without facts."""
+    return gold.daily_sales_drift(read(spark, data_dir, "daily_sales"), read(spark, data_dir, "fact_orders"))
 
 
 def customer_summary_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,14 @@ def daily_run_incremental(spark: SparkSession, data_dir: str, run_times: Sequenc
     return warehouse.customer_summary.read()
 
 
+def daily_run_as_written(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = UPLOAD_RUNS) -> DataFrame:
+    """The customer mart after the runs on a new warehouse with plain SQL's semantics, for a side-by-side migration."""
+    warehouse = trial_warehouse(spark, data_dir)
+    for landing, run_time in replay(read(spark, data_dir, UPLOAD_LOG), run_times):
+        _run(warehouse, landing, run_time, as_written=True)
+    return warehouse.customer_summary.read()
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = UPLOAD_RUNS) -> DataFrame:
     """A recovery drill: the control totals of all six tables after the last run was stopped twice and restarted.
 
@@ -52,14 +59,15 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_times: Sequence[da
     return warehouse.control_totals()
 
 
-def _run(warehouse: Warehouse, landing: str, run_time: datetime, stop_before: str | None = None) -> None:
+def _run(warehouse: Warehouse, landing: str, run_time: datetime, stop_before: str = "", as_written: bool = False) -> None:
     def stop_if_due(step: str) -> None:
         if step == stop_before:
             raise _PlannedStop(step)
 
+    options = {"as_written": as_written, "retry": Retry(pause_seconds=0), "before_step": stop_if_due}
     try:
-        with suppress(_PlannedStop):
-            retry = Retry(pause_seconds=0)
-            run_daily(warehouse.spark, landing, warehouse.root, run_time, retry=retry, before_step=stop_if_due)
+        run_daily(warehouse.spark, landing, warehouse.root, run_time, **options)
+    except _PlannedStop as step:
+        log.info("the run of %s was stopped before %s", run_time, step)
     except QualityGateError as failure:
         log.warning("the run of %s failed: %s", run_time, failure)

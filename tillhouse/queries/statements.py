@@ -5,6 +5,7 @@ the statement of that name or the fragment in `sql/parts/`, and `{{name x}}` als
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _STATEMENTS = files(__package__) / "sql"
@@ -12,9 +13,10 @@ _PARTS = _STATEMENTS / "parts"
 _INCLUDE = re.compile(r"\{\{(\w+)((?: [\w.]+)*)\}\}")
 
 
-def names() -> list[str]:
+@cache
+def names() -> tuple[str, ...]:
     """The queries that have a statement."""
-    return sorted(entry.name.removesuffix(".sql") for entry in _STATEMENTS.iterdir() if entry.is_file())
+    return tuple(sorted(entry.name.removesuffix(".sql") for entry in _STATEMENTS.iterdir() if entry.is_file()))
 
 
 def statement(name: str, *arguments: str) -> str:

@@ -71,17 +71,17 @@ def price_history(facts: DataFrame) -> DataFrame:
 
 def bought_together(facts: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs of items that share at least `min_baskets` orders, with confidence and lift."""
-    members, basket_count = _baskets(facts)
+    lines, basket_count = _basket_lines(facts)
     both, with_a, with_b = (F.col(name).cast("double") for name in ("baskets_both", "baskets_a", "baskets_b"))
-    return frequent_pairs(members, min_baskets).withColumns(
+    return frequent_pairs(lines, min_baskets).withColumns(
         {"confidence": both / with_a, "lift": both * basket_count / (with_a * with_b)}
     )
 
 
 def bundles(facts: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
     """The sets of items, of any size, that are in at least `min_baskets` orders and in one of every `one_in`."""
-    members, basket_count = _baskets(facts)
-    return frequent_sets(members, max(min_baskets, math.ceil(basket_count / one_in))).select(
+    lines, basket_count = _basket_lines(facts)
+    return frequent_sets(lines, max(min_baskets, math.ceil(basket_count / one_in))).select(
         F.col("items").alias("item_names"),
         F.size("items").alias("set_size"),
         "baskets",
@@ -89,7 +89,6 @@ def bundles(facts: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
     )
 
 
-def _baskets(facts: DataFrame) -> tuple[DataFrame, int]:
-    lines = complete(facts, ["order_id", "item_name"])
-    members = materialize(lines.select(F.col("order_id").alias("basket"), F.col("item_name").alias("item")).distinct())
-    return members, members.select("basket").distinct().count()
+def _basket_lines(facts: DataFrame) -> tuple[DataFrame, int]:
+    lines = complete(facts, ["order_id", "item_name"]).select("order_id", "item_name").toDF("basket", "item")
+    return lines, lines.select("basket").distinct().count()

@@ -1,6 +1,7 @@
 """Columns of the warehouse's tables. Every column is nullable and no time carries a zone."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -56,3 +57,5 @@ CUSTOMER_SUMMARY = _schema(
 )
 
 CUSTOMER_TOTALS = StructType([field for field in CUSTOMER_SUMMARY if field.name != "name"])
+
+DAILY_SKETCHES = _schema(sales_date=DateType(), line_count=LongType(), orders=BinaryType(), buyers=BinaryType())

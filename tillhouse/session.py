@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates several hundred classes. These two let later runs and micro-batches use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

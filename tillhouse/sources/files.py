@@ -1,7 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import re
-import urllib.parse
 from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -38,10 +37,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file, given percent-encoded as `DataFrame.inputFiles` reports it."""
-    file_system, location = _locate(spark.sparkContext, urllib.parse.unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything fits a glob."""
+    file_system, location = _locate(spark.sparkContext, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

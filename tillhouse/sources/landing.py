@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from tillhouse.operators.partitioning import fan_out
 from tillhouse.sources import files
 
 FILE_IDENTITY = StructType().add("path", StringType()).add("size", LongType()).add("modified_micros", LongType())
+LARGE_GZIP_BYTES = 16 * 1024 * 1024
 
 _VOLUME_MARK = ".volume-"
 _VOLUME_SUFFIX = r"\.volume-\d+(\.gz)?\z"
@@ -70,8 +72,9 @@ FEEDS = (CUSTOMER_FEED, ORDER_FEED)
 class LandingFolder:
     """Reads a landing folder and its subfolders. Compressed files are recognised by their extension."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, large_gzip_bytes: int = LARGE_GZIP_BYTES):
         self.spark = spark
+        self._large_gzip_bytes = large_gzip_bytes
         self.path = files.qualify(spark, path)
 
     def listing(self, feed: Feed) -> DataFrame:
@@ -82,18 +85,26 @@ class LandingFolder:
         """The `file_name` and `raw_data` of every line of some listed files; None if no file is wanted.
 
         Files of other feeds, and files older than all the wanted ones, aren't opened. A file that was replaced
-        after it was listed gives no lines, so that its successor isn't loaded under the wrong identity.
+        after it was listed gives no lines, so that its successor isn't loaded under the wrong identity. If one gzip
+        file dwarfs the rest, its task only unpacks it and the lines are shared out.
         """
-        oldest, size = wanted.selectExpr("min(modified_micros)", "sum(2 * octet_length(location) + 64)").first()
+        oldest, listing_bytes, all_bytes, largest_gzip = wanted.selectExpr(
+            "min(modified_micros)",
+            "sum(2 * octet_length(location) + 64)",
+            "sum(size)",
+            "max(if(endswith(path, '.gz'), size, 0))",
+        ).first()
         if oldest is None:
             return None
         names = wanted.select(*_LISTED, _upload_name(F.col("path")).alias("file_name"))
-        return (
+        lines = (
             self._scan("text", feed, "value AS raw_data")
             .where(F.col("modified_micros") >= oldest)
-            .join(F.broadcast(names) if size <= _BROADCAST_BYTES else names, list(_LISTED))
+            .join(F.broadcast(names) if listing_bytes <= _BROADCAST_BYTES else names, list(_LISTED))
             .select("file_name", "raw_data")
         )
+        fair_share = all_bytes / self.spark.sparkContext.defaultParallelism
+        return fan_out(lines) if largest_gzip > max(fair_share, self._large_gzip_bytes) else lines
 
     def _scan(self, file_format: str, feed: Feed, *columns: str) -> DataFrame:
         # Spark reports paths percent-encoded but leaves `+` alone, which the decoder would turn into a space.

@@ -5,10 +5,11 @@ folder, whose note says which folders now make up the table and how far the writ
 progress thus change together, which is what makes a retry safe. Nothing is ever overwritten or deleted.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,13 @@ from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.versions import VERSION, Versions
 
-# The versions whose rows make up a table; an adopted one maps to the outside path of its files.
-Parts = Mapping[int, str | None]
 # How far the writer of a table has come in each of its inputs.
 Progress = Mapping[str, int | str]
 
-_ROWS = "rows"
-_RECEIPT = "receipt"
+SMALL_PART_BYTES = 512 * 1024 * 1024
+
+# The folders that a version can hold. All but the receipt hold rows of the table.
+_ROWS, _SETTLED, _COMPACTED, _RECEIPT = "rows", "settled", "compacted", "receipt"
 _SCHEMA = "_schema.json"
 
 
@@ -47,41 +48,41 @@ def conform(rows: DataFrame, schema: StructType, run_time: datetime | None = Non
     return (rows.withColumns(omitted) if omitted else rows).to(schema)
 
 
+class Part(NamedTuple):
+    """Some of a table's rows: a folder that a version wrote, or the outside files that it `adopted`."""
+
+    version: int
+    folder: str
+    adopted: str | None = None
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A table at one version."""
 
     version: int = 0
-    parts: Parts = field(default_factory=dict)
+    parts: Sequence[Part] = ()
     progress: Progress = field(default_factory=dict)
-    # The parts that `Table.revise` has set aside for good.
-    settled: Collection[int] = ()
-    # The last version that did more than add rows.
-    last_rewrite: int = 0
-
-    def up_to(self, version: int) -> Parts:
-        """The parts written up to and including a version."""
-        return {number: path for number, path in self.parts.items() if number <= version}
-
-    def after(self, version: int) -> Parts:
-        """The parts written after a version."""
-        return {number: path for number, path in self.parts.items() if number > version}
+    # The version since which rows were only added.
+    growing_since: int = 0
 
-    def only_grew_since(self, version: int) -> bool:
-        """Whether all rows of an earlier version are still there, in the same parts."""
-        return self.last_rewrite <= version
+    def split_at(self, version: int) -> tuple[list[Part], list[Part]] | None:
+        """The parts with the rows of an earlier version, and the parts added since; None if more has changed."""
+        if version < self.growing_since:
+            return None
+        added = [part for part in self.parts if part.version > version and part.folder != _COMPACTED]
+        return [part for part in self.parts if part not in added], added
 
     def followed_by(
-        self, retired: Collection[int] = (), progress: Progress | None = None, adopted: str | None = None
+        self, folders: Sequence[str], retired: Sequence[Part] = (), progress: Progress | None = None
     ) -> "Snapshot":
-        """The next version, which adds one part and may retire others."""
-        number = self.version + 1
+        """The next version, which adds folders of rows and may retire parts."""
+        number, gone = self.version + 1, set(retired)
         return Snapshot(
-            version=number,
-            parts={**{part: path for part, path in self.parts.items() if part not in retired}, number: adopted},
-            progress={**self.progress, **(progress or {})},
-            settled=[part for part in self.settled if part not in retired],
-            last_rewrite=number if retired else self.last_rewrite,
+            number,
+            [*(part for part in self.parts if part not in gone), *(Part(number, folder) for folder in folders)],
+            {**self.progress, **(progress or {})},
+            number if retired else self.growing_since,
         )
 
 
@@ -102,35 +103,36 @@ class Table:
     def snapshot(self) -> Snapshot:
         """The table as it is now."""
         _, note = self._versions.latest()
-        return Snapshot(**{**note, "parts": {int(number): path for number, path in note.get("parts", {}).items()}})
+        return Snapshot(**{**note, "parts": [Part(*part) for part in note.get("parts", ())]})
 
     def has_reached(self, versions: Mapping[str, int]) -> bool:
         """Whether the table was written from at least these versions of its inputs."""
         progress = self.snapshot().progress
         return all(progress.get(name, 0) >= version for name, version in versions.items())
 
-    def read(self, parts: Parts | None = None) -> DataFrame:
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """All rows, or those of some parts. Later writes don't affect the returned DataFrame."""
-        return self.read_parts(self.snapshot().parts if parts is None else parts).drop(VERSION)
+        return self.read_versioned(self.snapshot().parts if parts is None else parts).drop(VERSION)
 
-    def read_parts(self, parts: Parts) -> DataFrame:
+    def read_versioned(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of some parts, with the `version` that wrote each."""
         frames = [
             self.spark.read.schema(self.schema).parquet(files.literal(path)).withColumn(VERSION, F.lit(number))
-            for number, path in parts.items()
+            for number, _, path in parts
             if path
         ]
-        own = [files.literal(self._rows_folder(number)) for number, path in parts.items() if not path]
+        own = [files.literal(self._location(part)) for part in parts if not part.adopted]
         if own:
-            reader = self.spark.read.schema(self._schema_with_version).option("basePath", self.path)
-            frames.append(reader.parquet(*own))
+            frames.append(self.spark.read.schema(self._schema_with_version).option("basePath", self.path).parquet(*own))
         return reduce(DataFrame.unionByName, frames) if frames else self._no_rows(self._schema_with_version)
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream, with the `version` that wrote each."""
+        if not files.exists(self.spark, self.path):
+            self.create()
         reader = self.spark.readStream.schema(self._schema_with_version).option("basePath", self.path)
         stream = reader.parquet(f"{files.literal(self.path)}/{VERSION}=*/{_ROWS}")
-        for number, path in self.snapshot().parts.items():
+        for number, _, path in self.snapshot().parts:
             if path:
                 # A file stream accepts a single file only in the form of a glob.
                 folder, _, name = files.literal(path).rpartition("/")
@@ -140,19 +142,21 @@ class Table:
 
     def receipts(self, schema: StructType) -> DataFrame:
         """The receipts that were stored with all appends so far."""
-        folders = [f"{self._versions.folder(number)}/{_RECEIPT}" for number in self._versions.numbers()]
-        present = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
-        return self.spark.read.schema(schema).parquet(*present) if present else self._no_rows(schema)
+        pattern = f"{files.literal(self.path)}/{VERSION}=*/{_RECEIPT}"
+        if not files.any_match(self.spark, pattern):
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).parquet(pattern)
 
     def live_paths(self) -> list[str]:
         """The Parquet paths that make up the table, for other readers."""
-        return [path or self._rows_folder(number) for number, path in self.snapshot().parts.items()]
+        return [self._location(part) for part in self.snapshot().parts]
 
     def retired_paths(self) -> list[str]:
         """Folders of rows that later writes have replaced. They can be removed once no running job reads them."""
-        snapshot = self.snapshot()
-        folders = (self._rows_folder(number) for number in range(1, snapshot.version) if number not in snapshot.parts)
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+        now = self.snapshot()
+        possible = {Part(number, folder) for number in range(1, now.version) for folder in (_ROWS, _SETTLED, _COMPACTED)}
+        paths = map(self._location, sorted(possible.difference(now.parts)))
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def create(self) -> None:
         """Store the empty table with its schema. If the table exists, check that it has this schema."""
@@ -166,12 +170,12 @@ class Table:
 
     def adopt(self, path: str) -> None:
         """Add existing Parquet files to the table where they lie. They are neither copied nor ever changed."""
-        base = self.snapshot()
-        path = files.qualify(self.spark, path)
+        base, path = self.snapshot(), files.qualify(self.spark, path)
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
-        if path not in base.parts.values():
-            self._publish(self._versions.draft(), base.followed_by(adopted=path))
+        if all(part.adopted != path for part in base.parts):
+            number = base.version + 1
+            self._commit({}, replace(base, version=number, parts=[*base.parts, Part(number, _ROWS, path)]))
 
     def append(
         self,
@@ -181,22 +185,20 @@ class Table:
         receipt: DataFrame | None = None,
     ) -> None:
         """Add rows by column name. A `receipt` says where they came from and is stored in the same step."""
-        base, draft = self.snapshot(), self._versions.draft()
-        contents = {_ROWS: conform(rows, self.schema, run_time)} | ({} if receipt is None else {_RECEIPT: receipt})
-        in_parallel(self.spark, *(partial(part.write.parquet, f"{draft}/{name}") for name, part in contents.items()))
-        self._publish(draft, base.followed_by(progress=progress))
+        folders = {_ROWS: conform(rows, self.schema, run_time)} | ({} if receipt is None else {_RECEIPT: receipt})
+        self._commit(folders, self.snapshot().followed_by([_ROWS], progress=progress))
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Swap the whole content for rows that may be computed from the table itself."""
         base = self.snapshot()
-        self._publish(self._write_draft(rows), base.followed_by(base.parts, progress))
+        self._commit({_ROWS: conform(rows, self.schema)}, base.followed_by([_ROWS], base.parts, progress))
 
     def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass only the parts in which `affected` finds rows through `change`, leaving the others as they lie."""
         base = self.snapshot()
-        found = affected(self.read_parts(base.parts)).select(VERSION).distinct().collect()
-        parts = {row[VERSION]: base.parts[row[VERSION]] for row in found}
-        self._publish(self._write_draft(change(self.read(parts))), base.followed_by(parts))
+        found = {row[VERSION] for row in affected(self.read_versioned(base.parts)).select(VERSION).distinct().collect()}
+        parts = [part for part in base.parts if part.version in found]
+        self._commit({_ROWS: conform(change(self.read(parts)), self.schema)}, base.followed_by([_ROWS], parts))
 
     def revise(self, change: Callable[[DataFrame], DataFrame], is_settled: Column, progress: Progress) -> None:
         """Pass the rows that can still change through `change`.
@@ -204,32 +206,31 @@ class Table:
         Settled rows move to a part that no later revision reads, so the cost doesn't grow with the table's past.
         """
         base = self.snapshot()
-        open_parts = {number: path for number, path in base.parts.items() if number not in base.settled}
+        open_parts = [part for part in base.parts if part.folder != _SETTLED]
         rows, is_settled = self.read(open_parts), is_settled.eqNullSafe(True)
-        if not open_parts:
-            self.append(change(rows), progress=progress)
-            return
-        settled, changed = in_parallel(
-            self.spark,
-            lambda: self._write_draft(rows.where(is_settled)),
-            lambda: self._write_draft(change(rows.where(~is_settled))),
-        )
-        # The settled rows take a version's number now, but join the table only together with the changed ones.
-        number = base.version + 1
-        self._publish(settled, replace(base, version=number))
-        with_settled = replace(base.followed_by(), settled=[*base.settled, number])
-        self._publish(changed, with_settled.followed_by(open_parts, progress))
+        folders = {_ROWS: conform(change(rows.where(~is_settled)), self.schema)}
+        if open_parts:
+            folders[_SETTLED] = rows.where(is_settled)
+        self._commit(folders, base.followed_by(list(folders), open_parts, progress))
 
-    def _rows_folder(self, number: int) -> str:
-        return f"{self._versions.folder(number)}/{_ROWS}"
+    def compact(self, order: str, small_bytes: int = SMALL_PART_BYTES) -> None:
+        """Merge the small parts that frequent writes leave into one, whose files each hold a range of `order`."""
+        base = self.snapshot()
+        own = (part for part in base.parts if not part.adopted)
+        small = [part for part in own if files.size(self.spark, self._location(part)) < small_bytes]
+        if len(small) > 1:
+            # No row changes, so whoever has already seen the merged parts loses nothing.
+            growing_since = max(base.growing_since, *(part.version for part in small))
+            merged = replace(base.followed_by([_COMPACTED], small), growing_since=growing_since)
+            self._commit({_COMPACTED: self.read(small).orderBy(order)}, merged)
+
+    def _location(self, part: Part) -> str:
+        return part.adopted or f"{self._versions.folder(part.version)}/{part.folder}"
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet().limit(0)
 
-    def _write_draft(self, rows: DataFrame) -> str:
+    def _commit(self, folders: Mapping[str, DataFrame], snapshot: Snapshot) -> None:
         draft = self._versions.draft()
-        conform(rows, self.schema).write.parquet(f"{draft}/{_ROWS}")
-        return draft
-
-    def _publish(self, draft: str, snapshot: Snapshot) -> None:
+        in_parallel(self.spark, *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in folders.items()))
         self._versions.publish(draft, snapshot.version, asdict(snapshot))

@@ -83,9 +83,9 @@ class ChangeStream:
         """Whether any row is pending. Probing consumes nothing."""
         return not self.pending().rows.isEmpty()
 
-    def backlog(self) -> DataFrame:
+    def backlog(self, target: Table | None = None) -> DataFrame:
         """One row on how much is pending. Probing consumes nothing."""
-        loads = self.pending().rows.groupBy("loaded_at").count()
+        loads = self.pending(target).rows.groupBy("loaded_at").count()
         return loads.agg(
             F.lit(self.name).alias("table_name"),
             (F.count("*") > 0).alias("has_data"),
@@ -96,7 +96,7 @@ class ChangeStream:
 
     def _read_from(self, start: Position) -> Batch:
         snapshot = self.table.snapshot()
-        rows = self.table.read_parts(snapshot.after(start.version))
+        rows = self.table.read_versioned([part for part in snapshot.parts if part.version > start.version])
         return Batch(self._after(rows, start), {self.name: snapshot.version})
 
     def _start(self, target: Table | None) -> Position:

@@ -6,13 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import complete, lookup
-from tillhouse.plans.records import customer_records, order_headers, order_lines
-from tillhouse.plans.warehouse import CUSTOMERS, Warehouse
+from tillhouse.plans.records import customer_ids, customer_records, order_headers, order_lines
+from tillhouse.plans.warehouse import CUSTOMERS, MONITORS, Warehouse
 from tillhouse.sources import files
 from tillhouse.streaming.running import accumulating_in, appending_to, writer
 
-LAYER = "monitors"
-
 
 class ChangeLog:
     """Every row appended to a raw table, delivered exactly once, with its `action` and the `start_no` that did it."""
@@ -21,7 +19,7 @@ class ChangeLog:
         self._warehouse = warehouse
         self._source = warehouse.tables[table_name]
         self._name = f"{table_name}_changes"
-        self._path = f"{warehouse.root}/{LAYER}/{self._name}"
+        self._path = f"{warehouse.root}/{MONITORS}/{self._name}"
 
     def start(self, start_no: int, interval: str | None = None) -> list[StreamingQuery]:
         """Deliver what has been appended since the last start."""
@@ -46,7 +44,7 @@ class LatestCustomers:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.table(LAYER, self.NAME, self._candidates(warehouse.customers_raw.read()).schema)
+        self._table = warehouse.table(MONITORS, self.NAME, self._candidates(warehouse.customers_raw.read()).schema)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Take in new customer documents."""
@@ -85,7 +83,7 @@ class LoadQuality:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.table(LAYER, self.NAME, self._tallies(warehouse.orders_raw.read()).schema)
+        self._table = warehouse.table(MONITORS, self.NAME, self._tallies(warehouse.orders_raw.read()).schema)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Examine new order documents."""
@@ -131,8 +129,8 @@ class AwaitedCustomers:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._held = warehouse.table(LAYER, self.HELD, self._orders(warehouse.orders_raw.read()).schema)
-        self._arrivals = warehouse.table(LAYER, self.ARRIVALS, self._customers(warehouse.customers_raw.read()).schema)
+        self._held = warehouse.table(MONITORS, self.HELD, self._orders(warehouse.orders_raw.read()).schema)
+        self._arrivals = warehouse.table(MONITORS, self.ARRIVALS, self._customers(warehouse.customers_raw.read()).schema)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Take in new documents of both feeds."""
@@ -167,7 +165,7 @@ class AwaitedCustomers:
 
     @staticmethod
     def _customers(raw: DataFrame) -> DataFrame:
-        customers = complete(customer_records(raw), ["customer_id"])
+        customers = complete(customer_ids(raw), ["customer_id"])
         return customers.select("customer_id", F.col("loaded_at").alias("customer_loaded_at"))
 
     @staticmethod
