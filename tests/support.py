@@ -1,19 +1,24 @@
 """Builders and comparisons for the tests. All people, addresses and documents built here are made up."""
 
 import gzip
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import in_parallel
 
 
 def day(number: float) -> datetime:
@@ -68,3 +73,32 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def version(customer_id, start, end=None, city="Aville", email="a@example.com", name="Ada One", country="X") -> tuple:
+    """A dimension row that is current unless it has an end."""
+    return customer_id, name, email, city, country, end is None, start, end
+
+
+def fact(order_id, customer_id=1, item="pen", amount=5.0, ordered=day(1), loaded=day(2), qty=1) -> tuple:
+    return order_id, customer_id, item, amount, qty, amount, ordered, loaded
+
+
+def contents(warehouse: Warehouse) -> dict[str, Counter]:
+    """The rows of all six tables."""
+    bags = in_parallel(warehouse.spark, *(partial(bag, table.read()) for table in warehouse.tables.values()))
+    return dict(zip(warehouse.tables, bags))
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain(mode)
+    return output.getvalue()
+
+
+def database_of(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB in which each table of a folder is a view."""
+    connection = duckdb.connect()
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
+    return connection
