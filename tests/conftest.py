@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import settings
-from tillhouse.operators.ordered import HOT_GROUP_SETTING
+from tillhouse.operators.partitioning import HOT_GROUP_SETTING
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import bag, plan_of, settings
 from tillhouse.operators import ordered
-from tillhouse.operators.joins import lookup, narrow
-from tillhouse.operators.partitioning import spread
+from tillhouse.operators.joins import lookup, narrow, split_lookup
+from tillhouse.operators.partitioning import HOT_GROUP_SETTING, spread
 from tillhouse.plans import gold, records
 from tillhouse.queries import analytics, refining
 from tillhouse.queries.extract import read
@@ -63,7 +63,7 @@ def skewed(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        ordered.HOT_GROUP_SETTING: "10000",
+        HOT_GROUP_SETTING: "10000",
     }
     with settings(spark, thresholds):
         yield spark.range(0, 100_000, 1, 10).selectExpr("if(id % 10 = 0, id, 7) AS key", "xxhash64(id) AS value")
@@ -74,6 +74,14 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(skewed):
     assert largest_share(joined.where("value != count")) < 0.2
 
 
+def test_the_rows_of_a_hot_key_are_joined_where_they_lie(spark, skewed):
+    sizes = skewed.groupBy("key").count()
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = split_lookup(skewed, sizes, ["key"])
+        assert largest_share(joined.where("value != count")) < 0.1
+    assert bag(joined.groupBy(F.col("count").alias("size")).count()) == bag([(1, 10_000), (90_000, 90_000)])
+
+
 def test_a_hot_group_is_scanned_by_many_tasks(skewed):
     numbered = ordered.ordered_groups(skewed, ["key"], ["value"]).scan(place=ordered.row_number()).rows()
     assert largest_share(numbered.where("place > 0")) < 0.35

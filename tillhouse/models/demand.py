@@ -47,7 +47,7 @@ def weekly_forecast(facts: DataFrame, cutoff: date) -> Evaluated:
 
 
 def _weekly_units(facts: DataFrame, cutoff: date) -> DataFrame:
-    """Each item sold before the cutoff, with a map from the weeks that matter to its `units`. Week 0 is the first after."""
+    """Each item sold before the cutoff, with its `units` in the weeks that matter. Week 0 starts at the cutoff."""
     week = F.floor(F.datediff(day_of("order_date"), F.lit(cutoff)) / 7).cast("int")
     too_old = -(HORIZON_WEEKS + _TRAINING_ORIGINS + max(_AVERAGED_WEEKS))
     return materialize(

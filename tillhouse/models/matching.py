@@ -8,10 +8,10 @@ evidence:
 - `mailbox_and_city`: the same city, and the same mailbox name at any provider;
 - `rare_name_in_city`: the same city, where that city is so small and the name so rare that chance is unlikely.
 
-Names are similar if they agree, ignoring case, accents, punctuation, middle names and word order, after dropping
-at most one letter from each. Every rule is thus an equality of keys, which travel as 64-bit hashes. The accounts of a
-key are linked to its first account and never compared with one another, so even a key held by millions costs only
-linear work.
+Names are similar if their first and last words agree, in either order, once each has its usual spelling. Spellings
+are settled on the vocabulary, which is far smaller than the table, and every rule is then an equality of hashed
+keys. The accounts of a key are linked to its first account and never compared with one another, so even a key held
+by millions costs only linear work.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +28,9 @@ from tillhouse.sources.scratch import materialize
 # are mostly right as long as this lies well below the share of accounts that have a duplicate.
 MAX_COINCIDENCE = 0.01
 
-# One letter is too much of a shorter name, and a longer one wasn't typed by hand. Both must agree in full.
-_TYPO_TOLERANT_LENGTHS = (7, 100)
+# One letter is too much of a shorter word, and a longer one wasn't typed by hand. Both must agree in full.
+_TYPO_TOLERANT_LENGTHS = (5, 50)
+_WORDS = ("first_word", "last_word")
 
 
 def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -> DataFrame:
@@ -37,17 +38,18 @@ def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCI
 
     `person_id` is the smallest id among the `accounts` that are matched with it, directly or through others.
     """
-    traits = materialize(_traits(versions))
-    clues = _shared(_clues(traits, max_coincidence), "clue").select("customer_id", "words", "evidence", "clue").distinct()
-    keyed = clues.withColumn("name_key", F.explode(_name_keys())).select(
-        "customer_id", "evidence", F.xxhash64("clue", "name_key").alias("key")
+    clues = materialize(_clues(materialize(_traits(versions)), max_coincidence))
+    shared = (
+        clues.groupBy("key")
+        .agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last_account"))
+        .where(F.col("first_account") != F.col("last_account"))
     )
-    links = materialize(_shared(materialize(keyed), "key").drop("key").distinct())
+    links = materialize(lookup(clues, shared, ["key"], "inner").select("customer_id", "first_account", "evidence"))
 
     roots = connected_components(links, "customer_id", "first_account").withColumnRenamed("node", "customer_id")
     matched = materialize(
         links.groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
+        .agg(F.array_join(F.sort_array(F.collect_set("evidence")), ", ").alias("evidence"))
         .join(roots, "customer_id", "left")
         .withColumn("person_id", F.coalesce("root", "customer_id"))
     )
@@ -57,74 +59,70 @@ def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCI
     return (
         lookup(matched, persons, ["person_id"])
         .join(latest, "customer_id")
-        .select(
-            "person_id",
-            "accounts",
-            "customer_id",
-            F.array_join("evidence", ", ").alias("evidence"),
-            "name",
-            "email",
-            "city",
-        )
+        .select("person_id", "accounts", "customer_id", "evidence", "name", "email", "city")
     )
 
 
 def _traits(versions: DataFrame) -> DataFrame:
-    """The distinct normalised names, mailboxes and cities that each account has had together."""
-    address = fold(email_address("email"))
-    letters = F.regexp_replace(F.regexp_replace(fold(F.col("name")), r"[\s\p{Z}]+", " "), r"[^\p{L}\p{N} ]", "")
-    return (
+    """The normalised name, mailbox and city of every version that has a name."""
+    named = (
         spread(complete(versions, ["customer_id", "name"]))
-        .withColumn("letters", pinned(letters))
-        .withColumn("address", address)
-        .select(
-            "customer_id",
-            outer_words("letters").alias("words"),
-            F.nullif(F.regexp_replace("address", r"(?s)[+@].*|\.", ""), F.lit("")).alias("mailbox"),
-            F.substring_index("address", "@", -1).alias("provider"),
-            F.nullif(fold(F.trim("city")), F.lit("")).alias("city"),
-        )
-        .where(F.col("words").isNotNull())
-        .distinct()
+        .withColumn("words", pinned(outer_words("name")))
+        .withColumns({"first_word": F.get("words", 0), "last_word": F.try_element_at("words", F.lit(-1))})
     )
-
-
-def _clues(traits: DataFrame, max_coincidence: float) -> DataFrame:
-    """One row per account, name and piece of evidence that it could share with another."""
-
-    def clue(rows: DataFrame, evidence: str, *columns: str) -> DataFrame:
-        found = complete(rows, columns).withColumn("evidence", F.lit(evidence))
-        return found.select("customer_id", "words", "evidence", F.xxhash64("evidence", *columns).alias("clue"))
-
-    return (
-        clue(traits, "address", "mailbox", "provider")
-        .unionByName(clue(traits, "mailbox_and_city", "mailbox", "city"))
-        .unionByName(materialize(clue(_unlikely_homes(traits, max_coincidence), "rare_name_in_city", "city")))
+    spellings = _usual_spellings(named.select(F.explode("words").alias("word")))
+    for word in _WORDS:
+        spelt = lookup(named, spellings.withColumnRenamed("word", word), [word], "inner")
+        named = spelt.drop(word).withColumnRenamed("usual", word)
+    local_part = F.substring_index(F.substring_index("address", "@", 1), "+", 1)
+    return named.withColumn("address", fold(email_address("email"))).select(
+        "customer_id",
+        *_WORDS,
+        F.replace(local_part, F.lit(".")).alias("mailbox"),
+        F.substring_index("address", "@", -1).alias("provider"),
+        fold(F.trim("city")).alias("city"),
     )
 
 
-def _unlikely_homes(traits: DataFrame, max_coincidence: float) -> DataFrame:
-    """The names and cities that would rarely meet if first word, last word and city were drawn independently."""
-    parts = {"first_word": F.col("words")[0], "last_word": F.col("words")[1], "city": F.col("city")}
-    full_names = complete(traits, ["city"]).where(F.size("words") > 1)
-    homes = materialize(full_names.select("customer_id", "words", "city").distinct()).withColumns(parts)
-    total = homes.count()
-    weighed = homes.withColumn("expected", F.lit(total))
-    for part in parts:
-        weighed = lookup(weighed, homes.groupBy(part).count(), [part])
-        weighed = weighed.withColumn("expected", F.col("expected") * (F.col("count") / total)).drop("count")
-    return weighed.where(F.col("expected") < max_coincidence)
+def _usual_spellings(words: DataFrame) -> DataFrame:
+    """For each `word`, the most common of the spellings that have one letter more, one fewer, or just its own.
 
+    Case, accents and punctuation don't count. A word without letters or digits has no spelling.
+    """
+    letters = F.regexp_replace(fold(F.col("word")), r"[^\p{L}\p{N}]", "")
+    written = materialize(words.groupBy("word").count().withColumn("letters", pinned(letters)).where("letters != ''"))
+    vocabulary = written.groupBy("letters").agg(F.struct(F.sum("count").alias("uses"), "letters").alias("spelling"))
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key belongs to several accounts, with the `first_account` of these."""
-    holders = rows.groupBy(key).agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last"))
-    return lookup(rows, holders.where(F.col("first_account") != F.col("last")).drop("last"), [key], "inner")
+    places = F.when(F.length("letters").between(*_TYPO_TOLERANT_LENGTHS), F.sequence(F.lit(1), F.length("letters")))
+    shortened = vocabulary.withColumn("place", F.explode(places)).select(
+        F.overlay("letters", F.lit(""), "place", 1).alias("letters"), F.col("spelling").alias("longer")
+    )
+    rivals = lookup(shortened, vocabulary, ["letters"], "inner").select(
+        F.explode(F.array("letters", "longer.letters")).alias("letters"),
+        F.greatest("spelling", "longer").alias("spelling"),
+    )
+    usual = vocabulary.unionByName(rivals).groupBy("letters").agg(F.max("spelling")["letters"].alias("usual"))
+    return materialize(lookup(written, usual, ["letters"]).select("word", "usual"))
 
 
-def _name_keys() -> Column:
-    """The name in both word orders, and with each letter dropped in turn."""
-    name = F.array_join("words", " ")
-    shortened = F.transform(F.sequence(F.lit(1), F.length(name)), lambda place: F.overlay(name, F.lit(""), place, 1))
-    tolerated = F.when(F.length(name).between(*_TYPO_TOLERANT_LENGTHS), shortened).otherwise(F.array())
-    return F.array_union(F.array(name, F.array_join(F.reverse("words"), " ")), tolerated)
+def _clues(traits: DataFrame, max_coincidence: float) -> DataFrame:
+    """One `key` per account, name and piece of `evidence` that it could share with another."""
+    # How many versions would have this name in this city if the three were drawn independently.
+    total = traits.count()
+    weighed = traits.withColumn("by_chance", F.lit(total))
+    for part in (*_WORDS, "city"):
+        weighed = lookup(weighed, traits.groupBy(part).count(), [part])
+        weighed = weighed.withColumn("by_chance", F.col("by_chance") * (F.col("count") / total)).drop("count")
+    is_rare = (F.col("by_chance") < max_coincidence) & (F.col("first_word") != F.col("last_word"))
+
+    def clue(evidence: str, *columns: str) -> Column:
+        key = F.xxhash64(F.lit(evidence), F.least(*_WORDS), F.greatest(*_WORDS), *columns)
+        is_known = F.expr(" AND ".join(f"{column} != ''" for column in columns))
+        return F.when(is_known, F.struct(F.lit(evidence).alias("evidence"), key.alias("key")))
+
+    clues = F.array(
+        clue("address", "mailbox", "provider"),
+        clue("mailbox_and_city", "mailbox", "city"),
+        F.when(is_rare, clue("rare_name_in_city", "city")),
+    )
+    return complete(weighed.select("customer_id", F.inline(clues)), ["key"])

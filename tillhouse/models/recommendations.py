@@ -27,7 +27,7 @@ _PASSES = 5
 _REGULARIZATION = 1.0
 _CONFIDENCE = 10.0
 _SCORES_AT_ONCE = 4_000_000
-_PICKS = "customer_id long, method string, place int, item_name string, score double"
+_PICKS = "customer_id long, method string, place int, item_name string, score double, is_hit boolean"
 
 
 def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int = CATALOGUE_SLICE_BYTES) -> Evaluated:
@@ -36,14 +36,10 @@ def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int =
     The report counts the recommendations that were bought later, and the same for the most popular items.
     """
     purchases = complete(facts, ["customer_id", "item_name", "order_date"]).where(F.col("qty") > 0)
-    is_earlier = F.col("order_date") < at(cutoff)
-    bought = materialize(purchases.where(is_earlier).select("customer_id", "item_name").distinct())
-    picks = materialize(_best(bought, count, slice_bytes).drop("score"))
-    later = purchases.where(~is_earlier).select("customer_id", "item_name").distinct()
-    by_model = F.col("method") == "model"
-    hits = picks.join(later, ["customer_id", "item_name"]).agg(
-        F.count_if(by_model).alias("hits"), F.count_if(~by_model).alias("hits_of_popularity")
-    )
+    firsts = purchases.groupBy("customer_id", "item_name").agg((F.min("order_date") < at(cutoff)).alias("is_earlier"))
+    by_model, is_hit = F.col("method") == "model", F.col("is_hit")
+    picks = materialize(_best(materialize(firsts), count, slice_bytes).where(by_model | is_hit).drop("score"))
+    hits = picks.where(is_hit).agg(F.count_if(by_model), F.count_if(~by_model)).toDF("hits", "hits_of_popularity")
     return Evaluated(picks.where(by_model).select("customer_id", "place", "item_name"), hits.first().asDict())
 
 
@@ -63,9 +59,9 @@ def _factorize(bought: DataFrame) -> ALSModel:
     return als.fit(bought.withColumns({"user": F.hash("customer_id"), "item": F.hash("item_name"), "rating": F.lit(1)}))
 
 
-def _best(bought: DataFrame, count: int, slice_bytes: int) -> DataFrame:
+def _best(firsts: DataFrame, count: int, slice_bytes: int) -> DataFrame:
     """Each buyer's best candidates by either method, which are among their best within each slice of the catalogue."""
-    spark = bought.sparkSession
+    spark, bought = firsts.sparkSession, firsts.where("is_earlier")
     items = bought.groupBy("item_name").agg(F.count("*").alias("buyers"))
     catalogue_bytes = items.agg(F.sum(F.octet_length("item_name") + 4 * _RANK + 16)).first()[0]
     if not catalogue_bytes:
@@ -76,8 +72,17 @@ def _best(bought: DataFrame, count: int, slice_bytes: int) -> DataFrame:
     def best_in(number: int) -> DataFrame:
         in_slice = F.pmod(F.xxhash64("item_name"), slices) == number
         catalogue = lookup(items.where(in_slice).withColumn("id", F.hash("item_name")), model.itemFactors, ["id"])
-        # The slice bounds a buyer's list, however much they have bought.
-        buyers = bought.groupBy("customer_id").agg(F.collect_list(F.when(in_slice, F.col("item_name"))).alias("owned"))
+        # The slice bounds a buyer's lists, however much they have bought. `wanted` serves only to mark the hits.
+        item, is_earlier = F.when(in_slice, F.col("item_name")), F.col("is_earlier")
+        buyers = (
+            firsts.groupBy("customer_id")
+            .agg(
+                F.bool_or(is_earlier).alias("is_known"),
+                F.collect_list(F.when(is_earlier, item)).alias("owned"),
+                F.collect_list(F.when(~is_earlier, item)).alias("wanted"),
+            )
+            .where("is_known")
+        )
         tastes = lookup(buyers.withColumn("id", F.hash("customer_id")), model.userFactors, ["id"])
         by_popularity = catalogue.toArrow().sort_by([("buyers", "descending"), ("item_name", "ascending")])
         return tastes.mapInArrow(_picker(spark.sparkContext.broadcast(by_popularity), count), _PICKS)
@@ -95,6 +100,13 @@ def _picker(shared: Broadcast, count: int) -> Callable[[Iterator[pa.RecordBatch]
     def matrix(vectors: pa.Array) -> np.ndarray:
         return np.asarray(pc.list_flatten(vectors)).reshape(-1, _RANK)
 
+    def marked(lists: pa.Array, names: pa.Array) -> np.ndarray:
+        """Whether each list, one per row, holds each name."""
+        marks = np.zeros((len(lists), len(names) + 1), dtype=bool)
+        columns = pc.index_in(pc.list_flatten(lists), names).fill_null(len(names))
+        marks[np.asarray(pc.list_parent_indices(lists)), np.asarray(columns)] = True
+        return marks[:, :-1]
+
     def best_of(merit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, place from 0 and column of each row's highest finite values."""
         kept = min(count, merit.shape[1])
@@ -113,11 +125,10 @@ def _picker(shared: Broadcast, count: int) -> Callable[[Iterator[pa.RecordBatch]
         popularity_order = -np.arange(len(names), dtype=np.float32)
         step = max(1, _SCORES_AT_ONCE // len(names))
         for buyers in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            owners = np.asarray(pc.list_parent_indices(buyers["owned"]))
-            owned = np.asarray(pc.index_in(pc.list_flatten(buyers["owned"]), names))
+            owned, wanted = marked(buyers["owned"], names), marked(buyers["wanted"], names)
             affinity = matrix(buyers["features"]) @ vectors.T
             for method, merit in (("model", affinity), ("popularity", np.tile(popularity_order, (len(buyers), 1)))):
-                merit[owners, owned] = -np.inf
+                merit[owned] = -np.inf
                 rows, places, columns = best_of(merit)
                 yield pa.record_batch(
                     {
@@ -126,6 +137,7 @@ def _picker(shared: Broadcast, count: int) -> Callable[[Iterator[pa.RecordBatch]
                         "place": (places + 1).astype(np.int32),
                         "item_name": names.take(columns),
                         "score": merit[rows, columns].astype(float) if method == "model" else popularity[columns],
+                        "is_hit": wanted[rows, columns],
                     }
                 )
 

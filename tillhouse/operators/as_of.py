@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import complete, lookup
+from tillhouse.operators.joins import complete, lookup, split_lookup
 from tillhouse.operators.ordered import last_known, ordered_groups, row_number
 from tillhouse.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def _pick_from_arrays(events: DataFrame, intervals: DataFrame, key: str, time: s
         return (start <= F.col(time)) & (end.isNull() | (end > F.col(time)))
 
     best = F.get(F.filter("_history", covers), 0)
-    return lookup(events, histories, [key]).withColumn("version", best["version"]).drop("_history")
+    return split_lookup(events, histories, [key]).withColumn("version", best["version"]).drop("_history")
 
 
 def _merge_with_timeline(events: DataFrame, intervals: DataFrame, key: str, time: str) -> DataFrame:

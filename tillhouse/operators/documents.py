@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,21 @@ class Field:
         text = self.text(parent)
         return (self.convert(text) if self.convert else text).alias(self.name)
 
+    def fails(self, parent: Column) -> Column:
+        """Whether the value is present yet unconvertible."""
+        return self.text(parent).isNotNull() & self.value(parent).isNull()
+
+
+def any_failure(parent: Column, fields: Sequence[Field]) -> Column:
+    """Whether any of an object's fields is present yet unconvertible."""
+    return reduce(or_, (field.fails(parent) for field in fields if field.convert))
+
 
 def failures(parent: Column, fields: Sequence[Field], line_no: Column) -> Column:
     """An array with `field_name`, `line_no` and `bad_value` for each field that is present yet unconvertible."""
     checks = (
         F.when(
-            field.text(parent).isNotNull() & field.value(parent).isNull(),
+            field.fails(parent),
             F.struct(
                 F.lit(field.name).alias("field_name"),
                 line_no.cast("int").alias("line_no"),

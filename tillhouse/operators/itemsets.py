@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.partitioning import fan_out
 from tillhouse.sources.scratch import materialize
 
 SHELF_ITEMS = 2048
 _WIDE_BASKET = 256
+_MARK_BITS = 63
 
 
 def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_items: int = SHELF_ITEMS) -> DataFrame:
@@ -32,22 +32,23 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, shelf_items: int = SHELF_
     baskets = _gather(lines, catalogue, shelves)
 
     wide = baskets.where(F.size("codes") > min(_WIDE_BASKET, shelf_items // 2)).groupBy("basket")
-    widest = wide.agg(F.sum(F.size("codes")).alias("items")).orderBy(F.desc("items")).limit(min_baskets - 1)
-    is_set_aside = F.col("basket").isin([row["basket"] for row in widest.collect()])
+    widest_first = wide.agg(F.sum(F.size("codes")).alias("items")).orderBy(F.desc("items"))
+    widest = [row["basket"] for row in widest_first.take(min(min_baskets - 1, _MARK_BITS))]
+    marks = (F.when(F.col("basket") == basket, 1 << place) for place, basket in enumerate(widest))
+    baskets = baskets.withColumn("mark", F.coalesce(*marks, F.lit(0)))
     items = materialize(
-        baskets.select("basket", F.explode("codes").alias("code"))
+        baskets.select("mark", F.explode("codes").alias("code"))
         .groupBy("code")
-        .agg(F.count("*").alias("baskets"), F.collect_list(F.when(is_set_aside, F.col("basket"))).alias("widest"))
+        .agg(F.count("*").alias("baskets"), F.bit_or("mark").alias("widest"))
         .join(catalogue, "code")
         .select("code", F.struct("item", "baskets", "widest").alias("about"))
     )
 
-    pairs = _combinations(baskets.where(~is_set_aside), shelves).groupBy("one", "other").count()
+    pairs = _combinations(baskets.where("mark = 0").drop("mark"), shelves).groupBy("one", "other").count()
     for side in ("one", "other"):
         pairs = lookup(pairs, items.toDF(side, f"about_{side}"), [side])
-    one, other = F.col("about_one"), F.col("about_other")
-    first, second = (pick(one.dropFields("widest"), other.dropFields("widest")) for pick in (F.least, F.greatest))
-    in_widest = or_zero(F.array_size(F.array_intersect(one["widest"], other["widest"])))
+    first, second = F.least("about_one", "about_other"), F.greatest("about_one", "about_other")
+    in_widest = F.bit_count(F.col("about_one.widest").bitwiseAND(F.col("about_other.widest")))
     return pairs.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),

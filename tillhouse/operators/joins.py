@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.partitioning import hot_groups
+
 # A prime, so that ids of any stride spread over all the bits. They fill 4.2 million words, or 32 MB.
 BITMAP_BITS = 2**28 - 57
 
@@ -25,6 +27,18 @@ def lookup(
     return rows.join(right, condition, how).drop(*aliases.values())
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup` for a very large table that is cheap to scan, in which the rows of hot keys aren't shuffled at all.
+
+    They meet a broadcast of their partners: one row for each hot key, of which there are at most 2,000.
+    """
+    is_hot = hot_groups(rows, keys)
+    if is_hot is None:
+        return lookup(rows, table, keys, how)
+    hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+    return hot.unionByName(lookup(rows.where(~is_hot), table, keys, how))
+
+
 def complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows without a null in these columns. Unlike `dropna`, the filter reaches the Parquet scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.partitioning import spread
+
 # The JSON type of each Python type that the decoder returns.
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -19,7 +21,7 @@ def count_paths(rows: DataFrame, text_column: str, by: str) -> DataFrame:
     """
     by_type = rows.schema[by].dataType.simpleString()
     schema = f"{by} {by_type}, path string, json_type string, occurrences long, documents long"
-    return rows.select(by, text_column).mapInArrow(_census(by), schema)
+    return spread(rows.select(by, text_column)).mapInArrow(_census(by), schema)
 
 
 def _census(by: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

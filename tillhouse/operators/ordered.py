@@ -12,15 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.partitioning import shuffle_tasks
+from tillhouse.operators.partitioning import hot_groups, shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
-HOT_GROUP_SETTING = "spark.tillhouse.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 500_000
-_SAMPLED_ROWS_OF_HOT_GROUP = 100
-# A group that isn't among this many largest holds under 0.05% of the rows, and takes the plain window.
-_MAX_HOT_GROUPS = 2_000
-
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
 _TASK = "_task"
@@ -169,12 +163,9 @@ def ordered_groups(
     """
     if not keys:
         return OrderedGroups(_slice(rows, order), keys, order)
-    group = F.xxhash64(*keys)
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    hot_groups = _groups_over(limit, rows if sample_from is None else sample_from, group)
-    if not hot_groups:
+    is_hot = hot_groups(rows if sample_from is None else sample_from, keys)
+    if is_hot is None:
         return OrderedGroups(rows, keys, order)
-    is_hot = group.isin(hot_groups)
     sliced = _slice(rows.where(is_hot), [*keys, *order])
     return OrderedGroups(sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True), keys, order)
 
@@ -195,20 +186,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def in_chunks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Add `chunk`, from 0, which cuts each group into as few pieces as have at most `size` rows."""
-    if not _groups_over(size / 2, rows, F.xxhash64(*keys)):
+    if hot_groups(rows, keys, limit=size / 2) is None:
         return rows.withColumn("chunk", F.lit(0))
     order = [column for column in rows.columns if column not in keys]
     numbered = ordered_groups(rows, keys, order).scan(chunk=row_number()).rows()
     return numbered.withColumn("chunk", F.floor((F.col("chunk") - 1) / size))
 
 
-def _groups_over(limit: float, rows: DataFrame, group: Column) -> list[int]:
-    rate = min(1.0, _SAMPLED_ROWS_OF_HOT_GROUP / limit)
-    sizes = rows.select(group.alias("group")).sample(rate, seed=1).groupBy("group").count()
-    largest = sizes.where(F.col("count") > limit * rate).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    return [row["group"] for row in largest.collect()]
-
-
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut rows into consecutive ranges and store them, since range bounds differ from one evaluation to the next.
 

@@ -1,5 +1,6 @@
-"""Give costly work enough tasks where the size of its input would give it too few."""
+"""Divide work evenly: find the keys that are too hot for one task, and give costly work enough tasks."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources import files
 
+HOT_GROUP_SETTING = "spark.tillhouse.hotGroupRows"
+
+_DEFAULT_HOT_GROUP_ROWS = 500_000
+_SAMPLED_ROWS_OF_HOT_GROUP = 100
+# A group that isn't among this many largest holds under 0.05% of the rows, and is treated like any other.
+_MAX_HOT_GROUPS = 2_000
+
 _FEW_FILES = 16
 # With this much per core, even a single Parquet file has row groups enough to go round.
 _AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
+def hot_groups(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
+    """A condition that picks out the groups in which a sample finds more than about `limit` rows; None if none.
+
+    It is meant to decide how work is divided, never what the result is. The limit defaults to the session's.
+    """
+    limit = limit or int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+    group, rate = F.xxhash64(*keys), min(1.0, _SAMPLED_ROWS_OF_HOT_GROUP / limit)
+    sizes = rows.select(*keys).sample(rate, seed=1).groupBy(group.alias("group")).count()
+    largest = sizes.where(F.col("count") > limit * rate).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS).collect()
+    return group.isin([row["group"] for row in largest]) if largest else None
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows from a few smallish files, before work that costs far more than moving them.
 

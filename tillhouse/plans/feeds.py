@@ -18,7 +18,9 @@ from tillhouse.sources import files
 _CUSTOMER_VALUES = (
     "customer_id bigint, name string, email string, location struct<city: string, country: string>, updated_at string"
 )
-_ORDER_FIGURES = "order_id bigint, customer_id bigint, order_date string, items array<struct<price: double, qty: bigint>>"
+_ORDER_FIGURES = (
+    "order_id bigint, customer_id bigint, order_date string, items array<struct<price: double, qty: bigint>>"
+)
 # A longer order would outgrow the 128 MB that the loader can parse as one document.
 MAX_ITEMS = 1_500_000
 
@@ -86,7 +88,7 @@ def fill_missing_cities(raw: DataFrame, versions: DataFrame, run_time: datetime)
 
     In `raw_data` every other field keeps its value, and a document that isn't patched keeps its very text.
     """
-    known = CUSTOMERS.current(versions).select(F.col("customer_id").alias("wanted_id"), F.col("city").alias("known_city"))
+    known = CUSTOMERS.current(versions).select("customer_id", "city").toDF("wanted_id", "known_city")
     records = customer_records(raw, keep_text=True)
     matched = lookup(
         records.withColumn("wanted_id", F.when(F.col("city").isNull(), F.col("customer_id"))), known, ["wanted_id"]
@@ -140,4 +142,5 @@ def contact_fields(versions: DataFrame, domain: str) -> DataFrame:
 
 
 def _array_sum(values: Column, data_type: str) -> Column:
-    return F.aggregate(values, F.lit(None).cast(data_type), lambda total, value: F.coalesce(total + value, total, value))
+    nothing = F.lit(None).cast(data_type)
+    return F.aggregate(values, nothing, lambda total, value: F.coalesce(total + value, total, value))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import to_integer, to_price, to_time
-from tillhouse.operators.documents import Field, Layout, failures
+from tillhouse.operators.documents import Field, Layout, any_failure, failures
 
 CUSTOMER = Layout(
     fields=(
@@ -96,14 +96,20 @@ def order_lines(raw: DataFrame, strict: bool = False, keep_empty: bool = False)
 
 def customer_failures(raw: DataFrame) -> DataFrame:
     """The raw customer rows with unconvertible values, which the array `failures` lists."""
-    return _failing(CUSTOMER.parse(raw), failures(F.col("document"), CUSTOMER.fields, F.lit(None)))
+    document = F.col("document")
+    failing = CUSTOMER.parse(raw).where(any_failure(document, CUSTOMER.fields))
+    return failing.select(*raw.columns, failures(document, CUSTOMER.fields, F.lit(None)).alias("failures"))
 
 
 def order_failures(raw: DataFrame) -> DataFrame:
     """The raw order rows with unconvertible values, in the header or an item, which the array `failures` lists."""
-    in_header = failures(F.col("document"), ORDER.fields, F.lit(None))
+    document = F.col("document")
+    has_bad_item = F.exists("document.items", lambda item: any_failure(item, ORDER.element_fields))
+    failing = ORDER.parse(raw).where(any_failure(document, ORDER.fields) | has_bad_item)
+    in_header = failures(document, ORDER.fields, F.lit(None))
     per_item = F.transform("document.items", lambda item, line_no: failures(item, ORDER.element_fields, line_no))
-    return _failing(ORDER.parse(raw), F.concat(in_header, F.coalesce(F.flatten(per_item), F.array())))
+    in_items = F.coalesce(F.flatten(per_item), F.array())
+    return failing.select(*raw.columns, F.concat(in_header, in_items).alias("failures"))
 
 
 def _values(parent: str, fields: Sequence[Field]) -> list[Column]:
@@ -114,10 +120,6 @@ def _lineage(raw: DataFrame) -> list[str]:
     return [column for column in raw.columns if column != "raw_data"]
 
 
-def _failing(parsed: DataFrame, found: Column) -> DataFrame:
-    return parsed.withColumn("failures", found).drop("document").where(F.size("failures") > 0)
-
-
 def _refuse(failing: DataFrame) -> None:
     examples = failing.select(F.inline("failures")).take(_EXAMPLES_IN_ERROR)
     if examples:

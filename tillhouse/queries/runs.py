@@ -59,7 +59,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_times: Sequence[da
     return warehouse.control_totals()
 
 
-def _run(warehouse: Warehouse, landing: str, run_time: datetime, stop_before: str = "", as_written: bool = False) -> None:
+def _run(
+    warehouse: Warehouse, landing: str, run_time: datetime, stop_before: str | None = None, as_written: bool = False
+) -> None:
     def stop_if_due(step: str) -> None:
         if step == stop_before:
             raise _PlannedStop(step)

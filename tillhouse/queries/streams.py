@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import at
+from tillhouse.operators.partitioning import spread
 from tillhouse.plans.warehouse import LAYERS, Warehouse
 from tillhouse.queries.extract import read, trial_warehouse
 from tillhouse.streaming import monitors, upkeep
@@ -98,6 +99,7 @@ def _stream_in(
     warehouse: Warehouse, data_dir: str, raw_tables: Sequence[str], start: Callable[[], list[StreamingQuery]]
 ) -> None:
     is_early = F.col("loaded_at") <= at(FIRST_INSTALMENT)
+    backlog = {name: read(warehouse.spark, data_dir, name) for name in raw_tables}
     for instalment in (is_early, ~is_early):
-        warehouse.take_over({name: read(warehouse.spark, data_dir, name).where(instalment) for name in raw_tables})
+        warehouse.take_over({name: spread(rows.where(instalment)) for name, rows in backlog.items()})
         await_all(start())

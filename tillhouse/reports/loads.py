@@ -1,6 +1,6 @@
 """What came in, and what became of it on the way from the landing folder to silver."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -59,14 +59,14 @@ def rejected_lines(log: DataFrame) -> DataFrame:
 
 def schema_drift(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every path and JSON type in the raw tables, when it was first and last seen, and whether it came later."""
-    raw = reduce(DataFrame.unionByName, (rows.withColumn("table_name", F.lit(name)) for name, rows in raw_tables.items()))
-    first_loads = raw.groupBy("table_name").agg(F.min("loaded_at").alias("first_load"))
-    counts = (
-        count_paths(rows, "raw_data", by="loaded_at").withColumn("table_name", F.lit(name))
-        for name, rows in raw_tables.items()
-    )
+
+    def per_table(compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = (compute(rows).withColumn("table_name", F.lit(name)) for name, rows in raw_tables.items())
+        return reduce(DataFrame.unionByName, parts)
+
+    first_loads = per_table(lambda rows: rows.agg(F.min("loaded_at").alias("first_load")))
     return (
-        reduce(DataFrame.unionByName, counts)
+        per_table(lambda rows: count_paths(rows, "raw_data", by="loaded_at"))
         .groupBy("table_name", "path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -108,7 +108,8 @@ def resend_conflicts(raw: DataFrame, facts: DataFrame) -> DataFrame:
     whole_line = [*LINE_KEY, *_LINE_VALUES]
     lines = materialize(order_lines(raw).select(*whole_line, "loaded_at"))
     offered_keys = lines.select(*LINE_KEY).distinct()
-    stored = materialize(lookup(narrow(facts.drop("loaded_at"), lines, "order_id"), offered_keys, LINE_KEY, "left_semi"))
+    candidates = narrow(facts.drop("loaded_at"), lines, "order_id")
+    stored = materialize(lookup(candidates, offered_keys, LINE_KEY, "left_semi"))
     per_key = stored.groupBy(*LINE_KEY).agg(
         F.count("*").alias("stored_lines"), money_sum().alias("stored_total")
     )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum, money_times, or_zero
 from tillhouse.functions.times import day_of
 from tillhouse.operators.as_of import with_valid_version
-from tillhouse.operators.joins import complete, lookup
+from tillhouse.operators.joins import complete, lookup, split_lookup
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.series import fill_days, trailing
 from tillhouse.plans.warehouse import CUSTOMERS
+from tillhouse.sources.scratch import materialize
 
 _COMPARED_WEEKS = 7
 _ANOMALY_FACTOR = 2
@@ -126,7 +127,7 @@ def restatements(facts: DataFrame) -> DataFrame:
 def anomalies(facts: DataFrame) -> DataFrame:
     """Every day's revenue against the median of the same weekday in the seven weeks before, with a `verdict`."""
     daily = _dated(facts).groupBy("sales_date").agg(F.count("*").alias("line_count"), money_sum().alias("revenue"))
-    earlier_weeks = Window.partitionBy(F.dayofweek("sales_date")).orderBy("sales_date").rowsBetween(-_COMPARED_WEEKS, -1)
+    same_weekday = Window.partitionBy(F.dayofweek("sales_date")).orderBy("sales_date")
     revenue, expected = F.col("revenue"), F.col("expected_revenue")
     median = F.when(F.size("earlier") == _COMPARED_WEEKS, F.get(F.sort_array("earlier"), _COMPARED_WEEKS // 2))
     verdict = (
@@ -138,7 +139,7 @@ def anomalies(facts: DataFrame) -> DataFrame:
     )
     return (
         _zero_filled(daily)
-        .withColumn("earlier", F.collect_list("revenue").over(earlier_weeks))
+        .withColumn("earlier", F.collect_list("revenue").over(same_weekday.rowsBetween(-_COMPARED_WEEKS, -1)))
         .withColumn("expected_revenue", median)
         .select("sales_date", "line_count", "revenue", "expected_revenue", verdict.alias("verdict"))
     )
@@ -173,7 +174,7 @@ def trend(facts: DataFrame) -> DataFrame:
 
 def rollup_by_location(facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Orders, buyers and revenue by the buyers' current city, by country and in total."""
-    homes = CUSTOMERS.current(versions).select("customer_id", "country", "city")
+    homes = materialize(CUSTOMERS.current(versions).select("customer_id", "country", "city"))
     lines = complete(facts, ["customer_id"])
     level = F.when(F.grouping("country") == 1, "total").when(F.grouping("city") == 1, "country").otherwise("city")
     # A buyer has one home, so buyers and revenue add up. The lines of an order may name several buyers.
@@ -185,7 +186,7 @@ def rollup_by_location(facts: DataFrame, versions: DataFrame) -> DataFrame:
         .agg(level.alias("level"), F.count("*").alias("buyers"), money_sum("revenue").alias("revenue"))
     )
     orders = (
-        lookup(lines.select("customer_id", "order_id"), homes, ["customer_id"], "inner")
+        split_lookup(lines.select("customer_id", "order_id"), homes, ["customer_id"], "inner")
         .rollup("country", "city")
         .agg(level.alias("level"), F.count_distinct("order_id").alias("orders"))
     )

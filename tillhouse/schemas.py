@@ -59,3 +59,30 @@ CUSTOMER_SUMMARY = _schema(
 CUSTOMER_TOTALS = StructType([field for field in CUSTOMER_SUMMARY if field.name != "name"])
 
 DAILY_SKETCHES = _schema(sales_date=DateType(), line_count=LongType(), orders=BinaryType(), buyers=BinaryType())
+
+LATEST_CUSTOMERS = _schema(
+    customer_id=LongType(),
+    name=StringType(),
+    email=StringType(),
+    city=StringType(),
+    country=StringType(),
+    as_of=TimestampNTZType(),
+    loaded_at=TimestampNTZType(),
+    documents=LongType(),
+)
+
+LOAD_QUALITY = _schema(
+    loaded_at=TimestampNTZType(),
+    documents=LongType(),
+    empty_documents=LongType(),
+    line_count=LongType(),
+    keyless_lines=LongType(),
+    anonymous_lines=LongType(),
+    unpriced_lines=LongType(),
+    negative_lines=LongType(),
+    late_lines=LongType(),
+)
+
+HELD_ORDERS = _schema(order_id=LongType(), customer_id=LongType(), order_loaded_at=TimestampNTZType())
+
+CUSTOMER_ARRIVALS = _schema(customer_id=LongType(), customer_loaded_at=TimestampNTZType())

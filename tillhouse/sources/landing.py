@@ -40,7 +40,7 @@ def landing_path(file_name: Column, volume: Column) -> Column:
         F.split(file_name, "/"),
         lambda step: F.when(step.rlike(_NEEDS_ESCAPE), F.concat(F.lit(_ESCAPE), F.url_encode(step))).otherwise(step),
     )
-    suffix = F.concat(F.lit(_VOLUME_MARK), volume.cast("string"), F.when(file_name.endswith(".gz"), ".gz").otherwise(""))
+    suffix = F.concat_ws("", F.lit(_VOLUME_MARK), volume.cast("string"), F.when(file_name.endswith(".gz"), ".gz"))
     return F.concat_ws("", F.array_join(steps, "/"), F.when((volume > 0) | file_name.rlike(_MISLEADING_ENDING), suffix))
 
 

@@ -154,7 +154,7 @@ class Table:
     def retired_paths(self) -> list[str]:
         """Folders of rows that later writes have replaced. They can be removed once no running job reads them."""
         now = self.snapshot()
-        possible = {Part(number, folder) for number in range(1, now.version) for folder in (_ROWS, _SETTLED, _COMPACTED)}
+        possible = {Part(number, name) for number in range(1, now.version) for name in (_ROWS, _SETTLED, _COMPACTED)}
         paths = map(self._location, sorted(possible.difference(now.parts)))
         return [path for path in paths if files.exists(self.spark, path)]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse import schemas
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import complete, lookup
 from tillhouse.plans.records import customer_ids, customer_records, order_headers, order_lines
@@ -34,7 +35,8 @@ class ChangeLog:
         return self._warehouse.spark.read.schema(nothing.schema).parquet(self._path)
 
     def _as_changes(self, rows: DataFrame, start_no: int) -> DataFrame:
-        return rows.select(*self._source.schema.names, F.lit("INSERT").alias("action"), F.lit(start_no).alias("start_no"))
+        stored = rows.select(*self._source.schema.names)
+        return stored.withColumns({"action": F.lit("INSERT"), "start_no": F.lit(start_no)})
 
 
 class LatestCustomers:
@@ -44,12 +46,12 @@ class LatestCustomers:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.table(MONITORS, self.NAME, self._candidates(warehouse.customers_raw.read()).schema)
+        self._table = warehouse.table(MONITORS, self.NAME, schemas.LATEST_CUSTOMERS)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Take in new customer documents."""
         candidates = self._candidates(self._warehouse.customers_raw.read_stream())
-        handle = accumulating_in(self._table, ["customer_id"], self._winners)
+        handle = accumulating_in(self._table, self._winners)
         return [writer(candidates, self._warehouse.checkpoint(self.NAME), interval).foreachBatch(handle).start()]
 
     def read(self) -> DataFrame:
@@ -83,12 +85,12 @@ class LoadQuality:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.table(MONITORS, self.NAME, self._tallies(warehouse.orders_raw.read()).schema)
+        self._table = warehouse.table(MONITORS, self.NAME, schemas.LOAD_QUALITY)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Examine new order documents."""
         tallies = self._tallies(self._warehouse.orders_raw.read_stream())
-        handle = accumulating_in(self._table, ["loaded_at"], self._totals)
+        handle = accumulating_in(self._table, self._totals)
         return [writer(tallies, self._warehouse.checkpoint(self.NAME), interval).foreachBatch(handle).start()]
 
     def read(self) -> DataFrame:
@@ -129,8 +131,8 @@ class AwaitedCustomers:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._held = warehouse.table(MONITORS, self.HELD, self._orders(warehouse.orders_raw.read()).schema)
-        self._arrivals = warehouse.table(MONITORS, self.ARRIVALS, self._customers(warehouse.customers_raw.read()).schema)
+        self._held = warehouse.table(MONITORS, self.HELD, schemas.HELD_ORDERS)
+        self._arrivals = warehouse.table(MONITORS, self.ARRIVALS, schemas.CUSTOMER_ARRIVALS)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Take in new documents of both feeds."""
@@ -141,7 +143,7 @@ class AwaitedCustomers:
             known = warehouse.dim_customers.read().where("is_current").select("customer_id").distinct()
             hold(lookup(orders, known, ["customer_id"], "left_anti"), batch_id)
 
-        note_arrivals = accumulating_in(self._arrivals, ["customer_id"], self._first_arrivals)
+        note_arrivals = accumulating_in(self._arrivals, self._first_arrivals)
         orders = self._orders(warehouse.orders_raw.read_stream())
         customers = self._customers(warehouse.customers_raw.read_stream())
         return [

@@ -10,8 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.table import Progress, Table
 
 _MICRO_BATCH = "micro_batch"
@@ -39,22 +37,13 @@ def appending_to(table: Table) -> Callable[[DataFrame, int], None]:
     return _exactly_once(table, lambda rows, progress: table.append(rows, progress=progress))
 
 
-def accumulating_in(
-    table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
+def accumulating_in(table: Table, combine: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function that folds each micro-batch into a table of running aggregates exactly once.
 
-    `combine` reduces rows of the table's own columns to one per key, and must not care how they are grouped.
+    `combine` reduces rows of the table's own columns to one per key, and must not care how they are grouped. That
+    makes the fold an upsert: a key's stored row is merged with its new rows, and other keys stay as they are.
     """
-
-    def fold(rows: DataFrame, progress: Progress) -> None:
-        stored = table.read()
-        with cached(combine(rows)) as increments:
-            touched = increments.select(*keys)
-            updated = combine(lookup(stored, touched, keys, "left_semi").unionByName(increments))
-            table.replace(lookup(stored, touched, keys, "left_anti").unionByName(updated), progress)
-
-    return _exactly_once(table, fold)
+    return _exactly_once(table, lambda rows, progress: table.replace(combine(table.read().unionByName(rows)), progress))
 
 
 def _exactly_once(table: Table, write: Callable[[DataFrame, Progress], None]) -> Callable[[DataFrame, int], None]:
