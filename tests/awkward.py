@@ -49,7 +49,10 @@ _FILE_NAMES = [
     "products.json",
 ]
 _UPLOAD_TIMES = [day(8.9), day(9), day(9) + timedelta(microseconds=1), day(12)]
-_BAD_LINES = ["", " \t", "{'a': 1}", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1, "a": 2}', "[1,]", "1,2", "NaN"]
+_BAD_LINES = [
+    *("", " \t", "{'a': 1}", '{"a": 1', '{"a": 1} x'),
+    *('{"a": 1}{"a": 2}', '{"a": 1, "a": 2}', "[1,]", "1,2", "NaN"),
+]
 
 
 def write_extract(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -90,7 +93,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def item():
         price = pick([2.5, 2.5, 19.995, "7", -0.005, 1e2, 99999999.995, "n/a", None])
-        return pick([{"item_name": pick(_ITEMS), "price": price, "qty": pick([1, 2, 2, "3", 2.5, -1, "x", None])}] * 9 + [None])
+        element = {"item_name": pick(_ITEMS), "price": price, "qty": pick([1, 2, 2, "3", 2.5, -1, "x", None])}
+        return pick([element] * 9 + [None])
 
     def order_document():
         return document(
@@ -101,7 +105,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         )
 
     def raw_rows(make):
-        return [(make(), pick(["a.json", "A.json"]), pick([day(2), day(4), day(4.5), day(8), day(12)])) for _ in range(150)]
+        return [(make(), pick(["a.json", "A.json"]), day(pick([2, 4, 4.5, 8, 12]))) for _ in range(150)]
 
     def version():
         email = pick(_EMAILS) if rng.random() < 0.15 else None

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_extract
-from tests.support import customer, day, fact, order, upload, version
+from tests.support import bag, customer, day, fact, order, upload, version
 from tillhouse import cli
+from tillhouse.plans.archive import MonthlyArchive
+from tillhouse.plans.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -22,7 +24,8 @@ def shell(spark, warehouse, capsys):
 
 def test_taking_over_a_damaged_warehouse_and_repairing_it(shell, tmp_path):
     versions = [version(1, day(1)), version(1, day(2)), version(None, day(1))]
-    shell("setup", "--adopt", write_extract(tmp_path, {"dim_customers": versions, "fact_orders": [fact(1), fact(2, 9)]}))
+    extract = write_extract(tmp_path, {"dim_customers": versions, "fact_orders": [fact(1), fact(2, customer_id=9)]})
+    shell("setup", "--adopt", extract)
     assert "FAILED no_duplicate_active_records: 1" in shell("check", "--quarantine", status=1)
     for command in ("repair-history", "infer-members", "infer-members", "refresh", "compact"):
         shell(command)
@@ -43,5 +46,21 @@ def test_a_strict_run_fails_on_a_bad_value_and_leaves_the_backlog(shell, tmp_pat
     upload(landing, "orders.json", [order(1, items=[("pen", "n/a", 1)])])
     assert "price = 'n/a'" in shell("run", landing, "--strict", "--run-time", day(1), status=1)
     assert "|orders_raw   |true" in shell("backlog")
-    shell("stream", "fact_orders")
+    shell("stream", "all")
     assert "true" not in shell("backlog")
+    assert "Ada One" in shell("sql", "SELECT * FROM gold_customer_summary")
+    assert "2025-07-01" in shell("sql", "SELECT * FROM gold_daily_sales")
+
+
+def test_handing_a_warehouse_over_as_feeds_and_an_archive(spark, shell, tmp_path):
+    extract = write_extract(tmp_path, {"dim_customers": [version(1, day(1))], "fact_orders": [fact(1), fact(2)]})
+    shell("setup", "--copy", extract)
+    shell("setup", "--copy", extract)
+    shell("archive", tmp_path / "archive")
+    shell("export", tmp_path / "feeds")
+    assert MonthlyArchive(spark, str(tmp_path / "archive")).read().count() == 2
+
+    successor = str(tmp_path / "successor")
+    assert cli.main(["ingest", successor, str(tmp_path / "feeds")], spark) == 0
+    assert cli.main(["rebuild", successor], spark) == 0
+    assert bag(Warehouse(spark, successor).customer_summary.read()) == bag([(1, "Ada One", 10.0, 2, day(1), day(1))])

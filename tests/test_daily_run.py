@@ -46,11 +46,20 @@ def assert_state_after_two_days(warehouse):
     tables = contents(Warehouse(warehouse.spark, warehouse.root))
     assert [tables[name].total() for name in ("customers_raw", "orders_raw", "fact_orders")] == [4, 5, 5]
     assert tables["dim_customers"] == bag(
-        [version(1, day(1), day(2)), version(1, day(2), city="Bville"), version(2, day(1)), version(3, day(2), name="Cy Three")]
+        [
+            version(1, day(1), day(2)),
+            version(1, day(2), city="Bville"),
+            version(2, day(1)),
+            version(3, day(2), name="Cy Three"),
+        ]
     )
     assert tables["daily_sales"] == bag([(date(2025, 7, 1), 3, 22.0), (date(2025, 7, 2), 1, 0.3)])
     assert tables["customer_summary"] == bag(
-        [(1, "Ada One", 12.3, 6, FIRST, SECOND), (2, "Ada One", 5.0, 2, FIRST, FIRST), (3, "Cy Three", 5.0, 2, FIRST, FIRST)]
+        [
+            (1, "Ada One", 12.3, 6, FIRST, SECOND),
+            (2, "Ada One", 5.0, 2, FIRST, FIRST),
+            (3, "Cy Three", 5.0, 2, FIRST, FIRST),
+        ]
     )
 
 
@@ -95,7 +104,11 @@ def test_failed_checks_fail_the_run_but_undo_nothing(run, warehouse, tmp_path):
     with pytest.raises(QualityGateError) as failure:
         run(1)
     assert bag(failure.value.report) == bag(
-        [("no_null_customer_ids", 1, False), ("no_duplicate_active_records", 0, True), ("no_negative_revenue", 1, False)]
+        [
+            ("no_null_customer_ids", 1, False),
+            ("no_duplicate_active_records", 0, True),
+            ("no_negative_revenue", 1, False),
+        ]
     )
     assert bag(warehouse.daily_sales.read()) == bag([(date(2025, 7, 1), 1, -2.5)])
 

@@ -94,7 +94,8 @@ def test_order_value_quantiles(spark, data_dir, exact):
 def test_heavy_keys(spark, data_dir, exact):
     found = {row[:2]: row[2:] for row in analytics.approx_heavy_keys(spark, data_dir).collect()}
     for column in ("customer_id", "item_name"):
-        counts = dict(exact(f"SELECT {column}::VARCHAR AS key, count(*) FROM fact_orders WHERE key NOT NULL GROUP BY 1"))
+        counts = dict(exact(f"SELECT {column}::VARCHAR, count(*) FROM fact_orders GROUP BY 1"))
+        counts.pop(None, None)
         total = sum(counts.values())
         for value, count in counts.items():
             if (column, value) in found:

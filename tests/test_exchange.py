@@ -58,7 +58,8 @@ def test_a_patch_changes_city_and_update_time_and_nothing_else(spark):
     locations = [{"city": None, "country": "X", "zip": 5}, {}, "Aville", None]
     patchable = [extras, *({**extras, "location": location, "updated_at": 1} for location in locations)]
     others = [customer(1, city=""), customer(2, city=None), customer(3, city=None), customer(None, city=None), "[ 1 ]"]
-    versions = [version(1, day(1)), version(1, day(2), city="Bville"), version(2, day(1), city=None), version(None, day(1))]
+    homes = [(1, day(1), "Cville"), (1, day(2), "Bville"), (2, day(1), None), (None, day(1), "Aville")]
+    versions = [version(key, start, city=city) for key, start, city in homes]
     found = feeds.fill_missing_cities(
         raw(spark, [*map(json.dumps, patchable), *others]), frame(spark, schemas.DIM_CUSTOMERS, versions), day(8)
     )

@@ -63,7 +63,8 @@ def test_totals_start_over_after_corrections_and_rollbacks(spark, warehouse):
     add_facts(warehouse, [fact(1), fact(1, item="ink"), fact(2, amount=1.0)])
     caught_up(warehouse)
 
-    maintenance.apply_corrections(warehouse, raw(spark, [order(1, items=[("pen", 2, 1)], order_date=str(day(1)))], day(5)))
+    correction = order(1, items=[("pen", 2, 1)], order_date=str(day(1)))
+    maintenance.apply_corrections(warehouse, raw(spark, [correction], day(5)))
     assert caught_up(warehouse) == (bag([(day(1).date(), 2, 3.0)]), bag([(1, "Ada One", 3.0, 2, day(1), day(1))]))
 
     maintenance.roll_back(warehouse, day(2))

@@ -58,7 +58,8 @@ def test_repeat_purchases_are_ranked_and_calibrated(sample, test_data):
 
 def test_spend_forecast_beats_the_previous_period_and_zero(sample):
     scored = sample[learning.customer_value_forecast]
-    learned, *baselines = (abs(scored.actual_spend - x).mean() for x in (scored.predicted_spend, scored.previous_spend, 0))
+    forecasts = (scored.predicted_spend, scored.previous_spend, 0)
+    learned, *baselines = (abs(scored.actual_spend - spend).mean() for spend in forecasts)
     assert learned < min(baselines)
 
 
@@ -93,8 +94,9 @@ def test_recommendations_hit_more_often_than_the_most_popular_items(sample, test
     )
     buyers_of = Counter(item for _, item in earlier)
     popular = sorted(buyers_of, key=lambda item: (-buyers_of[item], item))
-    buyers = {buyer for buyer, _ in earlier}
-    baseline = {pick for buyer in buyers for pick in [(buyer, item) for item in popular if (buyer, item) not in earlier][:10]}
+    baseline = set()
+    for buyer in {buyer for buyer, _ in earlier}:
+        baseline.update([(buyer, item) for item in popular if (buyer, item) not in earlier][:10])
     found = sample[learning.item_recommendations]
     assert len(set(zip(found.customer_id, found.item_name)) & later) > len(baseline & later)
 
@@ -115,10 +117,9 @@ def test_each_buyer_gets_only_items_that_others_bought(spark, slice_bytes):
 
 def test_nothing_from_the_cutoff_on_influences_a_forecast(spark, tmp_path_factory):
     facts = awkward_tables(5)["fact_orders"]
-    with_future, without_future = (
-        run_all(spark, FORECASTS, write_extract(tmp_path_factory.mktemp("extract"), {"fact_orders": rows}), CUTOFF.date())
-        for rows in (facts, [row for row in facts if row[6] and row[6] < CUTOFF])
-    )
+    past = [row for row in facts if row[6] and row[6] < CUTOFF]
+    extracts = [write_extract(tmp_path_factory.mktemp("extract"), {"fact_orders": rows}) for rows in (facts, past)]
+    with_future, without_future = (run_all(spark, FORECASTS, extract, CUTOFF.date()) for extract in extracts)
     for column, one, other in zip(FORECASTS.values(), with_future, without_future):
         one, other = (rows.sort_values(rows.columns[0])[column].to_numpy() for rows in (one, other))
         assert len(one) and np.isfinite(one).all() and (one >= 0).all()

@@ -68,8 +68,8 @@ def test_upsert_replaces_whole_rows_and_keeps_other_keys(spark):
 
 def test_merging_first_arrivals_at_once_equals_merging_them_in_turn(spark, rng):
     schema = "key long, item string, arrival long"
-    stored, offered = ([(hot_key(rng), rng.choice([None, "a", "A"]), rng.randrange(4)) for _ in range(n)] for n in (9, 90))
-    inserted = []
+    rows = [(hot_key(rng), rng.choice([None, "a", "A"]), rng.randrange(4)) for _ in range(99)]
+    stored, offered, inserted = rows[:9], rows[9:], []
     for arrival in range(4):
         known = {row[:2] for row in stored + inserted if None not in row}
         inserted += [row for row in offered if row[2] == arrival and row[:2] not in known]
@@ -86,8 +86,8 @@ def test_scans_see_across_the_slices_of_a_hot_group(spark, rng):
     for group in groups.values():
         steps, known = [None, *(row[1] for row in group), None], None
         for place, row in enumerate(group, start=1):
-            known = row[2] or known
-            expected.append((*row, place, steps[place - 1], steps[place + 1], steps[1], known, sum(steps[1 : place + 1])))
+            known, total = row[2] or known, sum(steps[1 : place + 1])
+            expected.append((*row, place, steps[place - 1], steps[place + 1], steps[1], known, total))
 
     scanned = ordered.ordered_groups(frame(spark, "key long, step long, value long", rows), ["key"], ["step"]).scan(
         place=ordered.row_number(),
@@ -149,14 +149,18 @@ def count_sets(lines):
     for basket, item in lines:
         baskets[basket].add(item)
     return Counter(
-        subset for held in baskets.values() for size in range(len(held)) for subset in combinations(sorted(held), size + 1)
+        subset
+        for held in baskets.values()
+        for size in range(len(held))
+        for subset in combinations(sorted(held), size + 1)
     )
 
 
 @pytest.mark.parametrize("shelf_items", [2048, 12, 4])
 def test_pairs_are_counted_exactly_however_the_work_is_cut(spark, basket_lines, shelf_items):
     counts = count_sets(basket_lines)
-    expected = [(*pair, n, counts[pair[:1]], counts[pair[1:]]) for pair, n in counts.items() if len(pair) == 2 and n >= 4]
+    pairs = [items for items, count in counts.items() if len(items) == 2 and count >= 4]
+    expected = [(*pair, counts[pair], counts[pair[:1]], counts[pair[1:]]) for pair in pairs]
     assert bag(frequent_pairs(frame(spark, "basket long, item string", basket_lines), 4, shelf_items)) == bag(expected)
 
 

@@ -108,7 +108,7 @@ def test_only_a_single_whole_value_is_json(spark):
 
 
 def test_documents_without_usable_fields_still_give_a_row(spark):
-    documents = ['{"customer_id": 1', '{"customer_id": 1} x', '[{"customer_id": 1}]', '{"Customer_ID": 1, "location": 5}']
+    documents = [customer(1)[:-1], f"{customer(1)} x", f"[{customer(1)}]", '{"Customer_ID": 1, "location": 5}']
     parsed = records.customer_records(raw(spark, documents)).drop("file_name", "loaded_at")
     assert bag(parsed) == {(None,) * 6: 4}
 

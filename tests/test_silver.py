@@ -54,7 +54,8 @@ def test_as_written_leaves_duplicate_current_rows(warehouse):
 
 def test_versions_tile_time_and_a_later_batch_wins_over_a_later_update_time(spark, warehouse):
     for number, city in enumerate(["Aville", "Bville", "Aville"], start=1):
-        warehouse.customers_raw.append(raw(spark, [customer(1, city, updated_at=f"2025-06-0{9 - number}")], day(number)))
+        document = customer(1, city, updated_at=str(day(-number)))
+        warehouse.customers_raw.append(raw(spark, [document], day(number)))
         silver.load_customers(warehouse, day(number))
     expected = [version(1, day(1), day(2)), version(1, day(2), day(3), city="Bville"), version(1, day(3))]
     assert bag(warehouse.dim_customers.read()) == bag(expected)

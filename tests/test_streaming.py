@@ -40,7 +40,8 @@ def test_a_replayed_micro_batch_counts_nothing_twice(spark, warehouse, monkeypat
     fail_once_after("replace", monitor.start, monkeypatch)
     warehouse.orders_raw.append(raw(spark, [order(2, items=[("pen", 1, -1)])]))
     await_all(monitor.start())
-    assert bag(monitor.read().select("documents", "keyless_lines", "negative_lines", "passed")) == bag([(2, 1, 1, False)])
+    figures = monitor.read().select("documents", "keyless_lines", "negative_lines", "passed")
+    assert bag(figures) == bag([(2, 1, 1, False)])
 
 
 def test_the_daily_job_and_a_running_stream_can_take_turns(spark, warehouse, tmp_path):

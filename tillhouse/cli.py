@@ -22,6 +22,7 @@ from tillhouse.streaming import monitors, upkeep
 from tillhouse.streaming.running import await_all
 
 STREAMING_JOBS = {
+    "all": upkeep.maintain_all,
     "dim_customers": upkeep.maintain_dimension,
     "fact_orders": upkeep.maintain_facts,
     "daily_sales": upkeep.maintain_daily_sales,
@@ -78,7 +79,7 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
-    """Keep a table up to date from the raw tables."""
+    """Keep one table, or all of silver and gold, up to date from the raw tables."""
     await_all(STREAMING_JOBS[options.job](warehouse, options.interval))
 
 

@@ -34,7 +34,7 @@ _WORDS = ("first_word", "last_word")
 
 
 def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -> DataFrame:
-    """One row per matched account, with its `evidence` and latest `name`, `email` and `city` for review.
+    """One row per matched account, with its `evidence` and latest `name`, `email` and `city`.
 
     `person_id` is the smallest id among the `accounts` that are matched with it, directly or through others.
     """

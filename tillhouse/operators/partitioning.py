@@ -16,7 +16,7 @@ _SAMPLED_ROWS_OF_HOT_GROUP = 100
 _MAX_HOT_GROUPS = 2_000
 
 _FEW_FILES = 16
-# With this much per core, even a single Parquet file has row groups enough to go round.
+# With this much per core, even a single Parquet file has enough row groups for all.
 _AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
 
 

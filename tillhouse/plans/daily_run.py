@@ -32,7 +32,7 @@ class Retry:
     times: int = 2
     pause_seconds: float = 300
 
-    def __call__(self, step: Callable[[], T]) -> T:
+    def __call__(self, step: Callable[[], T], name: str = "a step") -> T:
         for _ in range(self.times):
             try:
                 return step()
@@ -40,7 +40,7 @@ class Retry:
                 # These are verdicts on the data, which another attempt would only repeat.
                 raise
             except Exception:
-                log.warning("a step failed and is tried again in %s s", self.pause_seconds, exc_info=True)
+                log.warning("%s failed and is tried again in %s s", name, self.pause_seconds, exc_info=True)
                 time.sleep(self.pause_seconds)
         return step()
 
@@ -70,7 +70,7 @@ def run_daily(
 
     def perform(name: str, step: Callable[[], T]) -> T:
         before_step(name)
-        return retry(step)
+        return retry(step, name)
 
     def side_by_side(**steps: Callable[[], None]) -> None:
         in_parallel(spark, *(partial(perform, name, step) for name, step in steps.items()))

@@ -16,7 +16,7 @@ from tillhouse.operators.joins import narrow
 from tillhouse.operators.merge import first_arrivals, unseen_rows
 from tillhouse.plans.records import customer_records, order_lines
 from tillhouse.plans.warehouse import CUSTOMERS, LINE_KEY, Warehouse
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import cached, short_lived_scratch
 from tillhouse.sources.table import Table
 from tillhouse.streaming.change_stream import Batch
 
@@ -52,13 +52,14 @@ def apply_customers(
     `as_written` reproduces a plain update and insert, duplicate current rows included, for parity with an
     existing warehouse.
     """
-    with cached(customer_records(batch.rows.select("raw_data", "loaded_at"), strict)) as records:
+    records = customer_records(batch.rows.select("raw_data", "loaded_at"), strict)
 
-        def change(versions: DataFrame) -> DataFrame:
-            if as_written:
-                return CUSTOMERS.close_and_insert(versions, records, at(run_time))
-            return with_customer_records(versions, records, run_time)
+    def change(versions: DataFrame) -> DataFrame:
+        if as_written:
+            return CUSTOMERS.close_and_insert(versions, records, at(run_time))
+        return with_customer_records(versions, records, run_time)
 
+    with cached(records), short_lived_scratch():
         dimension.revise(change, ~F.col("is_current"), batch.progress)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum, money_times, or_zero
 from tillhouse.functions.times import day_of
 from tillhouse.operators.as_of import with_valid_version
-from tillhouse.operators.joins import complete, lookup, split_lookup
+from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.series import fill_days, trailing
 from tillhouse.plans.warehouse import CUSTOMERS
@@ -173,27 +173,46 @@ def trend(facts: DataFrame) -> DataFrame:
 
 
 def rollup_by_location(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Orders, buyers and revenue by the buyers' current city, by country and in total."""
+    """Orders, buyers and revenue by the buyers' current city, by country and in total.
+
+    A buyer has one home, so buyers, their revenue and their own orders add up from level to level. Only the few
+    orders whose lines name several buyers need a distinct count on each level.
+    """
     homes = materialize(CUSTOMERS.current(versions).select("customer_id", "country", "city"))
     lines = complete(facts, ["customer_id"])
+    sole_buyer = F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id"))
+    # One row per buyer with their own orders, and one per shared order.
+    tallies = materialize(
+        complete(lines, ["order_id"])
+        .groupBy("order_id")
+        .agg(sole_buyer.alias("customer_id"))
+        .groupBy("customer_id", F.when(F.col("customer_id").isNull(), F.col("order_id")).alias("order_id"))
+        .agg(F.count("*").alias("orders"))
+    )
     level = F.when(F.grouping("country") == 1, "total").when(F.grouping("city") == 1, "country").otherwise("city")
-    # A buyer has one home, so buyers and revenue add up. The lines of an order may name several buyers.
     buyers = (
         lines.groupBy("customer_id")
         .agg(money_sum().alias("revenue"))
         .join(homes, "customer_id")
+        .join(tallies, "customer_id", "left")
         .rollup("country", "city")
-        .agg(level.alias("level"), F.count("*").alias("buyers"), money_sum("revenue").alias("revenue"))
+        .agg(
+            level.alias("level"),
+            F.sum("orders").alias("orders"),
+            F.count("*").alias("buyers"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
-    orders = (
-        split_lookup(lines.select("customer_id", "order_id"), homes, ["customer_id"], "inner")
+    shares = lookup(lines.select("order_id", "customer_id"), tallies.select("order_id"), ["order_id"], "left_semi")
+    shared_orders = (
+        lookup(shares.distinct(), homes, ["customer_id"], "inner")
         .rollup("country", "city")
         .agg(level.alias("level"), F.count_distinct("order_id").alias("orders"))
     )
     # A rollup of no rows lacks even the total.
     total = facts.sparkSession.range(1).select(F.lit("total").alias("level"))
     return (
-        buyers.unionByName(orders, allowMissingColumns=True)
+        buyers.unionByName(shared_orders, allowMissingColumns=True)
         .unionByName(total, allowMissingColumns=True)
         .groupBy("level", "country", "city")
         .agg(

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -57,14 +58,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that disappears when the Spark application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a new folder that disappears when the Spark application ends, or when the returned function is called."""
     file_system, location = _locate(spark.sparkContext, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {folder}")
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True) and file_system.cancelDeleteOnExit(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -95,3 +97,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     if not file_system.rename(source_location, target_location):
         raise OSError(f"could not rename {source} to {target}")
+    # If a folder of that name appeared just now, Hadoop has moved the source into it.
+    if exists(spark, f"{target}/{source_location.getName()}"):
+        raise FileExistsError(target)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tillhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[list[Callable[[], object]]] = ContextVar("removals")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,10 +29,23 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the cluster's shared checkpoint folder, kept until the application ends."""
     folder = files.qualify(spark, f"{_shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
+    _removals.get([]).append(files.make_temporary_folder(spark, folder))
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, as a job that runs for weeks must."""
+    removals = []
+    token = _removals.set(removals)
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+        for remove in removals:
+            remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them from there.
 

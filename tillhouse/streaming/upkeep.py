@@ -2,7 +2,8 @@
 
 A load is appended to its raw table in one step, so a micro-batch always holds whole loads. Each counts at its own
 `loaded_at`, however many are read at once. The tables record the same progress as under the daily job, so the two
-can take turns on one warehouse, and a replayed micro-batch is never applied twice.
+can take turns on one warehouse, and a replayed micro-batch is never applied twice. Jobs that write the same table
+must not run at the same time.
 """
 
 from collections.abc import Callable, Mapping
@@ -41,8 +42,16 @@ def maintain_customer_summary(warehouse: Warehouse, interval: str | None = None)
 
     The mart is always brought up to the latest state of both tables, so it doesn't matter which stream runs ahead.
     """
-    consumers = {warehouse.customer_changes: _apply_customers, warehouse.order_changes: _insert_lines}
-    return _follow(warehouse, "customer_summary", interval, consumers, catch_up.customer_summary)
+    return _follow(warehouse, "customer_summary", interval, _both_feeds(warehouse), catch_up.customer_summary)
+
+
+def maintain_all(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
+    """Maintain both silver tables and both marts."""
+    return _follow(warehouse, "all", interval, _both_feeds(warehouse), catch_up.daily_sales, catch_up.customer_summary)
+
+
+def _both_feeds(warehouse: Warehouse) -> dict[ChangeStream, Consumer]:
+    return {warehouse.customer_changes: _apply_customers, warehouse.order_changes: _insert_lines}
 
 
 def _follow(
@@ -50,20 +59,22 @@ def _follow(
     job: str,
     interval: str | None,
     consumers: Mapping[ChangeStream, Consumer],
-    refresh_mart: Callable[[Warehouse], None] | None = None,
+    *mart_refreshes: Callable[[Warehouse], None],
 ) -> list[StreamingQuery]:
+    def refresh_marts() -> None:
+        in_parallel(warehouse.spark, *(partial(refresh, warehouse) for refresh in mart_refreshes))
+
     def handle(micro_batch: DataFrame, _batch_id: int) -> None:
         steps = (
             partial(consume, warehouse, micro_batch.where(F.col("source") == source.name).drop("source"))
             for source, consume in consumers.items()
         )
         in_parallel(warehouse.spark, *steps)
-        if refresh_mart:
-            refresh_mart(warehouse)
+        refresh_marts()
 
     # With nothing pending, no micro-batch may come that would bring an outdated mart up to date.
-    if refresh_mart and not any(source.has_data() for source in consumers):
-        refresh_mart(warehouse)
+    if mart_refreshes and not any(source.has_data() for source in consumers):
+        refresh_marts()
     streams = (source.table.read_stream().withColumn("source", F.lit(source.name)) for source in consumers)
     documents = reduce(DataFrame.unionByName, streams).drop("file_name")
     return [writer(documents, warehouse.checkpoint(job), interval).foreachBatch(handle).start()]
