@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import bag, contents, customer, day, order, upload, version
+from tests.support import bag, contents, customer, day, order, settings, upload, version
 from tillhouse.plans.daily_run import Retry, run_daily
 from tillhouse.plans.quality import QualityGateError
 from tillhouse.plans.records import ConversionError
@@ -99,6 +99,13 @@ def test_a_run_that_dies_after_every_single_write_loses_and_doubles_nothing(run,
     assert_state_after_two_days(warehouse)
 
 
+def test_a_small_load_leaves_few_files_however_many_shuffle_partitions_there_are(spark, run, warehouse, tmp_path):
+    land(tmp_path, map(customer, range(300)), (order(number, number) for number in range(300)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        run(1)
+    assert max(len(table.read().inputFiles()) for table in warehouse.tables.values()) <= 3
+
+
 def test_failed_checks_fail_the_run_but_undo_nothing(run, warehouse, tmp_path):
     land(tmp_path, [customer(None), customer(1)], [order(1, 1, [("pen", 2.5, -1), ("ink", 1, 0), ("pad", 1, None)])])
     with pytest.raises(QualityGateError) as failure:

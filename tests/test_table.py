@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tests.support import bag, day, frame, settings
 from tillhouse import schemas
-from tillhouse.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch
+from tillhouse.sources.scratch import SHARED_FOLDER_SETTING, computed_once, materialize
 from tillhouse.sources.table import Table
 
 
@@ -117,9 +117,9 @@ def test_intermediate_results_go_to_the_shared_folder_and_only_short_lived_ones_
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
             stored = materialize(spark.range(3))
-            with short_lived_scratch():
-                materialize(stored)
-                assert len(list(tmp_path.iterdir())) == 2
+            with computed_once(stored) as copy:
+                assert ids(materialize(copy)) == [0, 1, 2]
+                assert len(list(tmp_path.iterdir())) == 3
     assert len(list(tmp_path.iterdir())) == 1
     assert ids(stored) == [0, 1, 2]
     assert all(str(tmp_path) in path for path in stored.inputFiles())

@@ -26,6 +26,7 @@ _RANK = 24
 _PASSES = 5
 _REGULARIZATION = 1.0
 _CONFIDENCE = 10.0
+_LEAST_PURCHASES_PER_BLOCK = 50_000
 _SCORES_AT_ONCE = 4_000_000
 _PICKS = "customer_id long, method string, place int, item_name string, score double, is_hit boolean"
 
@@ -43,9 +44,9 @@ def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int =
     return Evaluated(picks.where(by_model).select("customer_id", "place", "item_name"), hits.first().asDict())
 
 
-def _factorize(bought: DataFrame) -> ALSModel:
+def _factorize(bought: DataFrame, purchases: int) -> ALSModel:
     """ALS wants 32-bit ids. Hashes serve, since a rare collision only makes two buyers or items share a vector."""
-    blocks = shuffle_tasks(bought)
+    blocks = min(math.ceil(purchases / _LEAST_PURCHASES_PER_BLOCK), shuffle_tasks(bought))
     als = ALS(
         implicitPrefs=True,
         rank=_RANK,
@@ -63,11 +64,11 @@ def _best(firsts: DataFrame, count: int, slice_bytes: int) -> DataFrame:
     """Each buyer's best candidates by either method, which are among their best within each slice of the catalogue."""
     spark, bought = firsts.sparkSession, firsts.where("is_earlier")
     items = bought.groupBy("item_name").agg(F.count("*").alias("buyers"))
-    catalogue_bytes = items.agg(F.sum(F.octet_length("item_name") + 4 * _RANK + 16)).first()[0]
-    if not catalogue_bytes:
+    purchases, catalogue_bytes = items.agg(F.sum("buyers"), F.sum(F.octet_length("item_name") + 4 * _RANK + 16)).first()
+    if not purchases:
         return spark.createDataFrame([], _PICKS)
     slices = math.ceil(catalogue_bytes / slice_bytes)
-    model = _factorize(bought)
+    model = _factorize(bought, purchases)
 
     def best_in(number: int) -> DataFrame:
         in_slice = F.pmod(F.xxhash64("item_name"), slices) == number

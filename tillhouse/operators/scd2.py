@@ -84,7 +84,7 @@ class Dimension:
         """History by the records' own times. Of records sharing a time, the greatest by `ties` counts."""
         timed = complete(events, [self.key]).withColumn("start_date", event_time)
         states = greatest_per_key(timed, [self.key, "start_date"], [*ties, *self.attributes])
-        runs = self._runs(states, ["start_date"], ["start_date"])
+        runs = self._runs(states, ["start_date"], ["start_date"], sample_from=timed)
         return self._as_versions(runs, F.col("opened.start_date"), F.col("following.start_date"))
 
     def repair(self, versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.plans.records import customer_failures, order_failures
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import CUSTOMER_FEED, FEEDS, FILE_IDENTITY, ORDER_FEED, Feed, LandingFolder
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import computed_once
 
 _FAILURES = {CUSTOMER_FEED: customer_failures, ORDER_FEED: order_failures}
 
@@ -25,11 +25,11 @@ def ingest_feed(warehouse: Warehouse, landing: str, feed: Feed, run_time: dateti
     folder = LandingFolder(warehouse.spark, landing)
     table = warehouse.tables[feed.table_name]
     unloaded = folder.listing(feed).join(table.receipts(FILE_IDENTITY), FILE_IDENTITY.names, "left_anti")
-    with cached(unloaded) as new_files:
+    with computed_once(unloaded.hint("rebalance")) as new_files:
         lines = folder.lines(feed, new_files)
         if lines is not None:
             documents = lines.withColumn("good", pinned(is_json("raw_data"))).where("good").drop("good")
-            table.append(documents, run_time, receipt=new_files.select(*FILE_IDENTITY.names).hint("rebalance"))
+            table.append(documents, run_time, receipt=new_files.select(*FILE_IDENTITY.names))
 
 
 def ingest(warehouse: Warehouse, landing: str, run_time: datetime) -> None:

@@ -15,7 +15,7 @@ from tillhouse.operators.joins import complete, lookup, narrow
 from tillhouse.operators.merge import match_keys, upsert
 from tillhouse.plans.warehouse import CUSTOMERS, Warehouse
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import cached, materialize
+from tillhouse.sources.scratch import computed_once, materialize
 from tillhouse.sources.table import Progress, Table
 
 REFRESHED_AT = "refreshed_at"
@@ -193,7 +193,7 @@ def refresh_touched_customers(warehouse: Warehouse, since: datetime | None = Non
 
 
 def _upsert(mart: Table, recomputed: DataFrame, key: str, null_safe: bool, progress: Progress | None = None) -> None:
-    with cached(recomputed) as source:
+    with computed_once(recomputed) as source:
         mart.replace(upsert(mart.read(), source, [key], null_safe), progress)
 
 

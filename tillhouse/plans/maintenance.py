@@ -14,7 +14,7 @@ from tillhouse.plans import gold, quality, silver
 from tillhouse.plans.records import customer_records, order_headers, order_lines
 from tillhouse.plans.warehouse import CUSTOMERS, QUARANTINE, Warehouse
 from tillhouse.session import in_parallel
-from tillhouse.sources.scratch import cached, materialize
+from tillhouse.sources.scratch import computed_once, materialize
 from tillhouse.sources.table import conform
 
 KEYLESS_CUSTOMERS = "keyless_customers"
@@ -28,13 +28,13 @@ def rebuild_from_bronze(warehouse: Warehouse) -> list[Row]:
 
     def rebuild_dimension() -> None:
         dimension, batch = warehouse.dim_customers, warehouse.customer_changes.everything()
-        with cached(customer_records(batch.rows.drop("file_name"))) as records:
+        with computed_once(customer_records(batch.rows.drop("file_name"))) as records:
             dimension.replace(silver.with_customer_records(dimension.read().limit(0), records), batch.progress)
         warehouse.customer_changes.acknowledge(dimension)
 
     def rebuild_facts() -> None:
         facts, batch = warehouse.fact_orders, warehouse.order_changes.everything()
-        with cached(order_lines(batch.rows.drop("file_name"))) as lines:
+        with computed_once(order_lines(batch.rows.drop("file_name"))) as lines:
             facts.replace(silver.first_sent_lines(lines), batch.progress)
         warehouse.order_changes.acknowledge(facts)
 
@@ -78,7 +78,7 @@ def repair_history(warehouse: Warehouse) -> DataFrame:
 def rebuild_history_by_event_time(warehouse: Warehouse) -> None:
     """Write the dimension anew by the documents' own update times, so that late records fall into place."""
     dimension, batch = warehouse.dim_customers, warehouse.customer_changes.everything()
-    with cached(customer_records(batch.rows.drop("file_name"))) as records:
+    with computed_once(customer_records(batch.rows.drop("file_name"))) as records:
         versions = CUSTOMERS.from_events(records, F.coalesce("updated_at", "loaded_at"), ["loaded_at"])
         dimension.replace(versions, batch.progress)
     warehouse.customer_changes.acknowledge(dimension)

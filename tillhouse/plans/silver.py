@@ -16,7 +16,7 @@ from tillhouse.operators.joins import narrow
 from tillhouse.operators.merge import first_arrivals, unseen_rows
 from tillhouse.plans.records import customer_records, order_lines
 from tillhouse.plans.warehouse import CUSTOMERS, LINE_KEY, Warehouse
-from tillhouse.sources.scratch import cached, short_lived_scratch
+from tillhouse.sources.scratch import computed_once
 from tillhouse.sources.table import Table
 from tillhouse.streaming.change_stream import Batch
 
@@ -52,20 +52,19 @@ def apply_customers(
     `as_written` reproduces a plain update and insert, duplicate current rows included, for parity with an
     existing warehouse.
     """
-    records = customer_records(batch.rows.select("raw_data", "loaded_at"), strict)
+    with computed_once(customer_records(batch.rows.select("raw_data", "loaded_at"), strict)) as records:
 
-    def change(versions: DataFrame) -> DataFrame:
-        if as_written:
-            return CUSTOMERS.close_and_insert(versions, records, at(run_time))
-        return with_customer_records(versions, records, run_time)
+        def change(versions: DataFrame) -> DataFrame:
+            if as_written:
+                return CUSTOMERS.close_and_insert(versions, records, at(run_time))
+            return with_customer_records(versions, records, run_time)
 
-    with cached(records), short_lived_scratch():
         dimension.revise(change, ~F.col("is_current"), batch.progress)
 
 
 def insert_lines(facts: Table, batch: Batch, run_time: datetime | None = None, strict: bool = False) -> None:
     """Append the lines whose order and item the fact table lacks. Stored rows are read but never rewritten."""
-    with cached(order_lines(batch.rows.select("raw_data", "loaded_at"), strict).drop("line_no")) as lines:
+    with computed_once(order_lines(batch.rows.select("raw_data", "loaded_at"), strict).drop("line_no")) as lines:
         offered = lines.drop("loaded_at") if run_time else first_sent_lines(lines)
         stored = narrow(facts.read(), lines, "order_id")
         facts.append(unseen_rows(stored, offered, LINE_KEY), run_time, batch.progress)

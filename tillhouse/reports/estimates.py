@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import money_sum, or_zero
 from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.joins import complete
 from tillhouse.operators.series import fill_days, trailing
@@ -17,6 +17,8 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 # With this many counters, a key's count is off by less than 0.05% of the rows.
 _TRACKED_KEYS = 10_000
+# A whole table's sketches, one per input partition, are merged by this many tasks before one task merges theirs.
+_MERGING_TASKS = 512
 
 
 def daily_sketches(facts: DataFrame) -> DataFrame:
@@ -82,14 +84,18 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
     cut = 0.75 * share
 
     def in_column(name: str) -> DataFrame:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(int(2 / share)), F.lit(_TRACKED_KEYS))
+        sketch = F.call_function("approx_top_k_accumulate", F.col(name), F.lit(_TRACKED_KEYS))
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_KEYS))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
         return (
-            complete(rows, [name])
-            .agg(top.alias("top"), F.count("*").alias("total_rows"))
-            .select(F.inline("top"), "total_rows")
+            _in_bundles(complete(rows, [name]))
+            .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+            .groupBy(F.lit(name).alias("column_name"))
+            .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+            .select("column_name", F.inline("top"), "total_rows")
             .where(F.col("count") >= cut * F.col("total_rows"))
             .select(
-                F.lit(name).alias("column_name"),
+                "column_name",
                 F.col("item").cast("string").alias("key_value"),
                 F.col("count").alias("rows_estimate"),
                 "total_rows",
@@ -102,24 +108,35 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFra
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, exact rows and nulls and estimated distinct values, from one pass over each table."""
 
-    def figures(table_name: str, name: str) -> Column:
+    def partial_figures(name: str) -> Column:
         # Hashing first admits every type, and the empty string, which a sketch would skip.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        sketch = F.hll_sketch_agg(hashed, _REGISTER_BITS)
+        return F.struct(F.count("*").alias("rows"), F.count(name).alias("filled"), sketch.alias("sketch")).alias(name)
+
+    def figures(table_name: str, name: str) -> Column:
+        part = F.col(name)
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)).alias("distinct_estimate"),
+            or_zero(F.sum(part["rows"])).alias("row_count"),
+            or_zero(F.sum(part["rows"] - part["filled"])).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("distinct_estimate"),
         )
 
     per_table = (
-        rows.agg(F.array(*(figures(table_name, name) for name in rows.columns)).alias("columns"))
+        _in_bundles(rows)
+        .agg(*map(partial_figures, rows.columns))
+        .agg(F.array(*(figures(table_name, name) for name in rows.columns)).alias("columns"))
         for table_name, rows in tables.items()
     )
     return reduce(DataFrame.unionByName, per_table).select(F.inline("columns"))
 
 
+def _in_bundles(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_bundle", F.spark_partition_id() % _MERGING_TASKS).groupBy("_bundle")
+
+
 def _merged(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys).agg(
         F.sum("line_count").alias("line_count"),

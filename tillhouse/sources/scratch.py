@@ -33,19 +33,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-@contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes within the block, as a job that runs for weeks must."""
-    removals = []
-    token = _removals.set(removals)
-    try:
-        yield
-    finally:
-        _removals.reset(token)
-        for remove in removals:
-            remove()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them from there.
 
@@ -58,10 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a job reads them several times. Lost blocks are recomputed."""
-    rows.persist()
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` rows for the length of a block.
+
+    Afterwards they are removed, along with any other scratch folder that the thread made within the block, so
+    that a job that runs for weeks doesn't fill the shared folder.
+    """
+    removals = []
+    token = _removals.set(removals)
     try:
-        yield rows
+        yield materialize(rows)
     finally:
-        rows.unpersist()
+        _removals.reset(token)
+        for remove in removals:
+            remove()

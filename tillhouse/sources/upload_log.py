@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import greatest_per_key
 from tillhouse.sources.landing import landing_path
 from tillhouse.sources.scratch import scratch_folder
 
@@ -52,8 +51,9 @@ def replay(
 
 
 def _land(log: DataFrame, folder: str, lines_per_volume: int) -> None:
-    uploads = log.groupBy(*UPLOAD_KEY).agg(F.ceil(F.count("*") / lines_per_volume).alias("volumes"))
-    latest = greatest_per_key(uploads, ["file_name"], ["uploaded_at", "volumes"])
+    latest = log.groupBy("file_name").agg(
+        F.max("uploaded_at").alias("uploaded_at"), F.ceil(F.count("*") / lines_per_volume).alias("volumes")
+    )
     path = landing_path(F.col("file_name"), F.pmod(F.xxhash64("line_id"), F.col("volumes")))
     (
         lookup(log, latest, UPLOAD_KEY, "inner")
