@@ -38,10 +38,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything fits a glob."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob."""
     file_system, location = _locate(spark.sparkContext, pattern)
-    return bool(file_system.globStatus(location))
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def size(spark: SparkSession, path: str) -> int:

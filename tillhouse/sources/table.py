@@ -142,10 +142,8 @@ class Table:
 
     def receipts(self, schema: StructType) -> DataFrame:
         """The receipts that were stored with all appends so far."""
-        pattern = f"{files.literal(self.path)}/{VERSION}=*/{_RECEIPT}"
-        if not files.any_match(self.spark, pattern):
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(pattern)
+        paths = files.matching(self.spark, f"{files.literal(self.path)}/{VERSION}=*/{_RECEIPT}")
+        return self.spark.read.schema(schema).parquet(*map(files.literal, paths)) if paths else self._no_rows(schema)
 
     def live_paths(self) -> list[str]:
         """The Parquet paths that make up the table, for other readers."""
@@ -228,7 +226,7 @@ class Table:
         return part.adopted or f"{self._versions.folder(part.version)}/{part.folder}"
 
     def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet().limit(0)
+        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
     def _commit(self, folders: Mapping[str, DataFrame], snapshot: Snapshot) -> None:
         draft = self._versions.draft()
