@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, customer, day, frame, order, upload
+from tests.support import bag, customer, day, frame, order, settings, upload
 from tillhouse import schemas
 from tillhouse.plans import bronze
 from tillhouse.sources.landing import ORDER_FEED, LandingFolder
@@ -55,11 +55,14 @@ def test_each_upload_is_loaded_once_even_under_a_known_name_or_an_old_date(wareh
     assert warehouse.orders_raw.snapshot() == written
 
 
-def test_the_lines_of_a_dominant_gzip_file_are_shared_out(spark, landing):
-    upload(landing, "orders.json.gz", map(order, range(100)))
-    folder = LandingFolder(spark, str(landing), large_gzip_bytes=1)
-    sizes = folder.lines(ORDER_FEED, folder.listing(ORDER_FEED)).groupBy(F.spark_partition_id()).count()
-    assert [row["count"] for row in sizes.collect()] == [25] * 4
+@pytest.mark.parametrize(("name", "expected"), [("orders.json.gz", [25] * 4), ("orders.json", [100])])
+def test_a_large_input_is_shuffled_only_if_one_gzip_file_dominates(spark, landing, monkeypatch, name, expected):
+    monkeypatch.setattr("tillhouse.sources.landing.ample_bytes", lambda _: 1)
+    upload(landing, name, map(order, range(100)))
+    folder = LandingFolder(spark, str(landing))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = folder.lines(ORDER_FEED, folder.listing(ORDER_FEED)).groupBy(F.spark_partition_id()).count()
+        assert [row["count"] for row in sizes.collect()] == expected
 
 
 def test_a_replayed_log_lands_real_files_and_a_long_upload_in_volumes(spark, warehouse):

@@ -15,7 +15,7 @@ from tillhouse.operators import ordered
 from tillhouse.operators.as_of import with_valid_version
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import BITMAP_BITS, lookup, narrow
+from tillhouse.operators.joins import BITMAP_BITS, lookup, narrow, sieve
 from tillhouse.operators.merge import first_arrivals, unseen_rows, upsert
 from tillhouse.operators.sampling import draw
 from tillhouse.operators.series import fill_days, trailing
@@ -56,6 +56,9 @@ def test_narrowing_keeps_every_match_and_few_strangers(spark, rng, bits, most_st
     assert wanted <= kept
     assert len(kept - wanted) <= most_strangers
     assert narrow(stored, batch.limit(0), "id", bits).isEmpty()
+    candidates, others = map(bag, sieve(stored, batch, "id", bits))
+    assert candidates + others == bag(stored)
+    assert bag(zip(wanted)) <= candidates
 
 
 def test_upsert_replaces_whole_rows_and_keeps_other_keys(spark):

@@ -15,9 +15,9 @@ _BASE_LETTERS = {
 
 def outer_words(column: str) -> Column:
     """The first and the last space-separated word, or the only one; null if there is none."""
-    words = F.array_remove(F.split(column, " "), "")
-    first_and_last = F.array(F.element_at(words, 1), F.element_at(words, -1))
-    return F.when(F.size(words) == 1, words).when(F.size(words) > 1, first_and_last)
+    text = F.trim(column)
+    first_and_last = F.array(F.substring_index(text, " ", 1), F.substring_index(text, " ", -1))
+    return F.when(text.contains(" "), first_and_last).when(text != "", F.array(text))
 
 
 def email_address(column: str) -> Column:

@@ -35,7 +35,8 @@ def split_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     is_hot = hot_groups(rows, keys)
     if is_hot is None:
         return lookup(rows, table, keys, how)
-    hot = lookup(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how)
+    partners = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}).where(is_hot)
+    hot = lookup(rows.where(is_hot), F.broadcast(partners), keys, how)
     return hot.unionByName(lookup(rows.where(~is_hot), table, keys, how))
 
 
@@ -44,16 +45,24 @@ def complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def narrow(stored: DataFrame, batch: DataFrame, id_column: str, bits: int = BITMAP_BITS) -> DataFrame:
-    """Spare a coming join most of the stored rows whose integer id isn't in a batch. No matching row is lost.
+def sieve(stored: DataFrame, batch: DataFrame, id_column: str, bits: int = BITMAP_BITS) -> tuple[DataFrame, DataFrame]:
+    """Split stored rows, without a shuffle, into those whose integer id may be in a batch and those whose id isn't.
 
-    The batch's range of ids lets the scan skip files. Its ids are also folded into a bitmap of fixed size, which is
-    broadcast and thins out the rest before any shuffle. The larger the batch, the more strangers get through.
+    The batch's ids are folded into a bitmap of fixed size, which is broadcast. The larger the batch, the more
+    strangers land on the first side.
     """
-    ids = complete(batch, [id_column])
-    lowest, highest = ids.agg(F.min(id_column), F.max(id_column)).first()
     slot = f"pmod(CAST(`{id_column}` AS BIGINT), {bits})"
     word, bit = F.expr(f"shiftright({slot}, 6)"), F.expr(f"shiftleft(1L, CAST({slot} % 64 AS INT))")
-    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(complete(batch, [id_column]).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return stored.where(F.col(id_column).between(lowest, highest)).join(F.broadcast(bitmap), is_marked, "left_semi")
+    return stored.join(bitmap, is_marked, "left_semi"), stored.join(bitmap, is_marked, "left_anti")
+
+
+def narrow(stored: DataFrame, batch: DataFrame, id_column: str, bits: int = BITMAP_BITS) -> DataFrame:
+    """Spare a coming join most of the stored rows whose integer id isn't in a batch. No matching row is lost.
+
+    The batch's range of ids lets the scan skip files, and the `sieve` thins out the rest.
+    """
+    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
+    candidates, _ = sieve(stored.where(F.col(id_column).between(lowest, highest)), batch, id_column, bits)
+    return candidates

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import files
@@ -40,10 +40,13 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) < _FEW_FILES:
-        return rows
-    ample = _AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return rows if sum(files.size(spark, unquote(path)) for path in paths) >= ample else rows.hint("rebalance")
+    sizes = (files.size(spark, unquote(path)) for path in paths)
+    return rows.hint("rebalance") if 0 < len(paths) < _FEW_FILES and sum(sizes) < ample_bytes(spark) else rows
+
+
+def ample_bytes(spark: SparkSession) -> int:
+    """From what size an input gives every core a fair share of work without being shuffled."""
+    return _AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def pinned(value: Column | str) -> Column:
@@ -60,5 +63,5 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by keys, or evenly, into the full number of tasks, which aren't merged again for being small."""
+    """Partition by keys into the full number of tasks, which aren't merged again for being small."""
     return rows.repartition(shuffle_tasks(rows), *keys)

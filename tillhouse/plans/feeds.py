@@ -129,14 +129,13 @@ def sample_customers(versions: DataFrame, size: int, seed: int) -> DataFrame:
 
 def contact_fields(versions: DataFrame, domain: str) -> DataFrame:
     """A display name and an alias address, from the first and last word of each current customer's name."""
-    words = outer_words("name")
-    local_part = F.array_join(F.transform(words, F.lower), ".")
+    local_part = F.replace(F.lower("display_name"), F.lit(" "), F.lit("."))
     return (
         complete(versions, ["customer_id"])
         .where("is_current")
         .select("customer_id", "name")
         .distinct()
-        .withColumn("display_name", F.array_join(words, " "))
+        .withColumn("display_name", F.array_join(outer_words("name"), " "))
         .withColumn("address", F.concat(local_part, F.col("customer_id").cast("string"), F.lit(f"@{domain}")))
     )
 

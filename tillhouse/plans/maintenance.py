@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import at
-from tillhouse.operators.joins import complete, lookup, narrow
+from tillhouse.operators.joins import complete, lookup, narrow, sieve
 from tillhouse.operators.merge import greatest_per_key, upsert
 from tillhouse.plans import gold, quality, silver
 from tillhouse.plans.records import customer_records, order_headers, order_lines
@@ -100,9 +101,8 @@ def add_inferred_members(warehouse: Warehouse) -> DataFrame:
         )
     )
     unknown = materialize(buyers.join(dimension.read().select("customer_id").distinct(), "customer_id", "left_anti"))
-    placeholders = conform(unknown.select("customer_id", "start_date"), dimension.schema)
-    dimension.append(placeholders)
-    return placeholders.join(unknown.drop("start_date"), "customer_id")
+    dimension.append(unknown.select("customer_id", "start_date"))
+    return conform(unknown, StructType([*dimension.schema, *unknown.drop("customer_id", "start_date").schema]))
 
 
 def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -114,11 +114,16 @@ def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> None:
     usable = order_headers(raw).where(F.col("order_id").isNotNull() & (F.col("item_count") > 0))
     latest = greatest_per_key(usable, ["order_id"], ["loaded_at", "raw_data"]).drop("order_id")
     lines = materialize(order_lines(latest).select(*schemas.FACT_ORDERS.names))
-    orders = lines.select("order_id").distinct()
-    warehouse.fact_orders.rewrite(
-        affected=lambda stored: lookup(narrow(stored, orders, "order_id"), orders, ["order_id"], "left_semi"),
-        change=lambda stored: upsert(stored, lines, ["order_id"]),
-    )
+
+    def corrected_lines(stored: DataFrame) -> DataFrame:
+        orders = lines.select("order_id").distinct()
+        return lookup(narrow(stored, lines, "order_id"), orders, ["order_id"], "left_semi")
+
+    def with_corrections(stored: DataFrame) -> DataFrame:
+        candidates, others = sieve(stored, lines, "order_id")
+        return others.unionByName(upsert(candidates, lines, ["order_id"]))
+
+    warehouse.fact_orders.rewrite(corrected_lines, with_corrections)
 
 
 def compact_silver(warehouse: Warehouse) -> None:
