@@ -8,12 +8,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, write_extract
-from tests.support import day, fact, frame, version
+from tests.support import bag, day, fact, frame, version
 from tillhouse import schemas
-from tillhouse.models import matching, recommendations
+from tillhouse.models import demand, lifetime, matching, recommendations
 from tillhouse.queries import learning
+from tillhouse.queries.extract import read
 from tillhouse.session import in_parallel
 
 CUTOFF = datetime(2025, 4, 1)
@@ -71,6 +73,16 @@ def test_demand_forecast_beats_last_week_and_zero(sample):
     assert set(scored.groupby("item_name").size()) == {4}
 
 
+def test_forecasts_beat_their_baselines_despite_one_line_loaded_a_great_many_times(spark, test_data):
+    facts = read(spark, str(test_data / "sf0.01"), "fact_orders")
+    buyer, item = facts.groupBy("customer_id", "item_name").count().dropna().orderBy(F.desc("count")).first()[:2]
+    burst = frame(spark, schemas.FACT_ORDERS, [fact(1, buyer, item, 50.0, datetime(2024, 12, 20))] * 20_000)
+    spend = lifetime.value_forecast(facts.unionByName(burst), CUTOFF.date())
+    units = demand.weekly_forecast(facts.unionByName(burst), CUTOFF.date())
+    for learned, *baselines in (spend.report.values(), units.report.values()):
+        assert learned < min(baselines)
+
+
 def test_segments_are_tighter_than_bands_of_spend(sample):
     buyers = sample[learning.customer_segments].sort_values(["total_spent", "customer_id"])
     logs = np.log1p(buyers[["recency_days", "total_orders", "total_spent"]].clip(lower=0))
@@ -115,7 +127,7 @@ def test_each_buyer_gets_only_items_that_others_bought(spark, slice_bytes):
         assert len({row.item_name for row in picks} & candidates) == len(picks)
 
 
-def test_nothing_from_the_cutoff_on_influences_a_forecast(spark, tmp_path_factory):
+def test_nothing_from_the_cutoff_on_influences_a_model(spark, tmp_path_factory):
     facts = awkward_tables(5)["fact_orders"]
     past = [row for row in facts if row[6] and row[6] < CUTOFF]
     extracts = [write_extract(tmp_path_factory.mktemp("extract"), {"fact_orders": rows}) for rows in (facts, past)]
@@ -124,6 +136,8 @@ def test_nothing_from_the_cutoff_on_influences_a_forecast(spark, tmp_path_factor
         one, other = (rows.sort_values(rows.columns[0])[column].to_numpy() for rows in (one, other))
         assert len(one) and np.isfinite(one).all() and (one >= 0).all()
         assert one == pytest.approx(other)
+    one, other = (bag(learning.item_recommendations(spark, extract, CUTOFF, count=2)) for extract in extracts)
+    assert one and one == other
 
 
 @pytest.mark.parametrize(("facts", "sizes"), [([], [0] * 6), ([fact(1, ordered=day(-100))] * 2, [1, 1, 4, 1, 0, 0])])

@@ -17,6 +17,8 @@ HORIZON_WEEKS = 4
 
 _AVERAGED_WEEKS = (2, 8, 26)
 _TRAINING_ORIGINS = 13
+# An item's biggest week counts as at most about this many times its next, so that a one-off isn't taken for demand.
+_BURST_FACTOR = 2
 _REGULARIZATION = 1e-3
 
 
@@ -50,6 +52,8 @@ def _weekly_units(facts: DataFrame, cutoff: date) -> DataFrame:
     """Each item sold before the cutoff, with its `units` in the weeks that matter. Week 0 starts at the cutoff."""
     week = F.floor(F.datediff(day_of("order_date"), F.lit(cutoff)) / 7).cast("int")
     too_old = -(HORIZON_WEEKS + _TRAINING_ORIGINS + max(_AVERAGED_WEEKS))
+    past_sizes = F.collect_list(F.when(F.col("week").between(too_old + 1, -1), F.abs("units")))
+    second_biggest = or_zero(F.get(F.sort_array(past_sizes, asc=False), 1))
     return materialize(
         complete(facts, ["item_name", "order_date", "qty"])
         .where(week < HORIZON_WEEKS)
@@ -59,6 +63,7 @@ def _weekly_units(facts: DataFrame, cutoff: date) -> DataFrame:
         .agg(
             F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("units"),
             F.min("week").alias("first_week"),
+            ((second_biggest + 1.0) * _BURST_FACTOR).alias("ceiling"),
         )
         .where(F.col("first_week") < 0)
     )
@@ -88,7 +93,8 @@ def _averages(origin: Column | int, first_week: int) -> list[Column]:
 
 def _mean_units(start: Column, stop: Column) -> Column:
     in_span = F.map_values(F.map_filter("units", lambda week, _: (week >= start) & (week < stop)))
-    return F.try_divide(F.aggregate(in_span, F.lit(0.0), lambda total, units: total + units), stop - start)
+    damped = F.transform(in_span, lambda units: F.signum(units) * F.least(F.abs(units), F.col("ceiling")))
+    return F.try_divide(F.aggregate(damped, F.lit(0.0), lambda total, units: total + units), stop - start)
 
 
 def _units_in(week: Column) -> Column:

@@ -23,6 +23,8 @@ HORIZON_DAYS = 90
 
 # Added to a customer's tenure, so that one recent order doesn't look like a high rate of spending.
 _PRIOR_DAYS = 60
+# A buyer's biggest day counts as at most this many ordinary days, so that a one-off isn't taken for a habit.
+_BURST_FACTOR = 10
 _REGULARIZATION = 1e-4
 _PROPENSITY_BANDS = 10
 _FACTOR_STEP = 0.01
@@ -67,7 +69,7 @@ def value_forecast(facts: DataFrame, cutoff: date) -> Evaluated:
     """
     histories = _histories(facts, cutoff)
     band = F.least(F.floor(_learn_propensity(histories.past) * _PROPENSITY_BANDS), F.lit(_PROPENSITY_BANDS - 1))
-    usual = F.greatest("lifetime_spend", F.lit(0.0)) * HORIZON_DAYS / (F.col("tenure") + _PRIOR_DAYS)
+    usual = _usual_spend(histories.past)
     factors = F.lit(_learn_factors(histories.past, band, usual))
     scored = histories.present.select(
         "customer_id", "previous_spend", "actual_spend", (usual * factors[band]).alias("predicted_spend")
@@ -112,12 +114,23 @@ def _seen_from(day: date) -> Column:
         F.count_if(is_recent).alias("recent_visits"),
         F.count_if(age.between(1, 2 * HORIZON_DAYS)).alias("fairly_recent_visits"),
         spend_if(is_past).alias("lifetime_spend"),
+        or_zero(F.max(F.when(is_past, F.col("spend")))).alias("biggest_day"),
         spend_if(is_recent).alias("previous_spend"),
         spend_if(is_ahead).alias("actual_spend"),
         F.bool_or(is_ahead).alias("ordered_again"),
     )
 
 
+def _usual_spend(past: DataFrame) -> Column:
+    """A buyer's spend per horizon. An ordinary day is the mean of their other days, or what is typical of buyers."""
+    biggest = F.col("biggest_day")
+    typical = past.agg(F.ceil(F.exp(F.avg(F.log(F.when(biggest > 0, biggest)))))).first()[0]
+    others = F.col("lifetime_spend") - biggest
+    ordinary = F.greatest(F.try_divide(others, F.col("visits") - 1), F.lit(typical))
+    lifetime = others + F.least(biggest, ordinary * _BURST_FACTOR)
+    return F.greatest(lifetime, F.lit(0.0)) * HORIZON_DAYS / (F.col("tenure") + _PRIOR_DAYS)
+
+
 def _learn_propensity(past: DataFrame) -> Column:
     """Logistic regression on how recently, how long and how often a buyer has ordered."""
     buyers, repeaters = past.agg(F.count("*"), F.count_if("ordered_again")).first()
