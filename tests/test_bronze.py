@@ -55,6 +55,20 @@ def test_each_upload_is_loaded_once_even_under_a_known_name_or_an_old_date(wareh
     assert warehouse.orders_raw.snapshot() == written
 
 
+def test_files_loaded_earlier_and_files_of_no_feed_are_not_opened(warehouse, landing):
+    old = landing / "old/orders.json.gz"
+    upload(landing, "old/orders.json.gz", [order(1)])
+    os.utime(old, (1e9, 1e9))
+    bronze.ingest(warehouse, str(landing), day(1))
+
+    for path in (old, landing / "products.json.gz"):
+        path.write_bytes(b"?" * old.stat().st_size)
+    os.utime(old, (1e9, 1e9))
+    upload(landing, "orders.json", [order(2)])
+    bronze.ingest(warehouse, str(landing), day(2))
+    assert bag(warehouse.orders_raw.read().select("raw_data")) == bag([(order(1),), (order(2),)])
+
+
 @pytest.mark.parametrize(("name", "expected"), [("orders.json.gz", [25] * 4), ("orders.json", [100])])
 def test_a_large_input_is_shuffled_only_if_one_gzip_file_dominates(spark, landing, monkeypatch, name, expected):
     monkeypatch.setattr("tillhouse.sources.landing.ample_bytes", lambda _: 1)
