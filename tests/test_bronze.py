@@ -70,8 +70,8 @@ def test_files_loaded_earlier_and_files_of_no_feed_are_not_opened(warehouse, lan
 
 
 @pytest.mark.parametrize(("name", "expected"), [("orders.json.gz", [25] * 4), ("orders.json", [100])])
-def test_a_large_input_is_shuffled_only_if_one_gzip_file_dominates(spark, landing, monkeypatch, name, expected):
-    monkeypatch.setattr("tillhouse.sources.landing.ample_bytes", lambda _: 1)
+def test_lines_are_shuffled_only_if_one_gzip_file_dominates(spark, landing, monkeypatch, name, expected):
+    monkeypatch.setattr("tillhouse.sources.landing.LARGE_GZIP_BYTES", 1)
     upload(landing, name, map(order, range(100)))
     folder = LandingFolder(spark, str(landing))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources import files
@@ -40,13 +40,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     paths = [] if rows.isStreaming else rows.inputFiles()
+    ample = _AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     sizes = (files.size(spark, unquote(path)) for path in paths)
-    return rows.hint("rebalance") if 0 < len(paths) < _FEW_FILES and sum(sizes) < ample_bytes(spark) else rows
-
-
-def ample_bytes(spark: SparkSession) -> int:
-    """From what size an input gives every core a fair share of work without being shuffled."""
-    return _AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if 0 < len(paths) < _FEW_FILES and sum(sizes) < ample else rows
 
 
 def pinned(value: Column | str) -> Column:

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tillhouse.operators.partitioning import ample_bytes
 from tillhouse.sources import files
 
 FILE_IDENTITY = StructType().add("path", StringType()).add("size", LongType()).add("modified_micros", LongType())
+LARGE_GZIP_BYTES = 8 * 1024 * 1024
+
 _VOLUME_MARK = ".volume-"
 _VOLUME_SUFFIX = r"\.volume-\d+(\.gz)?\z"
 _ESCAPE = "%%"
@@ -82,8 +83,8 @@ class LandingFolder:
         """The `file_name` and `raw_data` of every line of some listed files; None if no file is wanted.
 
         Files of other feeds, and files older than all the wanted ones, aren't opened. A file that was replaced
-        after it was listed gives no lines, so that its successor isn't loaded under the wrong identity. The lines are
-        shared out among tasks if there are few, or if one gzip file, which can't be split, dwarfs the rest.
+        after it was listed gives no lines, so that its successor isn't loaded under the wrong identity. If one large
+        gzip file, which can't be split, dwarfs the rest, its task only unpacks it and the lines are shared out.
         """
         oldest, listing_bytes, all_bytes, largest_gzip = wanted.selectExpr(
             "min(modified_micros)",
@@ -101,7 +102,7 @@ class LandingFolder:
             .select("file_name", "raw_data")
         )
         fair_share = all_bytes / self.spark.sparkContext.defaultParallelism
-        return lines.hint("rebalance") if all_bytes < ample_bytes(self.spark) or largest_gzip > fair_share else lines
+        return lines.hint("rebalance") if largest_gzip > max(fair_share, LARGE_GZIP_BYTES) else lines
 
     def _scan(self, file_format: str, feed: Feed, *columns: str) -> DataFrame:
         # Spark reports paths percent-encoded but leaves `+` alone, which the decoder would turn into a space.
