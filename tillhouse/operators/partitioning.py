@@ -1,13 +1,10 @@
 """Divide work evenly: find the keys that are too hot for one task, and give costly work enough tasks."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources import files
-
 HOT_GROUP_SETTING = "spark.tillhouse.hotGroupRows"
 
 _DEFAULT_HOT_GROUP_ROWS = 500_000
@@ -15,9 +12,8 @@ _SAMPLED_ROWS_OF_HOT_GROUP = 100
 # A group that isn't among this many largest holds under 0.05% of the rows, and is treated like any other.
 _MAX_HOT_GROUPS = 2_000
 
-_FEW_FILES = 16
-# With this much per core, even a single Parquet file has enough row groups for all.
-_AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
+# From this much per core on, Spark cuts a scan into enough tasks for all.
+_AMPLE_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
@@ -32,17 +28,19 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], limit: float | None = None)
     return group.isin([row["group"] for row in largest]) if largest else None
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which for a plain scan is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out rows from a few smallish files, before work that costs far more than moving them.
+    """Share out the rows of a smallish input, before work that costs far more than moving them.
 
     A Parquet row group is read by one task, however many cores stand idle. A large input keeps all cores busy as
     it is, and isn't shuffled.
     """
-    spark = rows.sparkSession
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    ample = _AMPLE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    sizes = (files.size(spark, unquote(path)) for path in paths)
-    return rows.hint("rebalance") if 0 < len(paths) < _FEW_FILES and sum(sizes) < ample else rows
+    ample = _AMPLE_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or estimated_bytes(rows) >= ample else rows.hint("rebalance")
 
 
 def pinned(value: Column | str) -> Column:

@@ -26,11 +26,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    folder = files.qualify(spark, f"{_shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
+    remove = files.make_temporary_folder(spark, folder)
+    _removals.get([]).append(remove)
+    return folder, remove
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(f"{folder}/rows"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the cluster's shared checkpoint folder, kept until the application ends."""
-    folder = files.qualify(spark, f"{_shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
-    _removals.get([]).append(files.make_temporary_folder(spark, folder))
-    return folder
+    return _new_folder(spark)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,24 +48,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This computes them once, cuts their lineage and tells the optimizer their true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.literal(path))
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+class Passes:
+    """The state of an iteration, of which only the latest pass takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], object] = lambda: None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next pass, and then remove the one before it."""
+        folder, remove = _new_folder(rows.sparkSession)
+        stored = _store(rows, folder)
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored
 
 
 @contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` rows for the length of a block.
+def scratch_scope() -> Iterator[None]:
+    """Remove, when a block ends, the scratch folders that the thread made within it.
 
-    Afterwards they are removed, along with any other scratch folder that the thread made within the block, so
-    that a job that runs for weeks doesn't fill the shared folder.
+    A job that runs for weeks would otherwise fill the shared folder.
     """
     removals = []
     token = _removals.set(removals)
     try:
-        yield materialize(rows)
+        yield
     finally:
         _removals.reset(token)
         for remove in removals:
             remove()
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` rows for the length of a block, which is a `scratch_scope`."""
+    with scratch_scope():
+        yield materialize(rows)
