@@ -27,7 +27,8 @@ def test_hot_groups_of_exact_and_near_copies_match_brute_force(spark):
     random = np.random.default_rng(1)
     base = unit(random.normal(size=(300, 32)))
     near = turned(np.tile(base[0], (300, 1)), 0.996, random)
-    vectors = random.permutation(np.vstack([base, near, np.tile(near[0], (300, 1)), 7 * turned(base[:50], 0.99, random)]))
+    exact, longer = np.tile(near[0], (300, 1)), 7 * turned(base[:50], 0.99, random)
+    vectors = random.permutation(np.vstack([base, near, exact, longer]))
     found = embedding_duplicates(plain.embeddings(spark, vectors), settings=PivotSettings(tile_rows=100))
     assert bag(found) == bag(brute_force(vectors))
 

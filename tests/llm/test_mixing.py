@@ -40,7 +40,7 @@ def test_the_sample_documents(spark, corpus):
 
 
 def test_the_excess_is_shared_again_until_no_source_is_above(spark):
-    sizes = {"B": 1, "a": 40, "b": 1000, "é": 160, "￿": 0, "😀": 300, None: 250}
+    sizes = {"B": 1, "a": 40, "b": 1000, "é": 160, "\uffff": 0, "😀": 300, None: 250}
     rates = recipes.source_rates(frame(spark, "source string, size long", sizes.items()), F.col("size"))
     targets = dict(rates.select("source", "target").collect())
     assert targets == pytest.approx(exact_targets(sizes))

@@ -48,8 +48,8 @@ def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest(lengths):
 def test_the_sample_documents_are_packed_almost_without_waste(spark, corpus):
     packed = queries.packed_pieces(spark, corpus)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    rows = packed.collect()
-    expected = [piece for doc in plain.table(corpus, "documents") for piece in pieces_of(doc["doc_id"], doc["text"], 2048)]
+    rows, docs = packed.collect(), plain.table(corpus, "documents")
+    expected = [piece for doc in docs for piece in pieces_of(doc["doc_id"], doc["text"], 2048)]
     assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     lengths = sequence_lengths(rows, 2048)
     assert len(lengths) <= 1.01 * math.ceil(sum(lengths) / 2048)

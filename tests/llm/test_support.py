@@ -15,8 +15,8 @@ from tillhouse.llm.support.components import component_roots, rewire
 from tillhouse.llm.support.tiles import pair_in_tiles, probe_in_tiles
 
 # Made-up fragments around which a tokenizer's word boundaries are delicate.
-FRAGMENTS = ["a", "Z", "word", "7", " ", "  ", "\n", "\r", "\t", ".", ",", "'s", "'", "é", "語", "\x85", "\xa0", " "]
-FRAGMENTS += ["　", "\x1c", "\x00", "🙂", "<|endoftext|>", "\\", "@", "["]
+FRAGMENTS = ["a", "Z", "word", "7", " ", "  ", "\n", "\r", "\t", ".", ",", "'s", "'", "é", "語", "\x85", "\xa0", "\u2003"]
+FRAGMENTS += ["\u3000", "\x1c", "\x00", "🙂", "<|endoftext|>", "\\", "@", "["]
 
 
 @settings(max_examples=300, deadline=None)
@@ -31,7 +31,8 @@ def test_rewiring_settles_on_the_components(links, shards):
             break
     own = stars.filter(pc.field("node_shard") == pc.field("seen_by"))
     expected = plain.components({node for link in links for node in link}, links)
-    assert bag(zip(own["node"].to_pylist(), own["root"].to_pylist())) == bag(p for p in expected.items() if p[0] != p[1])
+    found = zip(own["node"].to_pylist(), own["root"].to_pylist())
+    assert bag(found) == bag(pair for pair in expected.items() if pair[0] != pair[1])
 
 
 def test_components_of_a_long_chain_and_a_large_star_across_partitions(spark):

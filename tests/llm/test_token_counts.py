@@ -28,8 +28,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, piece_tokenizer, t
 def test_a_stored_count_is_trusted_for_its_own_tokenizer_only(spark, piece_tokenizer, byte_tokenizer, tmp_path):
     # A made-up count that no tokenizer would give, stored twice.
     entries = 2 * [(piece_tokenizer.version, hashlib.sha256(b"a b").digest(), 999)]
-    cache = str(tmp_path / "cache")
-    frame(spark, "tokenizer string, content binary, n_tokens long", entries).write.partitionBy("tokenizer").parquet(cache)
+    cache, stored = str(tmp_path / "cache"), frame(spark, "tokenizer string, content binary, n_tokens long", entries)
+    stored.write.partitionBy("tokenizer").parquet(cache)
     docs = plain.documents(spark, ["a b"])
     assert bag(count_tokens(docs, piece_tokenizer, cache)) == bag([(0, 3, 999)])
     assert bag(count_tokens(docs, byte_tokenizer, cache)) == bag([(0, 3, 2)])
@@ -42,7 +42,7 @@ def test_texts_with_one_normal_form_share_an_entry(spark, piece_tokenizer, tmp_p
 
 
 def test_odd_rows_and_clashing_columns(spark, piece_tokenizer, tmp_path):
-    texts = [None, "", " ", "é", "é", "<s> </s>", "a\r\nb", "a\nb", plain.prose(1, 100_000)]
+    texts = [None, "", " ", "é", "e\u0301", "<s> </s>", "a\r\nb", "a\nb", plain.prose(1, 100_000)]
     rows = [*enumerate(texts), (None, "no id"), (20, "twice"), (20, "twice"), (20, "and another text")]
     docs = frame(spark, "doc_id long, text string", rows).selectExpr("*", "0 AS content", "0 AS n_tokens", "0 AS id")
     assert count_tokens(docs.limit(0), piece_tokenizer, str(tmp_path)).isEmpty()

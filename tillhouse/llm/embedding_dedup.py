@@ -88,7 +88,7 @@ def embedding_duplicates(
 
 def _links(vectors: DataFrame, total: int, threshold: float, settings: PivotSettings) -> DataFrame:
     """Per tile and linked vector, the rows that it links with there and the smallest id that those lead to."""
-    sample = bounded_sample(vectors, total, min(settings.max_pivots, math.ceil(4 * math.sqrt(total))), "id")
+    sample = bounded_sample(vectors, total, min(settings.max_pivots, math.ceil(4 * math.sqrt(total))), "vector")
     chosen = _well_apart(_unit_vectors(sample["vector"]), threshold)
     length = min(settings.described_by, len(chosen))
     # With few pivots, any two descriptions are bound to overlap.

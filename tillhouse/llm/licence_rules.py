@@ -104,7 +104,7 @@ SENTENCES = {
     "later-version": r"(?:any later version|\d or later)",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
-    "isc-permission": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc-permission": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "bsd-permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",

@@ -128,7 +128,7 @@ def nearest_neighbours(
 
 
 def _search(stored: DataFrame, total: int, queries: DataFrame, count: int, settings: ForestSettings) -> DataFrame:
-    sample = bounded_sample(stored, total, settings.sample_rows, "id")
+    sample = bounded_sample(stored, total, settings.sample_rows, "id", "vector")
     deepest = math.floor(math.log2(len(sample) / _LEAST_SAMPLED_PER_LEAF))
     depth = max(0, min(math.ceil(math.log2(total / settings.leaf_rows)), deepest))
     forest = Forest.fit(matrix(sample["vector"]), settings.trees if depth else 1, depth, settings.seed)

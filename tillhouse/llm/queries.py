@@ -86,7 +86,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def document_tokens(
-    spark: SparkSession, data_dir: str, limit: int = 4096, cache_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 4096,
+    cache_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it has over `limit`. Without `cache_dir` the cache starts empty."""
     tokenizer = recipes.tokenizer(spark, recipes.COUNTING_TOKENIZER, tokenizer_dir)
