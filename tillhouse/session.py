@@ -1,10 +1,11 @@
 """Start a Spark session and run independent jobs on it side by side."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -13,6 +14,14 @@ DEFAULT_SETTINGS = {
     # Joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch whose ids are too many to broadcast still thins out the history, by a Bloom filter of at most 64 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "512m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "50000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "50000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**29),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**29),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +41,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def ship_with_jobs(module_name: str) -> None:
+    """Let a module's task code travel with the jobs that use it, so that executors needn't have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit the jobs at once and return their results in order.
 

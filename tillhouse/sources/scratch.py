@@ -15,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _removals: ContextVar[list[Callable[[], object]]] = ContextVar("removals")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -27,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
-    folder = files.qualify(spark, f"{_shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
+    folder = files.qualify(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
     remove = files.make_temporary_folder(spark, folder)
     _removals.get([]).append(remove)
     return folder, remove
@@ -51,6 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the rows keep their partitions and their order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 class Passes:
     """The state of an iteration, of which only the latest pass takes up scratch space."""
 
