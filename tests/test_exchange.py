@@ -1,6 +1,7 @@
 """Exported feeds and the archive must give back exactly what went in. All rows are made up."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -47,10 +48,30 @@ def test_exported_orders_load_back_unchanged(spark, warehouse, tmp_path):
 
 
 @pytest.mark.usefixtures("either_path")
-def test_an_order_too_long_for_one_document_continues_in_others(spark):
-    facts = frame(spark, schemas.FACT_ORDERS, [fact(1)] * 25 + [fact(2)] * 3)
-    described = feeds.describe_order_feed(feeds.order_documents(facts, max_items=10))
-    assert bag(described.select("order_id", "item_count")) == bag([(1, 10), (1, 10), (1, 5), (2, 3)])
+def test_an_order_is_one_document_or_an_error_that_names_it(spark):
+    facts = frame(spark, schemas.FACT_ORDERS, [fact(1)] * 25 + [fact(None, None, ordered=None)] * 3).repartition(3)
+    described = feeds.describe_order_feed(feeds.order_documents(facts))
+    assert bag(described.select("order_id", "item_count")) == bag([(1, 25), (None, 3)])
+    with pytest.raises(Exception, match='the order {"order_id":1,"customer_id":1,"order_date":"2025-07-01 06:00:00"}'):
+        feeds.order_documents(facts, max_bytes=500).collect()
+
+
+def test_an_order_of_one_and_a_half_million_lines_is_one_document(spark):
+    lines = spark.range(1_500_001).selectExpr(
+        "1L AS order_id", "1L AS customer_id", "timestamp_ntz'2025-07-01' AS order_date", "1L AS qty"
+    )
+    facts = lines.selectExpr("*", "string(NULL) AS item_name", "double(NULL) AS price")
+    described = feeds.describe_order_feed(feeds.order_documents(facts))
+    assert bag(described.select("item_count", "units")) == bag([(1_500_001, 1_500_001)])
+
+
+def test_a_patch_keeps_numbers_that_no_double_holds(spark):
+    numbers = f'"big": {"1234567890" * 4}, "huge": 1e400, "fine": [0.{"1" * 50}]'
+    sent = raw(spark, [f'{{"customer_id": 1, {numbers}, "loc\\u0061tion": {{{numbers}, "city": null}}}}'])
+    versions = frame(spark, schemas.DIM_CUSTOMERS, [version(1, day(1), city='"A"')])
+    kept = json.loads(f"{{{numbers}}}", parse_float=Decimal)
+    found = json.loads(feeds.fill_missing_cities(sent, versions, day(8)).first().raw_data, parse_float=Decimal)
+    assert found == {"customer_id": 1, **kept, "location": {**kept, "city": '"A"'}, "updated_at": str(day(8))}
 
 
 def test_a_patch_changes_city_and_update_time_and_nothing_else(spark):

@@ -7,8 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import bag, customer, frame, order, raw
+from tillhouse.functions import json_text
 from tillhouse.operators.documents import is_json
 from tillhouse.plans import records
 
@@ -25,6 +27,18 @@ INTEGERS = {
     "9223372036854775807": 2**63 - 1,
     "9007199254740993.0": 2**53 + 1,
     "2.49999999999999999999": 2,
+    "9.007199254740993e15": 2**53 + 1,
+    "1234567890123456789e0": 1234567890123456789,
+    "9.223372036854775807e18": 2**63 - 1,
+    "-92233720368547758075E-1": -(2**63),
+    f"2.{'4' + '9' * 1200}": 2,
+    f"0.{'0' * 500}7e501": 7,
+    '"0e400"': 0,
+    '"1e-10000"': 0,
+    f'"1e-{"9" * 400}"': 0,
+    '".5"': 1,
+    '"."': None,
+    "1e400": None,
     "9223372036854775808": None,
     '" 12"': None,
     '"1,200"': None,
@@ -64,6 +78,9 @@ TEXTS = {
     '"{ not: json }"': "{ not: json }",
     "1.0": "1.0",
     "123456789.5": "123456789.5",
+    "0.12345678901234567890123": "0.12345678901234567890123",
+    "1e400": "1e400",
+    '[1e400, {"a,]": "\\u00e9"}]': '[1e400,{"a,]":"é"}]',
     "false": "false",
     '{"z": 1, "a": [null, "x"]}': '{"z":1,"a":[null,"x"]}',
     "null": None,
@@ -107,6 +124,14 @@ def test_only_a_single_whole_value_is_json(spark):
     assert bag(lines.where(is_json("line"))) == bag((line,) for line in good)
 
 
+def test_the_check_without_limits_agrees_with_sparks_parser_on_damaged_texts(spark):
+    whole = '{"a": [1, -0.5e3, {"a": null, "b": []}, true], "b": {}, "c\\n": "é\\u0041"}'
+    texts = [whole[:place] + new + whole[place + 1 :] for place in range(len(whole)) for new in ["", *'{}[],:"a0 \\']]
+    is_valid = json_text.is_one_value(json_text.tokens_of("line"))
+    verdicts = frame(spark, "line string", zip(texts)).select(is_json("line"), F.expr(is_valid))
+    assert set(bag(verdicts)) == {(True, True), (False, False)}
+
+
 def test_documents_without_usable_fields_still_give_a_row(spark):
     documents = [customer(1)[:-1], f"{customer(1)} x", f"[{customer(1)}]", '{"Customer_ID": 1, "location": 5}']
     parsed = records.customer_records(raw(spark, documents)).drop("file_name", "loaded_at")

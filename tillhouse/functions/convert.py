@@ -7,21 +7,38 @@ as a time. Each conversion therefore checks the layout first.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
+_SHORT_NUMBER = r"\A[+-]?\d{1,30}+(?:\.\d{0,30}+)?\z"
+_NUMBER = r"\A([+-]?)(?=\.?\d)0*+(\d*+)(?:\.(\d*+))?(?:[eE]([+-]?\d++))?\z"
+# More digits, before or after the point, than any column holds.
+_ENOUGH_DIGITS = 30
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _CLOCK = r"\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 _TIME = rf"\A({_DATE}(?:\z|[ T]{_CLOCK})){_ZONE}?\z"
 
 
+def _shortened(text: Column) -> Column:
+    """A number of any length and exponent as a short text that rounds alike; null if it is no number or far too big."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    magnitude = F.coalesce(exponent.try_cast("double"), F.lit(0)) + F.length(digits) - F.length(fraction)
+    scientific = F.format_string("%s0.%se%d", sign, F.substring(digits, 1, _ENOUGH_DIGITS), magnitude.try_cast("int"))
+    return (
+        F.when(text.rlike(_SHORT_NUMBER), text)
+        .when(~text.rlike(_NUMBER), None)
+        .when((digits == "") | (magnitude < -_ENOUGH_DIGITS), "0")
+        .when(magnitude < _ENOUGH_DIGITS, scientific)
+    )
+
+
 def to_integer(text: Column) -> Column:
     """A decimal number rounded half away from zero, if it fits 64 bits."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(20,0)").try_cast("long"))
+    return _shortened(text).try_cast("decimal(20,0)").try_cast("long")
 
 
 def to_price(text: Column) -> Column:
     """A decimal number rounded half away from zero to cents, if at most eight digits precede the point."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(10,2)"))
+    return _shortened(text).try_cast("decimal(10,2)")
 
 
 def to_time(text: Column) -> Column:

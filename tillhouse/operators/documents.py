@@ -8,14 +8,24 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import json_text
 from tillhouse.operators.partitioning import pinned, spread
 
-_EXPONENT_FORM = r"\A-?[\d.]+E-?\d+\z"
+# A member that Spark's parser would pass through a double: a number with over 38 digits or an exponent.
+_INEXACT_NUMBER = r":\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
+# No shorter text reaches a limit of that parser, of which the lowest is 1,000 digits in a number.
+_WITHIN_ALL_LIMITS = 990
 
 
 def is_json(text_column: str) -> Column:
-    """Whether a text is exactly one valid JSON value, with no field name twice in an object."""
-    return _is_unbroken(_sealed(text_column), text_column)
+    """Whether a text is exactly one valid JSON value, of any size, with no field name twice in an object."""
+    return _is_unbroken(_sealed(text_column), text_column) | _is_valid_after_all(text_column)
+
+
+def _is_valid_after_all(text_column: str) -> Column:
+    """A second opinion on a text that Spark's parser has rejected."""
+    is_valid = json_text.is_one_value(json_text.tokens_of(text_column))
+    return F.expr(f"if(octet_length({text_column}) > {_WITHIN_ALL_LIMITS}, {is_valid}, false)")
 
 
 def _sealed(text_column: str) -> Column:
@@ -103,6 +113,10 @@ class Layout:
             .select(*rows.columns, pinned("_document").alias("document"))
         )
 
+    def reread(self, rows: DataFrame) -> DataFrame:
+        """Like `parse`, for a few valid documents, but even a field that is to be converted is spelt as text is."""
+        return rows.withColumn("document", pinned(self._from_source))
+
     @cached_property
     def _walked(self) -> Column:
         arrays = [f"{self.array}: array<{_as_text(self.element_fields)}>"] if self.array else []
@@ -111,23 +125,22 @@ class Layout:
 
     @cached_property
     def _document(self) -> Column:
-        """A variant sorts an object's members and writes `1.0` as `1`. Where that may show, the text is read again."""
-        walked, source = F.col("_walked"), F.col(self.text_column)
-        if all(field.convert for field in (*self.fields, *self.element_fields)):
-            return walked
-        texts = {field: F.array(field.text(walked)) for field in self.fields}
-        as_sent = _as_sent(walked, source, self.fields)
-        if self.array:
-            elements = walked[self.array]
-            texts |= {field: F.coalesce(field.text(elements), F.array()) for field in self.element_fields}
-            sources = F.from_json(source, f"{self.array} array<string>")[self.array]
-            sent_elements = F.zip_with(elements, sources, lambda item, text: _as_sent(item, text, self.element_fields))
-            as_sent = as_sent.withField(self.array, sent_elements)
+        """A variant rounds some numbers, sorts members and writes `1.0` as `1`. If that may show, the text decides."""
+        walked = F.col("_walked")
+        texts = {field: field.text(walked) for field in self.fields}
+        texts |= {field: field.text(walked[self.array]) for field in self.element_fields}
+        all_texts = F.concat_ws("\n", F.lit(""), *(text for field, text in texts.items() if not field.convert))
+        may_differ = all_texts.rlike(r"\n(?:[{\[]|[\d.-]++(?!.))") | F.col(self.text_column).rlike(_INEXACT_NUMBER)
+        needs_source = F.when(walked.isNull(), _is_valid_after_all(self.text_column)).otherwise(may_differ)
+        return F.when(needs_source, self._from_source).otherwise(walked)
 
-        all_text = F.concat_ws("", *texts.values())
-        # Digits and the minus sign sort before the colon.
-        may_be_number = F.array_min(F.concat(*(text for field, text in texts.items() if not field.convert))) < ":"
-        return F.when(all_text.contains("{") | all_text.contains("[") | may_be_number, as_sent).otherwise(walked)
+    @cached_property
+    def _from_source(self) -> Column:
+        arrays = {}
+        if self.array:
+            elements = json_text.elements(json_text.member("members", f"'{self.array}'"))
+            arrays[self.array] = f"transform({elements}, element -> {_object_from('element', self.element_fields)})"
+        return F.expr(_object_from(json_text.tokens_of(self.text_column), self.fields, **arrays))
 
 
 def _as_text(fields: Sequence[Field], *others: str) -> str:
@@ -139,20 +152,15 @@ def _as_text(fields: Sequence[Field], *others: str) -> str:
     return f"struct<{', '.join([*members(None), *objects, *others])}>"
 
 
-def _as_sent(walked: Column, source: Column, fields: Sequence[Field]) -> Column:
-    """An object's fields as its JSON text has them, but without the exponent that this reader gives long numbers."""
-    result = walked
-    for field in fields:
-        found, sent = field.text(walked), F.get_json_object(source, f"$.{field.path}")
-        in_full = F.regexp_replace(found, r"\A(-?\d+)\z", "$1.0")
-        text = F.when(found.isNull(), found).when(sent.rlike(_EXPONENT_FORM), in_full).otherwise(sent)
-        # A number to be converted stays as the variant has it, with all its digits.
-        result = result.withField(field.path, F.when(found < ":", found).otherwise(text) if field.convert else text)
-    return result
-
-
-def with_members(value: Column, **members: Column) -> Column:
-    """A variant object with some members set and all others kept. A value that is no object counts as empty."""
-    kept = F.map_filter(F.try_variant_get(value, "$", "map<string,variant>"), lambda name, _: ~name.isin(*members))
-    given = F.create_map(*(part for name, member in members.items() for part in (F.lit(name), member.cast("variant"))))
-    return F.to_variant_object(F.coalesce(F.map_concat(kept, given), given))
+def _object_from(tokens: str, fields: Sequence[Field], **others: str) -> str:
+    """SQL for the struct of `_as_text`, read from an object's tokens. The `others` may refer to its `members`."""
+    names = [field.name for field in fields if not field.within]
+    parts = {name: f"texts[{place}]" for place, name in enumerate(names)}
+    for parent in dict.fromkeys(field.within for field in fields if field.within):
+        inner = [Field(field.name) for field in fields if field.within == parent]
+        parts[parent] = _object_from(json_text.member("members", f"'{parent}'"), inner)
+    struct = ", ".join(f"'{name}', {value}" for name, value in (parts | others).items())
+    wanted = ", ".join(f"'{name}'" for name in names)
+    texts = f"transform(array({wanted}), wanted -> {json_text.as_text(json_text.member('members', 'wanted'))})"
+    built = json_text.bind("texts", texts, f"named_struct({struct})") if names else f"named_struct({struct})"
+    return json_text.bind("members", json_text.members(tokens), built)

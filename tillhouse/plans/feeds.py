@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import json_text
 from tillhouse.functions.text import outer_words
 from tillhouse.functions.times import at, feed_time
-from tillhouse.operators.documents import with_members
 from tillhouse.operators.joins import complete, lookup
-from tillhouse.operators.ordered import in_chunks
+from tillhouse.operators.partitioning import hot_groups
 from tillhouse.operators.sampling import draw
 from tillhouse.plans.records import customer_records
 from tillhouse.plans.warehouse import CUSTOMERS
@@ -21,8 +21,9 @@ _CUSTOMER_VALUES = (
 _ORDER_FIGURES = (
     "order_id bigint, customer_id bigint, order_date string, items array<struct<price: double, qty: bigint>>"
 )
-# A longer order would outgrow the 128 MB that the loader can parse as one document.
-MAX_ITEMS = 1_500_000
+_ORDER_KEY = ("order_id", "customer_id", "order_date")
+# The longest text that a JVM string can hold whatever its characters, and so the longest that could be read back.
+MAX_DOCUMENT_BYTES = 1_000_000_000
 
 
 def customer_documents(versions: DataFrame) -> DataFrame:
@@ -37,20 +38,29 @@ def customer_documents(versions: DataFrame) -> DataFrame:
     return versions.where("is_current").select(F.to_json(document).alias("document"))
 
 
-def order_documents(facts: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
+def order_documents(facts: DataFrame, max_bytes: int = MAX_DOCUMENT_BYTES) -> DataFrame:
     """One JSON `document` per order id, customer and order time, with an item per fact row.
 
-    An order of more than `max_items` lines continues in further documents with the same header, so that no line
-    is lost and no task has to hold the whole order.
+    An order is never split. One whose items exceed `max_bytes` fails the job with an error that names it. The items of
+    a hot order are put together in pieces by many tasks, and measured before one task joins those.
     """
-    header, item = ["order_id", "customer_id", "order_date"], ["item_name", "price", "qty"]
-    lines = facts.withColumn("order_date", feed_time("order_date")).select(*header, *item)
-    orders = (
-        in_chunks(lines, header, max_items)
-        .groupBy(*header, "chunk")
-        .agg(F.collect_list(F.struct(*item)).alias("items"))
-    )
-    return orders.select(F.to_json(F.struct(*header, "items")).alias("document"))
+    item = F.to_json(F.struct("item_name", "price", "qty")).alias("items")
+    lines = facts.withColumn("order_date", feed_time("order_date")).select(*_ORDER_KEY, item)
+    joined = F.array_join(F.collect_list("items"), ",").alias("items")
+    header = F.to_json(F.struct(*_ORDER_KEY), {"ignoreNullFields": "false"})
+
+    def if_within_limit(size: Column) -> Column:
+        complaint = F.concat(F.lit("the order "), header, F.lit(f" has over {max_bytes} bytes of items"))
+        return F.when(size > max_bytes, F.raise_error(complaint)).otherwise(F.col("items"))
+
+    is_hot = hot_groups(lines, _ORDER_KEY)
+    if is_hot is not None:
+        pieces = lines.where(is_hot).groupBy(*_ORDER_KEY, F.spark_partition_id()).agg(joined)
+        size = F.sum(F.octet_length("items")).over(Window.partitionBy(*_ORDER_KEY))
+        lines = lines.where(~is_hot).union(pieces.select(*_ORDER_KEY, if_within_limit(size)))
+    items = if_within_limit(F.octet_length("items"))
+    document = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"items":['), items, F.lit("]}"))
+    return lines.groupBy(*_ORDER_KEY).agg(joined).select(document.alias("document"))
 
 
 def write_feed(documents: DataFrame, folder: str) -> DataFrame:
@@ -93,11 +103,12 @@ def fill_missing_cities(raw: DataFrame, versions: DataFrame, run_time: datetime)
     matched = lookup(
         records.withColumn("wanted_id", F.when(F.col("city").isNull(), F.col("customer_id"))), known, ["wanted_id"]
     )
-    document = F.try_parse_json("raw_data")
-    location = with_members(F.try_variant_get(document, "$.location", "variant"), city=F.col("known_city"))
-    rewritten = with_members(document, location=location, updated_at=F.lit(run_time.isoformat(" ")))
+    old_location = json_text.members(json_text.member("members", "'location'"))
+    location = json_text.with_members(old_location, city="to_json(CAST(known_city AS VARIANT))")
+    document = json_text.with_members("members", location=location, updated_at=f"""'"{run_time.isoformat(" ")}"'""")
+    rewritten = F.expr(json_text.bind("members", json_text.members(json_text.tokens_of("raw_data")), document))
     patched = F.col("known_city").isNotNull()
-    changes = {"raw_data": F.to_json(rewritten), "city": F.col("known_city"), "updated_at": at(run_time)}
+    changes = {"raw_data": rewritten, "city": F.col("known_city"), "updated_at": at(run_time)}
     return matched.withColumns(
         {"patched": patched, **{name: F.when(patched, new).otherwise(F.col(name)) for name, new in changes.items()}}
     ).select(*records.columns, "patched")

@@ -5,6 +5,7 @@ Every function takes raw rows with the JSON text in `raw_data` and passes their
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def order_lines(raw: DataFrame, strict: bool = False, keep_empty: bool = False)
 def customer_failures(raw: DataFrame) -> DataFrame:
     """The raw customer rows with unconvertible values, which the array `failures` lists."""
     document = F.col("document")
-    failing = CUSTOMER.parse(raw).where(any_failure(document, CUSTOMER.fields))
+    failing = CUSTOMER.reread(CUSTOMER.parse(raw).where(any_failure(document, CUSTOMER.fields)))
     return failing.select(*raw.columns, failures(document, CUSTOMER.fields, F.lit(None)).alias("failures"))
 
 
@@ -105,14 +106,15 @@ def order_failures(raw: DataFrame) -> DataFrame:
     """The raw order rows with unconvertible values, in the header or an item, which the array `failures` lists."""
     document = F.col("document")
     has_bad_item = F.exists("document.items", lambda item: any_failure(item, ORDER.element_fields))
-    failing = ORDER.parse(raw).where(any_failure(document, ORDER.fields) | has_bad_item)
+    failing = ORDER.reread(ORDER.parse(raw).where(any_failure(document, ORDER.fields) | has_bad_item))
     in_header = failures(document, ORDER.fields, F.lit(None))
     per_item = F.transform("document.items", lambda item, line_no: failures(item, ORDER.element_fields, line_no))
     in_items = F.coalesce(F.flatten(per_item), F.array())
     return failing.select(*raw.columns, F.concat(in_header, in_items).alias("failures"))
 
 
-def _values(parent: str, fields: Sequence[Field]) -> list[Column]:
+@cache
+def _values(parent: str, fields: tuple[Field, ...]) -> list[Column]:
     return [field.value(F.col(parent)) for field in fields]
 
 
