@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with the smallest node of its component as `root`. Roots themselves aren't listed."""
-    edges = materialize(
+    passes = Passes()
+    edges = passes.advance(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.partitioning import fan_out
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Passes, materialize
 
 SHELF_ITEMS = 2048
 _WIDE_BASKET = 256
@@ -67,7 +67,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """
     catalogue = _catalogue(lines, min_baskets)
     offers = _gather(lines, catalogue, shelves=1).select(F.array().cast("array<long>").alias("prefix"), "codes")
-    levels = []
+    levels, passes = [], Passes()
     while True:
         counts = offers.select("prefix", F.explode("codes").alias("code")).groupBy("prefix", "code").count()
         frequent = materialize(counts.where(F.col("count") >= min_baskets))
@@ -79,7 +79,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
         # The catalogue has already thinned out the single items.
         if len(levels) > 1:
             held = lookup(held, siblings, ["prefix"], "inner").withColumn("codes", F.array_intersect("codes", "kept"))
-            held = materialize(held.drop("kept").where(F.size("codes") > 1))
+            held = passes.advance(held.drop("kept").where(F.size("codes") > 1))
         offers = held.select("*", F.posexplode("codes").alias("place", "code")).select(
             F.array_append("prefix", F.col("code")).alias("prefix"),
             F.slice("codes", F.col("place") + 2, F.size("codes")).alias("codes"),
@@ -103,10 +103,8 @@ def _gather(lines: DataFrame, catalogue: DataFrame, shelves: int) -> DataFrame:
 
 def _combinations(baskets: DataFrame, shelves: int) -> DataFrame:
     """The codes `one` and `other` of each two items of a basket, in an order that is the same in every basket."""
-    within_shelf = (
-        baskets.select(F.explode("codes").alias("one"), "codes")
-        .select("one", F.explode("codes").alias("other"))
-        .where(F.col("one") < F.col("other"))
+    within_shelf = baskets.select(F.posexplode("codes").alias("place", "one"), "codes").select(
+        "one", F.explode(F.slice("codes", F.col("place") + 2, F.size("codes"))).alias("other")
     )
     if shelves == 1:
         return within_shelf

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.partitioning import hot_groups, shuffle_tasks
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import checkpointed, materialize
 
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
@@ -162,17 +162,17 @@ def ordered_groups(
     If the rows are costly to compute, `sample_from` names cheaper ones that have at least their keys.
     """
     if not keys:
-        return OrderedGroups(_slice(rows, order), keys, order)
+        return OrderedGroups(materialize(_slice(rows, order)), keys, order)
     is_hot = hot_groups(rows if sample_from is None else sample_from, keys)
     if is_hot is None:
         return OrderedGroups(rows, keys, order)
-    sliced = _slice(rows.where(is_hot), [*keys, *order])
+    sliced = materialize(_slice(rows.where(is_hot), [*keys, *order]))
     return OrderedGroups(sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True), keys, order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number a whole table from 1 with a single range shuffle: a row's place in its slice plus the slice's offset."""
-    sliced = _slice(rows, order)
+    """Sort and number a whole table from 1 with a single range shuffle: a row's place in its slice plus an offset."""
+    sliced = checkpointed(_slice(rows, order))
     rows_before = F.coalesce(F.sum("_size").over(_before(Window.orderBy(_SLICE))), F.lit(0))
     # One row per shuffle partition.
     offsets = (
@@ -184,17 +184,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return sliced.join(F.broadcast(offsets), _SLICE).select(number.alias(name), *rows.columns)
 
 
-def in_chunks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Add `chunk`, from 0, which cuts each group into as few pieces as have at most `size` rows."""
-    if hot_groups(rows, keys, limit=size / 2) is None:
-        return rows.withColumn("chunk", F.lit(0))
-    order = [column for column in rows.columns if column not in keys]
-    numbered = ordered_groups(rows, keys, order).scan(chunk=row_number()).rows()
-    return numbered.withColumn("chunk", F.floor((F.col("chunk") - 1) / size))
-
-
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut rows into consecutive ranges and store them, since range bounds differ from one evaluation to the next.
+    """Cut rows into consecutive ranges. They must be stored, as the bounds differ from one evaluation to the next.
 
     The input partition breaks ties, so even identical rows spread out, and do so in the same way on a retry.
     """
@@ -204,4 +195,4 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})
     )
-    return materialize(ranges.drop("_origin"))
+    return ranges.drop("_origin")

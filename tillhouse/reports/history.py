@@ -15,7 +15,7 @@ def listing(versions: DataFrame) -> DataFrame:
     """Every version of every customer in order, nulls last, numbered by `position`."""
     order = [F.asc_nulls_last(name) for name in ("customer_id", "start_date", "is_current", "end_date", "city")]
     rows = versions.select("customer_id", "city", "is_current", "start_date", "end_date")
-    return number_rows(rows, order, "position").orderBy("position")
+    return number_rows(rows, order, "position")
 
 
 def net_changes(versions: DataFrame, before: datetime, after: datetime) -> DataFrame:

@@ -21,51 +21,40 @@ _ANOMALY_FACTOR = 2
 def timeline(daily_mart: DataFrame) -> DataFrame:
     """The stored daily mart in date order, nulls last, numbered by `position`."""
     order = [F.asc_nulls_last(name) for name in ("sales_date", "total_orders", "total_revenue")]
-    return number_rows(daily_mart, order, "position").orderBy("position")
+    return number_rows(daily_mart, order, "position")
 
 
 def order_totals(facts: DataFrame) -> DataFrame:
     """One row per order, flagging lines that disagree on customer or date and items that are listed twice.
 
-    Counting distinct values in the same aggregate would shuffle every line three times. Few orders repeat an item
-    or span several loads, so these are found separately and joined on.
+    Lines are summed up per order and item, and marked per order and load, in one scan. A second aggregate then has
+    only to count those rows, so even a hot order is shared among all tasks.
     """
-    lines = complete(facts, ["order_id"])
-    repeats = (
-        complete(lines, ["item_name"])
-        .groupBy("order_id", "item_name")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("order_id")
-        .agg(F.sum(F.col("count") - 1).alias("repeated_lines"))
-    )
-    loads = lines.groupBy("order_id").agg(F.count_distinct("loaded_at").alias("loads")).where(F.col("loads") != 1)
-    orders = lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_date").alias("order_date"),
-        F.count("*").alias("line_count"),
-        F.sum("qty").alias("units"),
-        money_sum().alias("order_total"),
-        (~F.min("customer_id").eqNullSafe(F.max("customer_id"))).alias("customer_conflict"),
-        (~F.min("order_date").eqNullSafe(F.max("order_date"))).alias("date_conflict"),
-    )
-    return (
-        orders.join(loads, "order_id", "left")
-        .join(repeats, "order_id", "left")
-        .fillna({"loads": 1, "repeated_lines": 0})
-        .select(
-            "order_id",
-            "customer_id",
-            "order_date",
-            "line_count",
-            "units",
-            "order_total",
-            "loads",
-            "customer_conflict",
-            "date_conflict",
-            "repeated_lines",
+    per_item, per_load = ["order_id", "item_name"], ["order_id", "loaded_at"]
+    extremes = [(pick, name) for name in ("customer_id", "order_date") for pick in (F.min, F.max)]
+    groups = (
+        complete(facts, ["order_id"])
+        .groupingSets([per_item, per_load], "order_id", "item_name", "loaded_at")
+        .agg(
+            (F.grouping("item_name") == 0).alias("is_item"),
+            *(pick(name).alias(f"{pick.__name__}_{name}") for pick, name in extremes),
+            F.count("*").alias("lines"),
+            F.sum("qty").alias("units"),
+            money_sum().alias("amount"),
         )
     )
+    lines, units, amount = (F.when(F.col("is_item"), F.col(name)) for name in ("lines", "units", "amount"))
+    return groups.groupBy("order_id").agg(
+        F.min("min_customer_id").alias("customer_id"),
+        F.min("min_order_date").alias("order_date"),
+        F.sum(lines).alias("line_count"),
+        F.sum(units).alias("units"),
+        money_sum(amount).alias("order_total"),
+        F.count("loaded_at").alias("loads"),
+        (~F.min("min_customer_id").eqNullSafe(F.max("max_customer_id"))).alias("customer_conflict"),
+        (~F.min("min_order_date").eqNullSafe(F.max("max_order_date"))).alias("date_conflict"),
+        F.sum(F.when(F.col("item_name").isNotNull(), lines - 1).otherwise(0)).alias("repeated_lines"),
+    )
 
 
 def lines_with_customer(facts: DataFrame, versions: DataFrame) -> DataFrame:
