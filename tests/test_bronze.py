@@ -1,6 +1,8 @@
 """Loading landed files. The uploads are made up, and their broken lines are deliberate."""
 
+import bz2
 import gzip
+import json
 import os
 from pathlib import Path
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, customer, day, frame, order, settings, upload
 from tillhouse import schemas
-from tillhouse.plans import bronze
+from tillhouse.plans import bronze, records
+from tillhouse.reports import loads
 from tillhouse.sources.landing import ORDER_FEED, LandingFolder
 from tillhouse.sources.upload_log import replay
 
@@ -65,29 +68,70 @@ def test_files_loaded_earlier_and_files_of_no_feed_are_not_opened(warehouse, lan
         path.write_bytes(b"?" * old.stat().st_size)
     os.utime(old, (1e9, 1e9))
     upload(landing, "orders.json", [order(2)])
+    os.utime(landing / "orders.json", (1e8, 1e8))
     bronze.ingest(warehouse, str(landing), day(2))
     assert bag(warehouse.orders_raw.read().select("raw_data")) == bag([(order(1),), (order(2),)])
+    outcomes = bronze.upload_outcomes(warehouse).select("run_at", "unreadable")
+    assert bag(outcomes) == bag([(day(1), False), (day(2), False)])
 
 
-@pytest.mark.parametrize(("name", "expected"), [("orders.json.gz", [25] * 4), ("orders.json", [100])])
+def test_any_name_is_loaded_and_recorded_as_it_is(warehouse, landing):
+    names = ["_orders.json", "_eu/orders.json", ".orders.json", "orders-2025-07-09T05:00:00.json", "a=1/orders.json"]
+    names += ["x/orders.json.volume-1", "%%orders.json", "orders.json.bz2", "{é}*/orders\\?.json"]
+    for name in names:
+        upload(landing, name, [order(1)])
+    (landing / "p orders.json.bz2").write_bytes(bz2.compress(f"\ufeff{order(1)}\r\n".encode()))
+    bronze.ingest(warehouse, str(landing), day(1))
+    assert bag(warehouse.orders_raw.read()) == bag((order(1), name, day(1)) for name in [*names, "p orders.json.bz2"])
+
+
+def test_valid_documents_beyond_the_limits_of_sparks_parser_load_and_parse(spark, warehouse):
+    members = ['"name": "' + "x" * 20_000_001 + '\\n"', '"deep": ' + "[" * 1000 + "]" * 1000, '"long": ' + "9" * 1001]
+    members.append('"' + "n" * 50_001 + '": 1')
+    good = [f'{{{member}, "customer_id": {number}}}' for number, member in enumerate(members)]
+    bad = [good[1][:-1], good[2] + " 1", good[2].replace("long", "customer\\u005fid"), good[1].replace("[]", "[}")]
+    log = frame(spark, schemas.UPLOAD_LOG, [(n, "customers.json", day(0), line) for n, line in enumerate(good + bad)])
+    bronze.ingest(warehouse, *next(replay(log, [day(1)])))
+
+    loaded = warehouse.customers_raw.read()
+    parsed = records.customer_records(loaded).select("customer_id", F.length("name"))
+    assert bag(parsed) == bag([(0, 20_000_002), (1, None), (2, None), (3, None)])
+    assert bag(loads.upload_history(log, [day(1)]).select("good_lines", "bad_lines")) == bag([(4, 4)])
+    paths = dict(loads.schema_drift({"customers_raw": loaded}).select("path", "documents").collect())
+    assert (len(paths), paths["$.customer_id"], paths["$.deep" + "[]" * 999]) == (1005, 4, 1)
+
+
+def test_documents_may_span_lines_on_request_and_nested_values_never_load_alone(warehouse, landing):
+    values = [json.loads(order(1, items=[('}"{[', 1, 1), ("ink", 1, 1)])), [[1], {}], "text", 5, {"after": "a cut"}]
+    pretty = [json.dumps(value, indent=indent) for value, indent in zip(values, (2, 0, 0, 0, 1))]
+    lacks_commas = ["{", '"items": [', '{"a": 1}', '{"a": 2}', '{"a": 3}', "]", "}"]
+    lines = ["{oops}", *pretty[:2], "", *lacks_commas, *pretty[2:4]]
+    lines += ['{"cut": {"off": "he', pretty[4], '{"items":[', "{}"]
+    for name in ("orders.json", "orders.json.gz"):
+        upload(landing, name, lines)
+    bronze.ingest(warehouse, str(landing), day(1), multiline=True)
+    assert bag(warehouse.orders_raw.read().select("raw_data")) == bag(zip(2 * pretty))
+
+
+@pytest.mark.parametrize(("name", "expected"), [("orders.json.gz", [25, 25, 25, 26]), ("orders.json", [100])])
 def test_lines_are_shuffled_only_if_one_gzip_file_dominates(spark, landing, monkeypatch, name, expected):
-    monkeypatch.setattr("tillhouse.sources.landing.LARGE_GZIP_BYTES", 1)
+    monkeypatch.setattr("tillhouse.sources.landing.LARGE_FILE_BYTES", 1)
     upload(landing, name, map(order, range(100)))
     folder = LandingFolder(spark, str(landing))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sizes = folder.lines(ORDER_FEED, folder.listing(ORDER_FEED)).groupBy(F.spark_partition_id()).count()
-        assert [row["count"] for row in sizes.collect()] == expected
+        tasks = folder.texts(folder.uploads(ORDER_FEED)).groupBy(F.spark_partition_id())
+        assert sorted(rows for _, rows in tasks.count().collect()) == expected
 
 
-def test_a_replayed_log_lands_real_files_and_a_long_upload_in_volumes(spark, warehouse):
-    long_upload = [(number, "a/orders.json.gz", day(0.5), order(number)) for number in range(40)]
+def test_a_replayed_log_lands_each_upload_as_one_file_however_long(spark, warehouse):
+    long_upload = [(number, "_a/orders.json.gz", day(0.5), str(number)) for number in range(100, 120_100)]
     short_uploads = [(50, "customers.json", day(0.1), "1"), (52, "customers.json", day(0.2), "3")]
-    log = frame(spark, schemas.UPLOAD_LOG, [*long_upload, *short_uploads, (51, "customers.json", day(0.2), "2")])
-    [(landing, run_time)] = replay(log, [day(1)], lines_per_volume=10)
+    log = frame(spark, schemas.UPLOAD_LOG, [*long_upload[::-1], *short_uploads, (51, "customers.json", day(0.2), "2")])
+    [(landing, run_time)] = replay(log, [day(1)])
     bronze.ingest(warehouse, landing, run_time)
 
     folder = Path(landing.removeprefix("file:"))
-    volumes = [gzip.decompress(path.read_bytes()).splitlines() for path in (folder / "a").iterdir()]
+    [landed] = (folder / "_a").iterdir()
     assert (folder / "customers.json").read_text() == "2\n3\n"
-    assert (len(volumes), sum(map(len, volumes))) == (4, 40)
+    assert gzip.decompress(landed.read_bytes()).decode().splitlines() == [text for *_, text in long_upload]
     assert bag(warehouse.orders_raw.read()) == bag((text, name, day(1)) for _, name, _, text in long_upload)

@@ -1,70 +1,100 @@
-"""Take a census of the paths and types in JSON documents of any depth."""
+"""Take a census of the paths and types in JSON documents of any depth.
+
+Documents are first reduced to their shape, in which all strings are empty and all numbers zero. Most share a few
+shapes, so only those are shuffled and then taken apart, one level at a time.
+"""
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from tillhouse.functions.json_text import NUMBER, STRING_BODY, tokens_of
+from tillhouse.operators.documents import is_json
+from tillhouse.operators.partitioning import pinned, spread
+from tillhouse.session import ship_with_jobs
+from tillhouse.sources.scratch import materialize
 
-from tillhouse.operators.partitioning import spread
+ship_with_jobs(__name__)
 
-# The JSON type of each Python type that the decoder returns.
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# The JSON type that each first character of a shape stands for.
+_JSON_TYPES = {"{": "object", "[": "array", '"': "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null"}
+# A level costs a job. Whatever lies deeper than this is finished in a single one, by Python.
+_LEVELS_IN_SPARK = 16
 
 
-def count_paths(rows: DataFrame, text_column: str, by: str) -> DataFrame:
-    """Partial counts of `occurrences` and `documents` per value of `by`, `path` and `json_type`, still to be summed.
+def count_paths(rows: DataFrame, text_column: str, by: str, time_column: str) -> DataFrame:
+    """Per value of `by`, `path` and `json_type`: `occurrences`, `documents`, `first_seen` and `last_seen`.
 
-    Built-in functions can't recurse to an unknown depth in one pass, so each task walks its documents in Python.
-    It returns one row per path and batch rather than one per value. Invalid JSON has no paths.
+    Invalid JSON has no paths.
     """
-    by_type = rows.schema[by].dataType.simpleString()
-    schema = f"{by} {by_type}, path string, json_type string, occurrences long, documents long"
-    return spread(rows.select(by, text_column)).mapInArrow(_census(by), schema)
-
-
-def _census(by: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task is a closure, so that executors needn't have this package installed."""
-
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is no JSON value")
-
-    def paths_of(document: object) -> list[tuple[str, str]]:
-        values = [("$", document)]
-        for path, value in values:
-            if isinstance(value, dict):
-                values += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif isinstance(value, list):
-                values += [(f"{path}[]", element) for element in value]
-        return [(path, _JSON_TYPES[type(value)]) for path, value in values]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_int=float, parse_constant=reject).decode
-        for batch in batches:
-            # Most documents share a few shapes, so shapes are counted first and spread over their paths after.
-            shapes = Counter()
-            for group, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                try:
-                    shapes[group, tuple(paths_of(decode(text)))] += 1
-                except (TypeError, ValueError):
-                    continue
-            occurrences, documents = Counter(), Counter()
-            for (group, shape), copies in shapes.items():
-                for (path, json_type), times in Counter(shape).items():
-                    key = group, path.encode(errors="replace"), json_type
-                    occurrences[key] += times * copies
-                    documents[key] += copies
-            if occurrences:
-                groups, paths, json_types = zip(*occurrences)
-                yield pa.record_batch(
-                    {
-                        by: pa.array(groups, batch[0].type),
-                        "path": pa.array(paths, pa.string()),
-                        "json_type": pa.array(json_types),
-                        "occurrences": list(occurrences.values()),
-                        "documents": list(documents.values()),
-                    }
-                )
-
-    return count
+    shapes = materialize(
+        spread(rows)
+        .select(by, time_column, pinned(F.when(is_json(text_column), _shape(text_column))).alias("shape"))
+        .where(F.col("shape").isNotNull())
+        .groupBy(by, "shape")
+        .agg(F.count("*").alias("copies"), F.min(time_column).alias("first"), F.max(time_column).alias("last"))
+        .withColumn("shape_id", F.monotonically_increasing_id())
+    )
+    return (
+        reduce(DataFrame.unionByName, _values_by_level(shapes))
+        .groupBy("shape_id", "path", "json_type")
+        .agg(F.sum("times").alias("times"))
+        .join(shapes.drop("shape"), "shape_id")
+        .groupBy(by, "path", "json_type")
+        .agg(
+            F.sum(F.col("times") * F.col("copies")).alias("occurrences"),
+            F.sum("copies").alias("documents"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
+    )
+
+
+def _shape(text_column: str) -> Column:
+    emptied = F.regexp_replace(text_column, rf'("{STRING_BODY}")\s*+(:)|("){STRING_BODY}(")|\s++', "$1$2$3$4")
+    return F.regexp_replace(emptied, rf'\G(?<before>(?:"{STRING_BODY}"|[^"\d-]++)*+){NUMBER}', "${before}0")
+
+
+def _values_by_level(shapes: DataFrame) -> Iterator[DataFrame]:
+    """Rows of `shape_id`, `path`, `json_type` and how many `times` it occurs, still to be summed."""
+    types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    json_type, parsed = types[F.substring("shape", 1, 1)], F.try_parse_json("shape")
+    level = shapes.select("shape_id", F.lit("$").alias("path"), "shape")
+    if not (unparsed := level.where(parsed.isNull())).isEmpty():
+        yield _walked(unparsed)
+    level = level.where(parsed.isNotNull())
+    for _ in range(_LEVELS_IN_SPARK):
+        yield level.select("shape_id", "path", json_type.alias("json_type"), F.lit(1).alias("times"))
+        containers = level.where(json_type.isin("object", "array")).withColumn("container", parsed)
+        if containers.isEmpty():
+            return
+        children = containers.lateralJoin(shapes.sparkSession.tvf.variant_explode(F.col("container").outer()))
+        path = F.concat("path", F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]")))
+        level = materialize(children.select("shape_id", path.alias("path"), F.to_json("value").alias("shape")))
+    yield _walked(level)
+
+
+def _walked(level: DataFrame) -> DataFrame:
+    walk = F.udf(_paths_below, "array<struct<path: string, json_type: string, times: int>>", useArrow=False)
+    return level.select("shape_id", F.inline(walk("path", F.expr(tokens_of("shape")))))
+
+
+def _paths_below(path: str, tokens: Sequence[str]) -> list[tuple[str, str, int]]:
+    found, containers = Counter(), []
+    for token, following in zip(tokens, [*tokens[1:], ""]):
+        if following == ":":
+            path = f"{containers[-1]}.{json.loads(token)}".encode(errors="replace").decode()
+        elif token in ("}", "]"):
+            containers.pop()
+        elif token == ",":
+            path = f"{containers[-1]}[]"
+        elif token != ":":
+            found[path, _JSON_TYPES[token[0]]] += 1
+            if token in ("{", "["):
+                containers.append(path)
+                path += "[]"
+    return [(*key, times) for key, times in found.items()]

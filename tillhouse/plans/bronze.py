@@ -1,40 +1,81 @@
 """Load landed files into the raw tables."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import schemas
+from tillhouse.functions.times import at
 from tillhouse.operators.documents import is_json
 from tillhouse.operators.partitioning import pinned
 from tillhouse.plans.records import customer_failures, order_failures
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
-from tillhouse.sources.landing import CUSTOMER_FEED, FEEDS, FILE_IDENTITY, ORDER_FEED, Feed, LandingFolder
+from tillhouse.sources.landing import CUSTOMER_FEED, FEEDS, ORDER_FEED, Feed, LandingFolder, Upload
 from tillhouse.sources.scratch import computed_once
+from tillhouse.sources.table import Receipt
 
 _FAILURES = {CUSTOMER_FEED: customer_failures, ORDER_FEED: order_failures}
+_OUTCOMES = "receipt"
 
 
-def ingest_feed(warehouse: Warehouse, landing: str, feed: Feed, run_time: datetime) -> None:
-    """Append the well-formed lines of the feed's files that aren't loaded yet.
+def line_kind(text_column: str) -> Column:
+    """Whether a line is `good` and gets loaded, or else `blank` or `bad`."""
+    is_blank = F.btrim(text_column, F.lit(" \t")) == ""
+    return F.when(is_json(text_column), "good").when(is_blank, "blank").otherwise("bad")
 
-    The list of files is stored in the same write as their rows, so each upload is loaded once whatever fails.
+
+def ingest_feed(warehouse: Warehouse, folder: LandingFolder, feed: Feed, run_time: datetime) -> None:
+    """Append the well-formed documents of the feed's new uploads. An unreadable one loads nothing and stops nothing.
+
+    Each upload's outcome is stored in the same write as its rows, so it is loaded once whatever fails. The outcomes of
+    the older files that are still there are stored with them, so the next run needs only this one list.
     """
-    folder = LandingFolder(warehouse.spark, landing)
-    table = warehouse.tables[feed.table_name]
-    unloaded = folder.listing(feed).join(table.receipts(FILE_IDENTITY), FILE_IDENTITY.names, "left_anti")
-    with computed_once(unloaded.hint("rebalance")) as new_files:
-        lines = folder.lines(feed, new_files)
-        if lines is not None:
-            documents = lines.withColumn("good", pinned(is_json("raw_data"))).where("good").drop("good")
-            table.append(documents, run_time, receipt=new_files.select(*FILE_IDENTITY.names))
-
-
-def ingest(warehouse: Warehouse, landing: str, run_time: datetime) -> None:
-    """Load both feeds."""
-    in_parallel(warehouse.spark, *(partial(ingest_feed, warehouse, landing, feed, run_time) for feed in FEEDS))
+    table, present = warehouse.tables[feed.table_name], set(folder.uploads(feed))
+    stored = table.receipts(_OUTCOMES, schemas.UPLOAD_OUTCOMES).select(*schemas.UPLOAD_OUTCOMES.names).toArrow()
+    seen = list(zip(*stored.select(Upload._fields).to_pydict().values()))
+    if not (new := sorted(present.difference(seen))):
+        return
+    still_there = stored.filter(pa.array([upload in present for upload in seen], pa.bool_()))
+    try:
+        with computed_once(folder.texts(new).withColumn("kind", pinned(line_kind("raw_data")))) as texts:
+            outcomes = texts.groupBy(*Upload._fields).agg(
+                at(run_time).alias("run_at"),
+                F.bool_or("unreadable").alias("unreadable"),
+                F.count_if(F.col("kind") == "good").alias("loaded_lines"),
+                F.count_if(F.col("kind") == "bad").alias("skipped_lines"),
+            )
+            outcomes = outcomes.union(warehouse.spark.createDataFrame(still_there, schemas.UPLOAD_OUTCOMES))
+            documents = texts.where(F.col("kind") == "good").select("raw_data", F.col("path").alias("file_name"))
+            table.append(documents, run_time, receipt=Receipt(_OUTCOMES, outcomes.coalesce(1), supersedes=True))
+    except Exception:
+        # A listed file may have been taken away, which another attempt has to notice.
+        folder.forget_listing()
+        raise
+
+
+def ingest(warehouse: Warehouse, landing: str, run_time: datetime, multiline: bool = False) -> None:
+    """Load both feeds. With `multiline`, a document may span any number of lines, as pretty-printed ones do."""
+    folder = LandingFolder(warehouse.spark, landing, multiline)
+    in_parallel(warehouse.spark, *(partial(ingest_feed, warehouse, folder, feed, run_time) for feed in FEEDS))
+
+
+def upload_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What each run made of each new upload. One that both feeds took in the same run is listed once."""
+    tables = (warehouse.tables[feed.table_name] for feed in FEEDS)
+    receipts = (table.receipts(_OUTCOMES, schemas.UPLOAD_OUTCOMES, superseded=True) for table in tables)
+    outcomes = reduce(DataFrame.union, receipts).select(*schemas.UPLOAD_OUTCOMES.names).distinct()
+    return outcomes.select("run_at", F.col("path").alias("file_name"), "unreadable", "loaded_lines", "skipped_lines")
+
+
+def raw_documents(warehouse: Warehouse) -> DataFrame:
+    """The rows of both raw tables, each with the name of its `target_table`."""
+    names = (feed.table_name for feed in FEEDS)
+    tagged = (warehouse.tables[name].read().withColumn("target_table", F.lit(name)) for name in names)
+    return reduce(DataFrame.union, tagged)
 
 
 def quarantine_unconvertible(warehouse: Warehouse, feed: Feed) -> DataFrame:

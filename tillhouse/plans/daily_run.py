@@ -18,7 +18,7 @@ from tillhouse.plans import bronze, catch_up, quality, silver
 from tillhouse.plans.records import ConversionError
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
-from tillhouse.sources.landing import CUSTOMER_FEED, ORDER_FEED
+from tillhouse.sources.landing import CUSTOMER_FEED, ORDER_FEED, LandingFolder
 
 T = TypeVar("T")
 
@@ -57,6 +57,7 @@ def run_daily(
     *,
     strict: bool = False,
     as_written: bool = False,
+    multiline: bool = False,
     retry: Retry = Retry(),
     before_step: Callable[[str], None] = _log_step,
 ) -> list[Row]:
@@ -64,9 +65,10 @@ def run_daily(
 
     Returns the quality report, or raises `QualityGateError` with it; failed checks undo nothing. With `strict`, an
     unconvertible value fails the run. `as_written` keeps the dimension and the marts as plain SQL would.
+    `multiline` lets documents span lines. Uploads that can't be unpacked are recorded and passed over.
     `before_step` is told each step's name as it is about to start, and may stop the run there by raising.
     """
-    warehouse = Warehouse(spark, root)
+    warehouse, folder = Warehouse(spark, root), LandingFolder(spark, landing, multiline)
 
     def perform(name: str, step: Callable[[], T]) -> T:
         before_step(name)
@@ -77,8 +79,8 @@ def run_daily(
 
     perform("create_tables", warehouse.create)
     side_by_side(
-        ingest_customers=partial(bronze.ingest_feed, warehouse, landing, CUSTOMER_FEED, run_time),
-        ingest_orders=partial(bronze.ingest_feed, warehouse, landing, ORDER_FEED, run_time),
+        ingest_customers=partial(bronze.ingest_feed, warehouse, folder, CUSTOMER_FEED, run_time),
+        ingest_orders=partial(bronze.ingest_feed, warehouse, folder, ORDER_FEED, run_time),
     )
     # Each silver step probes its change stream and does nothing if that is empty.
     side_by_side(
@@ -88,7 +90,7 @@ def run_daily(
     perform("record_positions", partial(silver.record_positions, warehouse))
     # Even after empty streams, since the previous run may have stopped between silver and gold.
     side_by_side(
-        refresh_daily_sales=partial(catch_up.daily_sales, warehouse, as_written),
-        refresh_customer_summary=partial(catch_up.customer_summary, warehouse, as_written),
+        refresh_daily_sales=partial(catch_up.daily_sales, warehouse, as_written, run_time),
+        refresh_customer_summary=partial(catch_up.customer_summary, warehouse, as_written, run_time),
     )
     return perform("check_quality", partial(quality.enforce, warehouse))

@@ -23,6 +23,7 @@ LAYERS = {
 # Beside them lie running totals, the tables of the stream monitors, and rows that need a person's attention.
 SIDE_LAYERS = TOTALS, MONITORS, QUARANTINE = "totals", "monitors", "quarantine"
 LAYER_OF = {name: layer for layer, tables in LAYERS.items() for name in tables}
+_BUCKET_KEYS = {"dim_customers": "customer_id", "fact_orders": "order_id", "customer_summary": "customer_id"}
 _AMOUNTS = {"fact_orders": "total_item_cost", "daily_sales": "total_revenue", "customer_summary": "total_spent"}
 
 CUSTOMERS = Dimension(key="customer_id", attributes=("name", "email", "city", "country"), tracked=("city", "email"))
@@ -46,9 +47,12 @@ class Warehouse:
         self.customer_changes = self._change_stream("customers_raw")
         self.order_changes = self._change_stream("orders_raw")
 
-    def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
-        """A table by layer and name. One outside the standard six needs its schema."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}", schema or LAYERS[layer][name])
+    def table(self, layer: str, name: str, schema: StructType | None = None, key: str | None = None) -> Table:
+        """A table by layer and name. One outside the standard six needs its schema, and a key to be kept in buckets."""
+        path = f"{self.root}/{layer}/{name}"
+        if schema:
+            return Table(self.spark, path, schema, key)
+        return Table(self.spark, path, LAYERS[layer][name], _BUCKET_KEYS.get(name))
 
     def checkpoint(self, name: str) -> str:
         """Where a streaming query keeps its position."""

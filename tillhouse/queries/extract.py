@@ -29,6 +29,11 @@ def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [f"{data_dir}/{prefix}{name}.parquet"]
 
 
+def is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the input is a live warehouse rather than an extract."""
+    return any(files.exists(spark, f"{data_dir}/{layer}") for layer in LAYERS)
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A warehouse table, or the upload log."""
     schema = schemas.UPLOAD_LOG if name == UPLOAD_LOG else LAYERS[LAYER_OF[name]][name]

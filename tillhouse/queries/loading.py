@@ -5,11 +5,10 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.plans import bronze, records
-from tillhouse.plans.warehouse import LAYER_OF
-from tillhouse.queries.extract import UPLOAD_LOG, UPLOAD_RUNS, read, trial_warehouse
+from tillhouse.plans.warehouse import LAYER_OF, Warehouse
+from tillhouse.queries.extract import UPLOAD_LOG, UPLOAD_RUNS, is_warehouse, read, trial_warehouse
 from tillhouse.reports import loads
 from tillhouse.session import in_parallel
 from tillhouse.sources.landing import FEEDS
@@ -32,17 +31,20 @@ def ingest_bronze(spark: SparkSession, data_dir: str, run_times: Sequence[dateti
     warehouse = trial_warehouse(spark, data_dir)
     for landing, run_time in replay(read(spark, data_dir, UPLOAD_LOG), run_times):
         bronze.ingest(warehouse, landing, run_time)
-    loaded = reduce(
-        DataFrame.unionByName,
-        (warehouse.tables[feed.table_name].read().withColumn("target_table", F.lit(feed.table_name)) for feed in FEEDS),
-    )
+    loaded = bronze.raw_documents(warehouse)
     return records.customer_ids(loaded).select("target_table", "file_name", "loaded_at", "customer_id", "raw_data")
 
 
 def check_streams(
-    spark: SparkSession, data_dir: str, consumed_through: Mapping[str, datetime] = CONSUMED_THROUGH
+    spark: SparkSession, data_dir: str, consumed_through: Mapping[str, datetime] | None = None
 ) -> DataFrame:
-    """The backlog of each raw table, given the last load that its consumer has processed."""
+    """The backlog of each raw table, given the last load that its consumer has processed.
+
+    A warehouse knows that itself. An extract doesn't, and falls back on `CONSUMED_THROUGH`.
+    """
+    if consumed_through is None and is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir).backlog()
+    consumed_through = {**CONSUMED_THROUGH, **(consumed_through or {})}
     warehouse = trial_warehouse(spark, data_dir, "customers_raw", "orders_raw")
     for stream in (warehouse.customer_changes, warehouse.order_changes):
         stream.move_to(Position(loaded_at=consumed_through[stream.name]))

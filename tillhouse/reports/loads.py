@@ -1,6 +1,6 @@
 """What came in, and what became of it on the way from the landing folder to silver."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, or_zero
-from tillhouse.operators.documents import is_json
 from tillhouse.operators.joins import lookup, narrow
 from tillhouse.operators.json_paths import count_paths
 from tillhouse.operators.ordered import ordered_groups, row_number
 from tillhouse.operators.partitioning import pinned, spread
+from tillhouse.plans.bronze import line_kind
 from tillhouse.plans.records import order_lines
 from tillhouse.plans.warehouse import LINE_KEY
 from tillhouse.sources.landing import CUSTOMER_FEED, ORDER_FEED
@@ -59,21 +59,11 @@ def rejected_lines(log: DataFrame) -> DataFrame:
 
 def schema_drift(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every path and JSON type in the raw tables, when it was first and last seen, and whether it came later."""
-
-    def per_table(compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        parts = (compute(rows).withColumn("table_name", F.lit(name)) for name, rows in raw_tables.items())
-        return reduce(DataFrame.unionByName, parts)
-
-    first_loads = per_table(lambda rows: rows.agg(F.min("loaded_at").alias("first_load")))
+    tagged = (rows.withColumn("table_name", F.lit(name)) for name, rows in raw_tables.items())
+    documents = reduce(DataFrame.unionByName, tagged)
+    first_loads = documents.groupBy("table_name").agg(F.min("loaded_at").alias("first_load"))
     return (
-        per_table(lambda rows: count_paths(rows, "raw_data", by="loaded_at"))
-        .groupBy("table_name", "path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("documents").alias("documents"),
-            F.min("loaded_at").alias("first_seen"),
-            F.max("loaded_at").alias("last_seen"),
-        )
+        count_paths(documents, "raw_data", "table_name", "loaded_at")
         # One row per raw table.
         .join(F.broadcast(first_loads), "table_name")
         .withColumn("is_new", F.col("first_seen") > F.col("first_load"))
@@ -118,9 +108,4 @@ def resend_conflicts(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _with_line_kind(log: DataFrame) -> DataFrame:
-    kind = (
-        F.when(is_json("line_text"), "good")
-        .when(F.col("line_text").rlike(r"\A[ \t]*\z"), "blank")
-        .otherwise("bad")
-    )
-    return spread(log).withColumn("kind", pinned(kind))
+    return spread(log).withColumn("kind", pinned(line_kind("line_text")))

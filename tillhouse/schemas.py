@@ -23,6 +23,17 @@ UPLOAD_LOG = _schema(line_id=LongType(), file_name=StringType(), uploaded_at=Tim
 # Documents are kept as the text that was sent, so that nothing is lost to normalisation.
 RAW_DOCUMENTS = _schema(raw_data=StringType(), file_name=StringType(), loaded_at=TimestampNTZType())
 
+# What became of a landed file, which is known by its path, size and modification time.
+UPLOAD_OUTCOMES = _schema(
+    path=StringType(),
+    size=LongType(),
+    modified_micros=LongType(),
+    run_at=TimestampNTZType(),
+    unreadable=BooleanType(),
+    loaded_lines=LongType(),
+    skipped_lines=LongType(),
+)
+
 DIM_CUSTOMERS = _schema(
     customer_id=LongType(),
     name=StringType(),
@@ -45,6 +56,8 @@ FACT_ORDERS = _schema(
     loaded_at=TimestampNTZType(),
 )
 
+ORDER_DAYS = _schema(sales_date=DateType(), order_id=LongType())
+
 DAILY_SALES = _schema(sales_date=DateType(), total_orders=LongType(), total_revenue=DoubleType())
 
 CUSTOMER_SUMMARY = _schema(

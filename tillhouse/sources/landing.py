@@ -1,53 +1,41 @@
-"""The landing folder, where senders upload files of newline-delimited JSON.
+"""The landing folder, where senders upload files of JSON documents under names of their own choice.
 
-Senders reuse names, so a file is identified by path, size and modification time. Spark's file stream source
+Senders reuse names, so an upload is identified by path, size and modification time. Spark's file stream source
 remembers paths only and would miss a name that was uploaded again.
-
-An upload normally lies at its own name. There are two exceptions, after which it is still recorded under that name:
-
-- A gzip file can be read by one task only, so a large upload may come in volumes, `NAME.volume-1` and so on, each
-  followed by `.gz` if compressed.
-- Spark takes whatever starts with `_` or `.` for unfinished, and can't read a colon. Such a step of the path is
-  sent percent-encoded behind `%%`.
 """
 
+import posixpath
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
+from tillhouse.session import ship_with_jobs
 from tillhouse.sources import files
+from tillhouse.sources.upload_files import DamagedUpload, locate, read_upload, size_and_time
 
-FILE_IDENTITY = StructType().add("path", StringType()).add("size", LongType()).add("modified_micros", LongType())
-LARGE_GZIP_BYTES = 8 * 1024 * 1024
-
-_VOLUME_MARK = ".volume-"
-_VOLUME_SUFFIX = r"\.volume-\d+(\.gz)?\z"
-_ESCAPE = "%%"
-_NEEDS_ESCAPE = rf"\A([_.]|{_ESCAPE})|:"
-# Endings that the reader would take for a volume, an unfinished copy, or another compression than gzip.
-_MISLEADING_ENDING = rf"{_VOLUME_SUFFIX}|\._COPYING_\z|\.(?i:bz2|deflate|gzip|lz4|snappy|zstd?|(?-i:(?!gz))gz)\z"
-
-_BROADCAST_BYTES = 32 * 1024 * 1024
-_LISTED = ("location", "size", "modified_micros")
+ship_with_jobs(__name__)
 
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
-def landing_path(file_name: Column, volume: Column) -> Column:
-    """The path below the landing folder for a volume, from 0, of the upload of this name."""
-    steps = F.transform(
-        F.split(file_name, "/"),
-        lambda step: F.when(step.rlike(_NEEDS_ESCAPE), F.concat(F.lit(_ESCAPE), F.url_encode(step))).otherwise(step),
-    )
-    suffix = F.concat_ws("", F.lit(_VOLUME_MARK), volume.cast("string"), F.when(file_name.endswith(".gz"), ".gz"))
-    return F.concat_ws("", F.array_join(steps, "/"), F.when((volume > 0) | file_name.rlike(_MISLEADING_ENDING), suffix))
+# The paths that Spark's text reader would skip, fail on, or unpack without telling of any damage.
+_NOT_FOR_SPARK = re.compile(r"(\A|/)[_.]|:|\._COPYING_\Z|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\Z")
+_TEXTS = "path string, size long, modified_micros long, unreadable boolean, raw_data binary"
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
-def _upload_name(path: Column) -> Column:
-    def unescaped(step: Column) -> Column:
-        return F.coalesce(F.when(step.startswith(_ESCAPE), F.try_url_decode(F.substr(step, F.lit(3)))), step)
+class Upload(NamedTuple):
+    """A file as a run found it. The path lies below the landing folder."""
 
-    return F.array_join(F.transform(F.split(F.regexp_replace(path, _VOLUME_SUFFIX, ""), "/"), unescaped), "/")
+    path: str
+    size: int
+    modified_micros: int
 
 
 @dataclass(frozen=True)
@@ -69,52 +57,86 @@ FEEDS = (CUSTOMER_FEED, ORDER_FEED)
 
 
 class LandingFolder:
-    """Reads a landing folder and its subfolders. Compressed files are recognised by their extension."""
+    """A landing folder and its subfolders. A document is a line, or with `multiline` any top-level value."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
         self.spark = spark
-        self.path = files.qualify(spark, path)
+        self.path = files.qualify(spark, path).rstrip("/")
+        self.multiline = multiline
 
-    def listing(self, feed: Feed) -> DataFrame:
-        """The identity and absolute `location` of each of the feed's files. No file is opened."""
-        return self._scan("binaryFile", feed)
+    def uploads(self, feed: Feed) -> list[Upload]:
+        """The feed's files. The folder is listed once for all feeds, and no file is opened."""
+        return [upload for upload in self._listing if re.fullmatch(feed.pattern, upload.path, re.DOTALL)]
 
-    def lines(self, feed: Feed, wanted: DataFrame) -> DataFrame | None:
-        """The `file_name` and `raw_data` of every line of some listed files; None if no file is wanted.
+    def forget_listing(self) -> None:
+        """Look at the folder anew the next time."""
+        vars(self).pop("_listing", None)
 
-        Files of other feeds, and files older than all the wanted ones, aren't opened. A file that was replaced
-        after it was listed gives no lines, so that its successor isn't loaded under the wrong identity. If one large
-        gzip file, which can't be split, dwarfs the rest, its task only unpacks it and the lines are shared out.
-        """
-        oldest, listing_bytes, all_bytes, largest_gzip = wanted.selectExpr(
-            "min(modified_micros)",
-            "sum(2 * octet_length(location) + 64)",
-            "sum(size)",
-            "max(if(endswith(path, '.gz'), size, 0))",
-        ).first()
-        if oldest is None:
-            return None
-        names = wanted.select(*_LISTED, _upload_name(F.col("path")).alias("file_name"))
-        lines = (
-            self._scan("text", feed, "value AS raw_data")
-            .where(F.col("modified_micros") >= oldest)
-            .join(F.broadcast(names) if listing_bytes <= _BROADCAST_BYTES else names, list(_LISTED))
-            .select("file_name", "raw_data")
-        )
-        fair_share = all_bytes / self.spark.sparkContext.defaultParallelism
-        return lines.hint("rebalance") if largest_gzip > max(fair_share, LARGE_GZIP_BYTES) else lines
+    def texts(self, uploads: Sequence[Upload]) -> DataFrame:
+        """The `raw_data` of each would-be document in some files, beside the columns of an `Upload` and `unreadable`.
 
-    def _scan(self, file_format: str, feed: Feed, *columns: str) -> DataFrame:
+        Every file has at least one row, if only a blank one, and an unreadable file has no other. Size and time are
+        those of what was read, in case a file was replaced after it was listed. No other file is opened.
+        """
+        by_reader = {}
+        for upload in uploads:
+            is_special = self.multiline or upload.size < 4 or _NOT_FOR_SPARK.search(upload.path)
+            by_reader.setdefault(self._read_by_file if is_special else self._read_in_splits, []).append(upload)
+        return reduce(DataFrame.unionByName, (read(some) for read, some in by_reader.items()))
+
+    @cached_property
+    def _listing(self) -> list[Upload]:
+        file_system, root = locate(self.path)
+        found = [info for info in file_system.get_file_info(FileSelector(root, recursive=True)) if info.is_file]
+        # On a local disk Hadoop keeps a checksum beside each file that it has written.
+        checksums = {f"{posixpath.dirname(info.path)}/.{info.base_name}.crc" for info in found}
+        return [
+            Upload(posixpath.relpath(info.path, root), *size_and_time(info))
+            for info in found
+            if info.path not in checksums
+        ]
+
+    def _read_in_splits(self, uploads: Sequence[Upload]) -> DataFrame:
         # Spark reports paths percent-encoded but leaves `+` alone, which the decoder would turn into a space.
-        path = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(self.path.rstrip('/')) + 2})"
-        return (
-            self.spark.read.load(files.literal(self.path), file_format, recursiveFileLookup=True)
-            .selectExpr(
-                "_metadata.file_path AS location",
-                f"{path} AS path",
-                "_metadata.file_size AS size",
-                "unix_micros(_metadata.file_modification_time) AS modified_micros",
-                *columns,
-            )
-            .where(feed.matches("path"))
+        path = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(self.path) + 2})"
+        locations = [files.literal(f"{self.path}/{upload.path}") for upload in uploads]
+        return self.spark.read.text(locations, recursiveFileLookup=True).selectExpr(
+            f"{path} AS path",
+            "_metadata.file_size AS size",
+            "unix_micros(_metadata.file_modification_time) AS modified_micros",
+            "false AS unreadable",
+            "value AS raw_data",
         )
+
+    def _read_by_file(self, uploads: Sequence[Upload]) -> DataFrame:
+        """One task streams each file. If a large one dwarfs the rest, its texts are shared out before any parsing."""
+        folder, multiline, cores = self.path, self.multiline, self.spark.sparkContext.defaultParallelism
+        paths, sizes, _ = zip(*sorted(uploads, key=lambda upload: -upload.size))
+        tasks = min(len(paths), max(cores, sum(sizes) // _BYTES_PER_TASK))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for task in (number for batch in batches for number in batch["id"].to_pylist()):
+                for path in paths[task::tasks]:
+                    yield from _texts_of(folder, path, multiline)
+
+        texts = self.spark.range(tasks, numPartitions=tasks).mapInArrow(read, _TEXTS)
+        texts = texts.withColumn("raw_data", F.col("raw_data").cast("string"))
+        return texts.hint("rebalance") if sizes[0] > max(sum(sizes) / cores, LARGE_FILE_BYTES) else texts
+
+
+def _texts_of(folder: str, path: str, multiline: bool) -> Iterator[pa.RecordBatch]:
+    file_system, root = locate(folder)
+    location = f"{root}/{path}"
+    identity = size_and_time(file_system.get_file_info(location))
+
+    def rows(texts: list[bytes | None], unreadable: bool = False) -> pa.RecordBatch:
+        constants = [pa.repeat(value, len(texts)) for value in (path, *identity, unreadable)]
+        return pa.record_batch([*constants, pa.array(texts, pa.binary())], [*Upload._fields, "unreadable", "raw_data"])
+
+    try:
+        yield from map(rows, read_upload(file_system, location, multiline))
+        yield rows([b""])
+    except DamagedUpload:
+        yield rows([b""], unreadable=True)
+    if size_and_time(file_system.get_file_info(location)) != identity:
+        raise OSError(f"{path} changed while it was being read")

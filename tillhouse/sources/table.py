@@ -3,8 +3,13 @@
 Parquet has no `MERGE`, and overwriting a folder while reading it destroys it. So every write adds a numbered
 folder, whose note says which folders now make up the table and how far the writer has come in its input. Rows and
 progress thus change together, which is what makes a retry safe. Nothing is ever overwritten or deleted.
+
+A large table with a key is rewritten in buckets, one folder for each remainder of the key's hash. A later change
+then replaces only the buckets that it touches.
 """
 
+import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -13,9 +18,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tillhouse.functions.times import at
+from tillhouse.operators.partitioning import estimated_bytes
 from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.versions import VERSION, Versions
@@ -24,9 +30,14 @@ from tillhouse.sources.versions import VERSION, Versions
 Progress = Mapping[str, int | str]
 
 SMALL_PART_BYTES = 512 * 1024 * 1024
+BUCKET_BYTES_SETTING = "spark.tillhouse.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 256 * 1024 * 1024
+_MAX_BUCKETS = 4096
 
-# The folders that a version can hold. All but the receipt hold rows of the table.
-_ROWS, _SETTLED, _COMPACTED, _RECEIPT = "rows", "settled", "compacted", "receipt"
+# The folders in which a version can hold rows of the table.
+_ROWS, _SETTLED, _COMPACTED = "rows", "settled", "compacted"
+_BUCKET = re.compile(r"rows-(\d+)-of-(\d+)")
 _SCHEMA = "_schema.json"
 
 
@@ -55,6 +66,26 @@ class Part(NamedTuple):
     folder: str
     adopted: str | None = None
 
+    @property
+    def is_settled(self) -> bool:
+        """Whether the rows were set aside as being done with."""
+        return self.folder == _SETTLED
+
+    @property
+    def bucket(self) -> tuple[int, int]:
+        """The remainder that the hashes of the part's keys leave, and the divisor, which is a power of two."""
+        match = _BUCKET.fullmatch(self.folder)
+        return (int(match[1]), int(match[2])) if match else (0, 1)
+
+
+class Receipt(NamedTuple):
+    """Rows about a write, such as where its rows came from, that are stored in the same step."""
+
+    name: str
+    rows: DataFrame
+    # Whether it takes the place of all earlier receipts of its name.
+    supersedes: bool = False
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -65,6 +96,8 @@ class Snapshot:
     progress: Progress = field(default_factory=dict)
     # The version since which rows were only added.
     growing_since: int = 0
+    # Text columns that the table has gained since it was declared.
+    added_columns: Sequence[str] = ()
 
     def split_at(self, version: int) -> tuple[list[Part], list[Part]] | None:
         """The parts with the rows of an earlier version, and the parts added since; None if more has changed."""
@@ -83,17 +116,23 @@ class Snapshot:
             [*(part for part in self.parts if part not in gone), *(Part(number, folder) for folder in folders)],
             {**self.progress, **(progress or {})},
             number if retired else self.growing_since,
+            self.added_columns,
         )
 
 
 class Table:
     """A stored table. One that has never been written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = None):
         self.spark = spark
-        self.schema = schema.toNullable()
+        self.key = key
+        self._declared = schema.toNullable()
         self._versions = Versions(spark, path)
-        self._schema_with_version = StructType([*self.schema, StructField(VERSION, IntegerType())])
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, and then any that were added."""
+        return self._with_columns(self.snapshot().added_columns)
 
     @property
     def path(self) -> str:
@@ -105,11 +144,6 @@ class Table:
         _, note = self._versions.latest()
         return Snapshot(**{**note, "parts": [Part(*part) for part in note.get("parts", ())]})
 
-    def has_reached(self, versions: Mapping[str, int]) -> bool:
-        """Whether the table was written from at least these versions of its inputs."""
-        progress = self.snapshot().progress
-        return all(progress.get(name, 0) >= version for name, version in versions.items())
-
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """All rows, or those of some parts. Later writes don't affect the returned DataFrame."""
         return self.read_versioned(self.snapshot().parts if parts is None else parts).drop(VERSION)
@@ -121,16 +155,16 @@ class Table:
             for number, _, path in parts
             if path
         ]
-        own = [files.literal(self._location(part)) for part in parts if not part.adopted]
-        if own:
-            frames.append(self.spark.read.schema(self._schema_with_version).option("basePath", self.path).parquet(*own))
-        return reduce(DataFrame.unionByName, frames) if frames else self._no_rows(self._schema_with_version)
+        own = [self._location(part) for part in parts if not part.adopted]
+        if own or not frames:
+            frames.append(self._read_folders(own, self.schema))
+        return reduce(DataFrame.unionByName, frames)
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream, with the `version` that wrote each."""
         if not files.exists(self.spark, self.path):
             self.create()
-        reader = self.spark.readStream.schema(self._schema_with_version).option("basePath", self.path)
+        reader = self.spark.readStream.schema(_with_version(self.schema)).option("basePath", self.path)
         stream = reader.parquet(f"{files.literal(self.path)}/{VERSION}=*/{_ROWS}")
         for number, _, path in self.snapshot().parts:
             if path:
@@ -138,12 +172,17 @@ class Table:
                 folder, _, name = files.literal(path).rpartition("/")
                 adopted = self.spark.readStream.schema(self.schema).parquet(f"{folder}/{{{name}}}")
                 stream = stream.unionByName(adopted.withColumn(VERSION, F.lit(number)))
-        return stream
+        return stream.where(F.col(VERSION) >= self.snapshot().growing_since)
+
+    def receipts(self, name: str, schema: StructType, after: int = 0, superseded: bool = False) -> DataFrame:
+        """The receipts of this name, each with its `version`: those still valid, or all, of the versions `after`."""
+        first = after + 1 if superseded else max(after + 1, self.snapshot().progress.get(name, 0))
+        paths = (f"{self._versions.folder(number)}/{name}" for number in range(first, self.snapshot().version + 1))
+        return self._read_folders([path for path in paths if files.exists(self.spark, path)], schema)
 
-    def receipts(self, schema: StructType) -> DataFrame:
-        """The receipts that were stored with all appends so far."""
-        paths = files.matching(self.spark, f"{files.literal(self.path)}/{VERSION}=*/{_RECEIPT}")
-        return self.spark.read.schema(schema).parquet(*map(files.literal, paths)) if paths else self._no_rows(schema)
+    def has_receipt(self, name: str, part: Part) -> bool:
+        """Whether a part was written with a receipt of this name."""
+        return files.exists(self.spark, f"{self._versions.folder(part.version)}/{name}")
 
     def live_paths(self) -> list[str]:
         """The Parquet paths that make up the table, for other readers."""
@@ -151,19 +190,21 @@ class Table:
 
     def retired_paths(self) -> list[str]:
         """Folders of rows that later writes have replaced. They can be removed once no running job reads them."""
-        now = self.snapshot()
-        possible = {Part(number, name) for number in range(1, now.version) for name in (_ROWS, _SETTLED, _COMPACTED)}
-        paths = map(self._location, sorted(possible.difference(now.parts)))
-        return [path for path in paths if files.exists(self.spark, path)]
+        pattern = f"{files.literal(self.path)}/{VERSION}=*/{{{_ROWS}*,{_SETTLED},{_COMPACTED}}}"
+        return sorted(set(files.matching(self.spark, pattern)).difference(self.live_paths()))
+
+    def draft_paths(self) -> list[str]:
+        """Folders of writes that are running or have failed."""
+        return self._versions.drafts()
 
     def create(self) -> None:
         """Store the empty table with its schema. If the table exists, check that it has this schema."""
         path = f"{self.path}/{_SCHEMA}"
         if not files.exists(self.spark, path):
             draft = self._versions.draft()
-            files.write_text(self.spark, draft, self.schema.json())
+            files.write_text(self.spark, draft, self._declared.json())
             files.rename(self.spark, draft, path)
-        elif files.read_text(self.spark, path) != self.schema.json():
+        elif files.read_text(self.spark, path) != self._declared.json():
             raise ValueError(f"{self.path} holds a table with other columns")
 
     def adopt(self, path: str) -> None:
@@ -180,41 +221,69 @@ class Table:
         rows: DataFrame,
         run_time: datetime | None = None,
         progress: Progress | None = None,
-        receipt: DataFrame | None = None,
+        receipt: Receipt | None = None,
     ) -> None:
-        """Add rows by column name. A `receipt` says where they came from and is stored in the same step."""
-        folders = {_ROWS: conform(rows, self.schema, run_time)} | ({} if receipt is None else {_RECEIPT: receipt})
-        self._commit(folders, self.snapshot().followed_by([_ROWS], progress=progress))
+        """Add rows by column name."""
+        added = conform(rows, self.schema, run_time)
+        self._commit({_ROWS: added}, self.snapshot().followed_by([_ROWS], progress=progress), receipt)
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Swap the whole content for rows that may be computed from the table itself."""
+    def replace(self, rows: DataFrame, progress: Progress | None = None, settled: DataFrame | None = None) -> None:
+        """Swap the whole content for rows that may be computed from the table itself, and for any `settled` ones."""
         base = self.snapshot()
-        self._commit({_ROWS: conform(rows, self.schema)}, base.followed_by([_ROWS], base.parts, progress))
+        given = {_ROWS: rows} if settled is None else {_ROWS: rows, _SETTLED: settled}
+        folders = {name: conform(some, self.schema) for name, some in given.items()}
+        self._commit(folders, base.followed_by(list(folders), base.parts, progress), buckets=self._buckets())
 
-    def rewrite(self, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass only the parts in which `affected` finds rows through `change`, leaving the others as they lie."""
+    def widen(self, rows: DataFrame) -> None:
+        """Swap the whole content for rows with further text columns, which the table has from that same step on."""
         base = self.snapshot()
-        found = {row[VERSION] for row in affected(self.read_versioned(base.parts)).select(VERSION).distinct().collect()}
-        parts = [part for part in base.parts if part.version in found]
-        self._commit({_ROWS: conform(change(self.read(parts)), self.schema)}, base.followed_by([_ROWS], parts))
+        added = [*base.added_columns, *(name for name in rows.columns if name not in self.schema.names)]
+        wider = replace(base.followed_by([_ROWS], base.parts), added_columns=added)
+        self._commit({_ROWS: conform(rows, self._with_columns(added))}, wider, buckets=self._buckets())
 
-    def revise(self, change: Callable[[DataFrame], DataFrame], is_settled: Column, progress: Progress) -> None:
-        """Pass the rows that can still change through `change`.
+    def rewrite(
+        self,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        receipt: Receipt | None = None,
+    ) -> None:
+        """Pass only the parts in which `affected` finds rows through `change`, leaving the others as they lie."""
+        base = self.snapshot()
+        places = affected(self.read_versioned(base.parts)).select(VERSION, self._remainder(base.parts)).distinct()
+        divisors = {part.bucket[1] for part in base.parts}
+        found = {(number, (rest % divisor, divisor)) for number, rest in places.collect() for divisor in divisors}
+        parts = [part for part in base.parts if (part.version, part.bucket) in found]
+        changed = conform(change(self.read(parts)), self.schema)
+        self._commit({_ROWS: changed}, base.followed_by([_ROWS], parts), receipt, self._buckets())
+
+    def revise(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        is_settled: Column | None = None,
+        progress: Progress | None = None,
+        touched: DataFrame | None = None,
+    ) -> None:
+        """Pass the rows that can still change through `change`, or only the buckets with the keys of `touched` rows.
 
         Settled rows move to a part that no later revision reads, so the cost doesn't grow with the table's past.
         """
         base = self.snapshot()
-        open_parts = [part for part in base.parts if part.folder != _SETTLED]
-        rows, is_settled = self.read(open_parts), is_settled.eqNullSafe(True)
-        folders = {_ROWS: conform(change(rows.where(~is_settled)), self.schema)}
-        if open_parts:
-            folders[_SETTLED] = rows.where(is_settled)
-        self._commit(folders, base.followed_by(list(folders), open_parts, progress))
+        parts = [part for part in base.parts if not part.is_settled]
+        divisors = {part.bucket[1] for part in parts}
+        if touched is not None and divisors - {1}:
+            remainders = touched.select(self._remainder(parts)).distinct().collect()
+            found = {(rest % divisor, divisor) for (rest,) in remainders for divisor in divisors}
+            parts = [part for part in parts if part.bucket in found]
+        rows, folders = self.read(parts), {}
+        if is_settled is not None and parts:
+            rows, folders[_SETTLED] = rows.where(~is_settled.eqNullSafe(True)), rows.where(is_settled)
+        folders[_ROWS] = conform(change(rows), self.schema)
+        self._commit(folders, base.followed_by(list(folders), parts, progress), buckets=self._buckets())
 
     def compact(self, order: str, small_bytes: int = SMALL_PART_BYTES) -> None:
         """Merge the small parts that frequent writes leave into one, whose files each hold a range of `order`."""
         base = self.snapshot()
-        own = (part for part in base.parts if not part.adopted)
+        own = (part for part in base.parts if not part.adopted and part.bucket == (0, 1))
         small = [part for part in own if files.size(self.spark, self._location(part)) < small_bytes]
         if len(small) > 1:
             # No row changes, so whoever has already seen the merged parts loses nothing.
@@ -225,10 +294,52 @@ class Table:
     def _location(self, part: Part) -> str:
         return part.adopted or f"{self._versions.folder(part.version)}/{part.folder}"
 
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    def _with_columns(self, added: Sequence[str]) -> StructType:
+        return StructType([*self._declared, *(StructField(name, StringType()) for name in added)])
+
+    def _read_folders(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        schema = _with_version(schema)
+        if not paths:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(files.literal, paths))
+
+    def _remainder(self, parts: Sequence[Part]) -> Column:
+        """A row's bucket under the largest divisor that the parts use."""
+        return self._bucket_of(max((part.bucket[1] for part in parts), default=1))
 
-    def _commit(self, folders: Mapping[str, DataFrame], snapshot: Snapshot) -> None:
-        draft = self._versions.draft()
-        in_parallel(self.spark, *(partial(rows.write.parquet, f"{draft}/{name}") for name, rows in folders.items()))
-        self._versions.publish(draft, snapshot.version, asdict(snapshot))
+    def _bucket_of(self, divisor: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), divisor) if divisor > 1 else F.lit(0)
+
+    def _buckets(self) -> int:
+        """How many buckets the table's present size calls for."""
+        parts = [part for part in self.snapshot().parts if not part.is_settled]
+        if not self.key or not parts:
+            return 1
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        return min(_MAX_BUCKETS, 2 ** math.ceil(math.log2(max(1, estimated_bytes(self.read(parts)) / bucket_bytes))))
+
+    def _commit(
+        self, folders: Mapping[str, DataFrame], snapshot: Snapshot, receipt: Receipt | None = None, buckets: int = 1
+    ) -> None:
+        draft, number = self._versions.draft(), snapshot.version
+        writers = {name: rows.write for name, rows in folders.items()}
+        if receipt:
+            writers[receipt.name] = receipt.rows.write
+            if receipt.supersedes:
+                snapshot = replace(snapshot, progress={**snapshot.progress, receipt.name: number})
+        if buckets > 1:
+            dealt = folders[_ROWS].withColumn("bucket", self._bucket_of(buckets)).hint("rebalance", "bucket")
+            writers[_ROWS] = dealt.sortWithinPartitions("bucket", self.key).write.partitionBy("bucket")
+        in_parallel(self.spark, *(partial(writer.parquet, f"{draft}/{name}") for name, writer in writers.items()))
+        if buckets > 1:
+            parts = [part for part in snapshot.parts if part != Part(number, _ROWS)]
+            for name in files.list_names(self.spark, f"{draft}/{_ROWS}"):
+                if name.startswith("bucket="):
+                    parts.append(Part(number, f"{_ROWS}-{name.removeprefix('bucket=')}-of-{buckets}"))
+                    files.rename(self.spark, f"{draft}/{_ROWS}/{name}", f"{draft}/{parts[-1].folder}")
+            snapshot = replace(snapshot, parts=parts)
+        self._versions.publish(draft, number, asdict(snapshot))
+
+
+def _with_version(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(VERSION, IntegerType())])

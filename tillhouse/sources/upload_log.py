@@ -5,30 +5,29 @@ run found it, so that past runs can be repeated on real files.
 """
 
 import gzip
-import itertools
-import posixpath
-import urllib.parse
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.landing import landing_path
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.session import ship_with_jobs
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.upload_files import write_upload
+
+ship_with_jobs(__name__)
 
 UPLOAD_KEY = ("file_name", "uploaded_at")
-LINES_PER_VOLUME = 100_000
 
 _GZIP_LEVEL = 1
+# The lines of a piece agree in all but so many low bits of their ids.
+_PIECE_BITS = 13
 
 
 def next_run(run_times: Sequence[datetime]) -> Column:
@@ -37,59 +36,47 @@ def next_run(run_times: Sequence[datetime]) -> Column:
     return F.coalesce(*earlier_runs, at(run_times[-1]))
 
 
-def replay(
-    log: DataFrame, run_times: Sequence[datetime], lines_per_volume: int = LINES_PER_VOLUME
-) -> Iterator[tuple[str, datetime]]:
+def replay(log: DataFrame, run_times: Sequence[datetime], folder: str | None = None) -> Iterator[tuple[str, datetime]]:
     """Before each run in turn, land the uploads that it found, and yield the landing folder and the run's time.
 
-    The folder is a new one in scratch space. Executors write the files, a long upload in several volumes.
+    The folder lies in scratch space, and is a new one by default. An upload becomes one file of its own name, in gzip
+    if that ends in `.gz`. Its lines are sorted and compressed in pieces by many tasks, and one only joins the bytes.
     """
-    folder = scratch_folder(log.sparkSession)
-    for run_time in run_times:
-        _land(log.where(next_run(run_times) == at(run_time)), folder, lines_per_volume)
-        yield folder, run_time
-
-
-def _land(log: DataFrame, folder: str, lines_per_volume: int) -> None:
-    latest = log.groupBy("file_name").agg(
-        F.max("uploaded_at").alias("uploaded_at"), F.ceil(F.count("*") / lines_per_volume).alias("volumes")
-    )
-    path = landing_path(F.col("file_name"), F.pmod(F.xxhash64("line_id"), F.col("volumes")))
-    (
-        lookup(log, latest, UPLOAD_KEY, "inner")
-        .select(path.alias("path"), "line_id", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
-        .repartition("path")
-        .sortWithinPartitions("path", "line_id")
-        .mapInArrow(_file_writer(folder), "path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
+    spark, log = log.sparkSession, log.withColumn("run", next_run(run_times))
+    folder, drafts = folder or scratch_folder(spark), scratch_folder(spark)
+    present = log.groupBy("run", "file_name").agg(F.max("uploaded_at").alias("uploaded_at")).drop("run")
+    piece = ("run", "file_name", "piece")
+    pieces = materialize(
+        lookup(log, present, UPLOAD_KEY, "inner")
+        .withColumn("piece", F.shiftright("line_id", _PIECE_BITS))
+        .repartition(*piece)
+        .sortWithinPartitions(*piece, "line_id")
+        .select(*piece, "line_id", F.concat("line_text", F.lit("\n")).cast("binary").alias("line"))
+        .mapInArrow(_packed_pieces, "run timestamp_ntz, file_name string, line_id long, content binary")
     )
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()))
+        for name, contents in groupby(rows, itemgetter(0)):
+            write_upload(folder, name, map(itemgetter(1), contents), drafts)
+            yield pa.record_batch({"file_name": [name]})
 
-def _file_writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that writes lines, sorted by `path`, to files of these names, which Spark's own writers can't do."""
-    scheme, _, location = folder.partition(":")
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{urllib.parse.quote(location, safe='/:@')}"
+    for run_time in run_times:
+        due = pieces.where(F.col("run") == at(run_time)).repartition("file_name")
+        written = due.sortWithinPartitions("file_name", "line_id").mapInArrow(write, "file_name string")
+        written.write.format("noop").mode("append").save()
+        yield folder, run_time
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
-            yield from zip(runs.values.to_pylist(), pc.binary_join(lines, b"").to_pylist())
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for path, contents in itertools.groupby(pieces(batches), itemgetter(0)):
-            target = f"{root}/{path}"
-            # A retried or speculative task must not write into the same file as its twin.
-            draft = f"{root}/_uploading/{uuid.uuid4().hex}"
-            for location in (draft, target):
-                file_system.create_dir(posixpath.dirname(location))
-            with file_system.open_output_stream(draft, compression=None) as file:
-                with gzip.open(file, "wb", _GZIP_LEVEL) if path.endswith(".gz") else nullcontext(file) as stream:
-                    stream.writelines(map(itemgetter(1), contents))
-            file_system.move(draft, target)
-            yield pa.record_batch({"path": [path]})
-
-    return write
+def _packed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive lines as the bytes of their file. Gzip members in a row are valid gzip."""
+    for batch in batches:
+        changes = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("run", "file_name", "piece"))
+        bounds = sorted({0}.union(*changes))
+        firsts = batch.select(["run", "file_name", "line_id"]).take(bounds[:-1])
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary())), b"").to_pylist()
+        contents = [
+            gzip.compress(text, _GZIP_LEVEL) if name.endswith(".gz") else text
+            for name, text in zip(firsts["file_name"].to_pylist(), texts)
+        ]
+        yield firsts.append_column("content", pa.array(contents, pa.binary()))

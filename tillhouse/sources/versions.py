@@ -50,6 +50,10 @@ class Versions:
         """A fresh hidden path to write the next version to."""
         return f"{self.path}/_drafts/{uuid.uuid4().hex}"
 
+    def drafts(self) -> list[str]:
+        """The drafts that are being written, or that failed writes have left."""
+        return files.matching(self.spark, f"{files.literal(self.path)}/_drafts/*")
+
     def publish(self, draft: str, number: int, note: dict) -> None:
         """Make a draft visible. Raises `FileExistsError` if another writer has taken the number."""
         files.write_text(self.spark, f"{draft}/{_NOTE}", json.dumps(note))
