@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import bag, contents, customer, day, order, settings, upload, version
+from tillhouse.plans import bronze
 from tillhouse.plans.daily_run import Retry, run_daily
 from tillhouse.plans.quality import QualityGateError
 from tillhouse.plans.records import ConversionError
@@ -31,8 +32,8 @@ UPLOADS = {
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
-    def run_day(number, **options):
-        return run_daily(spark, str(tmp_path / "landing"), warehouse.root, day(number), **options)
+    def run_day(number, retry=Retry(times=0), **options):
+        return run_daily(spark, str(tmp_path / "landing"), warehouse.root, day(number), retry=retry, **options)
 
     return run_day
 
@@ -69,12 +70,44 @@ def test_two_days_and_an_idle_run(run, warehouse, tmp_path):
         assert [check.passed for check in run(number)] == [True] * 3
     assert_state_after_two_days(warehouse)
 
-    written = [table.snapshot() for table in warehouse.tables.values()]
+    below_gold = (warehouse.customers_raw, warehouse.orders_raw, warehouse.dim_customers, warehouse.fact_orders)
+    written = [table.snapshot() for table in below_gold]
     assert len(run(3)) == 3
-    assert [table.snapshot() for table in warehouse.tables.values()] == written
+    assert [table.snapshot() for table in below_gold] == written
+    assert_state_after_two_days(warehouse)
     assert not any(row.has_data for row in warehouse.backlog().collect())
 
 
+def test_an_idle_run_leaves_the_marts_right_for_its_mode(run, warehouse, tmp_path):
+    land(tmp_path, [customer(1), customer(1)], [order(1, order_date=None)])
+    for number, (as_written, spent, undated_rows) in enumerate([(True, 10.0, 1), (True, 10.0, 2), (False, 5.0, 1)]):
+        with pytest.raises(QualityGateError):
+            run(number, as_written=as_written)
+        assert bag(warehouse.customer_summary.read().select("total_spent")) == {(spent,): 1}
+        assert bag(warehouse.daily_sales.read()) == {(None, 1, 5.0): undated_rows}
+
+
+def test_a_cut_off_file_is_recorded_stops_nothing_and_loads_once_it_is_whole(run, warehouse, tmp_path):
+    land(tmp_path, [customer(1)], [order(0), "", "{oops"])
+    damaged, orders = tmp_path / "landing/more orders.json.gz", list(map(order, range(1, 1001)))
+    upload(damaged.parent, damaged.name, orders)
+    damaged.write_bytes(damaged.read_bytes()[: damaged.stat().st_size // 2])
+    for number in (1, 2):
+        run(number)
+        assert bag(warehouse.daily_sales.read()) == bag([(FIRST.date(), 1, 5.0)])
+    upload(damaged.parent, damaged.name, orders)
+    run(3)
+    assert bag(warehouse.daily_sales.read()) == bag([(FIRST.date(), 1001, 5005.0)])
+    assert bag(bronze.upload_outcomes(warehouse)) == bag(
+        [
+            (day(1), "customers.json", False, 1, 0),
+            (day(1), "orders.json", False, 1, 1),
+            (day(1), damaged.name, True, 0, 0),
+            (day(3), damaged.name, False, 1000, 0),
+        ]
+    )
+
+
 def test_a_run_that_dies_after_every_single_write_loses_and_doubles_nothing(run, warehouse, tmp_path, monkeypatch):
     land(tmp_path, *UPLOADS[1])
     run(1)
@@ -90,7 +123,7 @@ def test_a_run_that_dies_after_every_single_write_loses_and_doubles_nothing(run,
     for starts in range(1, 30):
         writes_left.release()
         try:
-            run(2, retry=Retry(times=0))
+            run(2)
             break
         except OSError:
             assert warehouse.dim_customers.read().count() in (2, 4)

@@ -69,7 +69,25 @@ def test_totals_start_over_after_corrections_and_rollbacks(spark, warehouse):
 
     maintenance.roll_back(warehouse, day(2))
     add_facts(warehouse, [fact(3, amount=7.0)])
-    assert caught_up(warehouse) == (bag([(day(1).date(), 2, 8.0)]), bag([(1, "Ada One", 8.0, 2, day(1), day(1))]))
+    assert caught_up(warehouse) == (bag([(day(1).date(), 3, 18.0)]), bag([(1, "Ada One", 18.0, 4, day(1), day(1))]))
+
+
+def test_a_rollback_gives_a_corrected_order_the_lines_that_it_had_then(spark, warehouse):
+    add_facts(warehouse, [fact(1), fact(1)])
+    for number, item in ((5, "ink"), (5, "ink"), (7, "pad")):
+        maintenance.apply_corrections(warehouse, raw(spark, [order(1, items=[(item, 2, 1)])], day(number)))
+    for number, items in ((6, ["ink"]), (6, ["ink"]), (2, ["pen", "pen"]), (1, []), (6, [])):
+        maintenance.roll_back(warehouse, day(number))
+        assert bag(warehouse.fact_orders.read().select("item_name")) == bag(zip(items))
+
+
+def test_a_lagging_order_stream_still_reaches_the_mart_of_touched_customers(spark, warehouse):
+    warehouse.dim_customers.append(frame(spark, schemas.DIM_CUSTOMERS, [version(1, day(5))]))
+    for number in (2, 3):
+        add_facts(warehouse, [fact(number, loaded=day(number))])
+        gold.refresh_touched_customers(warehouse)
+    assert bag(warehouse.customer_summary.read().select("total_spent")) == bag([(10.0,)])
+    assert gold.refresh_touched_customers(warehouse).isEmpty()
 
 
 def test_a_refresh_of_touched_days_moves_its_position_only_with_the_mart(warehouse, monkeypatch):

@@ -15,7 +15,7 @@ from tillhouse.operators import ordered
 from tillhouse.operators.as_of import with_valid_version
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_pairs, frequent_sets
-from tillhouse.operators.joins import BITMAP_BITS, lookup, narrow, sieve
+from tillhouse.operators.joins import id_ranges, lookup, narrow
 from tillhouse.operators.merge import first_arrivals, unseen_rows, upsert
 from tillhouse.operators.sampling import draw
 from tillhouse.operators.series import fill_days, trailing
@@ -47,18 +47,18 @@ def test_lookup_matches_nulls_only_when_asked(spark):
     assert bag(lookup(rows, table, ["key"], "inner", null_safe=True)) == {(1, "one"): 2, (None, "none"): 1}
 
 
-@pytest.mark.parametrize(("bits", "most_strangers"), [(BITMAP_BITS, 0), (251, 150)])
-def test_narrowing_keeps_every_match_and_few_strangers(spark, rng, bits, most_strangers):
+@pytest.mark.parametrize("most_ranges", [1, 32])
+def test_narrowing_keeps_every_match_and_nothing_else(spark, rng, most_ranges):
     ids = [-(2**63), 2**63 - 1, *range(-200, 200), *(number << 32 for number in range(300, 400))]
     wanted = {*ids[:2], *rng.sample(ids, 40)}
     stored, batch = (frame(spark, "id long", [(number,) for number in [*side, None]]) for side in (ids, wanted))
-    kept = {row.id for row in narrow(stored, batch, "id", bits).collect()}
-    assert wanted <= kept
-    assert len(kept - wanted) <= most_strangers
-    assert narrow(stored, batch.limit(0), "id", bits).isEmpty()
-    candidates, others = map(bag, sieve(stored, batch, "id", bits))
-    assert candidates + others == bag(stored)
-    assert bag(zip(wanted)) <= candidates
+    assert bag(narrow(stored, batch, "id", most_ranges)) == bag(zip(wanted))
+    assert narrow(stored, batch.limit(0), "id", most_ranges).isEmpty()
+
+
+def test_ranges_leave_out_the_widest_gaps(spark):
+    ids = frame(spark, "id long", zip([2**62, 17, 500_000, *range(10**6, 10**6 + 5000)]))
+    assert id_ranges(ids, 4) == [(17, 17), (500_000, 500_000), (10**6, 10**6 + 4999), (2**62, 2**62)]
 
 
 def test_upsert_replaces_whole_rows_and_keeps_other_keys(spark):

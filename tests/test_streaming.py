@@ -37,7 +37,7 @@ def test_a_replayed_micro_batch_inserts_nothing_twice_and_still_reaches_the_mart
 def test_a_replayed_micro_batch_counts_nothing_twice(spark, warehouse, monkeypatch):
     monitor = monitors.LoadQuality(warehouse)
     warehouse.orders_raw.append(raw(spark, [NAMELESS_LINE]))
-    fail_once_after("replace", monitor.start, monkeypatch)
+    fail_once_after("revise", monitor.start, monkeypatch)
     warehouse.orders_raw.append(raw(spark, [order(2, items=[("pen", 1, -1)])]))
     await_all(monitor.start())
     figures = monitor.read().select("documents", "keyless_lines", "negative_lines", "passed")

@@ -1,14 +1,19 @@
 """Joins that hold up when one key owns a large share of the rows, or one side dwarfs the other."""
 
 from collections.abc import Sequence
+from itertools import pairwise
+from statistics import median_low
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.partitioning import hot_groups
+from tillhouse.sources.scratch import materialize
 
-# A prime, so that ids of any stride spread over all the bits. They fill 4.2 million words, or 32 MB.
-BITMAP_BITS = 2**28 - 57
+# So many ranges are still cheap to test, against a file's statistics and against each row.
+MAX_ID_RANGES = 32
+
+_CELLS_PER_DOUBLING = 32
 
 
 def lookup(
@@ -45,24 +50,35 @@ def complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def sieve(stored: DataFrame, batch: DataFrame, id_column: str, bits: int = BITMAP_BITS) -> tuple[DataFrame, DataFrame]:
-    """Split stored rows, without a shuffle, into those whose integer id may be in a batch and those whose id isn't.
+def id_ranges(ids: DataFrame, most: int = MAX_ID_RANGES) -> list[tuple[int, int]]:
+    """At most so many ordered ranges that cover a column of integers and leave out the widest gaps between them.
 
-    The batch's ids are folded into a bitmap of fixed size, which is broadcast. The larger the batch, the more
-    strangers land on the first side.
+    The ids are summed up in a few thousand cells that widen with the distance from a typical id, so that neither the
+    bulk of a batch nor its stragglers blur the other.
     """
-    slot = f"pmod(CAST(`{id_column}` AS BIGINT), {bits})"
-    word, bit = F.expr(f"shiftright({slot}, 6)"), F.expr(f"shiftleft(1L, CAST({slot} % 64 AS INT))")
-    bitmap = F.broadcast(complete(batch, [id_column]).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return stored.join(bitmap, is_marked, "left_semi"), stored.join(bitmap, is_marked, "left_anti")
+    some = [number for (number,) in ids.take(101)]
+    if not some:
+        return []
+    distance = ids[0].cast("double") - float(median_low(some))
+    cell = F.signum(distance) * F.ceil(F.log2(1 + F.abs(distance)) * _CELLS_PER_DOUBLING)
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(ids[0]), F.max(ids[0])).collect())
+    gaps = sorted(((below[1], above[0]) for below, above in pairwise(cells)), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([cells[0][0], cells[-1][1], *(bound for gap in gaps[: most - 1] for bound in gap)])
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
+def within(id_column: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether an id lies in one of the ranges, in a form that lets a Parquet scan skip files, row groups and pages."""
+    tests = (f"(`{id_column}` >= {low}L AND `{id_column}` <= {high}L)" for low, high in ranges)
+    return F.expr(" OR ".join(tests) or "false")
 
 
-def narrow(stored: DataFrame, batch: DataFrame, id_column: str, bits: int = BITMAP_BITS) -> DataFrame:
-    """Spare a coming join most of the stored rows whose integer id isn't in a batch. No matching row is lost.
+def narrow(stored: DataFrame, batch: DataFrame, id_column: str, most_ranges: int = MAX_ID_RANGES) -> DataFrame:
+    """The stored rows whose integer id is in a batch, at a cost that follows the batch rather than the history.
 
-    The batch's range of ids lets the scan skip files, and the `sieve` thins out the rest.
+    The scan reads only the ranges of ids that the batch touches. The ids are stored first, so Spark knows their size
+    and chooses by it between a broadcast and a shuffle behind its runtime Bloom filter.
     """
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    candidates, _ = sieve(stored.where(F.col(id_column).between(lowest, highest)), batch, id_column, bits)
-    return candidates
+    ids = materialize(complete(batch, [id_column]).select(id_column).distinct())
+    is_near = within(id_column, id_ranges(ids, most_ranges))
+    return stored.where(is_near).join(ids.where(is_near), id_column, "left_semi").select(*stored.columns)

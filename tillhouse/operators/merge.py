@@ -21,7 +21,7 @@ def unseen_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
 
     Source rows aren't compared with each other, and a key with a null in it matches nothing.
     """
-    return lookup(source, target.select(*keys).distinct(), keys, "left_anti")
+    return _without_keys(source, target, keys)
 
 
 def first_arrivals(source: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
@@ -44,8 +44,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe:
 
     Keys that the source lacks stay as they are. Without `null_safe` a null key never matches, as in SQL's `MERGE`.
     """
-    kept = lookup(target, source.select(*keys).distinct(), keys, "left_anti", null_safe)
-    return kept.unionByName(source)
+    return _without_keys(target, source, keys, null_safe).unionByName(source)
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """A plain anti join, which reuses any partitioning by the keys and whose hot keys adaptive execution can split."""
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    equal = " AND ".join(f"`{key}` {'<=>' if null_safe else '='} `_other_{key}`" for key in keys)
+    return rows.join(other_keys, F.expr(equal), "left_anti")
 
 
 def match_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

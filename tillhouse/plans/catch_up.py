@@ -6,9 +6,12 @@ correction, the totals are computed from all facts. Either way the mart ends up
 
 The totals can't live in the marts themselves: a mart may hold rows from an earlier system that must be replaced
 rather than added to, and it lacks the buyers whose customer record hasn't arrived yet.
+
+Every run upserts the marts, even if silver hasn't moved. Only a restart, known by its `run_time`, skips what it did.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,41 +21,59 @@ from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import narrow
 from tillhouse.operators.merge import upsert
-from tillhouse.plans import gold
+from tillhouse.plans import gold, silver
 from tillhouse.plans.warehouse import TOTALS, Warehouse
 from tillhouse.reports import estimates
-from tillhouse.sources.table import Table
+from tillhouse.sources.scratch import computed_once, scratch_scope
+from tillhouse.sources.table import Part, Progress, Table
+from tillhouse.sources.versions import VERSION
 
 _FACTS = "fact_orders"
 _VERSIONS = "dim_customers"
+_TOTALS = "totals"
+_AS_WRITTEN = "as_written"
+_RUN = "run_time"
+
+# Makes an aggregate from its stored rows, the fact table, the parts that those rows cover and the parts added since.
+Addition = Callable[[DataFrame, Table, Sequence[Part], Sequence[Part]], DataFrame]
 
 
-def daily_sales(warehouse: Warehouse, as_written: bool = False) -> None:
-    """Upsert every day's orders and revenue, unless the mart already reflects the fact table.
+def daily_sales(warehouse: Warehouse, as_written: bool = False, run_time: datetime | None = None) -> None:
+    """Upsert every day's orders and revenue.
 
     `as_written` matches days with plain equality, under which the undated row is added again on every upsert.
     """
-    mart, sources = warehouse.daily_sales, {_FACTS: warehouse.fact_orders.snapshot().version}
-    if mart.has_reached(sources):
-        return
-    table = warehouse.table(TOTALS, "days", schemas.DAILY_SALES)
+    mart, table = warehouse.daily_sales, warehouse.table(TOTALS, "days", schemas.DAILY_SALES)
     totals = advance(table, warehouse.fact_orders, gold.daily_sales, _add_to_days)
-    mart.replace(upsert(mart.read(), totals, ["sales_date"], null_safe=not as_written), sources)
+    progress = {_TOTALS: table.snapshot().version, _AS_WRITTEN: as_written}
+    _write_once(mart, upsert(mart.read(), totals, ["sales_date"], null_safe=not as_written), progress, run_time)
 
 
-def customer_summary(warehouse: Warehouse, as_written: bool = False) -> None:
-    """Upsert every current customer's lifetime figures, unless the mart already reflects both silver tables.
+def customer_summary(warehouse: Warehouse, as_written: bool = False, run_time: datetime | None = None) -> None:
+    """Upsert every current customer's lifetime figures.
 
     `as_written` counts each line once per current row of its customer, as a plain join does.
     """
-    mart = warehouse.customer_summary
-    sources = {name: warehouse.tables[name].snapshot().version for name in (_FACTS, _VERSIONS)}
-    if mart.has_reached(sources):
-        return
-    table = warehouse.table(TOTALS, "customers", schemas.CUSTOMER_TOTALS)
-    totals = advance(table, warehouse.fact_orders, gold.customer_totals, _add_to_customers)
-    recomputed = gold.with_current_names(totals, warehouse.dim_customers.read(), as_written)
-    mart.replace(upsert(mart.read(), recomputed, ["customer_id"]), sources)
+    mart, totals = warehouse.customer_summary, _customer_totals(warehouse)
+    progress = _position(warehouse, totals, as_written)
+    recomputed = gold.with_current_names(totals.read(), warehouse.dim_customers.read(), as_written)
+    _write_once(mart, upsert(mart.read(), recomputed, ["customer_id"]), progress, run_time)
+
+
+def changed_customers(warehouse: Warehouse) -> None:
+    """Like `customer_summary`, but rewrite only the buckets whose totals or versions were written since.
+
+    This suits frequent small batches. If the mart was last written in another way, all customers are upserted.
+    """
+    mart, totals, dimension = warehouse.customer_summary, _customer_totals(warehouse), warehouse.dim_customers
+    reached, progress = mart.snapshot().progress, _position(warehouse, totals, as_written=False)
+    if reached.get(_AS_WRITTEN, True):
+        customer_summary(warehouse)
+    elif not progress.items() <= reached.items():
+        touched = _keys_since(totals, reached[_TOTALS]).union(_keys_since(dimension, reached[_VERSIONS]))
+        inputs = (table.read().join(touched, "customer_id", "left_semi") for table in (totals, dimension))
+        with computed_once(gold.with_current_names(*inputs)) as recomputed:
+            mart.revise(lambda rows: upsert(rows, recomputed, ["customer_id"]), progress=progress, touched=recomputed)
 
 
 def daily_sketches(warehouse: Warehouse) -> DataFrame:
@@ -61,44 +82,67 @@ def daily_sketches(warehouse: Warehouse) -> DataFrame:
     return advance(table, warehouse.fact_orders, estimates.daily_sketches, _add_to_sketches)
 
 
-def advance(
-    totals: Table,
-    facts: Table,
-    compute: Callable[[DataFrame], DataFrame],
-    add: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Make a stored aggregate cover all facts, and return it.
-
-    `compute` makes it from facts. `add` makes it from the stored rows, the facts that they cover and the new facts.
-    """
+def advance(totals: Table, facts: Table, compute: Callable[[DataFrame], DataFrame], add: Addition) -> DataFrame:
+    """Make a stored aggregate cover all facts, by `add` if they only grew and otherwise by `compute`, and return it."""
     covered, now = totals.snapshot().progress.get(_FACTS, 0), facts.snapshot()
     if covered < now.version:
-        halves = now.split_at(covered) if covered else None
-        rows = add(totals.read(), *map(facts.read, halves)) if halves else compute(facts.read(now.parts))
-        totals.replace(rows, {_FACTS: now.version})
+        halves, progress = now.split_at(covered) if covered else None, {_FACTS: now.version}
+        with scratch_scope():
+            if halves:
+                totals.revise(lambda rows: add(rows, facts, *halves), progress=progress, touched=facts.read(halves[1]))
+            else:
+                totals.replace(compute(facts.read(now.parts)), progress)
     return totals.read()
 
 
-def _add_to_days(totals: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """Revenue simply adds up. An order counts only if no earlier line has counted it on that day."""
+def _write_once(mart: Table, rows: DataFrame, progress: Progress, run_time: datetime | None) -> None:
+    progress = {**progress, _RUN: str(run_time)}
+    if not run_time or not progress.items() <= mart.snapshot().progress.items():
+        mart.replace(rows, progress)
+
+
+def _customer_totals(warehouse: Warehouse) -> Table:
+    table = warehouse.table(TOTALS, "customers", schemas.CUSTOMER_TOTALS, "customer_id")
+    advance(table, warehouse.fact_orders, gold.customer_totals, _add_to_customers)
+    return table
+
+
+def _position(warehouse: Warehouse, totals: Table, as_written: bool) -> Progress:
+    versions = warehouse.dim_customers.snapshot().version
+    return {_TOTALS: totals.snapshot().version, _VERSIONS: versions, _AS_WRITTEN: as_written}
+
+
+def _keys_since(table: Table, version: int) -> DataFrame:
+    return table.read([part for part in table.snapshot().parts if part.version > version]).select(table.key)
+
+
+def _add_to_days(totals: DataFrame, facts: Table, earlier: Sequence[Part], added: Sequence[Part]) -> DataFrame:
+    """Revenue simply adds up. An order counts only if no earlier line has counted it on that day.
+
+    A merge leaves word of the days that its orders had already. Only for other writes is the history read again.
+    """
     key = (day_of("order_date").alias("sales_date"), "order_id")
-    counted = narrow(earlier, added, "order_id").select(*key, F.lit(True).alias("counted"))
+    lines = facts.read_versioned(added).select(VERSION, *key, "total_item_cost")
+    if added and all(facts.has_receipt(silver.KNOWN_ORDER_DAYS, part) for part in added):
+        after = min(part.version for part in added) - 1
+        counted = facts.receipts(silver.KNOWN_ORDER_DAYS, schemas.ORDER_DAYS, after)
+    else:
+        lines, counted = lines.drop(VERSION), narrow(facts.read(earlier).select(*key), lines, "order_id")
     is_new_order = F.col("order_id").isNotNull() & F.bool_or("counted").isNull()
     return (
-        added.select(*key, "total_item_cost")
-        .unionByName(counted, allowMissingColumns=True)
-        .groupBy("sales_date", "order_id")
+        lines.unionByName(counted.withColumn("counted", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*counted.columns)
         .agg(is_new_order.cast("long").alias("total_orders"), money_sum().alias("total_revenue"))
-        .drop("order_id")
-        .unionByName(totals)
+        .select(*totals.columns)
+        .union(totals)
         .groupBy("sales_date")
         .agg(F.sum("total_orders").alias("total_orders"), money_sum("total_revenue").alias("total_revenue"))
     )
 
 
-def _add_to_customers(totals: DataFrame, _earlier: DataFrame, added: DataFrame) -> DataFrame:
-    return gold.customer_totals(added, so_far=totals)
+def _add_to_customers(totals: DataFrame, facts: Table, _earlier: Sequence[Part], added: Sequence[Part]) -> DataFrame:
+    return gold.customer_totals(facts.read(added), so_far=totals)
 
 
-def _add_to_sketches(sketches: DataFrame, _earlier: DataFrame, added: DataFrame) -> DataFrame:
-    return estimates.absorb(sketches, added)
+def _add_to_sketches(sketches: DataFrame, facts: Table, _earlier: Sequence[Part], added: Sequence[Part]) -> DataFrame:
+    return estimates.absorb(sketches, facts.read(added))

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.money import money_sum, money_times, or_zero
 from tillhouse.functions.times import at, day_of
-from tillhouse.operators.joins import complete, lookup, narrow
+from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.merge import match_keys, upsert
 from tillhouse.plans.warehouse import CUSTOMERS, Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import computed_once, materialize
 from tillhouse.sources.table import Progress, Table
 
-REFRESHED_AT = "refreshed_at"
+# Up to which time a mart has seen each of its inputs. They are kept apart, since either stream may run ahead.
+_LINES_SEEN, _VERSIONS_SEEN = "lines_seen_until", "versions_seen_until"
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def refresh_touched_days(warehouse: Warehouse, since: datetime | None = None) ->
 
     The new position is stored in the same write as the mart.
     """
-    since = since or _refreshed_at(warehouse.daily_sales)
+    since = since or _seen_until(warehouse.daily_sales, _LINES_SEEN)
     touched = materialize(
         warehouse.fact_orders.read()
         .where(F.col("loaded_at") > at(since))
@@ -165,7 +166,7 @@ def refresh_touched_days(warehouse: Warehouse, since: datetime | None = None) ->
         .where(order_date.isNull() | (order_date >= F.lit(first_day).cast("timestamp_ntz")))
         .join(F.broadcast(days), day_of("order_date").eqNullSafe(F.col("sales_date")), "left_semi")
     )
-    position = _new_position(latest, since)
+    position = {_LINES_SEEN: _later(latest, since)}
     _upsert(warehouse.daily_sales, daily_sales(lines), "sales_date", null_safe=True, progress=position)
     return days
 
@@ -173,22 +174,24 @@ def refresh_touched_days(warehouse: Warehouse, since: datetime | None = None) ->
 def refresh_touched_customers(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Refresh the customers with new lines or versions after `since`, by default the mart's last position.
 
-    Returns the ids of the recomputed rows. The new position is stored in the same write as the mart.
+    Returns the ids of the recomputed rows. The new positions are stored in the same write as the mart.
     """
-    since = since or _refreshed_at(warehouse.customer_summary)
-    facts, versions = warehouse.fact_orders.read(), warehouse.dim_customers.read()
-    new_lines = facts.where(F.col("loaded_at") > at(since))
-    new_versions = versions.where((F.col("start_date") > at(since)) | (F.col("end_date") > at(since)))
+    mart, facts, versions = warehouse.customer_summary, warehouse.fact_orders.read(), warehouse.dim_customers.read()
+    seen = {name: since or _seen_until(mart, name) for name in (_LINES_SEEN, _VERSIONS_SEEN)}
+    lines_seen, versions_seen = map(at, seen.values())
+    new_lines = facts.where(F.col("loaded_at") > lines_seen)
+    new_versions = versions.where((F.col("start_date") > versions_seen) | (F.col("end_date") > versions_seen))
     touched = materialize(
-        new_lines.select("customer_id", F.col("loaded_at").alias("touched_at"))
-        .unionByName(new_versions.select("customer_id", F.col("start_date").alias("touched_at")))
+        new_lines.select("customer_id", "loaded_at")
+        .unionByName(new_versions.select("customer_id", "start_date"), allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.max("touched_at").alias("touched_at"))
+        .agg(F.max("loaded_at").alias(_LINES_SEEN), F.max("start_date").alias(_VERSIONS_SEEN))
     )
     touched_versions = lookup(versions, touched.select("customer_id"), ["customer_id"], "left_semi")
-    recomputed = materialize(customer_summary(narrow(facts, touched, "customer_id"), touched_versions))
-    mart, latest = warehouse.customer_summary, touched.agg(F.max("touched_at")).first()[0]
-    mart.replace(upsert(mart.read(), recomputed, ["customer_id"]), _new_position(latest, since))
+    recomputed = materialize(customer_summary(lookup(facts, touched, ["customer_id"], "left_semi"), touched_versions))
+    latest = touched.agg(*(F.max(name).alias(name) for name in seen)).first()
+    positions = {name: _later(latest[name], seen[name]) for name in seen}
+    mart.revise(lambda rows: upsert(rows, recomputed, ["customer_id"]), progress=positions, touched=recomputed)
     return recomputed.select("customer_id")
 
 
@@ -197,9 +200,9 @@ def _upsert(mart: Table, recomputed: DataFrame, key: str, null_safe: bool, progr
         mart.replace(upsert(mart.read(), source, [key], null_safe), progress)
 
 
-def _refreshed_at(mart: Table) -> datetime:
-    return datetime.fromisoformat(mart.snapshot().progress.get(REFRESHED_AT, datetime.min.isoformat()))
+def _seen_until(mart: Table, position: str) -> datetime:
+    return datetime.fromisoformat(mart.snapshot().progress.get(position, datetime.min.isoformat()))
 
 
-def _new_position(latest: datetime | None, since: datetime) -> Progress:
-    return {REFRESHED_AT: max(latest or since, since).isoformat()}
+def _later(latest: datetime | None, since: datetime) -> str:
+    return max(latest or since, since).isoformat()

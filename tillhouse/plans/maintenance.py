@@ -1,25 +1,34 @@
 """Jobs outside the daily routine: rebuild, roll back, repair and correct the silver tables."""
 
+import re
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tillhouse import schemas
+from tillhouse.functions.convert import to_integer
 from tillhouse.functions.money import money_sum
 from tillhouse.functions.times import at
-from tillhouse.operators.joins import complete, lookup, narrow, sieve
+from tillhouse.operators.documents import Field, Layout
+from tillhouse.operators.joins import complete, id_ranges, lookup, narrow, within
 from tillhouse.operators.merge import greatest_per_key, upsert
 from tillhouse.plans import gold, quality, silver
 from tillhouse.plans.records import customer_records, order_headers, order_lines
 from tillhouse.plans.warehouse import CUSTOMERS, QUARANTINE, Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import computed_once, materialize
-from tillhouse.sources.table import conform
+from tillhouse.sources.table import Receipt, Table, conform
+from tillhouse.sources.versions import VERSION
 
 KEYLESS_CUSTOMERS = "keyless_customers"
 
+# The receipt of a correction: the lines that it took out, and as `replaced_at` when their successors were loaded.
+_REPLACED_LINES = "replaced_lines"
+_FIELD_PATH = re.compile(r"(?:([A-Za-z_]\w*)\.)?([A-Za-z_]\w*)", re.ASCII)
+
 
 def rebuild_from_bronze(warehouse: Warehouse) -> list[Row]:
     """Write silver and gold anew from the raw tables alone, and return the quality report.
@@ -47,19 +56,34 @@ def rebuild_from_bronze(warehouse: Warehouse) -> list[Row]:
 def roll_back(warehouse: Warehouse, run_time: datetime) -> None:
     """Restore the silver tables to their state just after a run, and rebuild the marts from them.
 
-    Only the parts of the fact table that hold undone lines are rewritten. The stream positions stay, so the undone
-    loads don't come back with the next run.
+    An order that was corrected since gets its old lines back. Only the parts of the fact table that hold undone lines
+    are rewritten. The stream positions stay, so the undone loads don't come back with the next run.
     """
-    undone = F.col("loaded_at") > at(run_time)
     dimension = warehouse.dim_customers
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.fact_orders.rewrite(lambda lines: lines.where(undone), lambda lines: lines.where(~undone)),
+        lambda: _roll_back_facts(warehouse.fact_orders, run_time),
         lambda: dimension.replace(CUSTOMERS.restore(dimension.read(), at(run_time))),
     )
     gold.rebuild_marts(warehouse)
 
 
+def _roll_back_facts(facts: Table, run_time: datetime) -> None:
+    undone, replaced_later = F.col("loaded_at") > at(run_time), F.col("replaced_at") > at(run_time)
+    schema = StructType(list(facts.schema)).add("replaced_at", TimestampNTZType()).add("correction", "integer")
+    replaced = facts.receipts(_REPLACED_LINES, schema).drop(VERSION)
+    with computed_once(replaced.where(replaced_later & ~undone)) as valid_then:
+        # Corrections needn't have come in the order of their documents, so an order may have several sets to offer.
+        latest = valid_then.groupBy("order_id").agg(F.max("correction").alias("correction"))
+        remaining = narrow(facts.read().where(~undone), valid_then, "order_id")
+        restored = lookup(valid_then, latest, latest.columns, "inner").join(remaining, "order_id", "left_anti")
+        facts.rewrite(
+            lambda lines: lines.where(undone),
+            lambda lines: lines.where(~undone).union(restored.select(*lines.columns)),
+            Receipt(_REPLACED_LINES, replaced.where(~replaced_later), supersedes=True),
+        )
+
+
 def repair_history(warehouse: Warehouse) -> DataFrame:
     """Replace a damaged dimension by a sound one, and return that with its `version_no`.
 
@@ -109,21 +133,51 @@ def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> None:
     """Let the latest of these order documents replace all stored lines of its order, or add them.
 
     Documents without an order id or without lines are ignored. Only the parts of the fact table that hold a
-    corrected order are rewritten.
+    corrected order are rewritten. The replaced lines are kept beside the table, for a rollback.
     """
     usable = order_headers(raw).where(F.col("order_id").isNotNull() & (F.col("item_count") > 0))
     latest = greatest_per_key(usable, ["order_id"], ["loaded_at", "raw_data"]).drop("order_id")
-    lines = materialize(order_lines(latest).select(*schemas.FACT_ORDERS.names))
+    facts = warehouse.fact_orders
+    with computed_once(order_lines(latest).select(*schemas.FACT_ORDERS.names)) as lines:
+        loads = lines.groupBy("order_id").agg(F.max("loaded_at").alias("replaced_at"))
+        stored = materialize(narrow(facts.read_versioned(facts.snapshot().parts), lines, "order_id"))
+        replaced = lookup(stored.drop(VERSION), loads, ["order_id"]).where(F.col("loaded_at") < F.col("replaced_at"))
+        is_near = within("order_id", id_ranges(lines.select("order_id"))).eqNullSafe(True)
+        # Columns that were filled in later describe the whole order, and pass to its new lines.
+        if added := facts.snapshot().added_columns:
+            filled = stored.groupBy("order_id").agg(*(F.max(name).alias(name) for name in added))
+            lines = lookup(lines, filled, ["order_id"])
+        facts.rewrite(
+            lambda _: stored,
+            lambda rows: rows.where(~is_near).union(upsert(rows.where(is_near), lines, ["order_id"])),
+            Receipt(_REPLACED_LINES, replaced.withColumn("correction", F.lit(facts.snapshot().version))),
+        )
 
-    def corrected_lines(stored: DataFrame) -> DataFrame:
-        orders = lines.select("order_id").distinct()
-        return lookup(narrow(stored, lines, "order_id"), orders, ["order_id"], "left_semi")
 
-    def with_corrections(stored: DataFrame) -> DataFrame:
-        candidates, others = sieve(stored, lines, "order_id")
-        return others.unionByName(upsert(candidates, lines, ["order_id"]))
+def backfill_order_fields(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
+    """Give the fact table a text column for each of these fields of the order documents, such as `coupon.code`.
 
-    warehouse.fact_orders.rewrite(corrected_lines, with_corrections)
+    All raw documents are read, consumed or not, and the stream stays where it is. Each line gets its order's earliest
+    loaded value, the smallest if several tie, or null. Lines that come later have null until this is run again.
+    """
+    if clashes := sorted(name for name in paths if name.lower() in (*schemas.FACT_ORDERS.names, VERSION)):
+        raise ValueError(f"the fact table has its own use for {', '.join(clashes)}")
+    fields = {}
+    for name, path in paths.items():
+        if not (steps := _FIELD_PATH.fullmatch(path)):
+            raise ValueError(f"{path!r} is neither FIELD nor OBJECT.FIELD")
+        fields[name] = Field(steps[2], within=steps[1])
+    order_id, document = Field("order_id", to_integer), F.col("document")
+
+    def earliest(field: Field) -> Column:
+        value = field.text(document)
+        return F.min(F.when(value.isNotNull(), F.struct("loaded_at", value.alias("value"))))["value"]
+
+    documents = Layout((order_id, *dict.fromkeys(fields.values()))).parse(warehouse.orders_raw.read())
+    values = documents.groupBy(order_id.value(document)).agg(*(earliest(f).alias(name) for name, f in fields.items()))
+    with computed_once(values.dropna("all", subset=list(fields))) as known:
+        facts = warehouse.fact_orders
+        facts.widen(facts.read().drop(*fields).join(known, "order_id", "left"))
 
 
 def compact_silver(warehouse: Warehouse) -> None:

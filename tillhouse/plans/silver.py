@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.times import at
+from tillhouse.functions.times import at, day_of
 from tillhouse.operators.joins import narrow
 from tillhouse.operators.merge import first_arrivals, unseen_rows
 from tillhouse.plans.records import customer_records, order_lines
 from tillhouse.plans.warehouse import CUSTOMERS, LINE_KEY, Warehouse
-from tillhouse.sources.scratch import computed_once
-from tillhouse.sources.table import Table
+from tillhouse.sources.scratch import computed_once, materialize
+from tillhouse.sources.table import Receipt, Table
 from tillhouse.streaming.change_stream import Batch
 
+# The receipt of a merge: the days on which its orders had lines already.
+KNOWN_ORDER_DAYS = "known_order_days"
+
 # A later load wins over an earlier one, whatever the documents' own times say.
 _ARRIVAL_ORDER = ("loaded_at", "updated_at")
 
@@ -59,15 +62,22 @@ def apply_customers(
                 return CUSTOMERS.close_and_insert(versions, records, at(run_time))
             return with_customer_records(versions, records, run_time)
 
-        dimension.revise(change, ~F.col("is_current"), batch.progress)
+        dimension.revise(change, ~F.col("is_current"), batch.progress, touched=records)
 
 
 def insert_lines(facts: Table, batch: Batch, run_time: datetime | None = None, strict: bool = False) -> None:
-    """Append the lines whose order and item the fact table lacks. Stored rows are read but never rewritten."""
+    """Append the lines whose order and item the fact table lacks. Stored rows are never rewritten.
+
+    Only the stored lines of the batch's orders are read, once for this merge and for the daily mart's count of orders.
+    The new lines are sorted by order, which is what lets later batches skip their files.
+    """
     with computed_once(order_lines(batch.rows.select("raw_data", "loaded_at"), strict).drop("line_no")) as lines:
         offered = lines.drop("loaded_at") if run_time else first_sent_lines(lines)
-        stored = narrow(facts.read(), lines, "order_id")
-        facts.append(unseen_rows(stored, offered, LINE_KEY), run_time, batch.progress)
+        known = facts.read().select(*LINE_KEY, day_of("order_date").alias("sales_date"))
+        if facts.snapshot().parts:
+            known = materialize(narrow(known, lines, "order_id").distinct())
+        receipt = Receipt(KNOWN_ORDER_DAYS, known.select(*schemas.ORDER_DAYS.names))
+        facts.append(unseen_rows(known, offered, LINE_KEY).orderBy("order_id"), run_time, batch.progress, receipt)
 
 
 def with_customer_records(versions: DataFrame, records: DataFrame, run_time: datetime | None = None) -> DataFrame:

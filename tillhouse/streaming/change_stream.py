@@ -1,13 +1,14 @@
 """The rows of an append-only table that a consumer hasn't processed yet."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
-from tillhouse.sources.table import Progress, Table
+from tillhouse.sources.table import Part, Progress, Table
 from tillhouse.sources.versions import VERSION, Versions
 
 
@@ -63,7 +64,15 @@ class ChangeStream:
 
     def everything(self) -> Batch:
         """All rows, consumed or not, for a consumer that starts over."""
-        return self._read_from(Position())
+        snapshot = self.table.snapshot()
+        return Batch(self.table.read(snapshot.parts), {self.name: snapshot.version})
+
+    def thin_out(self, keep: Callable[[DataFrame], DataFrame], target: Table) -> None:
+        """Rewrite the table with only some of its rows. Those that were pending stay so, and no other becomes so."""
+        start, rows = self._start(target), self.table.read_versioned(self._arrivals())
+        settled = self.table.read([part for part in self.table.snapshot().parts if part.is_settled])
+        consumed = rows.where(~self._is_after(start).eqNullSafe(True)).drop(VERSION).union(settled)
+        self.table.replace(keep(self._after(rows, start)), settled=keep(consumed))
 
     def pending_among(self, delivered: DataFrame, target: Table) -> Batch | None:
         """What `target` still lacks of rows from `Table.read_stream`; None if it lacks nothing."""
@@ -95,9 +104,12 @@ class ChangeStream:
         )
 
     def _read_from(self, start: Position) -> Batch:
-        snapshot = self.table.snapshot()
-        rows = self.table.read_versioned([part for part in snapshot.parts if part.version > start.version])
-        return Batch(self._after(rows, start), {self.name: snapshot.version})
+        through = self.table.snapshot().version
+        rows = self.table.read_versioned([part for part in self._arrivals() if start.version < part.version <= through])
+        return Batch(self._after(rows, start), {self.name: through})
+
+    def _arrivals(self) -> list[Part]:
+        return [part for part in self.table.snapshot().parts if not part.is_settled]
 
     def _start(self, target: Table | None) -> Position:
         position = self.position()
@@ -105,6 +117,9 @@ class ChangeStream:
         return Position(applied) if applied > position.version else position
 
     @staticmethod
-    def _after(rows: DataFrame, start: Position) -> DataFrame:
-        later = rows.where(F.col(VERSION) > start.version).drop(VERSION)
-        return later.where(F.col("loaded_at") > at(start.loaded_at)) if start.loaded_at else later
+    def _is_after(start: Position) -> Column:
+        is_later = F.col(VERSION) > start.version
+        return is_later & (F.col("loaded_at") > at(start.loaded_at)) if start.loaded_at else is_later
+
+    def _after(self, rows: DataFrame, start: Position) -> DataFrame:
+        return rows.where(self._is_after(start)).drop(VERSION)

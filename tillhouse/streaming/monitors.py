@@ -46,7 +46,7 @@ class LatestCustomers:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._table = warehouse.table(MONITORS, self.NAME, schemas.LATEST_CUSTOMERS)
+        self._table = warehouse.table(MONITORS, self.NAME, schemas.LATEST_CUSTOMERS, "customer_id")
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Take in new customer documents."""
@@ -132,7 +132,7 @@ class AwaitedCustomers:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._held = warehouse.table(MONITORS, self.HELD, schemas.HELD_ORDERS)
-        self._arrivals = warehouse.table(MONITORS, self.ARRIVALS, schemas.CUSTOMER_ARRIVALS)
+        self._arrivals = warehouse.table(MONITORS, self.ARRIVALS, schemas.CUSTOMER_ARRIVALS, "customer_id")
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Take in new documents of both feeds."""

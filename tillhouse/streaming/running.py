@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.sources.scratch import computed_once
 from tillhouse.sources.table import Progress, Table
 
 _MICRO_BATCH = "micro_batch"
@@ -43,7 +44,12 @@ def accumulating_in(table: Table, combine: Callable[[DataFrame], DataFrame]) ->
     `combine` reduces rows of the table's own columns to one per key, and must not care how they are grouped. That
     makes the fold an upsert: a key's stored row is merged with its new rows, and other keys stay as they are.
     """
-    return _exactly_once(table, lambda rows, progress: table.replace(combine(table.read().unionByName(rows)), progress))
+
+    def fold(rows: DataFrame, progress: Progress) -> None:
+        with computed_once(combine(rows)) as new:
+            table.revise(lambda stored: combine(stored.unionByName(new)), progress=progress, touched=new)
+
+    return _exactly_once(table, fold)
 
 
 def _exactly_once(table: Table, write: Callable[[DataFrame, Progress], None]) -> Callable[[DataFrame, int], None]:

@@ -42,12 +42,12 @@ def maintain_customer_summary(warehouse: Warehouse, interval: str | None = None)
 
     The mart is always brought up to the latest state of both tables, so it doesn't matter which stream runs ahead.
     """
-    return _follow(warehouse, "customer_summary", interval, _both_feeds(warehouse), catch_up.customer_summary)
+    return _follow(warehouse, "customer_summary", interval, _both_feeds(warehouse), catch_up.changed_customers)
 
 
 def maintain_all(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
     """Maintain both silver tables and both marts."""
-    return _follow(warehouse, "all", interval, _both_feeds(warehouse), catch_up.daily_sales, catch_up.customer_summary)
+    return _follow(warehouse, "all", interval, _both_feeds(warehouse), catch_up.daily_sales, catch_up.changed_customers)
 
 
 def _both_feeds(warehouse: Warehouse) -> dict[ChangeStream, Consumer]:
