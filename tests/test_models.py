@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, write_extract
-from tests.support import bag, day, fact, frame, version
+from tests.support import bag, day, fact, frame, settings, version
 from tillhouse import schemas
-from tillhouse.models import demand, lifetime, matching, recommendations
+from tillhouse.models import common, demand, lifetime, matching, recommendations
 from tillhouse.queries import learning
 from tillhouse.queries.extract import read
 from tillhouse.session import in_parallel
@@ -73,6 +73,30 @@ def test_demand_forecast_beats_last_week_and_zero(sample):
     assert set(scored.groupby("item_name").size()) == {4}
 
 
+def test_the_figures_beside_the_forecasts_are_exact(spark):
+    def line(buyer, days, amount, qty=1):
+        return fact(1, buyer, "pen", amount, CUTOFF + timedelta(days=days), qty=qty)
+
+    just = 1e-9
+    lines = [line(1, -90 - just, 1.0), line(1, -90, 0.1), line(1, -7 - just, 0.2), line(1, -7, None, 5)]
+    lines += [line(1, 0, 8.0, 2), line(1, 0, 8.0, 2), line(1, 90 - just, -1.0), line(1, 90, 64.0), line(2, -200, 1.0)]
+    lines += [line(None, -just, 1.0, -1), line(3, 7, 1.0, 3), line(3, 28 - just, 1.0, 7), line(3, 28, 1.0, 9)]
+    facts = frame(spark, schemas.FACT_ORDERS, lines)
+    spend = lifetime.value_forecast(facts, CUTOFF.date()).rows.select("customer_id", "previous_spend", "actual_spend")
+    assert bag(spend) == bag([(1, 0.3, 15.0), (2, 0.0, 0.0)])
+    units = demand.weekly_forecast(facts, CUTOFF.date()).rows.select("week_start", "last_week_units", "actual_units")
+    assert bag(units) == bag((CUTOFF.date() + timedelta(weeks=week), 4, sold) for week, sold in enumerate([4, 3, 0, 7]))
+
+
+def test_reports_are_stored(spark, tmp_path):
+    extract = write_extract(tmp_path, {"fact_orders": [fact(1, ordered=day(-100)), fact(2, ordered=day(-27), qty=3)]})
+    with settings(spark, {common.REPORT_FOLDER_SETTING: str(tmp_path / "reports")}):
+        learning.item_demand_forecast(spark, extract)
+        learning.item_recommendations(spark, extract)
+        stored = bag(common.stored_reports(spark).select("model", "figure", "value"))
+    assert {("item demand", "squared_error_of_zero", "9.0"), ("recommendations", "hits", "0")} < set(stored)
+
+
 def test_forecasts_beat_their_baselines_despite_one_line_loaded_a_great_many_times(spark, test_data):
     facts = read(spark, str(test_data / "sf0.01"), "fact_orders")
     buyer, item = facts.groupBy("customer_id", "item_name").count().dropna().orderBy(F.desc("count")).first()[:2]
@@ -113,14 +137,13 @@ def test_recommendations_hit_more_often_than_the_most_popular_items(sample, test
     assert len(set(zip(found.customer_id, found.item_name)) & later) > len(baseline & later)
 
 
-@pytest.mark.parametrize("slice_bytes", [recommendations.CATALOGUE_SLICE_BYTES, 600])
-def test_each_buyer_gets_only_items_that_others_bought(spark, slice_bytes):
+def test_each_buyer_gets_only_items_that_others_bought(spark):
     facts = awkward_tables(5)["fact_orders"]
     owned = defaultdict(set)
     for _, buyer, item, _, qty, _, ordered, _ in facts:
         if None not in (buyer, item, qty, ordered) and qty > 0 and ordered < CUTOFF:
             owned[buyer].add(item)
-    found = recommendations.recommend(frame(spark, schemas.FACT_ORDERS, facts), CUTOFF, 6, slice_bytes).rows.collect()
+    found = recommendations.recommend(frame(spark, schemas.FACT_ORDERS, facts), CUTOFF, 6).rows.collect()
     for buyer, items in owned.items():
         candidates, picks = set.union(*owned.values()) - items, [row for row in found if row.customer_id == buyer]
         assert sorted(row.place for row in picks) == list(range(1, min(6, len(candidates)) + 1))
@@ -166,3 +189,54 @@ def test_duplicates_are_found_among_namesakes_and_households(spark):
     rows = [version(key, day(1), city=city, email=email, name=name) for key, (name, email, city) in accounts.items()]
     found = matching.probable_duplicates(frame(spark, schemas.DIM_CUSTOMERS, rows + rows[:3]))
     assert dict(found.select("customer_id", "person_id").collect()) == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5}
+
+
+def matches_among(spark, accounts):
+    rows = [version(key, day(1), city=city, email=email, name=name) for key, (name, email, city) in enumerate(accounts)]
+    found = matching.probable_duplicates(frame(spark, schemas.DIM_CUSTOMERS, rows)).collect()
+    return {row.customer_id: row for row in found}
+
+
+def test_one_slip_anywhere_is_forgiven_and_lowers_the_score(spark):
+    same = [
+        [("Ysolde Vantreck", "yv@example.com", "Aville"), ("Ysolde Vantrack", "yv@example.com", "Aville")],
+        [("Mira Holloway", "mira@example.com", "Aville"), ("Mira Hollowya", "mira@example.com", "Aville")],
+        [("John Reed", "reed@example.com", "Aville"), ("Jon Reed", "reed@example.com", "Aville")],
+        [("Edda Stone", "edda.stone@example.com", "Aville"), ("Edda Stone", "eda.stone@example.com", "Aville")],
+        [("Nils Berg", "nils@example.com", "Northampton"), ("Nils Berg", "nils@mail.test", "Northamton")],
+    ]
+    different = [
+        [("Ana Maria Costa", "costa@example.com", "Aville"), ("Ana Beatriz Costa", "costa@example.com", "Aville")],
+        [("Mia Roth", "roth@example.com", "Aville"), ("Max Roth", "roth@example.com", "Aville")],
+        [("Tom Hill", "tom.hill81@example.com", "Aville"), ("Tom Hill", "tom.hill87@example.com", "Aville")],
+    ]
+    found = matches_among(spark, [account for pair in same + different for account in pair])
+    assert {key: row.person_id for key, row in found.items()} == {key: key - key % 2 for key in range(2 * len(same))}
+    assert all(matching.MIN_SCORE <= row.score < 1 for row in found.values())
+
+
+def test_precision_and_recall_on_planted_duplicates_with_crowded_blocks(spark, record_property):
+    rng = random.Random(2)
+
+    def word():
+        return "".join(rng.choice("bdfgklmnprstv") + rng.choice("aeiou") for _ in range(rng.randint(2, 4)))
+
+    def slipped(text):
+        at = rng.choice([place for place in range(len(text) - 1) if text[place : place + 2].isalpha()])
+        pair = text[at : at + 2]
+        return text[:at] + rng.choice([pair[1], pair[::-1], f"x{pair[1]}", f"x{pair}"]) + text[at + 2 :]
+
+    first_names, last_names, cities = ([word() for _ in range(count)] for count in (60, 60, 5))
+    people = []
+    for number in range(3000):
+        first, last = rng.choice(first_names), rng.choice(last_names)
+        email = f"info@{word()}{word()}.example" if number % 3 == 0 else f"{first}.{last}{number}@example.com"
+        people.append((f"{first} {last}", email, rng.choice(cities)))
+    copies = [(*one[: n % 3], slipped(one[n % 3]), *one[n % 3 + 1 :]) for n, one in enumerate(people[:600:2])]
+    found = matches_among(spark, people + copies + [people[-1]] * 100)
+
+    truth = {3000 + number: 2 * number for number in range(300)} | dict.fromkeys(range(3300, 3400), 2999)
+    claimed = {key: row.person_id for key, row in found.items() if key != row.person_id}
+    right = len(truth.items() & claimed.items())
+    record_property("precision and recall", (right / len(claimed), right / len(truth)))
+    assert right / len(claimed) >= 0.98 and right / len(truth) >= 0.98

@@ -1,11 +1,18 @@
 """What the models share."""
 
+import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources import files
+from tillhouse.sources.scratch import shared_folder
+
+REPORT_FOLDER_SETTING = "spark.tillhouse.reportDir"
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -15,6 +22,27 @@ class Evaluated:
     report: Mapping[str, object]
 
 
+def report_folder(spark: SparkSession) -> str:
+    """Where the table of model reports lies. Unlike scratch space, it outlasts the application."""
+    return spark.conf.get(REPORT_FOLDER_SETTING, None) or f"{shared_folder(spark)}/model_reports"
+
+
+def store_report(spark: SparkSession, model: str, report: Mapping[str, object]) -> None:
+    """Add one row per `figure`, with its `value` in JSON. Each report has its own folder, so models can run at once."""
+    figures = F.map_from_arrays(F.lit(list(report)), F.lit([json.dumps(value) for value in report.values()]))
+    rows = spark.range(1, numPartitions=1).select(
+        F.lit(model).alias("model"),
+        F.localtimestamp().alias("reported_at"),
+        F.explode(figures).alias("figure", "value"),
+    )
+    rows.write.parquet(f"{report_folder(spark)}/report_id=r{uuid.uuid4().hex}")
+
+
+def stored_reports(spark: SparkSession) -> DataFrame:
+    """The figures of all reports so far."""
+    return spark.read.parquet(files.literal(report_folder(spark)))
+
+
 def linear(features: Sequence[Column], weights: Iterable[float], intercept: float = 0.0) -> Column:
     """A fitted linear model as a plain expression, which scores rows without building vectors."""
     return sum((feature * float(weight) for feature, weight in zip(features, weights)), F.lit(float(intercept)))

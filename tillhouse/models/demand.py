@@ -16,7 +16,6 @@ from tillhouse.sources.scratch import materialize
 HORIZON_WEEKS = 4
 
 _AVERAGED_WEEKS = (2, 8, 26)
-_TRAINING_ORIGINS = 13
 # An item's biggest week counts as at most about this many times its next, so that a one-off isn't taken for demand.
 _BURST_FACTOR = 2
 _REGULARIZATION = 1e-3
@@ -26,7 +25,7 @@ def weekly_forecast(facts: DataFrame, cutoff: date) -> Evaluated:
     """Per item and week from the cutoff: `predicted_units`, beside `last_week_units` and `actual_units`.
 
     One regression for all items learns how to blend an item's short, medium and long averages. It is trained by
-    forecasting from each of the latest earlier weeks whose whole horizon still lies before the cutoff.
+    forecasting from every earlier week whose whole horizon still lies before the cutoff.
     """
     items = _weekly_units(facts, cutoff)
     first_week = items.agg(F.min("first_week")).first()[0] or 0
@@ -49,15 +48,14 @@ def weekly_forecast(facts: DataFrame, cutoff: date) -> Evaluated:
 
 
 def _weekly_units(facts: DataFrame, cutoff: date) -> DataFrame:
-    """Each item sold before the cutoff, with its `units` in the weeks that matter. Week 0 starts at the cutoff."""
+    """Each item sold before the cutoff, with its `units` per week. Week 0 starts at the cutoff."""
     week = F.floor(F.datediff(day_of("order_date"), F.lit(cutoff)) / 7).cast("int")
-    too_old = -(HORIZON_WEEKS + _TRAINING_ORIGINS + max(_AVERAGED_WEEKS))
-    past_sizes = F.collect_list(F.when(F.col("week").between(too_old + 1, -1), F.abs("units")))
+    past_sizes = F.collect_list(F.when(F.col("week") < 0, F.abs("units")))
     second_biggest = or_zero(F.get(F.sort_array(past_sizes, asc=False), 1))
     return materialize(
         complete(facts, ["item_name", "order_date", "qty"])
         .where(week < HORIZON_WEEKS)
-        .groupBy("item_name", F.greatest(week, F.lit(too_old)).alias("week"))
+        .groupBy("item_name", week.alias("week"))
         .agg(F.sum("qty").alias("units"))
         .groupBy("item_name")
         .agg(
@@ -71,10 +69,9 @@ def _weekly_units(facts: DataFrame, cutoff: date) -> DataFrame:
 
 def _learn_blend(items: DataFrame, first_week: int) -> list[float]:
     origin = F.col("origin")
-    origins = F.sequence(F.lit(1 - HORIZON_WEEKS - _TRAINING_ORIGINS), F.lit(-HORIZON_WEEKS))
     examples = (
-        items.withColumn("origin", F.explode(origins))
-        .where(origin > F.col("first_week"))
+        items.where(F.col("first_week") < -HORIZON_WEEKS)
+        .withColumn("origin", F.explode(F.sequence(F.col("first_week") + 1, F.lit(-HORIZON_WEEKS))))
         .select(
             array_to_vector(F.array(*_averages(origin, first_week))).alias("features"),
             _mean_units(origin, origin + HORIZON_WEEKS).alias("label"),

@@ -4,52 +4,65 @@ A similar name alone proves little, because namesakes are common, and a shared a
 So two accounts match if, at any time in their histories, they had similar names together with one piece of
 evidence:
 
-- `address`: the same email address, ignoring case, accents, dots and a `+tag`;
-- `mailbox_and_city`: the same city, and the same mailbox name at any provider;
-- `rare_name_in_city`: the same city, where that city is so small and the name so rare that chance is unlikely.
-
-Names are similar if their first and last words agree, in either order, once each has its usual spelling. Spellings
-are settled on the vocabulary, which is far smaller than the table, and every rule is then an equality of hashed
-keys. The accounts of a key are linked to its first account and never compared with one another, so even a key held
-by millions costs only linear work.
+- `address`: a similar mailbox name at a similar provider, ignoring case, accents, dots and a `+tag`;
+- `mailbox_and_city`: a similar mailbox name at any provider, unless it is generic, and a similar city;
+- `rare_name_in_city`: a similar city, where that city is so small and the name so rare that chance is unlikely.
+
+Similarity comes from the edit distance. The digits in a mailbox name must agree, since they are how namesakes tell
+their addresses apart. A match's score is the similarity of the names times the strength of the evidence.
+
+Only profiles that share a block are compared. Texts that are one slip apart meet on a shared deletion variant: what
+is left of each without one letter. A crowded block, such as the mailbox `info`, is refined by a further key.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import email_address, fold, outer_words
+from tillhouse.functions.text import email_address, fold
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.merge import greatest_per_key
 from tillhouse.operators.partitioning import pinned, spread
 from tillhouse.sources.scratch import materialize
 
+MIN_SCORE = 0.75
 # A city counts as evidence if fewer than this many bearers of the name are expected in it by chance. Such matches
 # are mostly right as long as this lies well below the share of accounts that have a duplicate.
 MAX_COINCIDENCE = 0.01
 
-# One letter is too much of a shorter word, and a longer one wasn't typed by hand. Both must agree in full.
-_TYPO_TOLERANT_LENGTHS = (5, 50)
-_WORDS = ("first_word", "last_word")
-
-
-def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCIDENCE) -> DataFrame:
-    """One row per matched account, with its `evidence` and latest `name`, `email` and `city`.
+# What each kind of evidence is worth if all its parts agree exactly.
+_STRENGTHS = {"address": 1.0, "mailbox_and_city": 0.95, "rare_name_in_city": 0.85}
+# Less similar names are those of different people, whatever else they share.
+_LEAST_NAME_SIMILARITY = 0.85
+# About so many names lie within a slip of any one, which makes a chance meeting that much likelier.
+_NEARBY_NAMES = 10
+_NAMES_OF_GENERIC_MAILBOX = 10
+# A slip costs as much in a longer text as in one of this length.
+_FORGIVING_LENGTH = 20
+# Up to so many profiles of a block are all compared with one another.
+_SMALL_BLOCK = 16
+# A longer text has no more deletion variants than this, and each lacks a longer stretch.
+_VARIANTS = 256
+_TRAITS = ("words", "mailbox", "provider", "city", "by_chance", "is_generic")
+
+
+def probable_duplicates(
+    versions: DataFrame, min_score: float = MIN_SCORE, max_coincidence: float = MAX_COINCIDENCE
+) -> DataFrame:
+    """One row per matched account, with its best `score`, its `evidence` and its latest `name`, `email` and `city`.
 
     `person_id` is the smallest id among the `accounts` that are matched with it, directly or through others.
     """
-    clues = materialize(_clues(materialize(_traits(versions)), max_coincidence))
-    shared = (
-        clues.groupBy("key")
-        .agg(F.min("customer_id").alias("first_account"), F.max("customer_id").alias("last_account"))
-        .where(F.col("first_account") != F.col("last_account"))
-    )
-    links = materialize(lookup(clues, shared, ["key"], "inner").select("customer_id", "first_account", "evidence"))
+    profiles = materialize(_with_rarity(materialize(_profiles(versions))))
+    scored = _scored(materialize(_candidates(profiles)), profiles, max_coincidence)
+    links = materialize(scored.where(F.col("score") >= min_score))
 
-    roots = connected_components(links, "customer_id", "first_account").withColumnRenamed("node", "customer_id")
+    roots = connected_components(links, "one", "other").withColumnRenamed("node", "customer_id")
+    evidence = F.array_join(F.sort_array(F.collect_set("evidence")), ", ")
     matched = materialize(
-        links.groupBy("customer_id")
-        .agg(F.array_join(F.sort_array(F.collect_set("evidence")), ", ").alias("evidence"))
+        links.withColumn("customer_id", F.explode(F.array("one", "other")))
+        .groupBy("customer_id")
+        .agg(F.round(F.max("score"), 3).alias("score"), evidence.alias("evidence"))
         .join(roots, "customer_id", "left")
         .withColumn("person_id", F.coalesce("root", "customer_id"))
     )
@@ -59,70 +72,154 @@ def probable_duplicates(versions: DataFrame, max_coincidence: float = MAX_COINCI
     return (
         lookup(matched, persons, ["person_id"])
         .join(latest, "customer_id")
-        .select("person_id", "accounts", "customer_id", "evidence", "name", "email", "city")
+        .select("person_id", "accounts", "customer_id", "score", "evidence", "name", "email", "city")
     )
 
 
-def _traits(versions: DataFrame) -> DataFrame:
-    """The normalised name, mailbox and city of every version that has a name."""
-    named = (
-        spread(complete(versions, ["customer_id", "name"]))
-        .withColumn("words", pinned(outer_words("name")))
-        .withColumns({"first_word": F.get("words", 0), "last_word": F.try_element_at("words", F.lit(-1))})
-    )
-    spellings = _usual_spellings(named.select(F.explode("words").alias("word")))
-    for word in _WORDS:
-        spelt = lookup(named, spellings.withColumnRenamed("word", word), [word], "inner")
-        named = spelt.drop(word).withColumnRenamed("usual", word)
+def _profiles(versions: DataFrame) -> DataFrame:
+    """Each distinct normalised name, address and city that an account has had, numbered as `profile`."""
+    words = F.regexp_extract_all(F.regexp_replace(fold(F.col("name")), "['’]", ""), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     local_part = F.substring_index(F.substring_index("address", "@", 1), "+", 1)
-    return named.withColumn("address", fold(email_address("email"))).select(
-        "customer_id",
-        *_WORDS,
-        F.replace(local_part, F.lit(".")).alias("mailbox"),
-        F.substring_index("address", "@", -1).alias("provider"),
-        fold(F.trim("city")).alias("city"),
+    return (
+        spread(complete(versions, ["customer_id", "name"]))
+        .select("customer_id", "city", pinned(words).alias("words"), fold(email_address("email")).alias("address"))
+        .where(F.size("words") > 0)
+        .select(
+            "customer_id",
+            "words",
+            F.nullif(F.replace(local_part, F.lit(".")), F.lit("")).alias("mailbox"),
+            F.substring_index("address", "@", -1).alias("provider"),
+            F.nullif(fold(F.trim("city")), F.lit("")).alias("city"),
+        )
+        .distinct()
+        .withColumn("profile", F.monotonically_increasing_id())
     )
 
 
-def _usual_spellings(words: DataFrame) -> DataFrame:
-    """For each `word`, the most common of the spellings that have one letter more, one fewer, or just its own.
+def _with_rarity(profiles: DataFrame) -> DataFrame:
+    """Add `by_chance`: how many profiles would have this name in this city if the three were drawn independently.
 
-    Case, accents and punctuation don't count. A word without letters or digits has no spelling.
+    Also add whether the mailbox name `is_generic`, as `info` is, which people of many names use.
     """
-    letters = F.regexp_replace(fold(F.col("word")), r"[^\p{L}\p{N}]", "")
-    written = materialize(words.groupBy("word").count().withColumn("letters", pinned(letters)).where("letters != ''"))
-    vocabulary = written.groupBy("letters").agg(F.struct(F.sum("count").alias("uses"), "letters").alias("spelling"))
+    total = profiles.count()
+    named = profiles.withColumns({"first_word": F.col("words")[0], "last_word": F.element_at("words", -1)})
+    weighed = named.withColumn("by_chance", F.when(F.size("words") > 1, total))
+    for part in ("first_word", "last_word", "city"):
+        weighed = lookup(weighed, named.groupBy(part).count(), [part])
+        weighed = weighed.withColumn("by_chance", F.col("by_chance") * (F.col("count") / total)).drop("count")
+    users = profiles.groupBy("mailbox").agg(F.count_distinct("words").alias("names"))
+    return lookup(weighed, users.where(F.col("names") >= _NAMES_OF_GENERIC_MAILBOX), ["mailbox"]).select(
+        *profiles.columns,
+        F.coalesce("by_chance", F.lit(float("inf"))).alias("by_chance"),
+        F.col("names").isNotNull().alias("is_generic"),
+    )
+
+
+def _in_any_order(words: Column) -> Column:
+    return F.array_join(F.sort_array(words), "")
+
+
+def _outer_words(words: Column) -> Column:
+    return F.when(F.size(words) > 2, F.array(words[0], F.element_at(words, -1))).otherwise(words)
+
+
+def _deletion_variants(text: Column) -> Column:
+    """A text, and what is left of it without each of its letters in turn."""
+    step = F.ceil(F.length(text) / _VARIANTS).cast("int")
+    places = F.sequence(F.lit(1), F.length(text) + step, step)
+    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, step))
 
-    places = F.when(F.length("letters").between(*_TYPO_TOLERANT_LENGTHS), F.sequence(F.lit(1), F.length("letters")))
-    shortened = vocabulary.withColumn("place", F.explode(places)).select(
-        F.overlay("letters", F.lit(""), "place", 1).alias("letters"), F.col("spelling").alias("longer")
+
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """Each profile once per `block`. The members of a block that `is_fine` agree in name and mailbox but for a slip."""
+    name, mailbox, city = F.col("name"), F.col("mailbox"), F.col("city")
+
+    def blocks(kind: str, exact: Column, alternatives: Column, is_fine: bool) -> Column:
+        def block(alternative: Column) -> Column:
+            return F.struct(F.xxhash64(F.lit(kind), exact, alternative).alias("block"), F.lit(is_fine).alias("is_fine"))
+
+        return F.when(exact.isNotNull(), F.transform(F.array_distinct(alternatives), block))
+
+    whole = F.array(F.lit(""))
+    kinds = F.array(
+        blocks("mailbox", mailbox, whole, is_fine=False),
+        blocks("name", name, whole, is_fine=False),
+        blocks("city and name", city, _deletion_variants(name), is_fine=False),
+        blocks("mailbox and name", mailbox, _deletion_variants(name), is_fine=True),
+        blocks("name and mailbox", name, _deletion_variants(mailbox), is_fine=True),
+        blocks("both and a place", F.concat(name, F.lit("@"), mailbox), F.array("provider", city), is_fine=True),
     )
-    rivals = lookup(shortened, vocabulary, ["letters"], "inner").select(
-        F.explode(F.array("letters", "longer.letters")).alias("letters"),
-        F.greatest("spelling", "longer").alias("spelling"),
+    words = F.col("words")
+    names = F.array_distinct(F.array(F.array_join(words, ""), _in_any_order(words), _in_any_order(_outer_words(words))))
+    named = spread(profiles).withColumn("name", F.explode(names))
+    return named.select(F.struct("customer_id", "profile").alias("member"), F.inline(F.flatten(F.array_compact(kinds))))
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs of profiles, `one` and `other`, of different accounts. Their number is linear in the profiles.
+
+    The members of a crowded block meet in its fine blocks. If one of those is crowded too, each meets the first.
+    """
+    blocks, account = materialize(_blocks(profiles)), F.col("member.customer_id")
+    sizes = blocks.groupBy("block").agg(
+        F.count("*").alias("size"), F.min(account).alias("first"), F.max(account).alias("last")
+    )
+    shared = materialize(blocks.join(materialize(sizes.where("first != last")), "block"))
+    small, crowded = shared.where(f"size <= {_SMALL_BLOCK}"), shared.where(f"size > {_SMALL_BLOCK} AND is_fine")
+    partners = small.select("block", "member").union(crowded.groupBy("block").agg(F.min("member")))
+    return (
+        small.union(crowded)
+        .join(partners.toDF("block", "partner"), "block")
+        .where(F.col("partner.customer_id") < account)
+        .select(F.col("partner.profile").alias("one"), F.col("member.profile").alias("other"))
+        .distinct()
     )
-    usual = vocabulary.unionByName(rivals).groupBy("letters").agg(F.max("spelling")["letters"].alias("usual"))
-    return materialize(lookup(written, usual, ["letters"]).select("word", "usual"))
 
 
-def _clues(traits: DataFrame, max_coincidence: float) -> DataFrame:
-    """One `key` per account, name and piece of `evidence` that it could share with another."""
-    # How many versions would have this name in this city if the three were drawn independently.
-    total = traits.count()
-    weighed = traits.withColumn("by_chance", F.lit(total))
-    for part in (*_WORDS, "city"):
-        weighed = lookup(weighed, traits.groupBy(part).count(), [part])
-        weighed = weighed.withColumn("by_chance", F.col("by_chance") * (F.col("count") / total)).drop("count")
-    is_rare = (F.col("by_chance") < max_coincidence) & (F.col("first_word") != F.col("last_word"))
+def _similarity(one: Column, other: Column) -> Column:
+    """From 0 to 1, by the slips between two texts: letters added, dropped or changed, or two of them swapped."""
+    length = F.least(F.greatest(F.length(one), F.length(other), F.lit(1)), F.lit(_FORGIVING_LENGTH))
+    edits = F.levenshtein(one, other, _FORGIVING_LENGTH)
+    is_swap = (edits == 2) & (F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, "")))
+    return F.when(is_swap, 1 - 1 / length).when(edits >= 0, 1 - edits / length).otherwise(0.0)
+
+
+def _name_similarity(one: Column, other: Column) -> Column:
+    """All words count, in any order. Middle names are passed over only if the other name has none."""
+    without_middle = _similarity(_in_any_order(_outer_words(one)), _in_any_order(_outer_words(other)))
+    return F.greatest(
+        _similarity(F.array_join(one, ""), F.array_join(other, "")),
+        _similarity(_in_any_order(one), _in_any_order(other)),
+        F.when(F.least(F.size(one), F.size(other)) == 2, without_middle),
+    )
 
-    def clue(evidence: str, *columns: str) -> Column:
-        key = F.xxhash64(F.lit(evidence), F.least(*_WORDS), F.greatest(*_WORDS), *columns)
-        is_known = F.expr(" AND ".join(f"{column} != ''" for column in columns))
-        return F.when(is_known, F.struct(F.lit(evidence).alias("evidence"), key.alias("key")))
 
-    clues = F.array(
-        clue("address", "mailbox", "provider"),
-        clue("mailbox_and_city", "mailbox", "city"),
-        F.when(is_rare, clue("rare_name_in_city", "city")),
+def _scored(candidates: DataFrame, profiles: DataFrame, max_coincidence: float) -> DataFrame:
+    """The accounts `one` and `other` of each pair with similar names, their best `evidence` and its `score`."""
+    pairs = candidates
+    for side, alias in (("one", "a"), ("other", "b")):
+        about = profiles.select("profile", F.struct("customer_id", *_TRAITS)).toDF(side, alias)
+        pairs = pairs.join(about, side)
+    a, b = F.col("a"), F.col("b")
+    same_digits = F.regexp_replace(a["mailbox"], r"\D", "") == F.regexp_replace(b["mailbox"], r"\D", "")
+    similarities = F.struct(
+        _name_similarity(a["words"], b["words"]).alias("name"),
+        F.when(same_digits, _similarity(a["mailbox"], b["mailbox"])).otherwise(0.0).alias("mailbox"),
+        *(_similarity(a[part], b[part]).alias(part) for part in ("provider", "city")),
+    )
+    name, mailbox, provider, city = map(F.col, ("name", "mailbox", "provider", "city"))
+    by_chance = F.greatest(a["by_chance"], b["by_chance"]) * F.when(name < 1, _NEARBY_NAMES).otherwise(1)
+    agreement = {
+        "address": mailbox * provider,
+        "mailbox_and_city": F.when(~a["is_generic"] & ~b["is_generic"], mailbox * city),
+        "rare_name_in_city": F.when(by_chance < max_coincidence, city),
+    }
+    options = (
+        F.struct((name * agreement[kind] * strength).alias("score"), F.lit(kind).alias("evidence"))
+        for kind, strength in _STRENGTHS.items()
+    )
+    return (
+        pairs.select("a", "b", F.inline(F.array(similarities)))
+        .where(name >= _LEAST_NAME_SIMILARITY)
+        .select(a["customer_id"].alias("one"), b["customer_id"].alias("other"), F.inline(F.array(F.greatest(*options))))
     )
-    return complete(weighed.select("customer_id", F.inline(clues)), ["key"])

@@ -1,145 +1,90 @@
-"""Recommend items that a buyer hasn't bought, by implicit-feedback matrix factorization."""
+"""Recommend items that a buyer hasn't bought, from the items that others bought around the same ones.
+
+Each item learns its closest neighbours from everyone's purchases. A buyer's candidates are the neighbours of what they
+own, and enough of the most popular items to fill the list. All of it is joins and aggregates whose size is a fixed
+multiple of the purchases, however large the catalogue or a single account is.
+"""
 
-import math
-from collections.abc import Callable, Iterator
 from datetime import datetime
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.models.common import Evaluated
 from tillhouse.operators.joins import complete, lookup
-from tillhouse.operators.partitioning import shuffle_tasks
+from tillhouse.operators.ordered import number_rows
 from tillhouse.sources.scratch import materialize
 
-# The catalogue is scored in slices of about this size, each broadcast on its own.
-CATALOGUE_SLICE_BYTES = 64 * 1024 * 1024
-
-_RANK = 24
-_PASSES = 5
-_REGULARIZATION = 1.0
-_CONFIDENCE = 10.0
-_LEAST_PURCHASES_PER_BLOCK = 50_000
-_SCORES_AT_ONCE = 4_000_000
-_PICKS = "customer_id long, method string, place int, item_name string, score double, is_hit boolean"
+# A purchase is evidence for so many of its buyer's next ones, and the other way round.
+_COMPANIONS = 12
+_NEIGHBOURS = 30
+# A larger account is dealt at random into several histories, so that no task has to sort it all.
+_ITEMS_PER_HISTORY = 10_000
 
 
-def recommend(facts: DataFrame, cutoff: datetime, count: int, slice_bytes: int = CATALOGUE_SLICE_BYTES) -> Evaluated:
+def recommend(facts: DataFrame, cutoff: datetime, count: int) -> Evaluated:
     """For each buyer before the cutoff, the `count` best items that only others had bought by then, by `place`.
 
     The report counts the recommendations that were bought later, and the same for the most popular items.
     """
     purchases = complete(facts, ["customer_id", "item_name", "order_date"]).where(F.col("qty") > 0)
-    firsts = purchases.groupBy("customer_id", "item_name").agg((F.min("order_date") < at(cutoff)).alias("is_earlier"))
-    by_model, is_hit = F.col("method") == "model", F.col("is_hit")
-    picks = materialize(_best(materialize(firsts), count, slice_bytes).where(by_model | is_hit).drop("score"))
-    hits = picks.where(is_hit).agg(F.count_if(by_model), F.count_if(~by_model)).toDF("hits", "hits_of_popularity")
-    return Evaluated(picks.where(by_model).select("customer_id", "place", "item_name"), hits.first().asDict())
-
-
-def _factorize(bought: DataFrame, purchases: int) -> ALSModel:
-    """ALS wants 32-bit ids. Hashes serve, since a rare collision only makes two buyers or items share a vector."""
-    blocks = min(math.ceil(purchases / _LEAST_PURCHASES_PER_BLOCK), shuffle_tasks(bought))
-    als = ALS(
-        implicitPrefs=True,
-        rank=_RANK,
-        maxIter=_PASSES,
-        regParam=_REGULARIZATION,
-        alpha=_CONFIDENCE,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
+    firsts = materialize(purchases.groupBy("customer_id", "item_name").agg(F.min("order_date").alias("first_date")))
+    is_earlier = F.col("first_date") < at(cutoff)
+    # An item's id is its rank by popularity.
+    popularity = firsts.where(is_earlier).groupBy("item_name").count()
+    catalogue = materialize(number_rows(popularity, [F.desc("count"), "item_name"], "item").drop("count"))
+    coded = materialize(firsts.join(catalogue, "item_name").drop("item_name"))
+    candidates = materialize(_candidates(coded.where(is_earlier), count))
+
+    def best(method: str, *order: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order)).alias("place")
+        ranked = candidates.select("customer_id", "item", place, F.lit(method).alias("method"))
+        return ranked.where(F.col("place") <= count)
+
+    picks = materialize(best("model", F.desc("score"), "item").union(best("popularity", "item")))
+    by_model = F.col("method") == "model"
+    hits = picks.join(coded.where(~is_earlier), ["customer_id", "item"]).agg(
+        F.count_if(by_model).alias("hits"), F.count_if(~by_model).alias("hits_of_popularity")
+    )
+    named = picks.where(by_model).join(catalogue, "item").select("customer_id", "place", "item_name")
+    return Evaluated(named, hits.first().asDict())
+
+
+def _neighbours(bought: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each `item` with its closest `neighbour` items and their `closeness`. Those who buy everything count little."""
+    history = F.pmod(F.hash("item"), F.ceil(F.col("owned") / _ITEMS_PER_HISTORY))
+    following = Window.partitionBy("customer_id", history).orderBy("first_date", "item").rowsBetween(1, _COMPANIONS)
+    both_ways = F.expr("inline(array((item, neighbour), (neighbour AS item, item AS neighbour)))")
+    # Whole numbers add up alike in any order, which keeps ties, and so the result, the same from run to run.
+    evidence = F.ceil(1e6 / F.sqrt("owned")).alias("evidence")
+    closest_first = Window.partitionBy("item").orderBy(F.desc("evidence"), "neighbour")
+    share = F.col("evidence") / F.sum("evidence").over(Window.partitionBy("item"))
+    return (
+        lookup(bought, buyers, ["customer_id"], "inner")
+        .select("item", evidence, F.collect_list("item").over(following).alias("companions"))
+        .select("item", "evidence", F.explode("companions").alias("neighbour"))
+        .select("evidence", both_ways)
+        .groupBy("item", "neighbour")
+        .agg(F.sum("evidence").alias("evidence"))
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where(F.col("rank") <= _NEIGHBOURS)
+        .select("item", "neighbour", F.ceil(1e6 * share).alias("closeness"))
     )
-    return als.fit(bought.withColumns({"user": F.hash("customer_id"), "item": F.hash("item_name"), "rating": F.lit(1)}))
-
-
-def _best(firsts: DataFrame, count: int, slice_bytes: int) -> DataFrame:
-    """Each buyer's best candidates by either method, which are among their best within each slice of the catalogue."""
-    spark, bought = firsts.sparkSession, firsts.where("is_earlier")
-    items = bought.groupBy("item_name").agg(F.count("*").alias("buyers"))
-    purchases, catalogue_bytes = items.agg(F.sum("buyers"), F.sum(F.octet_length("item_name") + 4 * _RANK + 16)).first()
-    if not purchases:
-        return spark.createDataFrame([], _PICKS)
-    slices = math.ceil(catalogue_bytes / slice_bytes)
-    model = _factorize(bought, purchases)
-
-    def best_in(number: int) -> DataFrame:
-        in_slice = F.pmod(F.xxhash64("item_name"), slices) == number
-        catalogue = lookup(items.where(in_slice).withColumn("id", F.hash("item_name")), model.itemFactors, ["id"])
-        # The slice bounds a buyer's lists, however much they have bought. `wanted` serves only to mark the hits.
-        item, is_earlier = F.when(in_slice, F.col("item_name")), F.col("is_earlier")
-        buyers = (
-            firsts.groupBy("customer_id")
-            .agg(
-                F.bool_or(is_earlier).alias("is_known"),
-                F.collect_list(F.when(is_earlier, item)).alias("owned"),
-                F.collect_list(F.when(~is_earlier, item)).alias("wanted"),
-            )
-            .where("is_known")
-        )
-        tastes = lookup(buyers.withColumn("id", F.hash("customer_id")), model.userFactors, ["id"])
-        by_popularity = catalogue.toArrow().sort_by([("buyers", "descending"), ("item_name", "ascending")])
-        return tastes.mapInArrow(_picker(spark.sparkContext.broadcast(by_popularity), count), _PICKS)
-
-    if slices == 1:
-        return best_in(0)
-    ranking = Window.partitionBy("customer_id", "method").orderBy(F.desc("score"), "item_name")
-    candidates = reduce(DataFrame.unionByName, map(best_in, range(slices)))
-    return candidates.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
-
-
-def _picker(shared: Broadcast, count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task is a closure, so that executors needn't have this package installed."""
-
-    def matrix(vectors: pa.Array) -> np.ndarray:
-        return np.asarray(pc.list_flatten(vectors)).reshape(-1, _RANK)
-
-    def marked(lists: pa.Array, names: pa.Array) -> np.ndarray:
-        """Whether each list, one per row, holds each name."""
-        marks = np.zeros((len(lists), len(names) + 1), dtype=bool)
-        columns = pc.index_in(pc.list_flatten(lists), names).fill_null(len(names))
-        marks[np.asarray(pc.list_parent_indices(lists)), np.asarray(columns)] = True
-        return marks[:, :-1]
-
-    def best_of(merit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, place from 0 and column of each row's highest finite values."""
-        kept = min(count, merit.shape[1])
-        best = np.argpartition(merit, -kept, axis=1)[:, -kept:]
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(merit, best, axis=1), axis=1), axis=1)
-        rows, places = np.nonzero(np.take_along_axis(merit, best, axis=1) > -np.inf)
-        return rows, places, best[rows, places]
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalogue = shared.value
-        if not len(catalogue):
-            return
-        names, vectors = catalogue["item_name"].combine_chunks(), matrix(catalogue["features"])
-        popularity = np.asarray(catalogue["buyers"], dtype=float)
-        # The catalogue comes most popular first, ties already broken.
-        popularity_order = -np.arange(len(names), dtype=np.float32)
-        step = max(1, _SCORES_AT_ONCE // len(names))
-        for buyers in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            owned, wanted = marked(buyers["owned"], names), marked(buyers["wanted"], names)
-            affinity = matrix(buyers["features"]) @ vectors.T
-            for method, merit in (("model", affinity), ("popularity", np.tile(popularity_order, (len(buyers), 1)))):
-                merit[owned] = -np.inf
-                rows, places, columns = best_of(merit)
-                yield pa.record_batch(
-                    {
-                        "customer_id": buyers["customer_id"].take(rows),
-                        "method": pa.repeat(method, len(rows)),
-                        "place": (places + 1).astype(np.int32),
-                        "item_name": names.take(columns),
-                        "score": merit[rows, columns].astype(float) if method == "model" else popularity[columns],
-                        "is_hit": wanted[rows, columns],
-                    }
-                )
 
-    return pick
+def _candidates(bought: DataFrame, count: int) -> DataFrame:
+    """Items that a buyer doesn't own, with the summed closeness to those they do as `score`."""
+    buyers = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    near = bought.join(materialize(_neighbours(bought, buyers)), "item").select("customer_id", "neighbour", "closeness")
+    # Whatever a buyer owns, enough of these are left. Ranks beyond the catalogue come last and get no name.
+    popular = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + count)), F.lit(0))
+    owned = bought.select("customer_id", "item", F.lit(None).cast("long").alias("score"))
+    return (
+        owned.union(near)
+        .union(popular)
+        .groupBy("customer_id", "item")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
+        .where(~F.col("is_owned"))
+        .drop("is_owned")
+    )

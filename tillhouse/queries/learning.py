@@ -1,4 +1,4 @@
-"""The learned models. Each query logs its model's report and returns the scored rows."""
+"""The learned models. Each query returns the scored rows, and adds its model's report to the table of reports."""
 
 import logging
 from datetime import date, datetime
@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import demand, lifetime, matching, recommendations, segments
-from tillhouse.models.common import Evaluated
+from tillhouse.models.common import Evaluated, report_folder, store_report
 from tillhouse.queries.extract import read
 
 log = logging.getLogger(__name__)
@@ -39,11 +39,13 @@ def item_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date
     return _reported("item demand", demand.weekly_forecast(read(spark, data_dir, "fact_orders"), cutoff))
 
 
-def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that probably belong to one person, with the evidence."""
-    return matching.probable_duplicates(read(spark, data_dir, "dim_customers"))
+def fuzzy_customer_matching(spark: SparkSession, data_dir: str, min_score: float = matching.MIN_SCORE) -> DataFrame:
+    """The accounts that probably belong to one person, with the evidence and a score from 0 to 1."""
+    return matching.probable_duplicates(read(spark, data_dir, "dim_customers"), min_score)
 
 
 def _reported(subject: str, result: Evaluated) -> DataFrame:
-    log.info("%s: %s", subject, result.report)
+    spark = result.rows.sparkSession
+    store_report(spark, subject, result.report)
+    log.info("%s: %s, stored in %s", subject, result.report, report_folder(spark))
     return result.rows
