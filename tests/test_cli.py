@@ -40,12 +40,28 @@ def test_taking_over_a_damaged_warehouse_and_repairing_it(shell, tmp_path):
     assert "2025-07-01" in shell("query", "sales_timeline")
 
 
+def test_a_query_takes_dates_and_thresholds(shell, tmp_path):
+    shell("setup", "--adopt", write_extract(tmp_path, {"dim_customers": [version(key, day(400)) for key in (71, 72)]}))
+    assert "added" not in shell("query", "dimension_diff_between_runs")
+    assert "added" in shell("query", "dimension_diff_between_runs", "--set", "after=2027-01-01")
+    assert shell("query", "sample_customers", "--set", "size=1", "--set", "seed=3").count("Ada One") == 1
+    for mistake in ("colour=red", "size=many"):
+        with pytest.raises(SystemExit, match="sample_customers"):
+            shell("query", "sample_customers", "--set", mistake)
+    shell("backfill", "channel=channel")
+    assert "channel" in shell("sql", "SELECT * FROM silver_fact_orders")
+    shell("erase", "2027-01-01")
+    assert "Ada One" not in shell("sql", "SELECT * FROM silver_dim_customers")
+
+
 def test_a_strict_run_fails_on_a_bad_value_and_leaves_the_backlog(shell, tmp_path):
     landing = tmp_path / "landing"
     upload(landing, "customers.json", [customer(1)])
     upload(landing, "orders.json", [order(1, items=[("pen", "n/a", 1)])])
     assert "price = 'n/a'" in shell("run", landing, "--strict", "--run-time", day(1), status=1)
     assert "|orders_raw   |true" in shell("backlog")
+    assert "|orders_raw   |true" in shell("query", "check_streams")
+    assert "customers.json" in shell("uploads")
     shell("stream", "all")
     assert "true" not in shell("backlog")
     assert "Ada One" in shell("sql", "SELECT * FROM gold_customer_summary")

@@ -1,17 +1,20 @@
 """Run the warehouse's jobs from a shell or a scheduler. The exit status is 1 if the data fails a check."""
 
+import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import queries
 from tillhouse.functions.times import at
-from tillhouse.plans import bronze, feeds, gold, maintenance, quality
+from tillhouse.plans import bronze, erasure, feeds, gold, maintenance, quality
 from tillhouse.plans.archive import MonthlyArchive
 from tillhouse.plans.daily_run import Retry, run_daily
 from tillhouse.plans.records import ConversionError
@@ -68,6 +71,7 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
         options.run_time,
         strict=options.strict,
         as_written=options.as_written,
+        multiline=options.multiline,
         retry=Retry(options.retries, options.retry_pause),
     )
     _print_report(report)
@@ -75,7 +79,13 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Only load landed files into the raw tables, for streaming jobs to pick up."""
-    bronze.ingest(warehouse, options.landing, options.run_time)
+    bronze.ingest(warehouse, options.landing, options.run_time, options.multiline)
+
+
+def _uploads(warehouse: Warehouse, options: Namespace) -> None:
+    """Show what became of each upload, the latest run's first and among them the unreadable ones."""
+    outcomes = bronze.upload_outcomes(warehouse)
+    _deliver(outcomes.orderBy(F.desc("run_at"), F.desc("unreadable"), F.desc("skipped_lines"), "file_name"), options)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -141,6 +151,18 @@ def _correct_orders(warehouse: Warehouse, options: Namespace) -> None:
     maintenance.apply_corrections(warehouse, warehouse.orders_raw.read().where(F.col("loaded_at") > at(options.since)))
 
 
+def _backfill(warehouse: Warehouse, options: Namespace) -> None:
+    """Add columns to the fact table, and fill them from fields of the raw order documents."""
+    maintenance.backfill_order_fields(warehouse, dict(options.fields))
+
+
+def _erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Erase the personal data of lapsed customers, and list the old folders that must go to complete that."""
+    erasure.erase(warehouse, erasure.lapsed_customers(warehouse, options.cutoff))
+    for path in erasure.stale_copies(warehouse):
+        print(path)
+
+
 def _archive(warehouse: Warehouse, options: Namespace) -> None:
     """Write the facts to one verified folder per order month."""
     MonthlyArchive(warehouse.spark, options.folder).write(warehouse.fact_orders.read())
@@ -166,7 +188,34 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
 
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Run a named report, or a trial of a named job, on a warehouse or an extract. Neither is changed."""
-    _deliver(queries.by_name()[options.name](warehouse.spark, warehouse.root), options)
+    query = queries.by_name()[options.name]
+    kinds = {name: parameter.annotation for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+    try:
+        arguments = {name: _converted(text, kinds[name]) for name, text in options.set}
+    except KeyError as unknown:
+        raise SystemExit(f"{options.name} has no argument {unknown}; it takes {', '.join(kinds) or 'none'}") from None
+    except ValueError as complaint:
+        raise SystemExit(f"{options.name}: {complaint}") from None
+    _deliver(query(warehouse.spark, warehouse.root, **arguments), options)
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _converted(text: str, kind: type) -> object:
+    """An argument from the command line as the type that a query declares for it."""
+    container, inner = get_origin(kind), get_args(kind)
+    if container is UnionType:
+        return _converted(text, inner[0])
+    if container is Mapping:
+        return {name: _converted(value, inner[1]) for name, value in map(_assignment, text.split(","))}
+    if container:
+        return tuple(_converted(part, inner[0]) for part in text.split(","))
+    if kind is bool:
+        return bool(["false", "true"].index(text.lower()))
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
@@ -199,6 +248,7 @@ def _parser() -> ArgumentParser:
     for loader in (run, command("ingest", _ingest)):
         loader.add_argument("landing", help="folder that senders upload to")
         loader.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+        loader.add_argument("--multiline", action="store_true", help="let a document span any number of lines")
     run.add_argument("--strict", action="store_true", help="fail on an unconvertible value instead of storing null")
     run.add_argument("--as-written", action="store_true", help="give plain SQL's results, double counting included")
     run.add_argument("--retries", type=int, default=Retry.times)
@@ -222,6 +272,8 @@ def _parser() -> ArgumentParser:
     command("correct-orders", _correct_orders).add_argument(
         "--since", type=datetime.fromisoformat, default=datetime.min, help="use only documents loaded after this"
     )
+    command("backfill", _backfill).add_argument("fields", nargs="+", type=_assignment, metavar="COLUMN=FIELD")
+    command("erase", _erase).add_argument("cutoff", type=datetime.fromisoformat, help="spare those who ordered since")
     command("archive", _archive).add_argument("folder")
     command("export", _export).add_argument("folder")
     command("retired", _retired)
@@ -229,7 +281,15 @@ def _parser() -> ArgumentParser:
     sql, query = command("sql", _sql), command("query", _query)
     sql.add_argument("statement")
     query.add_argument("name", choices=queries.by_name(), metavar="name", help="one of: %(choices)s")
-    for reader in (sql, query):
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_assignment,
+        metavar="NAME=VALUE",
+        help="an argument of the query, such as cutoff=2026-01-01; a list is separated by commas",
+    )
+    for reader in (sql, query, command("uploads", _uploads)):
         reader.add_argument("--rows", type=int, default=20, help="how many rows to print")
         reader.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet instead")
     return parser

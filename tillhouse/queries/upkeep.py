@@ -1,18 +1,22 @@
-"""Rebuilds, repairs, corrections and the archive."""
+"""Rebuilds, repairs, corrections, erasure and the archive."""
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.plans import maintenance
+from tillhouse.plans import erasure, maintenance, records, silver
 from tillhouse.plans.archive import MonthlyArchive
-from tillhouse.queries.extract import read, trial_warehouse
+from tillhouse.queries.extract import BACKLOG_RUN, read, trial_warehouse
 from tillhouse.sources.scratch import scratch_folder
 
 LAST_GOOD_RUN = datetime(2025, 6, 1, 6)
+LAPSED_BEFORE = datetime(2024, 7, 1)
+NEW_ORDER_FIELDS = {"channel": "channel", "coupon_code": "coupon.code"}
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +65,31 @@ def fact_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact_orders.read()
 
 
+def fact_backfill_new_fields(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, str] = NEW_ORDER_FIELDS, run_time: datetime = BACKLOG_RUN
+) -> DataFrame:
+    """The fact table after the pending orders were merged, and new columns filled from the documents' `fields`."""
+    warehouse = trial_warehouse(spark, data_dir, "orders_raw", "fact_orders")
+    silver.load_orders(warehouse, run_time)
+    maintenance.backfill_order_fields(warehouse, fields)
+    return warehouse.fact_orders.read()
+
+
+def erase_lapsed_customers(spark: SparkSession, data_dir: str, cutoff: datetime = LAPSED_BEFORE) -> DataFrame:
+    """What the three tables with personal data hold after those who haven't ordered since the cutoff were erased."""
+    warehouse = trial_warehouse(spark, data_dir, *erasure.ERASED_TABLES, "orders_raw", "fact_orders")
+    lapsed = erasure.erase(warehouse, erasure.lapsed_customers(warehouse, cutoff)).withColumn("lapsed", F.lit(True))
+    tables = {name: warehouse.tables[name].read() for name in erasure.ERASED_TABLES}
+    tables["customers_raw"] = records.customer_records(tables["customers_raw"])
+    tagged = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        .join(lapsed, "customer_id", "left")
+        .fillna({"lapsed": False})
+        .select("table_name", "lapsed", "customer_id", "name", "email", "city", "start_date", "total_spent")
+    )
+
+
 def archive_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's folder holds after the facts were archived and verified."""
     archive = MonthlyArchive(spark, scratch_folder(spark))
