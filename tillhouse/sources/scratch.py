@@ -26,10 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+def _new_folder(spark: SparkSession, scope: list[Callable[[], object]]) -> tuple[str, Callable[[], object]]:
     folder = files.qualify(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
     remove = files.make_temporary_folder(spark, folder)
-    _removals.get([]).append(remove)
+    scope.append(remove)
     return folder, remove
 
 
@@ -40,7 +40,7 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the cluster's shared checkpoint folder, kept until the application ends."""
-    return _new_folder(spark)[0]
+    return _new_folder(spark, _removals.get([]))[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,14 +61,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 class Passes:
-    """The state of an iteration, of which only the latest pass takes up scratch space."""
+    """The state of an iteration, of which only the latest pass takes up scratch space.
+
+    That pass lasts as long as the `scratch_scope` in which the iteration began.
+    """
 
     def __init__(self) -> None:
+        self._scope = _removals.get([])
         self._remove_latest: Callable[[], object] = lambda: None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """`materialize` the next pass, and then remove the one before it."""
-        folder, remove = _new_folder(rows.sparkSession)
+        folder, remove = _new_folder(rows.sparkSession, self._scope)
         stored = _store(rows, folder)
         self._remove_latest()
         self._remove_latest = remove
