@@ -59,8 +59,7 @@ def test_each_source_comes_near_its_target_and_reruns_agree(spark):
     mixed = mixing.mix(docs, rates)
     targets = dict(rates.select("source", "target").collect())
     assert dict(mixed.groupBy("source").count().collect()) == pytest.approx(targets, rel=0.04)
-    drawn = mixing.with_copies(docs.repartition(7), rates).where("copies > 0").select("doc_id", "copies")
-    assert bag(mixed.groupBy("doc_id").count()) == bag(drawn)
+    assert bag(mixed) == bag(mixing.mix(docs.repartition(7), rates))
     assert not mixing.mix(docs, rates, seed=2).exceptAll(mixed).isEmpty()
 
 
@@ -71,5 +70,6 @@ def test_odd_rows_and_clashing_columns(spark):
     rates = recipes.source_rates(docs, mixing.word_count(F.col("text")))
     assert bag(rates.select("source", "source_size", "target")) == bag([("a", 4, 12), (None, 200_000, 199_992)])
     assert bag(mixing.mix(docs, rates).where("source = 'a'")) == bag(3 * [(*row, 7, 8, 9) for row in rows])
-    assert bag(mixing.with_copies(docs, rates.where("source = 'a'")).select("copies")) == bag(5 * [(3,)] + [(0,)])
+    assert mixing.mix(docs, rates.where("source = 'a'")).count() == 15
+    assert bag(mixing.with_rates(docs, rates.where("source = 'a'")).select("rate", "plan")) == {(3, 8): 5, (None, 8): 1}
     assert mixing.mix(docs.limit(0), recipes.source_rates(docs.limit(0), F.lit(1))).isEmpty()

@@ -66,7 +66,7 @@ def test_odd_rows_round_trip_through_whole_sequences(spark, byte_tokenizer):
         for offset, length, doc_id, piece in sequence["pieces"]
     ]
     assert bag(found) == bag((*piece[:2], piece[4]) for row in rows for piece in pieces_of(*row, 16))
-    assert recipes.packing_plan(docs.limit(0)).isEmpty()
+    assert packing.pack(recipes.training_pieces(docs.limit(0)), 2048).isEmpty()
 
 
 def test_an_id_with_a_third_of_the_pieces_is_spread_over_the_shards(spark):

@@ -54,8 +54,8 @@ def test_the_mix_repeats_and_thins(results):
 
 
 def test_every_copy_is_packed_and_a_whole_run_gives_the_same_pieces(spark, corpus, results):
-    expected = bag(piece[:4] for row in results[4] for piece in pieces_of(row["doc_id"], row["text"], 2048))
-    assert bag(row[:4] for row in results[5]) == expected
+    expected = bag(piece for row in results[4] for piece in pieces_of(row["doc_id"], row["text"], 2048))
+    assert bag((*row[:4], bytes(row["ids"])) for row in results[5]) == expected
     whole = corpus_pipeline.run(spark, corpus).collect()
     assert bag(row[:5] for row in whole) == bag(row[:5] for row in results[5])
     assert sorted(sequence_lengths(whole, 2048)) == sorted(sequence_lengths(results[5], 2048))

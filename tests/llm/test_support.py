@@ -15,8 +15,8 @@ from tillhouse.llm.support.components import component_roots, rewire
 from tillhouse.llm.support.tiles import pair_in_tiles, probe_in_tiles
 
 # Made-up fragments around which a tokenizer's word boundaries are delicate.
-FRAGMENTS = ["a", "Z", "word", "7", " ", "  ", "\n", "\r", "\t", ".", ",", "'s", "'", "é", "語", "\x85", "\xa0", "\u2003"]
-FRAGMENTS += ["\u3000", "\x1c", "\x00", "🙂", "<|endoftext|>", "\\", "@", "["]
+FRAGMENTS = ["a", "Z", "word", "7", " ", "  ", "\n", "\r", "\t", ".", ",", "'s", "'", "é", "語", "\x85", "\xa0"]
+FRAGMENTS += ["\u2003", "\u3000", "\x1c", "\x00", "🙂", "<|endoftext|>", "\\", "@", "["]
 
 
 @settings(max_examples=300, deadline=None)

@@ -14,6 +14,8 @@ from tillhouse.llm.support.columns import named, uniform, unused_name
 from tillhouse.operators.ordered import number_rows
 from tillhouse.sources.scratch import materialize
 
+_FIGURES = ("source_size", "target", "rate")
+
 
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space; 0 for null."""
@@ -56,35 +58,29 @@ def repetition_rates(sources: DataFrame, budget_share: float = 1.0, max_rate: fl
     return sources.withColumns({"target": target, "rate": F.least(rate, F.lit(float(max_rate)))})
 
 
-def with_copies(
-    docs: DataFrame, rates: DataFrame, seed: int = 1, id_column: str = "doc_id", source_column: str = "source"
-) -> DataFrame:
-    """Every row with its source's `source_size`, `target` and `rate`, and the number of its `copies` in the mix.
-
-    The draw depends only on the seed and the id, so reruns agree and rows with one id, or with none, draw alike. A
-    source without a rate gets no copies. Columns of the added names are replaced and the others kept.
-    """
+def with_rates(docs: DataFrame, rates: DataFrame, source_column: str = "source") -> DataFrame:
+    """Every row with its source's `source_size`, `target` and `rate`, which replace any columns of those names."""
     plan = unused_name(docs, "plan")
-    added = {name: F.col(plan)[name] for name in ("source_size", "target", "rate")}
-    added["copies"] = _copies(added["rate"], named(id_column), seed)
+    added = {name: F.col(plan)[name] for name in _FIGURES}
     return _with_plan(docs, rates, source_column, plan).withColumns(added).drop(plan)
 
 
 def mix(
     docs: DataFrame, rates: DataFrame, seed: int = 1, id_column: str = "doc_id", source_column: str = "source"
 ) -> DataFrame:
-    """The mixed corpus: each row, unchanged, as often as `with_copies` says. An empty input gives an empty mix."""
+    """The mixed corpus: each row, with all its columns unchanged, as often as its source's rate and its draw say.
+
+    The draw depends only on the seed and the id, so reruns agree, and rows with one id, or with none, draw alike. The
+    text plays no part, so null and empty ones are repeated like any other. A null source is a source, and one without
+    a rate is left out. An empty input gives an empty mix.
+    """
     plan, copy = unused_name(docs, "plan"), unused_name(docs, "copy")
-    copies = _copies(F.col(plan)["rate"], named(id_column), seed)
-    planned = _with_plan(docs, rates, source_column, plan)
-    return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies))).drop(plan, copy)
+    rate = F.col(plan)["rate"]
+    one_more = uniform(F.lit(seed), named(id_column), F.lit("mix")) < rate - F.floor(rate)
+    copies = F.array_repeat(F.lit(True), F.floor(rate).cast("int") + one_more.cast("int"))
+    return _with_plan(docs, rates, source_column, plan).withColumn(copy, F.explode(copies)).drop(plan, copy)
 
 
 def _with_plan(docs: DataFrame, rates: DataFrame, source_column: str, name: str) -> DataFrame:
-    plans = rates.select(F.struct("source", "source_size", "target", "rate").alias(name))
+    plans = rates.select(F.struct("source", *_FIGURES).alias(name))
     return docs.join(plans, named(source_column).eqNullSafe(F.col(name)["source"]), "left")
-
-
-def _copies(rate: Column, key: Column, seed: int) -> Column:
-    drawn = uniform(F.lit(seed), key, F.lit("mix")) < rate - F.floor(rate)
-    return F.coalesce(F.floor(rate).cast("int") + drawn.cast("int"), F.lit(0))

@@ -22,7 +22,8 @@ from tillhouse.llm.support.tokenizer import Tokenizer, portions
 from tillhouse.operators.partitioning import fan_out, hot_groups, spread
 from tillhouse.sources.scratch import materialize
 
-SHARD_PIECES = 20_000
+# With their ids, so many pieces of up to 2,048 tokens take at most 64 MB.
+SHARD_PIECES = 8_192
 
 _SECOND_TRIES = 300
 _SEQUENCES_PER_TRY = 24

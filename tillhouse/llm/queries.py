@@ -7,7 +7,7 @@ The folder holds, each followed by `.parquet`: `documents` (doc_id, text, source
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import chat_trees, mixing, quality, recipes
+from tillhouse.llm import chat_trees, mixing, packing, quality, recipes
 from tillhouse.llm.embedding_dedup import embedding_duplicates
 from tillhouse.llm.licences import scan_licences
 from tillhouse.llm.line_dedup import remove_repeated_chunks
@@ -60,9 +60,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, its source's words and target, and the words that the mix takes from it."""
     size = mixing.word_count(F.col("text")).alias("size")
     sized = materialize(spread(read(spark, data_dir, "documents")).select("doc_id", "source", size))
-    drawn = mixing.with_copies(sized, recipes.source_rates(sized, F.col("size")))
+    rates = recipes.source_rates(sized, F.col("size"))
+    # Adding each document once more gives a row even to those that the mix leaves out.
+    counted = mixing.mix(sized, rates).union(sized).groupBy(*sized.columns).agg((F.count("*") - 1).alias("copies"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return mixing.with_rates(counted, rates).select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -81,8 +83,9 @@ def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequence and the offset of each piece of each document."""
-    return recipes.packing_plan(read(spark, data_dir, "documents"), tokenizer_dir)
+    """The sequence and the offset of each piece of each document, with a checksum in place of its ids."""
+    pieces = recipes.training_pieces(read(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), recipes.SEQUENCE_TOKENS)
 
 
 def document_tokens(

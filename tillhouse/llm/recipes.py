@@ -51,8 +51,8 @@ def source_rates(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.repetition_rates(weighted, budget_share=1.0, max_rate=MAX_REPEATS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with a checksum of its ids."""
     vocabulary = tokenizer(docs.sparkSession, TRAINING_TOKENIZER, tokenizer_dir)
     pieces = packing.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")

@@ -1,6 +1,6 @@
 """Near-duplicate texts by SimHash: similar texts have fingerprints that differ in few bits."""
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ _SHINGLES_AT_ONCE = 2**16 - 1
 def _fingerprint_of(text: bytes, shingle_words: int) -> int:
     # On bytes, `lower` and `split` know only ASCII letters and ASCII white space.
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
     votes = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
@@ -71,7 +71,10 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, distance: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their class. Rows without an id stay."""
+    """The documents, with all their columns, that have the smallest id of their class.
+
+    Rows with one id are one document, and stay or go together. Rows without an id stay.
+    """
     classes = near_duplicate_classes(docs, shingle_words, distance, id_column, text_column).toDF("id", "bits", "root")
     copy = unused_name(docs, "copy")
     copies = classes.where("id != root").select(F.col("id").alias(copy))
