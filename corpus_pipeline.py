@@ -8,9 +8,9 @@ so a lost executor costs no more than part of one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import line_dedup, mixing, quality, recipes, simhash
+from tillhouse.llm import line_dedup, mixing, packing, quality, recipes, simhash
 from tillhouse.llm.support.columns import unused_name
-from tillhouse.sources.scratch import Passes
+from tillhouse.sources.scratch import Passes, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece its place in a training sequence."""
-    return recipes.packing_plan(docs)
+    """Tokenize every row, repeats included, and give each piece of `ids` its place in a training sequence."""
+    return packing.pack(recipes.training_pieces(docs), recipes.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -53,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to the folder's `documents`."""
+    """Apply the stages in turn to the folder's `documents`. A finished stage frees its input and its scratch data."""
     docs, passes = recipes.read(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = passes.advance(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = passes.advance(stage(spark, docs, sf_dir))
     return docs
