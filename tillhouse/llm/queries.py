@@ -61,8 +61,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     size = mixing.word_count(F.col("text")).alias("size")
     sized = materialize(spread(read(spark, data_dir, "documents")).select("doc_id", "source", size))
     rates = recipes.source_rates(sized, F.col("size"))
-    # Adding each document once more gives a row even to those that the mix leaves out.
-    counted = mixing.mix(sized, rates).union(sized).groupBy(*sized.columns).agg((F.count("*") - 1).alias("copies"))
+    # The input rows are counted too, so that a document that the mix leaves out still has a row.
+    both = mixing.mix(sized, rates).withColumn("emitted", F.lit(True)).union(sized.withColumn("emitted", F.lit(False)))
+    copies = (F.count_if("emitted") / F.count_if(~F.col("emitted"))).cast("long").alias("copies")
+    counted = both.groupBy(*sized.columns).agg(copies)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixing.with_rates(counted, rates).select("doc_id", "size", "source_size", "target", taken, "copies")
 
