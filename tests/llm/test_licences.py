@@ -39,6 +39,8 @@ def commented(sentences, marker):
 CASES = {
     commented([HOLDER, *BSD], " * "): (["BSD-3-Clause"], "permissive"),
     commented([HOLDER, *BSD[:3]], "// "): (["BSD-2-Clause"], "permissive"),
+    " ".join([HOLDER, "Copyright © The Examples.", "All rights reserved.", *BSD]): (["BSD-3-Clause"], "permissive"),
+    "  Apache License\n  Version 2.0, January 2004": (["Apache-2.0"], "permissive"),
     " ".join([BSD[0], BSD[2], BSD[1]]): ([], "unknown"),
     commented(MIT, "# "): (["MIT"], "permissive"),
     " ".join(MIT[::2]): (["MIT-0"], "permissive"),

@@ -99,7 +99,7 @@ _NAMES = {
 # The identifier of each known sentence, and the words by which it is recognised.
 SENTENCES = {
     **{f"grant:{licence}": f"{_GRANT} {name}" for licence, (_, name) in _NAMES.items()},
-    "copyright": r"copyright(?: c)? \d{4}",
+    "copyright": r"copyright (?:c|\d{4})",
     "rights-reserved": "all rights reserved",
     "later-version": r"(?:any later version|\d or later)",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -114,6 +114,8 @@ SENTENCES = {
     "zlib-origin": "the origin of this software must not be misrepresented",
     "zlib-altered": "altered source versions must be plainly marked as such and must not be misrepresented",
     "mpl-subject": "this source code form is subject to the terms of the mozilla public license 2",
+    "apache-title": "apache license 2 january 2004",
+    "lgpl-title": "gnu lesser general public license 3 29 june 2007",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "unencumbered": "this is free and unencumbered software released into the public domain",
     "public-domain": "(?:released into|dedicated to|placed in|work is in) the public domain",
@@ -134,6 +136,8 @@ RULES = (
     Rule("ISC", PERMISSIVE, ("isc-permission", "as-is", "no-liability?")),
     Rule("Zlib", PERMISSIVE, ("zlib-permission", "zlib-origin", "zlib-altered")),
     Rule("MPL-2.0", COPYLEFT, ("mpl-subject",)),
+    Rule("Apache-2.0", PERMISSIVE, ("apache-title",)),
+    Rule("LGPL-3.0", COPYLEFT, ("lgpl-title",)),
     Rule("Unlicense", PERMISSIVE, ("unencumbered", "public-domain")),
     *(
         Rule(f"{family}-{version}-or-later", COPYLEFT, (f"grant:{family}-{version}", "later-version"))

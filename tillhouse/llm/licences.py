@@ -24,6 +24,7 @@ UNKNOWN = "unknown"
 _SENTENCE_END = r"(?:[!?]|\.(?<!\b[vV]\.))\s|\n[ \t\r#*/;-]*\n"
 _NORMAL_FORM = (
     ("licenc", "licens"),
+    ("©", " c "),
     (r"[^\p{L}\p{N}.]+|(?<!\d)\.|\.(?!\d)", " "),
     (r"(?:\b|(?<=gpl))v(?:ersion)? *(?=\d)|\.0\b", " "),
     (" +", " "),
@@ -67,7 +68,7 @@ def _pattern(rule: Rule) -> str:
     def run(names: Sequence[str]) -> str:
         return "".join(f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}" for name in names)
 
-    return f"(?:{run(PREAMBLE)})?{run(rule.sentences)}"
+    return f"(?:{run(PREAMBLE)}){{0,20}}{run(rule.sentences)}"
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
