@@ -3,8 +3,10 @@
 import os
 import random
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +14,10 @@ import pyarrow.parquet as pq
 import sentencepiece
 import tokenizers
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tests.support import frame
+from tillhouse.llm.recipes import TRAINING_TOKENIZER
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,3 +67,50 @@ def library_encoder(name: str) -> Callable[[str], list[int]]:
         return sentencepiece.SentencePieceProcessor(model_file=path).encode
     tokenizer = tokenizers.Tokenizer.from_file(path)
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def chunks_of(text: str, window: int = 2, radius: int = 1) -> list[tuple[str, ...]]:
+    lines = text.split("\n")
+    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    rolling = []
+    for line in range(len(lines)):
+        value = 0
+        for age in range(min(window, line + 1)):
+            value ^= (hashes[line - age] << age | hashes[line - age] >> 64 - age) % 2**64
+        rolling.append(value ^ 2**63)
+    cuts = [
+        line
+        for line in range(radius + 1, len(lines) - radius)
+        if min(rolling[line - radius : line]) > rolling[line] <= min(rolling[line + 1 : line + radius + 1])
+    ]
+    return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
+
+
+def without_repeated_chunks(texts: dict[int, str], *chunking: int) -> dict[int, str]:
+    seen, results = set(), {}
+    for doc_id, text in sorted(texts.items()):
+        kept = []
+        for chunk in chunks_of(text, *chunking):
+            if chunk not in seen or sum(bool(line.strip(" \t\r")) for line in chunk) < 2:
+                kept += chunk
+            seen.add(chunk)
+        results[doc_id] = "\n".join(kept)
+    return results
+
+
+def pieces_of(doc_id: int | None, text: str | None, capacity: int) -> Iterable[tuple]:
+    ids = [*library_encoder(TRAINING_TOKENIZER)(text or ""), 0]
+    ends = range(len(ids), 0, -capacity)[::-1]
+    for piece, end in enumerate(ends):
+        start = max(0, end - capacity)
+        yield doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
+
+
+def sequence_lengths(rows: Iterable[Row], capacity: int) -> list[int]:
+    """How full each sequence is, once it is seen to have neither gaps nor overlaps."""
+    filled = defaultdict(int)
+    for row in sorted(rows, key=lambda row: row["offset"]):
+        assert row["offset"] == filled[row["sequence_id"]]
+        filled[row["sequence_id"]] += row["length"]
+    assert max(filled.values()) <= capacity
+    return list(filled.values())

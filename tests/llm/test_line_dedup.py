@@ -1,7 +1,4 @@
-from itertools import pairwise
-
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import plain
@@ -14,35 +11,6 @@ def lines_of(seed, count):
     return [plain.prose(1000 * seed + number, 6) for number in range(count)]
 
 
-def chunks_of(text, window=2, radius=1):
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolling = []
-    for line in range(len(lines)):
-        value = 0
-        for age in range(min(window, line + 1)):
-            value ^= (hashes[line - age] << age | hashes[line - age] >> 64 - age) % 2**64
-        rolling.append(value ^ 2**63)
-    cuts = [
-        line
-        for line in range(radius + 1, len(lines) - radius)
-        if min(rolling[line - radius : line]) > rolling[line] <= min(rolling[line + 1 : line + radius + 1])
-    ]
-    return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
-
-
-def brute_force(texts, *chunking):
-    seen, results = set(), {}
-    for doc_id, text in sorted(texts.items()):
-        kept = []
-        for chunk in chunks_of(text, *chunking):
-            if chunk not in seen or sum(bool(line.strip(" \t\r")) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        results[doc_id] = "\n".join(kept)
-    return results
-
-
 def cleaned(spark, texts, **options):
     return dict(remove_repeated_chunks(plain.documents(spark, texts), **options).select("doc_id", "text").collect())
 
@@ -50,7 +18,7 @@ def cleaned(spark, texts, **options):
 def test_the_sample_documents_match_brute_force(spark, corpus):
     texts = {row["doc_id"]: row["text"] for row in plain.table(corpus, "documents")}
     rows = queries.deduplicated_lines(spark, corpus).collect()
-    assert {row["doc_id"]: row["text"] for row in rows} == brute_force(texts) != texts
+    assert {row["doc_id"]: row["text"] for row in rows} == plain.without_repeated_chunks(texts) != texts
     for row in rows:
         assert len(row["text"].splitlines()) + row["removed_lines"] == len(texts[row["doc_id"]].splitlines())
 
@@ -61,7 +29,7 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark, chunking):
     own = [(lines_of(shift + 1, shift), lines_of(shift + 50, 3)) for shift in range(7)]
     texts = ["\n".join([*before, *passage, *after]) for before, after in own]
     found = cleaned(spark, texts, chunking=Chunking(*chunking))
-    assert found == brute_force(dict(enumerate(texts)), *chunking) and found[0] == texts[0]
+    assert found == plain.without_repeated_chunks(dict(enumerate(texts)), *chunking) and found[0] == texts[0]
     for number, (before, after) in list(enumerate(own))[1:]:
         left = found[number].split("\n")
         assert [line for line in left if line not in passage] == before + after
@@ -75,7 +43,7 @@ def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(spark, monkeypa
 
 def test_a_very_long_text_that_repeats_itself(spark):
     text = "\n".join(lines_of(1, 500) * 100)
-    assert cleaned(spark, [text]) == brute_force({0: text})
+    assert cleaned(spark, [text]) == plain.without_repeated_chunks({0: text})
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -1,6 +1,6 @@
 import math
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,24 +12,6 @@ from tests.support import bag, frame
 from tillhouse.llm import packing, queries, recipes
 
 
-def pieces_of(doc_id, text, capacity):
-    ids = [*plain.library_encoder(recipes.TRAINING_TOKENIZER)(text or ""), 0]
-    ends = range(len(ids), 0, -capacity)[::-1]
-    for piece, end in enumerate(ends):
-        start = max(0, end - capacity)
-        yield doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()
-
-
-def sequence_lengths(rows, capacity):
-    """How full each sequence is, once it is seen to have neither gaps nor overlaps."""
-    filled = defaultdict(int)
-    for row in sorted(rows, key=lambda row: row["offset"]):
-        assert row["offset"] == filled[row["sequence_id"]]
-        filled[row["sequence_id"]] += row["length"]
-    assert max(filled.values()) <= capacity
-    return list(filled.values())
-
-
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest(lengths):
     gaps = []
@@ -49,9 +31,9 @@ def test_the_sample_documents_are_packed_almost_without_waste(spark, corpus):
     packed = queries.packed_pieces(spark, corpus)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     rows, docs = packed.collect(), plain.table(corpus, "documents")
-    expected = [piece for doc in docs for piece in pieces_of(doc["doc_id"], doc["text"], 2048)]
+    expected = [piece for doc in docs for piece in plain.pieces_of(doc["doc_id"], doc["text"], 2048)]
     assert bag(row[:5] for row in rows) == bag((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
-    lengths = sequence_lengths(rows, 2048)
+    lengths = plain.sequence_lengths(rows, 2048)
     assert len(lengths) <= 1.01 * math.ceil(sum(lengths) / 2048)
 
 
@@ -65,14 +47,14 @@ def test_odd_rows_round_trip_through_whole_sequences(spark, byte_tokenizer):
         for sequence in packing.packed_sequences(packing.pack(pieces, 16)).collect()
         for offset, length, doc_id, piece in sequence["pieces"]
     ]
-    assert bag(found) == bag((*piece[:2], piece[4]) for row in rows for piece in pieces_of(*row, 16))
+    assert bag(found) == bag((*piece[:2], piece[4]) for row in rows for piece in plain.pieces_of(*row, 16))
     assert packing.pack(recipes.training_pieces(docs.limit(0)), 2048).isEmpty()
 
 
 def test_an_id_with_a_third_of_the_pieces_is_spread_over_the_shards(spark):
     pieces = spark.range(9000).selectExpr("IF(id % 3 = 0, -1, id) AS doc_id", "pmod(hash(id), 40) + 1 AS length")
     rows = packing.pack(pieces, 64, shard_pieces=1000).collect()
-    lengths = sequence_lengths(rows, 64)
+    lengths = plain.sequence_lengths(rows, 64)
     assert len(rows) == 9000 and len(lengths) <= 1.01 * sum(lengths) / 64
     assert max(Counter(row["sequence_id"] // 2 % 9 for row in rows).values()) < 1200
 

@@ -4,8 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.test_line_dedup import brute_force
-from tests.llm.test_packing import pieces_of, sequence_lengths
+from tests.llm.plain import pieces_of, sequence_lengths
 from tests.support import bag, frame
 from tillhouse.llm import recipes
 from tillhouse.sources.scratch import materialize
@@ -37,7 +36,7 @@ def test_bad_documents_go_and_good_ones_stay(results, corpus):
 
 
 def test_repeated_lines_go(results):
-    expected = {doc_id: text for doc_id, text in brute_force(texts_of(results[1])).items() if text}
+    expected = {doc_id: text for doc_id, text in plain.without_repeated_chunks(texts_of(results[1])).items() if text}
     assert texts_of(results[2]) == expected
     assert all(row["n_chars"] == len(row["text"]) for row in results[2])
 

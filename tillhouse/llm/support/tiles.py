@@ -44,6 +44,7 @@ def probe_in_tiles(
 
     left = dealt(probes, _own_part("probe_parts"), _every_part("stored_parts")).groupBy(*_TILE)
     right = dealt(stored, _every_part("probe_parts"), _own_part("stored_parts")).groupBy(*_TILE)
+    # Spark would pass the key as well to a `compare` that has a third parameter.
     return left.cogroup(right).applyInArrow(lambda some, others: compare(some, others), schema)
 
 
