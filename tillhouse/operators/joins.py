@@ -7,13 +7,14 @@ from statistics import median_low
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.partitioning import hot_groups
+from tillhouse.operators.partitioning import estimated_bytes, hot_groups
 from tillhouse.sources.scratch import materialize
 
 # So many ranges are still cheap to test, against a file's statistics and against each row.
 MAX_ID_RANGES = 32
 
 _CELLS_PER_DOUBLING = 32
+_FEW_IDS_BYTES = 1024 * 1024
 
 
 def lookup(
@@ -76,9 +77,11 @@ def within(id_column: str, ranges: Sequence[tuple[int, int]]) -> Column:
 def narrow(stored: DataFrame, batch: DataFrame, id_column: str, most_ranges: int = MAX_ID_RANGES) -> DataFrame:
     """The stored rows whose integer id is in a batch, at a cost that follows the batch rather than the history.
 
-    The scan reads only the ranges of ids that the batch touches. The ids are stored first, so Spark knows their size
-    and chooses by it between a broadcast and a shuffle behind its runtime Bloom filter.
+    The scan reads only the ranges of ids that the batch touches. Spark chooses by the size of the ids between a
+    broadcast and a shuffle behind its runtime Bloom filter, so those of a large batch are made distinct and stored.
     """
-    ids = materialize(complete(batch, [id_column]).select(id_column).distinct())
+    ids = complete(batch, [id_column]).select(id_column)
+    if estimated_bytes(ids) > _FEW_IDS_BYTES:
+        ids = materialize(ids.distinct())
     is_near = within(id_column, id_ranges(ids, most_ranges))
     return stored.where(is_near).join(ids.where(is_near), id_column, "left_semi").select(*stored.columns)
