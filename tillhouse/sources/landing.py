@@ -6,9 +6,10 @@ remembers paths only and would miss a name that was uploaded again.
 
 import posixpath
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -63,14 +64,20 @@ class LandingFolder:
         self.spark = spark
         self.path = files.qualify(spark, path).rstrip("/")
         self.multiline = multiline
+        self._listing: list[Upload] | None = None
+        self._listing_lock = threading.Lock()
 
     def uploads(self, feed: Feed) -> list[Upload]:
         """The feed's files. The folder is listed once for all feeds, and no file is opened."""
-        return [upload for upload in self._listing if re.fullmatch(feed.pattern, upload.path, re.DOTALL)]
+        with self._listing_lock:
+            if self._listing is None:
+                self._listing = self._list()
+            return [upload for upload in self._listing if re.fullmatch(feed.pattern, upload.path, re.DOTALL)]
 
     def forget_listing(self) -> None:
         """Look at the folder anew the next time."""
-        vars(self).pop("_listing", None)
+        with self._listing_lock:
+            self._listing = None
 
     def texts(self, uploads: Sequence[Upload]) -> DataFrame:
         """The `raw_data` of each would-be document in some files, beside the columns of an `Upload` and `unreadable`.
@@ -84,8 +91,7 @@ class LandingFolder:
             by_reader.setdefault(self._read_by_file if is_special else self._read_in_splits, []).append(upload)
         return reduce(DataFrame.unionByName, (read(some) for read, some in by_reader.items()))
 
-    @cached_property
-    def _listing(self) -> list[Upload]:
+    def _list(self) -> list[Upload]:
         file_system, root = locate(self.path)
         found = [info for info in file_system.get_file_info(FileSelector(root, recursive=True)) if info.is_file]
         # On a local disk Hadoop keeps a checksum beside each file that it has written.
