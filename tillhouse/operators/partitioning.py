@@ -14,6 +14,7 @@ _MAX_HOT_GROUPS = 2_000
 
 # From this much per core on, Spark cuts a scan into enough tasks for all.
 _AMPLE_BYTES_PER_CORE = 4 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 256 * 1024
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
@@ -39,8 +40,11 @@ def spread(rows: DataFrame) -> DataFrame:
     A Parquet row group is read by one task, however many cores stand idle. A large input keeps all cores busy as
     it is, and isn't shuffled.
     """
-    ample = _AMPLE_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or estimated_bytes(rows) >= ample else rows.hint("rebalance")
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < _AMPLE_BYTES_PER_CORE * cores else rows
 
 
 def pinned(value: Column | str) -> Column:
