@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, settings
 from tillhouse.operators import ordered
 from tillhouse.operators.joins import lookup, narrow, split_lookup
+from tillhouse.operators.merge import unseen_rows
 from tillhouse.operators.partitioning import HOT_GROUP_SETTING, spread
 from tillhouse.plans import gold, records
-from tillhouse.queries import analytics, refining
+from tillhouse.queries import analytics, loading, refining
 from tillhouse.queries.extract import read
 
 
@@ -39,9 +41,9 @@ def test_scans_read_only_what_they_need(spark, data_dir):
 
 
 def test_narrowing_skips_files_and_never_shuffles_the_stored_rows(spark, data_dir):
-    batch = spark.range(5, 9).toDF("order_id")
+    batch = spark.range(5, 9, 3).toDF("order_id")
     plan = plan_of(narrow(read(spark, data_dir, "fact_orders"), batch, "order_id"), "formatted")
-    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in plan
+    assert "Or(And(GreaterThanOrEqual(order_id,5),LessThanOrEqual(order_id,5)),And(GreaterThanOrEqual(" in plan
     assert not any("item_name" in columns for columns in re.findall(r"Exchange\nInput .*", plan))
 
 
@@ -49,10 +51,30 @@ def test_the_best_of_a_city_are_picked_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(analytics.top_customers_per_city(spark, data_dir)))
 
 
-def test_only_input_from_few_files_is_shared_out(spark, tmp_path):
-    for count in (1, 20):
-        spark.range(0, 100, 1, count).write.parquet(str(tmp_path / f"in {count}"))
-        assert ("Exchange" in plan_of(spread(spark.read.parquet(str(tmp_path / f"in {count}"))))) == (count == 1)
+def test_only_middling_input_is_shared_out(spark):
+    assert ["Exchange" in plan_of(spread(spark.range(count))) for count in (9, 10**6, 10**9)] == [False, True, False]
+
+
+def test_a_merge_plans_no_more_exchanges_than_a_plain_join(spark, data_dir):
+    facts = read(spark, data_dir, "fact_orders")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(unseen_rows(facts, facts, ["order_id", "item_name"])).count("Exchange") == 2
+
+
+def test_order_totals_scan_the_facts_once(spark, data_dir):
+    plan = plan_of(analytics.order_totals(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
+def test_the_history_listing_isnt_sorted_a_second_time(spark, data_dir):
+    assert "Exchange rangepartitioning" not in plan_of(analytics.customer_history(spark, data_dir))
+
+
+def test_schema_drift_runs_no_python_over_ordinary_documents(spark, data_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to: (plans.append(plan_of(self._df)), write(self, to)))
+    plans.append(plan_of(loading.feed_schema_drift(spark, data_dir)))
+    assert len(plans) > 2 and not re.search("Python|Arrow", "".join(plans))
 
 
 @pytest.fixture
@@ -74,6 +96,10 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(skewed):
     assert largest_share(joined.where("value != count")) < 0.2
 
 
+def test_a_hot_key_is_split_in_a_merge(skewed):
+    assert largest_share(unseen_rows(skewed.where("key % 20 = 0"), skewed, ["key"]).where("value != rand()")) < 0.2
+
+
 def test_the_rows_of_a_hot_key_are_joined_where_they_lie(spark, skewed):
     sizes = skewed.groupBy("key").count()
     with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
