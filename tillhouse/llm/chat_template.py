@@ -11,7 +11,7 @@ import re
 
 TURN_END = "</turn>\n"
 
-_CONTROL = r"\\|(?<=#)#|(?<=<)/(?=turn>)|(?<=<)\|"
+_CONTROL = r"[\\#/|](?:(?<=\\)|(?<=##)|(?<=</)(?=turn>)|(?<=<\|))"
 _IN_TEXT = re.compile(_CONTROL)
 _IN_ROLE = re.compile(f"{_CONTROL}|:")
 _ESCAPED = re.compile(r"\\(.)")

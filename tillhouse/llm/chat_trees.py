@@ -4,8 +4,9 @@ A node is a turn, and a conversation is the path from the root to its last turn.
 depth-first. Position ids count along the path, and a token attends to its node's ancestors and to what precedes it
 in its node, so the model sees each conversation exactly as if it stood alone.
 
-Sorting conversations by their turns puts them in depth-first order, so a task builds one tree after another while
-they stream by. A first turn that very many share, such as a system prompt, is cut into ranges for many tasks.
+Sorting conversations by the digests of their turns puts them in depth-first order, without moving any text. Those
+with one first turn are a family. A large family, as under a common system prompt, is cut into ranges of neighbours.
+The texts are then shuffled by range, and a task builds one tree after another while they stream by.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,7 +15,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +23,9 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.chat_template import parse, render, unescape
 from tillhouse.llm.support.columns import named
 from tillhouse.llm.support.tokenizer import Tokenizer
-from tillhouse.operators.partitioning import hot_groups
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import number_rows
+from tillhouse.sources.scratch import materialize
 
 _TREES = """
     tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -31,8 +34,7 @@ _TREES = """
 """
 _READ_BACK = "conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
 
-# A tree is closed at so many conversations, which matters if they are identical and add no tokens.
-_MAX_CONVERSATIONS = 256
+_CONVERSATIONS_PER_GROUP = 256
 _TOKENS_PER_BATCH = 2**19
 
 
@@ -48,7 +50,7 @@ class _Tree:
 
     def __init__(self) -> None:
         self.size = 0
-        self.conversations: list[dict] = []
+        self._conversations: list[dict] = []
         self._turns: list[_Turn] = []
         self._nodes: list[dict] = []
         self._positions: list[np.ndarray] = []
@@ -73,16 +75,16 @@ class _Tree:
             self.size = end
         for node in self._path:
             self._nodes[node]["weight"] += 1
-        self.conversations.append({"conv_id": conv_id, "last_node": self._path[-1]})
+        self._conversations.append({"conv_id": conv_id, "last_node": self._path[-1]})
 
     def row(self) -> dict:
         return {
-            "tree_id": min(member["conv_id"] for member in self.conversations),
+            "tree_id": min(member["conv_id"] for member in self._conversations),
             "token_ids": np.concatenate([turn.ids for turn in self._turns]).astype(np.int32),
             "position_ids": np.concatenate(self._positions),
             "loss_mask": np.concatenate([turn.loss_mask for turn in self._turns]),
             "nodes": self._nodes,
-            "conversations": self.conversations,
+            "conversations": self._conversations,
         }
 
 
@@ -114,23 +116,36 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema, sized_by: str) -> Itera
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
-def _depth_first(turns: DataFrame) -> DataFrame:
-    """One row per conversation, sorted so that those with the same initial turns are neighbours."""
+def _in_turn_order(value: Column) -> Column:
     order = (F.col("turn").isNull().alias("unnumbered"), "turn")
-    said = F.sort_array(F.collect_list(F.struct(*order, F.struct("role", "text").alias("said"))))["said"]
-    conversations = (
-        turns.groupBy("conv_id")
-        .agg(said.alias("turns"))
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
-        .withColumn("root", F.col("path")[0])
+    return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
+
+
+def _relatives(turns: DataFrame) -> DataFrame:
+    """The depth-first `place` of each conversation whose first turn another one has too.
+
+    A tree stays within one `group`, and all of a `bundle` goes to one task. A small family is one of each.
+    """
+    paths = turns.groupBy("conv_id").agg(_in_turn_order(F.xxhash64("role", "text")).alias("path"))
+    placed = number_rows(paths, ["path", "conv_id"], "place").select("conv_id", "place", F.col("path")[0].alias("root"))
+    families = placed.groupBy("root").agg(F.min("place").alias("eldest"), F.count("*").alias("members"))
+    group = F.col("place") - (F.col("place") - F.col("eldest")) % _CONVERSATIONS_PER_GROUP
+    bundle = F.when(F.col("members") > _CONVERSATIONS_PER_GROUP, F.col("place")).otherwise(F.col("eldest"))
+    related = lookup(placed, families.where("members > 1"), ["root"], "inner")
+    return related.select("conv_id", "place", group.alias("group"), bundle.alias("bundle"))
+
+
+def _depth_first(turns: DataFrame) -> DataFrame:
+    """One row per conversation, those of a group in a row. If relatives are few, Spark shuffles the texts only once."""
+    return (
+        turns.join(materialize(_relatives(turns)), "conv_id", "left")
+        .withColumn("alone", F.when(F.col("group").isNull(), F.col("conv_id")))
+        .repartitionByRange("bundle", "alone")
+        .groupBy("bundle", "alone", "group", "place", "conv_id")
+        .agg(_in_turn_order(F.struct("role", "text")).alias("turns"))
+        .sortWithinPartitions("place")
+        .select("group", "conv_id", "turns")
     )
-    roots = turns.groupBy("conv_id").agg(F.min_by(F.xxhash64("role", "text"), F.struct(*order)).alias("root"))
-    is_hot = hot_groups(roots, ["root"], limit=_MAX_CONVERSATIONS)
-    if is_hot is None:
-        dealt = conversations.repartition("root")
-    else:
-        dealt = conversations.repartitionByRange("root", F.when(is_hot, F.struct("path", "conv_id")))
-    return dealt.sortWithinPartitions("root", "path", "conv_id").select("conv_id", "turns")
 
 
 def prefix_trees(
@@ -146,8 +161,9 @@ def prefix_trees(
     its `nodes` has its own interval of tokens, those of its `ancestors`, and as `weight` the number of conversations
     that pass through it. `conversations` names the last node of each, and `tree_id` is their smallest id.
 
-    A tree that would outgrow `max_tokens` is closed, and the next starts with the shared turns again. A conversation is
-    never cut, so a longer one is a tree of its own; like a document, it must fit in a task's memory.
+    A tree that would outgrow `max_tokens` or 256 conversations is closed, and the next starts with the shared turns
+    again. A conversation is never cut, so a longer one is a tree of its own; like a document, it must fit in a task's
+    memory. Only a family of over 256 conversations is also cut where a task's range ends.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and a repeated
     row is a repeated turn. Rows without a conversation are left out, other columns are ignored, and an empty input
@@ -159,18 +175,19 @@ def prefix_trees(
     schema = to_arrow_schema(StructType.fromDDL(_TREES))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tree = _Tree()
+        tree, tree_group = _Tree(), None
         for batch in batches:
-            for member, listed in zip(batch["conv_id"].to_pylist(), batch["turns"]):
+            for group, member, listed in zip(batch["group"].to_pylist(), batch["conv_id"].to_pylist(), batch["turns"]):
                 said = list(zip(*(field.to_pylist() for field in listed.values.flatten())))
                 encoded = _encoded(said, tokenizer, trained_roles)
                 shared = tree.shared_turns(encoded)
                 added = sum(len(new.ids) for new in encoded[shared:])
-                is_full = added and tree.size + added > max_tokens or len(tree.conversations) == _MAX_CONVERSATIONS
-                if tree.size and (is_full or not shared):
+                is_full = added and tree.size + added > max_tokens
+                if tree.size and (is_full or not shared or group != tree_group):
                     yield tree.row()
                     tree = _Tree()
                 tree.add(member, encoded)
+                tree_group = group
         if tree.size:
             yield tree.row()
 
