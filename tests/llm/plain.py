@@ -6,7 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import cache
-from itertools import pairwise
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -69,32 +69,36 @@ def library_encoder(name: str) -> Callable[[str], list[int]]:
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def chunks_of(text: str, window: int = 2, radius: int = 1) -> list[tuple[str, ...]]:
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolling = []
-    for line in range(len(lines)):
-        value = 0
-        for age in range(min(window, line + 1)):
-            value ^= (hashes[line - age] << age | hashes[line - age] >> 64 - age) % 2**64
-        rolling.append(value ^ 2**63)
-    cuts = [
-        line
-        for line in range(radius + 1, len(lines) - radius)
-        if min(rolling[line - radius : line]) > rolling[line] <= min(rolling[line + 1 : line + radius + 1])
-    ]
-    return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
+def chunks_of(lines: list[str], window: int = 2, spacing: int = 256, least_chars: int = 64) -> list[tuple[int, int]]:
+    filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
+    before = [0, *accumulate(len(lines[number]) + 1 for number in filled)]
+    cuts = {0, len(filled)}
+    for start in range(len(filled) - window + 1):
+        rolling = 0
+        for place in range(window):
+            value = xxhash.xxh64_intdigest(lines[filled[start + place]].encode(), 42)
+            rolling ^= (value << place | value >> 64 - place) % 2**64
+        if ((rolling ^ 2**63) - 2**63) % spacing < before[start + window] - before[start]:
+            cuts |= {start, start + window}
+    chunks = []
+    for start in sorted(cuts):
+        ends = (end for end in range(start + 2, len(before)) if end in cuts)
+        if end := next((end for end in ends if before[end] - before[start] >= least_chars), None):
+            chunks.append((start, end))
+    if len(filled) > 1:
+        chunks.append((chunks[-1][0] if chunks else 0, len(filled)))
+    return sorted({(filled[start], filled[end - 1] + 1) for start, end in chunks})
 
 
 def without_repeated_chunks(texts: dict[int, str], *chunking: int) -> dict[int, str]:
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
-        kept = []
-        for chunk in chunks_of(text, *chunking):
-            if chunk not in seen or sum(bool(line.strip(" \t\r")) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        results[doc_id] = "\n".join(kept)
+        lines, lost = text.split("\n"), set()
+        for start, end in chunks_of(lines, *chunking):
+            if tuple(lines[start:end]) in seen:
+                lost.update(range(start, end))
+            seen.add(tuple(lines[start:end]))
+        results[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in lost)
     return results
 
 

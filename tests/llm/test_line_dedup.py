@@ -23,7 +23,7 @@ def test_the_sample_documents_match_brute_force(spark, corpus):
         assert len(row["text"].splitlines()) + row["removed_lines"] == len(texts[row["doc_id"]].splitlines())
 
 
-@pytest.mark.parametrize("chunking", [(2, 1), (3, 2), (1, 1)])
+@pytest.mark.parametrize("chunking", [(2, 256), (3, 500), (1, 128)])
 def test_a_passage_is_found_however_far_it_is_shifted(spark, chunking):
     passage = lines_of(0, 60)
     own = [(lines_of(shift + 1, shift), lines_of(shift + 50, 3)) for shift in range(7)]
@@ -36,6 +36,24 @@ def test_a_passage_is_found_however_far_it_is_shifted(spark, chunking):
         assert len(left) - len(before + after) <= 16
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\n\n"])
+def test_a_passage_of_a_few_paragraphs_goes_whole_and_alone(spark, line_end):
+    texts, expected = [], []
+    for count in range(2, 7):
+        passage = [plain.prose(100 * count + number, 30) for number in range(count)]
+        for shift in range(4):
+            before, after = lines_of(len(texts) + 1, shift), lines_of(len(texts) + 50, 3 - shift)
+            texts.append(line_end.join([*before, *passage, *after]))
+            expected.append([*before, *([] if shift else passage), *after])
+    found = cleaned(spark, texts)
+    assert [[line for line in found[number].split("\n") if line] for number in range(len(texts))] == expected
+
+
+def test_a_few_short_lines_may_repeat_but_nothing_stays_of_a_copy(spark):
+    first, other = (f"{plain.prose(seed, 60)}\n{plain.prose(seed + 9, 60)}\nYes.\nNo." for seed in (1, 2))
+    assert cleaned(spark, [first, other, first]) == {0: first, 1: other, 2: ""}
+
+
 def test_equal_digests_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "chunk_digest", F.size)
     assert cleaned(spark, ["a\nb", "a\nB", "a\r\nb", "a\nb"]) == {0: "a\nb", 1: "a\nB", 2: "a\r\nb", 3: ""}

@@ -1,7 +1,11 @@
 """Remove repeated runs of lines, such as boilerplate, by content-defined chunking. No Python runs on the executors.
 
-A rolling hash moves over the hashes of a text's lines, and the text is cut wherever it has a local minimum. A cut
-depends only on the few lines around it, so a passage is cut alike wherever it stands and whatever precedes it.
+A rolling hash moves over the hashes of a text's lines, and puts a boundary on both sides of each window in which it
+is low. A boundary depends only on that window, so a passage is cut alike wherever it stands and whatever surrounds it.
+What counts as low rises with the window's characters, so a menu is cut every few entries and prose at every paragraph.
+
+A chunk runs from a boundary to the first one that makes it large enough. Chunks may thus overlap, which keeps the
+least size from shifting all later chunks, and lets a passage go together with its first and last lines.
 
 Chunks are first compared by digest, without their text. Only those whose digest repeats are fetched and compared
 byte for byte with the first chunk of that digest, so a collision never removes anything.
@@ -18,6 +22,7 @@ from tillhouse.llm.support.columns import let, named, unused_name
 from tillhouse.sources.scratch import materialize
 
 _SPANS = "array<struct<first_line: int, n_lines: int>>"
+_LEAST_LINES = 2
 
 
 def _lines(text: Column) -> Column:
@@ -28,52 +33,87 @@ def _within(lines: Column, span: Column) -> Column:
     return F.slice(lines, span["first_line"] + 1, span["n_lines"])
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("first_line"), (end - start).alias("n_lines"))
+
+
+def _end(span: Column) -> Column:
+    return span["first_line"] + span["n_lines"]
+
+
 @dataclass(frozen=True)
 class Chunking:
-    """Where texts are cut. Chunks have at least `radius + 1` lines, and `2 * radius + 1` on average."""
+    """Where texts are cut. Blank lines play no part, and a line's characters include its line feed."""
 
     # The lines that the rolling hash covers.
     window: int = 2
-    # On either side of a cut, so many values of the rolling hash are larger.
-    radius: int = 1
+    # A window of so many characters always makes boundaries, and a shorter one with a chance in proportion.
+    spacing: int = 256
+    # Runs of fewer characters repeat by chance, so they are a chunk only if they are the whole text.
+    least_chars: int = 64
+
+    def spans(self, hashes: Column, sizes: Column) -> Column:
+        """The chunks, as `first_line` from 0 and `n_lines`, that cover lines with these hashes and characters."""
 
-    def spans(self, line_hashes: Column) -> Column:
-        """The chunks of a text, as `first_line` from 0 and `n_lines`."""
+        def from_each(cuts: Column) -> Column:
+            def chunk(start: Column, number: Column) -> Column:
+                def first_cut_after(needed: Column) -> Column:
+                    return F.get(F.filter(F.slice(cuts, number + 2, needed), lambda cut: cut >= start + needed), 0)
 
-        def between(cuts: Column) -> Column:
-            return F.transform(
-                F.slice(cuts, 2, F.size(cuts)),
-                lambda end, number: F.struct(cuts[number].alias("first_line"), (end - cuts[number]).alias("n_lines")),
-            )
+                return _span(start, let(self._lines_needed(sizes, start), first_cut_after))
 
-        return let(let(self._rolling(line_hashes), self._cuts), between)
+            return F.filter(F.transform(cuts, chunk), lambda span: span["n_lines"].isNotNull())
 
-    def _rolling(self, hashes: Column) -> Column:
-        """A cyclic polynomial hash: the XOR of the window's line hashes, each rotated by its age."""
+        def with_tail(chunks: Column) -> Column:
+            last_start = F.coalesce(F.array_max(chunks["first_line"]), F.lit(0))
+            tail = _span(last_start, F.size(sizes))
+            return F.array_append(F.array_remove(chunks, tail), tail)
 
-        def rotated(line: Column, age: int) -> Column:
-            value = F.coalesce(F.get(hashes, line - age), F.lit(0))
-            return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
+        return let(let(let(self._low_windows(hashes, sizes), self._cuts), from_each), with_tail)
 
-        def ending_at(newest: Column, line: Column) -> Column:
-            return reduce(lambda total, age: total.bitwiseXOR(rotated(line, age)), range(1, self.window), newest)
+    def _low_windows(self, hashes: Column, sizes: Column) -> Column:
+        """Whether the hash is low in the window that starts at each line; null where the text ends before it does.
 
-        return F.transform(hashes, ending_at)
+        It is a cyclic polynomial hash: the XOR of the window's line hashes, each rotated by its place.
+        """
 
-    def _cuts(self, rolling: Column) -> Column:
+        def rotated(line: Column, place: int) -> Column:
+            value = F.get(hashes, line + place)
+            return F.shiftleft(value, place).bitwiseOR(F.shiftrightunsigned(value, 64 - place))
+
+        def is_low(first: Column, line: Column) -> Column:
+            rolling = reduce(lambda total, place: total.bitwiseXOR(rotated(line, place)), range(1, self.window), first)
+            chars = reduce(operator.add, (F.get(sizes, line + place) for place in range(self.window)))
+            return F.pmod(rolling, self.spacing) < chars
+
+        return F.transform(hashes, is_low)
+
+    def _cuts(self, is_low: Column) -> Column:
         """The lines before which the text is cut, with its start and its end."""
-        end = F.size(rolling)
+        end = F.size(is_low)
+        return F.filter(
+            F.sequence(F.lit(0), end),
+            lambda line: (line == 0) | (line == end) | F.get(is_low, line) | F.get(is_low, line - self.window),
+        )
+
+    def _lines_needed(self, sizes: Column, start: Column) -> Column:
+        """How many lines from `start` on are enough for a chunk; null if the rest of the text isn't."""
 
-        def is_cut(line: Column) -> Column:
-            here = F.get(rolling, line)
-            lowest = [
-                (here < F.get(rolling, line - step)) & (here <= F.get(rolling, line + step))
-                for step in range(1, self.radius + 1)
-            ]
-            inside = (line > self.radius) & (line < end - self.radius)
-            return (line == 0) | (line == end) | reduce(operator.and_, lowest, inside)
+        def run(lines: Column, chars: Column) -> Column:
+            return F.struct(lines.alias("lines"), chars.alias("chars"))
 
-        return F.filter(F.sequence(F.lit(0), end), is_cut)
+        def is_enough(taken: Column) -> Column:
+            return (taken["lines"] >= _LEAST_LINES) & (taken["chars"] >= self.least_chars)
+
+        def take(taken: Column, size: Column) -> Column:
+            return F.when(is_enough(taken), taken).otherwise(run(taken["lines"] + 1, taken["chars"] + size))
+
+        def among(lines: int) -> Column:
+            ahead, nothing = F.slice(sizes, start + 1, lines), run(F.lit(0), F.lit(0))
+            return F.aggregate(ahead, nothing, take, lambda taken: F.when(is_enough(taken), taken["lines"]))
+
+        # The fewest lines mostly do. No line has under two characters, which bounds the search otherwise.
+        return F.coalesce(among(_LEAST_LINES), among(_LEAST_LINES + self.least_chars // 2))
 
 
 def chunk_digest(line_hashes: Column) -> Column:
@@ -82,21 +122,27 @@ def chunk_digest(line_hashes: Column) -> Column:
 
 
 def _digested_chunks(text: Column, chunking: Chunking) -> Column:
-    """The `span` and `digest` of each chunk that has two or more lines with something on them."""
+    """The `span` and `digest` of each chunk, blank lines inside it included; null if too few lines aren't blank."""
 
-    def chunks(lines: Column, hashes: Column) -> Column:
-        def is_multiline(span: Column) -> Column:
-            return F.size(F.filter(_within(lines, span), lambda line: F.btrim(line, F.lit(" \t\r")) != "")) > 1
+    def chunks(hashes: Column, filled: Column) -> Column:
+        def digested(span: Column) -> Column:
+            whole = _span(filled[span["first_line"]]["number"], filled[_end(span) - 1]["number"] + 1)
+            return F.struct(whole.alias("span"), chunk_digest(_within(hashes, whole)).alias("digest"))
 
-        return F.transform(
-            F.filter(chunking.spans(hashes), is_multiline),
-            lambda span: F.struct(span.alias("span"), chunk_digest(_within(hashes, span)).alias("digest")),
-        )
+        filled_hashes = F.transform(filled, lambda line: hashes[line["number"]])
+        spans = let(filled_hashes, lambda some: let(filled["chars"], lambda sizes: chunking.spans(some, sizes)))
+        return F.when(F.size(filled) >= _LEAST_LINES, F.transform(spans, digested))
 
-    def hashed(lines: Column) -> Column:
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: chunks(lines, hashes))
+    def measured(line: Column, number: Column) -> Column:
+        size = F.struct(number.alias("number"), (F.length(line) + 1).alias("chars"))
+        return F.when(line.rlike(r"[^ \t\r]"), size)
 
-    return let(_lines(text), hashed)
+    def of_lines(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, measured), lambda line: line.isNotNull())
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        return let(hashes, lambda hashed: let(filled, lambda found: chunks(hashed, found)))
+
+    return let(_lines(text), of_lines)
 
 
 def _chunk_texts(text: Column, spans: Column) -> Column:
@@ -108,11 +154,22 @@ def _chunk_texts(text: Column, spans: Column) -> Column:
     return let(_lines(text), cut_out)
 
 
+def _passages(chunks: Column) -> Column:
+    """Ordered chunks, joined wherever they touch or overlap. A later chunk never ends before an earlier one."""
+
+    def is_gap_before(number: Column) -> Column:
+        return F.coalesce(F.get(chunks, number)["first_line"] > _end(F.get(chunks, number - 1)), F.lit(True))
+
+    opening = F.filter(chunks, lambda _, number: is_gap_before(number))
+    closing = F.filter(chunks, lambda _, number: is_gap_before(number + 1))
+    return F.zip_with(opening, closing, lambda first, last: _span(first["first_line"], _end(last)))
+
+
 def _without(text: Column, spans: Column) -> Column:
     """A text less some ordered spans of its lines."""
 
     def rest(lines: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda span: span["first_line"] + span["n_lines"]))
+        starts = F.concat(F.array(F.lit(0)), F.transform(spans, _end))
         ends = F.concat(spans["first_line"], F.array(F.size(lines)))
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
 
@@ -126,7 +183,7 @@ def remove_repeated_chunks(
     text_column: str = "text",
     spans_column: str = "removed",
 ) -> DataFrame:
-    """Every row, its text less the chunks that occur earlier in the corpus, and their spans in `spans_column`.
+    """Every row, its text less the chunks that occur earlier in the corpus, and the runs lost in `spans_column`.
 
     Earlier means in a document with a smaller id, null being the smallest, or further up in the same one. Lines end
     at a line feed. A chunk needs two lines that aren't blank, so a lone repeated line stays. Null and empty texts pass
@@ -158,7 +215,7 @@ def remove_repeated_chunks(
         fetched(~F.col("is_first"))
         .join(fetched(F.col("is_first")).select("chunk"), "chunk", "left_semi")
         .groupBy(key)
-        .agg(F.sort_array(F.collect_set("span")).alias(spans))
+        .agg(let(F.sort_array(F.collect_set("span")), _passages).alias(spans))
     )
     changes = {
         text_column: F.when(F.col(spans).isNull(), text).otherwise(_without(text, F.col(spans))),

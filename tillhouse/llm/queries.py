@@ -30,7 +30,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that the corpus has had before, and how much it lost."""
     cleaned = remove_repeated_chunks(read(spark, data_dir, "documents").select("doc_id", "text"))
     lines = F.aggregate("removed.n_lines", F.lit(0).cast("long"), lambda total, more: total + more)
-    return cleaned.select("doc_id", "text", F.size("removed").alias("removed_chunks"), lines.alias("removed_lines"))
+    return cleaned.select("doc_id", "text", F.size("removed").alias("removed_passages"), lines.alias("removed_lines"))
 
 
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
