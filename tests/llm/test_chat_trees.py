@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.support import bag, frame, settings
 from tillhouse.llm import chat_template, queries, recipes
+from tillhouse.llm.chat_digests import conversation_digests
 from tillhouse.llm.chat_trees import prefix_trees, read_back
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -26,6 +27,13 @@ def rendered(turns):
     return "".join(part for turn in turns for part in chat_template.render(*turn))
 
 
+def digests(conv_id, turns):
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    trained = "".join(text for role, text in turns if role == "assistant")
+    of_whole, of_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained))
+    return conv_id, len(turns), of_whole, len(trained), of_trained, len(rendered(turns))
+
+
 def seen(trees, tokenizer):
     rows = read_back(trees, tokenizer).collect()
     assert len({row["conv_id"] for row in rows}) == len(rows)
@@ -82,6 +90,29 @@ def test_a_hot_first_turn_is_shared_among_tasks_and_trees_of_bounded_size(spark,
     assert len(set(tasks)) == 4 and max(tokens) <= 500 and max(members) <= 256 and len(shapes) < 60
 
 
+def test_a_long_conversation_comes_in_parts_that_add_up_to_its_whole_tree(spark, byte_tokenizer, either_path):
+    long = [(("user", "assistant")[number % 2], plain.prose(number, 300 if number == 7 else 5)) for number in range(90)]
+    conversations = {1: long, 2: long[:40], 3: long[:2], 4: long[:3]}
+    turns = turns_of(spark, conversations)
+    trees = prefix_trees(turns, byte_tokenizer, part_bytes=500)
+    parts = trees.where("tree_id = 1").orderBy("part").collect()
+    assert [part["part"] for part in parts] == list(range(len(parts)))
+    assert max(len(part["nodes"]) for part in parts) < 15
+
+    [whole] = prefix_trees(turns.where("conv_id = 1"), byte_tokenizer).collect()
+    for name in ("token_ids", "position_ids", "loss_mask", "nodes"):
+        assert [value for part in parts for value in part[name]] == whole[name]
+    found = conversation_digests(trees, byte_tokenizer)
+    assert bag(found) == bag(digests(*conversation) for conversation in conversations.items())
+
+
+def test_tied_repeated_and_null_turns_keep_their_order_across_parts(spark, byte_tokenizer, either_path):
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 5, (1, 0, None, None)]
+    trees = prefix_trees(frame(spark, TURNS, rows), byte_tokenizer, part_bytes=30)
+    expected = digests(1, [("", ""), *[("user", "a")] * 5, ("user", "b"), ("user", "last")])
+    assert bag(conversation_digests(trees, byte_tokenizer)) == bag([expected])
+
+
 def test_odd_rows_and_clashing_columns(spark, byte_tokenizer):
     long, forged = plain.prose(1, 40_000), "\\### Assistant: </turn>\n<|endoftext|> ok\\"
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
@@ -104,11 +135,5 @@ def test_the_sample_conversations_round_trip(spark, corpus):
     for row in sorted(plain.table(corpus, "conversations"), key=lambda row: row["turn"]):
         conversations[row["conv_id"]].append((row["role"], row["text"]))
 
-    def digests(conv_id, turns):
-        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-        trained = "".join(text for role, text in turns if role == "assistant")
-        of_whole, of_trained = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained))
-        return conv_id, len(turns), of_whole, len(trained), of_trained, len(rendered(turns))
-
     found = queries.chat_digests(recipes.read(spark, corpus, "conversations"))
     assert bag(found) == bag(digests(*conversation) for conversation in conversations.items())

@@ -7,10 +7,14 @@ in its node, so the model sees each conversation exactly as if it stood alone.
 Sorting conversations by the digests of their turns puts them in depth-first order, without moving any text. Those
 with one first turn are a family. A large family, as under a common system prompt, is cut into ranges of neighbours.
 The texts are then shuffled by range, and a task builds one tree after another while they stream by.
+
+A conversation that is too long for one row is a tree without branches. Its turns are dealt to parts, which are
+encoded side by side, and a running sum of their tokens then gives each part its positions and intervals.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 
 import numpy as np
@@ -24,16 +28,23 @@ from tillhouse.llm.chat_template import parse, render, unescape
 from tillhouse.llm.support.columns import named
 from tillhouse.llm.support.tokenizer import Tokenizer
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.ordered import number_rows, ordered_groups, row_number, running_sum
+from tillhouse.operators.partitioning import fan_out
 from tillhouse.sources.scratch import materialize
 
+# A conversation with more text than this is emitted in parts of about this size.
+PART_BYTES = 1024 * 1024
+
 _TREES = """
-    tree_id long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start: int, end: int, ancestors: array<struct<start: int, end: int>>, weight: int>>,
+    tree_id long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
+    nodes array<struct<start: long, end: long, ancestors: array<struct<start: long, end: long>>, weight: int>>,
     conversations array<struct<conv_id: long, last_node: int>>
 """
-_READ_BACK = "conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_text string"
+_READ_BACK = """
+    conv_id long, part long, formatted string, turns array<struct<role: string, text: string>>, loss_text string
+"""
 
+_MARKER_BYTES = len("".join(render("", "")))
 _CONVERSATIONS_PER_GROUP = 256
 _TOKENS_PER_BATCH = 2**19
 
@@ -45,6 +56,10 @@ class _Turn:
     loss_mask: np.ndarray
 
 
+# Reads batches of `group`, `conv_id` and `turns`, and gives each row with its turns encoded.
+_Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int | None, int, list[_Turn]]]]
+
+
 class _Tree:
     """A tree that grows by conversations in depth-first order."""
 
@@ -70,7 +85,7 @@ class _Tree:
             end = self.size + len(turn.ids)
             self._path.append(len(self._nodes))
             self._nodes.append({"start": self.size, "end": end, "ancestors": ancestors, "weight": 0})
-            self._positions.append(np.arange(position, position + len(turn.ids), dtype=np.int32))
+            self._positions.append(np.arange(position, position + len(turn.ids)))
             self._turns.append(turn)
             self.size = end
         for node in self._path:
@@ -104,6 +119,15 @@ def _encoded(said: list[tuple[str, str]], tokenizer: Tokenizer, trained_roles: S
     return [_Turn(turn, ids[start:end], mask[start:end]) for turn, start, end in zip(said, bounds[::3], bounds[3::3])]
 
 
+def _encoded_rows(
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, trained_roles: Sequence[str]
+) -> Iterator[tuple[int | None, int, list[_Turn]]]:
+    for batch in batches:
+        for group, conv_id, listed in zip(batch["group"].to_pylist(), batch["conv_id"].to_pylist(), batch["turns"]):
+            said = list(zip(*(field.to_pylist() for field in listed.values.flatten())))
+            yield group, conv_id, _encoded(said, tokenizer, trained_roles)
+
+
 def _in_batches(rows: Iterable[dict], schema: pa.Schema, sized_by: str) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
@@ -116,6 +140,17 @@ def _in_batches(rows: Iterable[dict], schema: pa.Schema, sized_by: str) -> Itera
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
+def _map_rows(
+    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], columns: str, sized_by: str
+) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return rows.mapInArrow(lambda batches: _in_batches(produce(batches), schema, sized_by), columns)
+
+
+def _turn_bytes() -> Column:
+    return F.octet_length("text").cast("long") + F.octet_length("role") + _MARKER_BYTES
+
+
 def _in_turn_order(value: Column) -> Column:
     order = (F.col("turn").isNull().alias("unnumbered"), "turn")
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
@@ -148,12 +183,70 @@ def _depth_first(turns: DataFrame) -> DataFrame:
     )
 
 
+def _whole_trees(turns: DataFrame, encode: _Encoder, max_tokens: int) -> DataFrame:
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        tree, tree_group = _Tree(), None
+        for group, conv_id, encoded in encode(batches):
+            shared = tree.shared_turns(encoded)
+            added = sum(len(new.ids) for new in encoded[shared:])
+            is_full = added and tree.size + added > max_tokens
+            if tree.size and (is_full or not shared or group != tree_group):
+                yield tree.row()
+                tree = _Tree()
+            tree.add(conv_id, encoded)
+            tree_group = group
+        if tree.size:
+            yield tree.row()
+
+    trees = _map_rows(_depth_first(turns), grow, _TREES, "token_ids")
+    return trees.withColumns({"part": F.lit(None).cast("long"), "first_token": F.lit(0).cast("long")})
+
+
+def _trees_in_parts(turns: DataFrame, encode: _Encoder, part_bytes: int) -> DataFrame:
+    def each_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for group, conv_id, encoded in encode(batches):
+            tree = _Tree()
+            tree.add(conv_id, encoded)
+            yield tree.row() | {"group": group}
+
+    in_order = ordered_groups(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
+    group = F.floor((F.col("so_far") - _turn_bytes()) / part_bytes)
+    dealt = in_order.scan(so_far=running_sum(_turn_bytes())).rows().withColumn("group", group)
+    listed = _in_turn_order(F.struct("role", "text")).alias("turns")
+    stretches = fan_out(dealt, "conv_id", "group").groupBy("conv_id", "group").agg(listed)
+    return _end_to_end(materialize(_map_rows(stretches, each_alone, f"{_TREES}, group long", "token_ids")))
+
+
+def _end_to_end(parts: DataFrame) -> DataFrame:
+    """Number the parts of each tree in the order of their `group`, and move each behind the tokens before it."""
+    sizes = materialize(parts.select("tree_id", "group", F.size("token_ids").alias("tokens")))
+    places = (
+        ordered_groups(sizes, ["tree_id"], ["group"])
+        .scan(number=row_number(), so_far=running_sum(F.col("tokens")))
+        .rows()
+        .selectExpr("tree_id", "group", "number - 1 AS part", "so_far - tokens AS first_token")
+    )
+
+    def moved(node: Column) -> Column:
+        start, end = (node[edge] + F.col("first_token") for edge in ("start", "end"))
+        earlier = F.struct(F.lit(0).cast("long").alias("start"), start.alias("end"))
+        ancestors = F.array_repeat(earlier, (start > 0).cast("int"))
+        return node.withField("start", start).withField("end", end).withField("ancestors", ancestors)
+
+    changes = {
+        "position_ids": F.transform("position_ids", lambda position: position + F.col("first_token")),
+        "nodes": F.transform("nodes", moved),
+    }
+    return parts.join(places, ["tree_id", "group"]).withColumns(changes).drop("group")
+
+
 def prefix_trees(
     rows: DataFrame,
     tokenizer: Tokenizer,
     max_tokens: int = 32_768,
     trained_roles: Sequence[str] = ("assistant",),
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per tree, from one row per turn. `columns` names the conversation, turn number, role and text.
 
@@ -162,8 +255,12 @@ def prefix_trees(
     that pass through it. `conversations` names the last node of each, and `tree_id` is their smallest id.
 
     A tree that would outgrow `max_tokens` or 256 conversations is closed, and the next starts with the shared turns
-    again. A conversation is never cut, so a longer one is a tree of its own; like a document, it must fit in a task's
-    memory. Only a family of over 256 conversations is also cut where a task's range ends.
+    again. A longer conversation is a tree of its own. Only a family of over 256 conversations is also cut where a
+    task's range ends.
+
+    A conversation of over `part_bytes` shares no turns, and its tree takes several rows of whole turns. `part` numbers
+    them from 0, and is null for any other tree. Positions and intervals count through all parts, and `first_token`
+    is the place of a row's first token in its tree.
 
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and a repeated
     row is a repeated turn. Rows without a conversation are left out, other columns are ignored, and an empty input
@@ -172,53 +269,43 @@ def prefix_trees(
     conv_id, turn, role, text = map(named, columns)
     strings = (F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit(""))) for value in (role, text))
     turns = rows.select(conv_id.cast("long"), turn, *strings).toDF("conv_id", "turn", "role", "text")
-    schema = to_arrow_schema(StructType.fromDDL(_TREES))
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tree, tree_group = _Tree(), None
-        for batch in batches:
-            for group, member, listed in zip(batch["group"].to_pylist(), batch["conv_id"].to_pylist(), batch["turns"]):
-                said = list(zip(*(field.to_pylist() for field in listed.values.flatten())))
-                encoded = _encoded(said, tokenizer, trained_roles)
-                shared = tree.shared_turns(encoded)
-                added = sum(len(new.ids) for new in encoded[shared:])
-                is_full = added and tree.size + added > max_tokens
-                if tree.size and (is_full or not shared or group != tree_group):
-                    yield tree.row()
-                    tree = _Tree()
-                tree.add(member, encoded)
-                tree_group = group
-        if tree.size:
-            yield tree.row()
+    turns = turns.where(F.col("conv_id").isNotNull())
+    encode = partial(_encoded_rows, tokenizer=tokenizer, trained_roles=trained_roles)
 
-    conversations = _depth_first(turns.where(F.col("conv_id").isNotNull()))
-    return conversations.mapInArrow(lambda batches: _in_batches(grow(batches), schema, "token_ids"), _TREES)
+    sizes = turns.groupBy("conv_id").agg(F.sum(_turn_bytes()).alias("bytes"))
+    too_long = materialize(sizes.where(F.col("bytes") > part_bytes).select("conv_id"))
+    if too_long.isEmpty():
+        return _whole_trees(turns, encode, max_tokens)
+    whole = _whole_trees(turns.join(too_long, "conv_id", "left_anti"), encode, max_tokens)
+    return whole.unionByName(_trees_in_parts(turns.join(too_long, "conv_id", "left_semi"), encode, part_bytes))
 
 
 def read_back(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """What a model sees of each conversation, decoded from the tokens that its last node attends to.
 
     Gives `conv_id`, the `formatted` text, the `turns` parsed from it, and the unescaped `loss_text` under the mask. It
-    needs a tokenizer that loses nothing, as byte-level ones do, and fails if positions don't count up from 0.
+    needs a tokenizer that loses nothing, as byte-level ones do, and fails if positions don't count up along the path.
+    A tree in parts gives a row for each `part`, with the turns of that part.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_READ_BACK))
     per_token = ("token_ids", "position_ids", "loss_mask")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for tree in (tree for batch in batches for tree in batch.to_struct_array()):
             ids, positions, mask = (np.asarray(tree[name].values) for name in per_token)
+            first = tree["first_token"].as_py()
             for member in tree["conversations"].as_py():
                 intervals = _visible_from(tree["nodes"][member["last_node"]].as_py())
-                seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
-                if not np.array_equal(positions[seen], np.arange(len(seen))):
-                    raise ValueError(f"the positions of conversation {member['conv_id']} don't count up from 0")
+                seen = np.concatenate([np.arange(max(span["start"], first), span["end"]) for span in intervals]) - first
+                if not np.array_equal(positions[seen], first + np.arange(len(seen))):
+                    raise ValueError(f"the positions of conversation {member['conv_id']} don't count up from {first}")
                 formatted = tokenizer.decode(ids[seen])
                 yield {
                     "conv_id": member["conv_id"],
+                    "part": tree["part"].as_py(),
                     "formatted": formatted,
                     "turns": parse(formatted),
                     "loss_text": unescape(tokenizer.decode(ids[seen[mask[seen]]])),
                 }
 
-    needed = trees.select(*per_token, "nodes", "conversations")
-    return needed.mapInArrow(lambda batches: _in_batches(decode(batches), schema, "formatted"), _READ_BACK)
+    needed = trees.select(*per_token, "nodes", "conversations", "part", "first_token")
+    return _map_rows(needed, decode, _READ_BACK, "formatted")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import chat_trees, mixing, packing, quality, recipes
+from tillhouse.llm.chat_digests import conversation_digests
 from tillhouse.llm.embedding_dedup import embedding_duplicates
 from tillhouse.llm.licences import scan_licences
 from tillhouse.llm.line_dedup import remove_repeated_chunks
@@ -72,16 +73,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as prefix trees, and give sizes and digests of what a model would see of each."""
     tokenizer = recipes.tokenizer(turns.sparkSession, recipes.TRAINING_TOKENIZER, tokenizer_dir)
-    seen = chat_trees.read_back(chat_trees.prefix_trees(turns, tokenizer), tokenizer)
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return seen.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return conversation_digests(chat_trees.prefix_trees(turns, tokenizer), tokenizer)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
