@@ -108,7 +108,7 @@ def test_a_long_conversation_comes_in_parts_that_add_up_to_its_whole_tree(spark,
 
 def test_tied_repeated_and_null_turns_keep_their_order_across_parts(spark, byte_tokenizer, either_path):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 5, (1, 0, None, None)]
-    trees = prefix_trees(frame(spark, TURNS, rows), byte_tokenizer, part_bytes=30)
+    trees = prefix_trees(frame(spark, TURNS, rows), byte_tokenizer, part_bytes=30, decoded=True)
     expected = digests(1, [("", ""), *[("user", "a")] * 5, ("user", "b"), ("user", "last")])
     assert bag(conversation_digests(trees, byte_tokenizer)) == bag([expected])
 

@@ -14,7 +14,6 @@ encoded side by side, and a running sum of their tokens then gives each part its
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import takewhile
 
 import numpy as np
@@ -40,13 +39,16 @@ _TREES = """
     nodes array<struct<start: long, end: long, ancestors: array<struct<start: long, end: long>>, weight: int>>,
     conversations array<struct<conv_id: long, last_node: int>>
 """
-_READ_BACK = """
-    conv_id long, part long, formatted string, turns array<struct<role: string, text: string>>, loss_text string
+_SEEN = """
+    seen array<struct<
+        conv_id: long, formatted: string, turns: array<struct<role: string, text: string>>, loss_text: string
+    >>
 """
 
+_PER_TOKEN = ("token_ids", "position_ids", "loss_mask")
 _MARKER_BYTES = len("".join(render("", "")))
 _CONVERSATIONS_PER_GROUP = 256
-_TOKENS_PER_BATCH = 2**19
+_BULK_PER_BATCH = 2**19
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,6 @@ class _Turn:
     loss_mask: np.ndarray
 
 
-# Reads batches of `group`, `conv_id` and `turns`, and gives each row with its turns encoded.
-_Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int | None, int, list[_Turn]]]]
-
-
 class _Tree:
     """A tree that grows by conversations in depth-first order."""
 
@@ -111,40 +109,76 @@ def _visible_from(node: dict) -> list[dict]:
     return [*intervals, {"start": node["start"], "end": node["end"]}]
 
 
-def _encoded(said: list[tuple[str, str]], tokenizer: Tokenizer, trained_roles: Sequence[str]) -> list[_Turn]:
-    """Markers and texts are encoded apart, so that no token lies across an edge of the loss mask."""
-    ids, bounds = tokenizer.encode(pa.array([part.encode() for turn in said for part in render(*turn)], pa.binary()))
-    trained = [flag for role, _ in said for flag in (False, role in trained_roles, False)]
-    mask = np.repeat(trained, np.diff(bounds))
-    return [_Turn(turn, ids[start:end], mask[start:end]) for turn, start, end in zip(said, bounds[::3], bounds[3::3])]
+def _seen(tree: dict, tokenizer: Tokenizer, first_token: int = 0) -> Iterator[dict]:
+    """Each conversation of a tree's row, decoded from the tokens there that its last node attends to."""
+    for member in tree["conversations"]:
+        intervals = _visible_from(tree["nodes"][member["last_node"]])
+        places = np.concatenate([np.arange(max(span["start"], first_token), span["end"]) for span in intervals])
+        ids, positions, mask = (tree[name][places - first_token] for name in _PER_TOKEN)
+        if not np.array_equal(positions, first_token + np.arange(len(places))):
+            raise ValueError(f"the positions of conversation {member['conv_id']} don't count up from {first_token}")
+        formatted = tokenizer.decode(ids)
+        yield {
+            "conv_id": member["conv_id"],
+            "formatted": formatted,
+            "turns": parse(formatted),
+            "loss_text": unescape(tokenizer.decode(ids[mask])),
+        }
+
+
+@dataclass(frozen=True)
+class _Formatter:
+    """What a task needs to turn conversations into rows of trees."""
+
+    tokenizer: Tokenizer
+    trained_roles: Sequence[str]
+    decoded: bool
 
+    @property
+    def columns(self) -> str:
+        return f"{_TREES}, {_SEEN}" if self.decoded else _TREES
 
-def _encoded_rows(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, trained_roles: Sequence[str]
-) -> Iterator[tuple[int | None, int, list[_Turn]]]:
-    for batch in batches:
-        for group, conv_id, listed in zip(batch["group"].to_pylist(), batch["conv_id"].to_pylist(), batch["turns"]):
-            said = list(zip(*(field.to_pylist() for field in listed.values.flatten())))
-            yield group, conv_id, _encoded(said, tokenizer, trained_roles)
+    def conversations(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, list[_Turn]]]:
+        """The `group`, the `conv_id` and the encoded `turns` of each row."""
+        for batch in batches:
+            for group, conv_id, listed in zip(batch["group"].to_pylist(), batch["conv_id"].to_pylist(), batch["turns"]):
+                said = list(zip(*(field.to_pylist() for field in listed.values.flatten())))
+                yield group, conv_id, self._encoded(said)
 
+    def row(self, tree: _Tree) -> dict:
+        row = tree.row()
+        return row | {"seen": list(_seen(row, self.tokenizer))} if self.decoded else row
 
-def _in_batches(rows: Iterable[dict], schema: pa.Schema, sized_by: str) -> Iterator[pa.RecordBatch]:
+    def _encoded(self, said: list[tuple[str, str]]) -> list[_Turn]:
+        """Markers and texts are encoded apart, so that no token lies across an edge of the loss mask."""
+        rendered = pa.array([part.encode() for turn in said for part in render(*turn)], pa.binary())
+        ids, bounds = self.tokenizer.encode(rendered)
+        trained = [flag for role, _ in said for flag in (False, role in self.trained_roles, False)]
+        mask = np.repeat(trained, np.diff(bounds))
+        edges = zip(said, bounds[::3], bounds[3::3])
+        return [_Turn(turn, ids[start:end], mask[start:end]) for turn, start, end in edges]
+
+
+def _bulk(row: dict) -> int:
+    """A row's tokens and decoded characters."""
+    return len(row.get("token_ids", ())) + sum(len(member["formatted"]) for member in row.get("seen", ()))
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
         waiting.append(row)
-        size += len(row[sized_by])
-        if size >= _TOKENS_PER_BATCH:
+        size += _bulk(row)
+        if size >= _BULK_PER_BATCH:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
     if waiting:
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
-def _map_rows(
-    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], columns: str, sized_by: str
-) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-    return rows.mapInArrow(lambda batches: _in_batches(produce(batches), schema, sized_by), columns)
+def _map_rows(rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], ddl: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return rows.mapInArrow(lambda batches: _in_batches(produce(batches), schema), ddl)
 
 
 def _turn_bytes() -> Column:
@@ -183,38 +217,38 @@ def _depth_first(turns: DataFrame) -> DataFrame:
     )
 
 
-def _whole_trees(turns: DataFrame, encode: _Encoder, max_tokens: int) -> DataFrame:
+def _whole_trees(turns: DataFrame, formatter: _Formatter, max_tokens: int) -> DataFrame:
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         tree, tree_group = _Tree(), None
-        for group, conv_id, encoded in encode(batches):
+        for group, conv_id, encoded in formatter.conversations(batches):
             shared = tree.shared_turns(encoded)
             added = sum(len(new.ids) for new in encoded[shared:])
             is_full = added and tree.size + added > max_tokens
             if tree.size and (is_full or not shared or group != tree_group):
-                yield tree.row()
+                yield formatter.row(tree)
                 tree = _Tree()
             tree.add(conv_id, encoded)
             tree_group = group
         if tree.size:
-            yield tree.row()
+            yield formatter.row(tree)
 
-    trees = _map_rows(_depth_first(turns), grow, _TREES, "token_ids")
+    trees = _map_rows(_depth_first(turns), grow, formatter.columns)
     return trees.withColumns({"part": F.lit(None).cast("long"), "first_token": F.lit(0).cast("long")})
 
 
-def _trees_in_parts(turns: DataFrame, encode: _Encoder, part_bytes: int) -> DataFrame:
+def _trees_in_parts(turns: DataFrame, formatter: _Formatter, part_bytes: int) -> DataFrame:
     def each_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for group, conv_id, encoded in encode(batches):
+        for group, conv_id, encoded in formatter.conversations(batches):
             tree = _Tree()
             tree.add(conv_id, encoded)
-            yield tree.row() | {"group": group}
+            yield formatter.row(tree) | {"group": group}
 
     in_order = ordered_groups(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     group = F.floor((F.col("so_far") - _turn_bytes()) / part_bytes)
     dealt = in_order.scan(so_far=running_sum(_turn_bytes())).rows().withColumn("group", group)
     listed = _in_turn_order(F.struct("role", "text")).alias("turns")
     stretches = fan_out(dealt, "conv_id", "group").groupBy("conv_id", "group").agg(listed)
-    return _end_to_end(materialize(_map_rows(stretches, each_alone, f"{_TREES}, group long", "token_ids")))
+    return _end_to_end(materialize(_map_rows(stretches, each_alone, f"{formatter.columns}, group long")))
 
 
 def _end_to_end(parts: DataFrame) -> DataFrame:
@@ -247,6 +281,7 @@ def prefix_trees(
     trained_roles: Sequence[str] = ("assistant",),
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
     part_bytes: int = PART_BYTES,
+    decoded: bool = False,
 ) -> DataFrame:
     """One row per tree, from one row per turn. `columns` names the conversation, turn number, role and text.
 
@@ -262,6 +297,9 @@ def prefix_trees(
     them from 0, and is null for any other tree. Positions and intervals count through all parts, and `first_token`
     is the place of a row's first token in its tree.
 
+    If `decoded`, each finished row is read back from its tokens at once, into the column `seen`. That spares a
+    `read_back` in the same job a second Python worker, with a tokenizer of its own, on every core.
+
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and a repeated
     row is a repeated turn. Rows without a conversation are left out, other columns are ignored, and an empty input
     gives no trees.
@@ -270,14 +308,14 @@ def prefix_trees(
     strings = (F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit(""))) for value in (role, text))
     turns = rows.select(conv_id.cast("long"), turn, *strings).toDF("conv_id", "turn", "role", "text")
     turns = turns.where(F.col("conv_id").isNotNull())
-    encode = partial(_encoded_rows, tokenizer=tokenizer, trained_roles=trained_roles)
+    formatter = _Formatter(tokenizer, trained_roles, decoded)
 
     sizes = turns.groupBy("conv_id").agg(F.sum(_turn_bytes()).alias("bytes"))
     too_long = materialize(sizes.where(F.col("bytes") > part_bytes).select("conv_id"))
     if too_long.isEmpty():
-        return _whole_trees(turns, encode, max_tokens)
-    whole = _whole_trees(turns.join(too_long, "conv_id", "left_anti"), encode, max_tokens)
-    return whole.unionByName(_trees_in_parts(turns.join(too_long, "conv_id", "left_semi"), encode, part_bytes))
+        return _whole_trees(turns, formatter, max_tokens)
+    whole = _whole_trees(turns.join(too_long, "conv_id", "left_anti"), formatter, max_tokens)
+    return whole.unionByName(_trees_in_parts(turns.join(too_long, "conv_id", "left_semi"), formatter, part_bytes))
 
 
 def read_back(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -287,25 +325,13 @@ def read_back(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     needs a tokenizer that loses nothing, as byte-level ones do, and fails if positions don't count up along the path.
     A tree in parts gives a row for each `part`, with the turns of that part.
     """
-    per_token = ("token_ids", "position_ids", "loss_mask")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for tree in (tree for batch in batches for tree in batch.to_struct_array()):
-            ids, positions, mask = (np.asarray(tree[name].values) for name in per_token)
-            first = tree["first_token"].as_py()
-            for member in tree["conversations"].as_py():
-                intervals = _visible_from(tree["nodes"][member["last_node"]].as_py())
-                seen = np.concatenate([np.arange(max(span["start"], first), span["end"]) for span in intervals]) - first
-                if not np.array_equal(positions[seen], first + np.arange(len(seen))):
-                    raise ValueError(f"the positions of conversation {member['conv_id']} don't count up from {first}")
-                formatted = tokenizer.decode(ids[seen])
-                yield {
-                    "conv_id": member["conv_id"],
-                    "part": tree["part"].as_py(),
-                    "formatted": formatted,
-                    "turns": parse(formatted),
-                    "loss_text": unescape(tokenizer.decode(ids[seen[mask[seen]]])),
-                }
-
-    needed = trees.select(*per_token, "nodes", "conversations", "part", "first_token")
-    return _map_rows(needed, decode, _READ_BACK, "formatted")
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            tree = {name: np.asarray(row[name].values) if name in _PER_TOKEN else row[name].as_py() for name in row}
+            yield {"part": tree["part"], "seen": list(_seen(tree, tokenizer, tree["first_token"]))}
+
+    if "seen" not in trees.columns:
+        needed = trees.select(*_PER_TOKEN, "nodes", "conversations", "part", "first_token")
+        trees = _map_rows(needed, decode, f"part long, {_SEEN}")
+    return trees.select(F.inline("seen"), "part")

@@ -73,7 +73,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as prefix trees, and give sizes and digests of what a model would see of each."""
     tokenizer = recipes.tokenizer(turns.sparkSession, recipes.TRAINING_TOKENIZER, tokenizer_dir)
-    return conversation_digests(chat_trees.prefix_trees(turns, tokenizer), tokenizer)
+    return conversation_digests(chat_trees.prefix_trees(turns, tokenizer, decoded=True), tokenizer)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
