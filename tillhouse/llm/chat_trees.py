@@ -14,7 +14,7 @@ encoded side by side, and a running sum of their tokens then gives each part its
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.chat_template import parse, render, unescape
+from tillhouse.llm.support.arrays import runs_within
 from tillhouse.llm.support.columns import named
 from tillhouse.llm.support.tokenizer import Tokenizer
 from tillhouse.operators.joins import lookup
@@ -139,11 +140,15 @@ class _Formatter:
         return f"{_TREES}, {_SEEN}" if self.decoded else _TREES
 
     def conversations(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, list[_Turn]]]:
-        """The `group`, the `conv_id` and the encoded `turns` of each row."""
+        """The `group`, the `conv_id` and the `turns` of each row, encoded as many at once as their `bytes` allow."""
         for batch in batches:
-            for group, conv_id, listed in zip(batch["group"].to_pylist(), batch["conv_id"].to_pylist(), batch["turns"]):
-                said = list(zip(*(field.to_pylist() for field in listed.values.flatten())))
-                yield group, conv_id, self._encoded(said)
+            for run in runs_within(batch["bytes"].to_numpy(), _BULK_PER_BATCH):
+                some = batch[run]
+                said = list(zip(*(field.to_pylist() for field in some["turns"].flatten().flatten())))
+                encoded = iter(self._encoded(said))
+                columns = some["group"], some["conv_id"], some["turns"].value_lengths()
+                for group, conv_id, count in zip(*(column.to_pylist() for column in columns)):
+                    yield group, conv_id, list(islice(encoded, count))
 
     def row(self, tree: _Tree) -> dict:
         row = tree.row()
@@ -190,6 +195,10 @@ def _in_turn_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
 
 
+def _gathered() -> tuple[Column, Column]:
+    return _in_turn_order(F.struct("role", "text")).alias("turns"), F.sum(_turn_bytes()).alias("bytes")
+
+
 def _relatives(turns: DataFrame) -> DataFrame:
     """The depth-first `place` of each conversation whose first turn another one has too.
 
@@ -211,9 +220,9 @@ def _depth_first(turns: DataFrame) -> DataFrame:
         .withColumn("alone", F.when(F.col("group").isNull(), F.col("conv_id")))
         .repartitionByRange("bundle", "alone")
         .groupBy("bundle", "alone", "group", "place", "conv_id")
-        .agg(_in_turn_order(F.struct("role", "text")).alias("turns"))
+        .agg(*_gathered())
         .sortWithinPartitions("place")
-        .select("group", "conv_id", "turns")
+        .select("group", "conv_id", "turns", "bytes")
     )
 
 
@@ -246,8 +255,7 @@ def _trees_in_parts(turns: DataFrame, formatter: _Formatter, part_bytes: int) ->
     in_order = ordered_groups(turns, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     group = F.floor((F.col("so_far") - _turn_bytes()) / part_bytes)
     dealt = in_order.scan(so_far=running_sum(_turn_bytes())).rows().withColumn("group", group)
-    listed = _in_turn_order(F.struct("role", "text")).alias("turns")
-    stretches = fan_out(dealt, "conv_id", "group").groupBy("conv_id", "group").agg(listed)
+    stretches = fan_out(dealt, "conv_id", "group").groupBy("conv_id", "group").agg(*_gathered())
     return _end_to_end(materialize(_map_rows(stretches, each_alone, f"{formatter.columns}, group long")))
 
 
