@@ -30,6 +30,10 @@ GNU = (
     " License as published by the Free Software Foundation, either version {} of the License, or (at your option) any"
     " later version."
 )
+DOCUMENTATION = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+    " Documentation License, Version 1.3 or any later version published by the Free Software Foundation."
+)
 
 
 def commented(sentences, marker):
@@ -47,6 +51,13 @@ CASES = {
     GNU.format("General", 2): (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("Lesser General", 2.1): (["LGPL-2.1-or-later"], "copyleft"),
     "SPDX-License-Identifier: AGPL-3.0-or-later": (["AGPL-3.0-or-later"], "copyleft"),
+    GNU.format("General", 1): (["GPL-1.0-or-later"], "copyleft"),
+    GNU.format("Library General", 2): (["LGPL-2.0-or-later"], "copyleft"),
+    DOCUMENTATION: (["GFDL-1.3-or-later"], "copyleft"),
+    "The contents of this file are subject to the Mozilla Public License\nVersion 1.1.": (["MPL-1.1"], "copyleft"),
+    "SPDX-License-Identifier: Artistic-2.0": (["Artistic-2.0"], "copyleft"),
+    "This data is made available under the Open Database License (ODbL) v1.0.": (["ODbL-1.0"], "copyleft"),
+    "Photo licensed under CC BY-NC-ND 2.5.": (["CC-BY-NC-ND-2.5"], "restricted"),
     "Licenced under GPLv3": (["GPL-3.0"], "copyleft"),
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Available under a Creative Commons Attribution-ShareAlike 4.0 licence.": (["CC-BY-SA-4.0"], "copyleft"),

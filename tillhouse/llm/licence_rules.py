@@ -36,8 +36,8 @@ class Rule:
 
 
 _GRANT = (
-    "(?:(?:licensed|released|distributed|published|provided|available|modify it) under|spdx license identifier|license)"
-    "(?: the terms of)?(?: the| an?)?"
+    "(?:(?:licensed|released|distributed|published|provided|available|modify it|modify this document) under"
+    "|spdx license identifier|license)(?: the terms of)?(?: the| an?)?"
 )
 _BY_THE_FOUNDATION = "(?: as published by the free software foundation)?(?: either)?"
 
@@ -58,9 +58,20 @@ _COMMONS_KINDS = {
 }
 # The GNU licences, with their names and versions.
 _GNU_FAMILIES = {
-    "GPL": ("(?:general public license|gpl)", ("2.0", "3.0")),
-    "LGPL": ("(?:(?:lesser|library) general public license|lgpl)", ("2.1", "3.0")),
+    "GPL": ("(?:general public license|gpl)", ("1.0", "2.0", "3.0")),
+    "LGPL": ("(?:(?:lesser|library) general public license|lgpl)", ("2.0", "2.1", "3.0")),
     "AGPL": ("(?:affero general public license|agpl)", ("3.0",)),
+    "GFDL": ("(?:free documentation license|g?fdl)", ("1.1", "1.2", "1.3")),
+}
+# Other licences that come in versions, with their kinds and names.
+_OTHER_FAMILIES = {
+    "Apache": (PERMISSIVE, "apache(?: software)?(?: license)?", ("1.1", "2.0")),
+    "Artistic": (COPYLEFT, "artistic(?: license)?", ("1.0", "2.0")),
+    "CDDL": (COPYLEFT, "(?:common development and distribution license|cddl)", ("1.0", "1.1")),
+    "EPL": (COPYLEFT, "(?:eclipse public license|epl)", ("1.0", "2.0")),
+    "EUPL": (COPYLEFT, "(?:european union public license|eupl)", ("1.1", "1.2")),
+    "MPL": (COPYLEFT, "(?:mozilla public license|mpl)", ("1.1", "2.0")),
+    "ODbL": (COPYLEFT, "(?:open database license(?: odbl)?|odbl)", ("1.0",)),
 }
 
 
@@ -74,13 +85,15 @@ _NAMES = {
     "ISC": (PERMISSIVE, "isc"),
     "Zlib": (PERMISSIVE, "zlib"),
     "Unlicense": (PERMISSIVE, "unlicense"),
-    "Apache-2.0": (PERMISSIVE, "apache(?: software)?(?: license)? 2"),
     "BSD-2-Clause": (PERMISSIVE, "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     "BSD-3-Clause": (PERMISSIVE, "(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)"),
     "BSL-1.0": (PERMISSIVE, "(?:boost software license|bsl) 1"),
     "CC0-1.0": (PERMISSIVE, "(?:cc0|creative commons (?:cc0|zero))"),
-    "MPL-2.0": (COPYLEFT, "(?:mozilla public license|mpl) 2"),
-    "EPL-2.0": (COPYLEFT, "(?:eclipse public license|epl) 2"),
+    **{
+        f"{family}-{version}": (kind, f"{name} {_number(version)}")
+        for family, (kind, name, versions) in _OTHER_FAMILIES.items()
+        for version in versions
+    },
     **{
         f"{family}-{version}": (COPYLEFT, f"(?:gnu )?{name}{_BY_THE_FOUNDATION} {_number(version)}")
         for family, (name, versions) in _GNU_FAMILIES.items()
@@ -92,7 +105,7 @@ _NAMES = {
             " ".join(["(?:cc|creative commons)", *map(_COMMONS_ELEMENTS.get, elements.split("-")), _number(version)]),
         )
         for elements, kind in _COMMONS_KINDS.items()
-        for version in ("3.0", "4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
     },
 }
 
@@ -114,6 +127,7 @@ SENTENCES = {
     "zlib-origin": "the origin of this software must not be misrepresented",
     "zlib-altered": "altered source versions must be plainly marked as such and must not be misrepresented",
     "mpl-subject": "this source code form is subject to the terms of the mozilla public license 2",
+    "mpl-contents": r"the contents of this file are subject to the mozilla public license 1\.1",
     "apache-title": "apache license 2 january 2004",
     "lgpl-title": "gnu lesser general public license 3 29 june 2007",
     "apache-compliance": "you may not use this file except in compliance with the license",
@@ -136,6 +150,7 @@ RULES = (
     Rule("ISC", PERMISSIVE, ("isc-permission", "as-is", "no-liability?")),
     Rule("Zlib", PERMISSIVE, ("zlib-permission", "zlib-origin", "zlib-altered")),
     Rule("MPL-2.0", COPYLEFT, ("mpl-subject",)),
+    Rule("MPL-1.1", COPYLEFT, ("mpl-contents",)),
     Rule("Apache-2.0", PERMISSIVE, ("apache-title",)),
     Rule("LGPL-3.0", COPYLEFT, ("lgpl-title",)),
     Rule("Unlicense", PERMISSIVE, ("unencumbered", "public-domain")),
