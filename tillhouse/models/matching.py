@@ -11,18 +11,19 @@ evidence:
 Similarity comes from the edit distance. The digits in a mailbox name must agree, since they are how namesakes tell
 their addresses apart. A match's score is the similarity of the names times the strength of the evidence.
 
-Only profiles that share a block are compared. Texts that are one slip apart meet on a shared deletion variant: what
-is left of each without one letter. A crowded block, such as the mailbox `info`, is refined by a further key.
+The result is that of comparing all pairs of profiles, but pairs that cannot match are never formed. Similar names meet
+on a shared deletion variant: what is left of each without a few letters. Their bearers are compared if the digits of
+their mailbox names agree or both are rare. A crowd of such namesakes is compared in tiles, by many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import email_address, fold
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.merge import greatest_per_key
-from tillhouse.operators.partitioning import pinned, spread
+from tillhouse.operators.partitioning import fan_out, pinned, spread
 from tillhouse.sources.scratch import materialize
 
 MIN_SCORE = 0.75
@@ -39,10 +40,10 @@ _NEARBY_NAMES = 10
 _NAMES_OF_GENERIC_MAILBOX = 10
 # A slip costs as much in a longer text as in one of this length.
 _FORGIVING_LENGTH = 20
-# Up to so many profiles of a block are all compared with one another.
-_SMALL_BLOCK = 16
-# A longer text has no more deletion variants than this, and each lacks a longer stretch.
-_VARIANTS = 256
+# So many letters of a deletion variant make its block. Fewer would bring more names together, and lose none.
+_BLOCK_LETTERS = 14
+# The profiles of a crowd are dealt into tiles of about this size. It divides the work and doesn't affect the result.
+_TILE = 128
 _TRAITS = ("words", "mailbox", "provider", "city", "by_chance", "is_generic")
 
 
@@ -54,7 +55,7 @@ def probable_duplicates(
     `person_id` is the smallest id among the `accounts` that are matched with it, directly or through others.
     """
     profiles = materialize(_with_rarity(materialize(_profiles(versions))))
-    scored = _scored(materialize(_candidates(profiles)), profiles, max_coincidence)
+    scored = _scored(_candidates(profiles, min_score, max_coincidence), max_coincidence)
     links = materialize(scored.where(F.col("score") >= min_score))
 
     roots = connected_components(links, "one", "other").withColumnRenamed("node", "customer_id")
@@ -123,57 +124,82 @@ def _outer_words(words: Column) -> Column:
     return F.when(F.size(words) > 2, F.array(words[0], F.element_at(words, -1))).otherwise(words)
 
 
-def _deletion_variants(text: Column) -> Column:
-    """A text, and what is left of it without each of its letters in turn."""
-    step = F.ceil(F.length(text) / _VARIANTS).cast("int")
-    places = F.sequence(F.lit(1), F.length(text) + step, step)
-    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, step))
+def _digits(mailbox: Column) -> Column:
+    return F.regexp_replace(mailbox, r"\D", "")
 
 
-def _blocks(profiles: DataFrame) -> DataFrame:
-    """Each profile once per `block`. The members of a block that `is_fine` agree in name and mailbox but for a slip."""
-    name, mailbox, city = F.col("name"), F.col("mailbox"), F.col("city")
+def _most_edits(length: int) -> int:
+    """By how many letters added, dropped or changed a name of this length can differ from a similar one."""
+    return sum(1 - edits / length >= _LEAST_NAME_SIMILARITY for edits in range(1, length + 1))
 
-    def blocks(kind: str, exact: Column, alternatives: Column, is_fine: bool) -> Column:
-        def block(alternative: Column) -> Column:
-            return F.struct(F.xxhash64(F.lit(kind), exact, alternative).alias("block"), F.lit(is_fine).alias("is_fine"))
 
-        return F.when(exact.isNotNull(), F.transform(F.array_distinct(alternatives), block))
+def _heads(words: Column) -> Column:
+    """For each spelling of a name, the `edits` that it allows and as much of its `text` as can end up in a block."""
+    edits_by_length = F.lit([_most_edits(length) for length in range(_FORGIVING_LENGTH + 1)])
 
-    whole = F.array(F.lit(""))
-    kinds = F.array(
-        blocks("mailbox", mailbox, whole, is_fine=False),
-        blocks("name", name, whole, is_fine=False),
-        blocks("city and name", city, _deletion_variants(name), is_fine=False),
-        blocks("mailbox and name", mailbox, _deletion_variants(name), is_fine=True),
-        blocks("name and mailbox", name, _deletion_variants(mailbox), is_fine=True),
-        blocks("both and a place", F.concat(name, F.lit("@"), mailbox), F.array("provider", city), is_fine=True),
-    )
-    words = F.col("words")
-    names = F.array_distinct(F.array(F.array_join(words, ""), _in_any_order(words), _in_any_order(_outer_words(words))))
-    named = spread(profiles).withColumn("name", F.explode(names))
-    return named.select(F.struct("customer_id", "profile").alias("member"), F.inline(F.flatten(F.array_compact(kinds))))
+    def head(spelling: Column) -> Column:
+        edits = edits_by_length[F.least(F.length(spelling), F.lit(_FORGIVING_LENGTH))]
+        return F.struct(F.left(spelling, edits + _BLOCK_LETTERS).alias("text"), edits.alias("edits"))
+
+    spellings = F.array(F.array_join(words, ""), _in_any_order(words), _in_any_order(_outer_words(words)))
+    return F.array_distinct(F.transform(spellings, head))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs of profiles, `one` and `other`, of different accounts. Their number is linear in the profiles.
+def _blocks(heads: DataFrame) -> DataFrame:
+    """Each `head` with every `block` that it lies in. The heads of similar names share at least one.
 
-    The members of a crowded block meet in its fine blocks. If one of those is crowded too, each meets the first.
+    Dropping the letters in which two names differ leaves the same text of both. A swap leaves the same letters.
     """
-    blocks, account = materialize(_blocks(profiles)), F.col("member.customer_id")
-    sizes = blocks.groupBy("block").agg(
-        F.count("*").alias("size"), F.min(account).alias("first"), F.max(account).alias("last")
+    text, variants = F.col("text"), fan_out(heads, "head").withColumn("place", F.lit(1))
+    # Dropping the letter here leaves the block as it is.
+    beyond = F.least(F.length(text), F.lit(_BLOCK_LETTERS)) + 1
+    for dropped in range(_most_edits(_FORGIVING_LENGTH)):
+        start = F.when(F.col("edits") > dropped, F.least("place", beyond)).otherwise(beyond)
+        variants = variants.withColumn("place", F.explode(F.sequence(start, beyond)))
+        variants = variants.withColumn("text", F.overlay(text, F.lit(""), "place", 1))
+    letters = heads.select("head", F.xxhash64(F.sort_array(F.split(text, ""))))
+    return variants.select("head", F.xxhash64(F.left(text, F.lit(_BLOCK_LETTERS))).alias("block")).union(letters)
+
+
+def _close_heads(heads: DataFrame) -> DataFrame:
+    """Each `head` with itself, and with every greater one that shares a block, as `partner`."""
+    sized = _blocks(heads).withColumn("size", F.count("*").over(Window.partitionBy("block")))
+    shared = materialize(sized.where("size > 1").select("block", "head").distinct())
+    pairs = shared.join(shared.toDF("block", "partner"), "block").where("head < partner")
+    return pairs.select("head", "partner").distinct().union(heads.select("head", "head"))
+
+
+def _candidates(profiles: DataFrame, min_score: float, max_coincidence: float) -> DataFrame:
+    """Every pair of profiles, `a` and `b`, that could reach the score, at least once."""
+    rarity = F.when(F.col("by_chance") < max_coincidence, "rare")
+    # Profiles that share no clue score nothing.
+    clues = F.array_compact(F.array(_digits(F.col("mailbox")), rarity)) if min_score > 0 else F.array(F.lit(""))
+    member = F.struct("profile", "customer_id", *_TRAITS).alias("member")
+    members = materialize(
+        spread(profiles)
+        .withColumn("clue", F.explode(clues))
+        .select(member, "clue", F.inline(_heads(F.col("words"))))
+        .withColumn("head", F.xxhash64("text", "edits"))
     )
-    shared = materialize(blocks.join(materialize(sizes.where("first != last")), "block"))
-    small, crowded = shared.where(f"size <= {_SMALL_BLOCK}"), shared.where(f"size > {_SMALL_BLOCK} AND is_fine")
-    partners = small.select("block", "member").union(crowded.groupBy("block").agg(F.min("member")))
-    return (
-        small.union(crowded)
-        .join(partners.toDF("block", "partner"), "block")
-        .where(F.col("partner.customer_id") < account)
-        .select(F.col("partner.profile").alias("one"), F.col("member.profile").alias("other"))
-        .distinct()
+    close = materialize(_close_heads(materialize(members.select("head", "text", "edits").distinct())))
+    visitors = members.join(close, "head").select(
+        F.xxhash64("partner", "clue").alias("crowd"), F.col("member").alias("a"), F.expr("head = partner AS is_home")
     )
+    hosts = members.select(F.xxhash64("head", "clue").alias("crowd"), F.col("member").alias("b"))
+    pairs = _in_tiles(visitors, hosts).where("NOT is_home OR a.profile < b.profile")
+    return pairs.where("a.customer_id != b.customer_id").select("a", "b")
+
+
+def _in_tiles(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join on `crowd`. Each host `b` lies in one tile of its crowd, and each visitor goes to all of them."""
+    sizes = materialize(hosts.groupBy("crowd").agg(F.ceil(F.count("*") / _TILE).alias("tiles")))
+
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        sized = lookup(rows, sizes, ["crowd"], "inner")
+        return fan_out(sized.select(*rows.columns, tile.alias("tile")), "crowd", "tile")
+
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), F.pmod(F.xxhash64("b.profile"), "tiles")
+    return dealt(visitors, every_tile).join(dealt(hosts, own_tile), ["crowd", "tile"])
 
 
 def _similarity(one: Column, other: Column) -> Column:
@@ -194,14 +220,10 @@ def _name_similarity(one: Column, other: Column) -> Column:
     )
 
 
-def _scored(candidates: DataFrame, profiles: DataFrame, max_coincidence: float) -> DataFrame:
+def _scored(pairs: DataFrame, max_coincidence: float) -> DataFrame:
     """The accounts `one` and `other` of each pair with similar names, their best `evidence` and its `score`."""
-    pairs = candidates
-    for side, alias in (("one", "a"), ("other", "b")):
-        about = profiles.select("profile", F.struct("customer_id", *_TRAITS)).toDF(side, alias)
-        pairs = pairs.join(about, side)
     a, b = F.col("a"), F.col("b")
-    same_digits = F.regexp_replace(a["mailbox"], r"\D", "") == F.regexp_replace(b["mailbox"], r"\D", "")
+    same_digits = _digits(a["mailbox"]) == _digits(b["mailbox"])
     similarities = F.struct(
         _name_similarity(a["words"], b["words"]).alias("name"),
         F.when(same_digits, _similarity(a["mailbox"], b["mailbox"])).otherwise(0.0).alias("mailbox"),
