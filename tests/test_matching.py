@@ -96,6 +96,20 @@ def test_a_slip_in_both_name_and_mailbox_is_found_among_many_namesakes(spark):
     assert persons_of(spark, [*accounts, (78, "Jon Smith", "jon.smith77@example.com", "Leeds")]) == {77: 77, 78: 77}
 
 
+def test_two_users_of_a_crowded_mailbox_name_match_though_neither_matches_the_first(spark):
+    rng = random.Random(3)
+    accounts = [(key, "John Smith", f"johnsmith@{word(rng)}.test", word(rng)) for key in range(15)]
+    accounts += [(20, "John Smith", "johnsmith@example.com", "Leeds")]
+    accounts += [(21, "Jon Smith", "johnsmith@example.com", "York")]
+    assert persons_of(spark, accounts) == {20: 20, 21: 20}
+
+
+def test_accounts_with_one_profile_each_get_their_best_score_and_all_evidence(spark):
+    accounts = [(key, "John Smith", "johnsmith@example.com", "Leeds") for key in range(1, 40)]
+    accounts += [(1, "John Smith", "johnsmith@mail.test", "Leeds"), (0, "Jon Smith", "johnsmith@example.com", "York")]
+    assert persons_of(spark, accounts) == dict.fromkeys(range(40), 0)
+
+
 @pytest.mark.parametrize(("min_score", "max_coincidence"), [(0.75, 0.01), (0.6, 0.5), (0, 0.01)])
 def test_slips_in_every_field_of_short_and_long_names(spark, monkeypatch, min_score, max_coincidence):
     monkeypatch.setattr(matching, "_TILE", 4, raising=False)

@@ -13,7 +13,8 @@ their addresses apart. A match's score is the similarity of the names times the
 
 The result is that of comparing all pairs of profiles, but pairs that cannot match are never formed. Similar names meet
 on a shared deletion variant: what is left of each without a few letters. Their bearers are compared if the digits of
-their mailbox names agree or both are rare. A crowd of such namesakes is compared in tiles, by many tasks.
+their mailbox names agree or both are rare. A crowd of such namesakes is compared in tiles, by many tasks. A profile
+that many accounts share is compared once for all of them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +45,8 @@ _FORGIVING_LENGTH = 20
 _BLOCK_LETTERS = 14
 # The profiles of a crowd are dealt into tiles of about this size. It divides the work and doesn't affect the result.
 _TILE = 128
-_TRAITS = ("words", "mailbox", "provider", "city", "by_chance", "is_generic")
+_FIELDS = ("words", "mailbox", "provider", "city")
+_TRAITS = (*_FIELDS, "by_chance", "is_generic")
 
 
 def probable_duplicates(
@@ -54,9 +56,10 @@ def probable_duplicates(
 
     `person_id` is the smallest id among the `accounts` that are matched with it, directly or through others.
     """
-    profiles = materialize(_with_rarity(materialize(_profiles(versions))))
+    owned = materialize(_with_rarity(materialize(_profiles(versions))))
+    profiles = materialize(_distinct(owned))
     scored = _scored(_candidates(profiles, min_score, max_coincidence), max_coincidence)
-    links = materialize(scored.where(F.col("score") >= min_score))
+    links = materialize(_links(materialize(scored.where(F.col("score") >= min_score).distinct()), owned, profiles))
 
     roots = connected_components(links, "one", "other").withColumnRenamed("node", "customer_id")
     evidence = F.array_join(F.sort_array(F.collect_set("evidence")), ", ")
@@ -78,7 +81,7 @@ def probable_duplicates(
 
 
 def _profiles(versions: DataFrame) -> DataFrame:
-    """Each distinct normalised name, address and city that an account has had, numbered as `profile`."""
+    """Each distinct normalised name, address and city that an account has had."""
     words = F.regexp_extract_all(F.regexp_replace(fold(F.col("name")), "['’]", ""), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     local_part = F.substring_index(F.substring_index("address", "@", 1), "+", 1)
     return (
@@ -93,7 +96,6 @@ def _profiles(versions: DataFrame) -> DataFrame:
             F.nullif(fold(F.trim("city")), F.lit("")).alias("city"),
         )
         .distinct()
-        .withColumn("profile", F.monotonically_increasing_id())
     )
 
 
@@ -116,6 +118,12 @@ def _with_rarity(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _distinct(owned: DataFrame) -> DataFrame:
+    """Each profile once, numbered as `profile`, with the `first` and the `last` of the accounts that have had it."""
+    accounts = F.min("customer_id").alias("first"), F.max("customer_id").alias("last")
+    return owned.groupBy(*_TRAITS).agg(*accounts).withColumn("profile", F.monotonically_increasing_id())
+
+
 def _in_any_order(words: Column) -> Column:
     return F.array_join(F.sort_array(words), "")
 
@@ -170,11 +178,11 @@ def _close_heads(heads: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame, min_score: float, max_coincidence: float) -> DataFrame:
-    """Every pair of profiles, `a` and `b`, that could reach the score, at least once."""
+    """Every pair of profiles, `a` and `b`, that could reach the score, at least once. A shared one meets itself."""
     rarity = F.when(F.col("by_chance") < max_coincidence, "rare")
     # Profiles that share no clue score nothing.
     clues = F.array_compact(F.array(_digits(F.col("mailbox")), rarity)) if min_score > 0 else F.array(F.lit(""))
-    member = F.struct("profile", "customer_id", *_TRAITS).alias("member")
+    member = F.struct(*profiles.columns).alias("member")
     members = materialize(
         spread(profiles)
         .withColumn("clue", F.explode(clues))
@@ -186,8 +194,8 @@ def _candidates(profiles: DataFrame, min_score: float, max_coincidence: float) -
         F.xxhash64("partner", "clue").alias("crowd"), F.col("member").alias("a"), F.expr("head = partner AS is_home")
     )
     hosts = members.select(F.xxhash64("head", "clue").alias("crowd"), F.col("member").alias("b"))
-    pairs = _in_tiles(visitors, hosts).where("NOT is_home OR a.profile < b.profile")
-    return pairs.where("a.customer_id != b.customer_id").select("a", "b")
+    pairs = _in_tiles(visitors, hosts).where("NOT is_home OR a.profile <= b.profile")
+    return pairs.where("a.first != b.last OR a.last != b.first").select("a", "b")
 
 
 def _in_tiles(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -221,7 +229,7 @@ def _name_similarity(one: Column, other: Column) -> Column:
 
 
 def _scored(pairs: DataFrame, max_coincidence: float) -> DataFrame:
-    """The accounts `one` and `other` of each pair with similar names, their best `evidence` and its `score`."""
+    """The profiles `one` and `other` of each pair with similar names, their best `evidence` and its `score`."""
     a, b = F.col("a"), F.col("b")
     same_digits = _digits(a["mailbox"]) == _digits(b["mailbox"])
     similarities = F.struct(
@@ -243,5 +251,21 @@ def _scored(pairs: DataFrame, max_coincidence: float) -> DataFrame:
     return (
         pairs.select("a", "b", F.inline(F.array(similarities)))
         .where(name >= _LEAST_NAME_SIMILARITY)
-        .select(a["customer_id"].alias("one"), b["customer_id"].alias("other"), F.inline(F.array(F.greatest(*options))))
+        .select(a["profile"].alias("one"), b["profile"].alias("other"), F.inline(F.array(F.greatest(*options))))
+    )
+
+
+def _links(matches: DataFrame, owned: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The accounts `one` and `other` that matching profiles link, with the `evidence` and its `score`.
+
+    Every account of one profile matches every account of the other alike. So a link to the first of those, or to the
+    last if that is the account itself, gives the same persons, scores and evidence as links to all.
+    """
+    sides = matches.union(matches.select("other", "one", "score", "evidence"))
+    partners = lookup(sides, profiles.select(F.col("profile").alias("other"), "first", "last"), ["other"], "inner")
+    owners = lookup(owned, profiles.select(*_FIELDS, F.col("profile").alias("one")), _FIELDS, "inner", null_safe=True)
+    return (
+        owners.join(partners, "one")
+        .selectExpr("customer_id AS one", "if(first = customer_id, last, first) AS other", "score", "evidence")
+        .where("one != other")
     )
