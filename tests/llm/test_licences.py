@@ -82,6 +82,18 @@ def test_notices(scanned, text):
     assert scanned[text] == CASES[text]
 
 
+def test_a_licence_covers_any_number_of_holders(spark):
+    expected = {}
+    for count in (20, 21, 5_000):
+        holders = [HOLDER] * count
+        expected[" ".join([*holders, *BSD])] = (["BSD-3-Clause"], "permissive")
+        expected[" ".join([*holders, *MIT])] = (["MIT"], "permissive")
+        expected[" ".join([*MIT, *holders])] = (["LicenseRef-All-Rights-Reserved", "MIT"], "restricted")
+    rows = scan_licences(plain.documents(spark, expected)).collect()
+    found = {row["text"]: (row["licences"], row["licence_kind"]) for row in rows}
+    assert [found[text] for text in expected] == list(expected.values())
+
+
 def test_rules_name_only_known_sentences_and_those_hold_a_cue():
     assert {name.rstrip("?") for rule in RULES for name in rule.sentences} <= set(SENTENCES)
     assert all(any(cue in pattern for cue in CUES) for pattern in SENTENCES.values())

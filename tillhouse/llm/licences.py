@@ -64,11 +64,12 @@ def licence_sentences(text: Column, known: Mapping[str, str] = SENTENCES, cues:
     return let(F.lower(text), identified)
 
 
-def _pattern(rule: Rule) -> str:
-    def run(names: Sequence[str]) -> str:
-        return "".join(f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}" for name in names)
+def _run(names: Sequence[str]) -> str:
+    return "".join(f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}" for name in names)
+
 
-    return f"(?:{run(PREAMBLE)}){{0,20}}{run(rule.sentences)}"
+def _pattern(rule: Rule) -> str:
+    return f"(?:{_run(PREAMBLE)})?{_run(rule.sentences)}"
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
@@ -82,7 +83,9 @@ def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
         return F.when(F.regexp_like(state["left"], patterns[number]), matched).otherwise(state)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    start = F.struct(sequence.alias("left"), nothing.alias("found"))
+    # The preambles of any number of holders in a row count as one.
+    collapsed = F.regexp_replace(sequence, f"({_run(PREAMBLE)})++", "$1")
+    start = F.struct(collapsed.alias("left"), nothing.alias("found"))
     found = F.aggregate(F.sequence(F.lit(0), F.lit(len(rules) - 1)), start, apply)["found"]
     return F.when(F.size(identifiers) > 0, found).otherwise(nothing)
 
