@@ -150,6 +150,14 @@ def test_each_buyer_gets_only_items_that_others_bought(spark):
         assert len({row.item_name for row in picks} & candidates) == len(picks)
 
 
+def test_purchases_in_a_row_are_neighbours_even_in_a_very_large_account(spark):
+    lines = [fact(n, 1, f"item {n}", ordered=CUTOFF - timedelta(minutes=n + 1)) for n in range(10_001)]
+    lines.append(fact(-1, 2, "item 5000", ordered=CUTOFF - timedelta(days=1)))
+    found = recommendations.recommend(frame(spark, schemas.FACT_ORDERS, lines), CUTOFF, 24).rows
+    expected = [(2, f"item {n}") for n in range(4988, 5013) if n != 5000]
+    assert bag(found.select("customer_id", "item_name")) == bag(expected)
+
+
 def test_nothing_from_the_cutoff_on_influences_a_model(spark, tmp_path_factory):
     facts = awkward_tables(5)["fact_orders"]
     past = [row for row in facts if row[6] and row[6] < CUTOFF]

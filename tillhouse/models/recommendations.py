@@ -19,8 +19,6 @@ from tillhouse.sources.scratch import materialize
 # A purchase is evidence for so many of its buyer's next ones, and the other way round.
 _COMPANIONS = 12
 _NEIGHBOURS = 30
-# A larger account is dealt at random into several histories, so that no task has to sort it all.
-_ITEMS_PER_HISTORY = 10_000
 
 
 def recommend(facts: DataFrame, cutoff: datetime, count: int) -> Evaluated:
@@ -53,8 +51,8 @@ def recommend(facts: DataFrame, cutoff: datetime, count: int) -> Evaluated:
 
 def _neighbours(bought: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each `item` with its closest `neighbour` items and their `closeness`. Those who buy everything count little."""
-    history = F.pmod(F.hash("item"), F.ceil(F.col("owned") / _ITEMS_PER_HISTORY))
-    following = Window.partitionBy("customer_id", history).orderBy("first_date", "item").rowsBetween(1, _COMPANIONS)
+    # A history holds each item once, so even the largest account sorts no more rows than the catalogue has.
+    following = Window.partitionBy("customer_id").orderBy("first_date", "item").rowsBetween(1, _COMPANIONS)
     both_ways = F.expr("inline(array((item, neighbour), (neighbour AS item, item AS neighbour)))")
     # Whole numbers add up alike in any order, which keeps ties, and so the result, the same from run to run.
     evidence = F.ceil(1e6 / F.sqrt("owned")).alias("evidence")
