@@ -3,6 +3,7 @@
 import gzip
 import io
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -96,6 +97,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return output.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """How many rows went through each shuffle when these were collected, to three digits."""
+    return [float(size) for size in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(rows, "formatted"))]
+
+
 def database_of(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which each table of a folder is a view."""
     connection = duckdb.connect()

@@ -1,24 +1,34 @@
 """Recommend items that a buyer hasn't bought, from the items that others bought around the same ones.
 
 Each item learns its closest neighbours from everyone's purchases. A buyer's candidates are the neighbours of what they
-own, and enough of the most popular items to fill the list. All of it is joins and aggregates whose size is a fixed
-multiple of the purchases, however large the catalogue or a single account is.
+own, and enough of the most popular items to fill the list. Purchases times neighbours are too many rows to shuffle, so
+buyers are scored in blocks, each of which is sent the neighbours of its own items and returns only its buyers' best.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import at
 from tillhouse.models.common import Evaluated
-from tillhouse.operators.joins import complete, lookup
+from tillhouse.operators.joins import complete
 from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.partitioning import hot_groups, portioned
+from tillhouse.session import ship_with_jobs
 from tillhouse.sources.scratch import materialize
 
+ship_with_jobs(__name__)
+
 # A purchase is evidence for so many of its buyer's next ones, and the other way round.
 _COMPANIONS = 12
 _NEIGHBOURS = 30
+# About so many purchases are scored in memory at a time. This divides the work and never changes a result.
+_BLOCK_PURCHASES = 25_000
 
 
 def recommend(facts: DataFrame, cutoff: datetime, count: int) -> Evaluated:
@@ -33,38 +43,41 @@ def recommend(facts: DataFrame, cutoff: datetime, count: int) -> Evaluated:
     popularity = firsts.where(is_earlier).groupBy("item_name").count()
     catalogue = materialize(number_rows(popularity, [F.desc("count"), "item_name"], "item").drop("count"))
     coded = materialize(firsts.join(catalogue, "item_name").drop("item_name"))
-    candidates = materialize(_candidates(coded.where(is_earlier), count))
-
-    def best(method: str, *order: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*order)).alias("place")
-        ranked = candidates.select("customer_id", "item", place, F.lit(method).alias("method"))
-        return ranked.where(F.col("place") <= count)
 
-    picks = materialize(best("model", F.desc("score"), "item").union(best("popularity", "item")))
-    by_model = F.col("method") == "model"
+    of_buyer = Window.partitionBy("customer_id")
+    ranked = _candidates(coded.where(is_earlier), count).select(
+        "customer_id",
+        "item",
+        F.row_number().over(of_buyer.orderBy(F.desc("score"), "item")).alias("place"),
+        F.row_number().over(of_buyer.orderBy("item")).alias("place_by_popularity"),
+    )
+    by_model, by_popularity = F.col("place") <= count, F.col("place_by_popularity") <= count
+    picks = materialize(ranked.where(by_model | by_popularity))
     hits = picks.join(coded.where(~is_earlier), ["customer_id", "item"]).agg(
-        F.count_if(by_model).alias("hits"), F.count_if(~by_model).alias("hits_of_popularity")
+        F.count_if(by_model).alias("hits"), F.count_if(by_popularity).alias("hits_of_popularity")
     )
     named = picks.where(by_model).join(catalogue, "item").select("customer_id", "place", "item_name")
     return Evaluated(named, hits.first().asDict())
 
 
-def _neighbours(bought: DataFrame, buyers: DataFrame) -> DataFrame:
+def _neighbours(bought: DataFrame) -> DataFrame:
     """Each `item` with its closest `neighbour` items and their `closeness`. Those who buy everything count little."""
     # A history holds each item once, so even the largest account sorts no more rows than the catalogue has.
-    following = Window.partitionBy("customer_id").orderBy("first_date", "item").rowsBetween(1, _COMPANIONS)
+    history = Window.partitionBy("customer_id").orderBy("first_date", "item")
+    owned = F.count("*").over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    companions = F.array(*(F.lead("item", step).over(history) for step in range(1, _COMPANIONS + 1)))
     both_ways = F.expr("inline(array((item, neighbour), (neighbour AS item, item AS neighbour)))")
     # Whole numbers add up alike in any order, which keeps ties, and so the result, the same from run to run.
-    evidence = F.ceil(1e6 / F.sqrt("owned")).alias("evidence")
+    evidence = F.ceil(1e6 / F.sqrt(owned)).alias("evidence")
     closest_first = Window.partitionBy("item").orderBy(F.desc("evidence"), "neighbour")
     share = F.col("evidence") / F.sum("evidence").over(Window.partitionBy("item"))
     return (
-        lookup(bought, buyers, ["customer_id"], "inner")
-        .select("item", evidence, F.collect_list("item").over(following).alias("companions"))
-        .select("item", "evidence", F.explode("companions").alias("neighbour"))
-        .select("evidence", both_ways)
-        .groupBy("item", "neighbour")
+        bought.select("item", evidence, companions.alias("companions"))
+        .select("item", "evidence", F.explode("companions").alias("companion"))
+        .where(F.col("companion").isNotNull())
+        .groupBy(F.least("item", "companion").alias("item"), F.greatest("item", "companion").alias("neighbour"))
         .agg(F.sum("evidence").alias("evidence"))
+        .select("evidence", both_ways)
         .withColumn("rank", F.row_number().over(closest_first))
         .where(F.col("rank") <= _NEIGHBOURS)
         .select("item", "neighbour", F.ceil(1e6 * share).alias("closeness"))
@@ -72,17 +85,61 @@ def _neighbours(bought: DataFrame, buyers: DataFrame) -> DataFrame:
 
 
 def _candidates(bought: DataFrame, count: int) -> DataFrame:
-    """Items that a buyer doesn't own, with the summed closeness to those they do as `score`."""
-    buyers = bought.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    near = bought.join(materialize(_neighbours(bought, buyers)), "item").select("customer_id", "neighbour", "closeness")
+    """Items that a buyer doesn't own, among them the `count` most popular and the `count` of the highest `score`."""
+    buyers = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    purchase_count = bought.count()
+    near = _near(bought, materialize(_neighbours(bought)), purchase_count, count)
     # Whatever a buyer owns, enough of these are left. Ranks beyond the catalogue come last and get no name.
     popular = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + count)), F.lit(0))
     owned = bought.select("customer_id", "item", F.lit(None).cast("long").alias("score"))
     return (
-        owned.union(near)
-        .union(popular)
+        portioned(owned.union(near).union(popular), 2 * (purchase_count + count * buyers.count()), "customer_id")
         .groupBy("customer_id", "item")
         .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
         .where(~F.col("is_owned"))
         .drop("is_owned")
     )
+
+
+def _near(bought: DataFrame, neighbours: DataFrame, purchase_count: int, count: int) -> DataFrame:
+    """Items with their summed closeness to a buyer's own as `score`: at least the `count` best that are new to them."""
+    is_large = hot_groups(bought, ["customer_id"], _BLOCK_PURCHASES)
+    if is_large is None:
+        return _near_in_blocks(bought, neighbours, purchase_count, count)
+    # An account that would swell its block is summed up by all tasks instead.
+    large = bought.where(is_large).join(neighbours, "item").groupBy("customer_id", "neighbour").sum("closeness")
+    return _near_in_blocks(bought.where(~is_large), neighbours, purchase_count, count).union(large)
+
+
+def _near_in_blocks(bought: DataFrame, neighbours: DataFrame, purchase_count: int, count: int) -> DataFrame:
+    """Deal whole buyers into blocks and score them there. A block gets an item's neighbours once, whoever owns it."""
+    block = F.pmod(F.xxhash64("customer_id"), F.lit(max(1, math.ceil(purchase_count / _BLOCK_PURCHASES))))
+    purchases = bought.select(block, "customer_id", "item").toDF("block", "customer_id", "owned")
+    lists = neighbours.groupBy("item").agg(F.collect_list(F.struct("neighbour", "closeness")).alias("neighbours"))
+    needed = bought.select(block.alias("block"), "item").distinct().join(lists, "item")
+    left, right = (portioned(rows, purchase_count, "block").groupBy("block") for rows in (purchases, needed))
+    return left.cogroup(right).applyInArrow(
+        lambda owned, near: _best_of_block(owned, near, count), "customer_id long, item long, score long"
+    )
+
+
+def _best_of_block(purchases: pa.Table, lists: pa.Table, count: int) -> pa.Table:
+    """Each buyer's `count` unowned items of the highest summed closeness, ties to the more popular."""
+    customer_ids, owner = np.unique(purchases["customer_id"].to_numpy(), return_inverse=True)
+    owned, lists = purchases["owned"].to_numpy(), lists.sort_by("item")
+    listed = np.repeat(lists["item"].to_numpy(), pc.list_value_length(lists["neighbours"]).to_numpy())
+    neighbour, closeness = (field.to_numpy() for field in pc.list_flatten(lists["neighbours"]).flatten())
+
+    ends = np.searchsorted(listed, owned, "right")
+    sizes = ends - np.searchsorted(listed, owned)
+    links = np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes)
+    # One number stands for a buyer and an item, and sorts like the two.
+    span = max(owned.max(initial=0), neighbour.max(initial=0)) + 1
+    pairs, pair_of_link = np.unique(np.repeat(owner * span, sizes) + neighbour[links], return_inverse=True)
+    is_new = ~np.isin(pairs, owner * span + owned, assume_unique=True)
+    score = np.bincount(pair_of_link, closeness[links]).astype(np.int64)[is_new]
+    buyer, item = np.divmod(pairs[is_new], span)
+
+    best_first = np.argsort(buyer * (score.max(initial=0) + 1) - score, kind="stable")
+    best = best_first[np.arange(len(buyer)) - np.searchsorted(buyer, np.arange(len(customer_ids)))[buyer] < count]
+    return pa.table({"customer_id": customer_ids[buyer[best]], "item": item[best], "score": score[best]})

@@ -1,5 +1,6 @@
 """Divide work evenly: find the keys that are too hot for one task, and give costly work enough tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ _MAX_HOT_GROUPS = 2_000
 # From this much per core on, Spark cuts a scan into enough tasks for all.
 _AMPLE_BYTES_PER_CORE = 4 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 256 * 1024
+# A task aggregates or sorts so many narrow rows in a few hundred MB.
+_ROWS_PER_TASK = 500_000
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
@@ -63,3 +66,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by keys into the full number of tasks, which aren't merged again for being small."""
     return rows.repartition(shuffle_tasks(rows), *keys)
+
+
+def portioned(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
+    """Partition about `size` rows by keys into tasks that don't grow with the input, and that keep all cores busy.
+
+    Aggregates and windows within the keys then need no further shuffle. Rows that fit one task stay where they are.
+    """
+    tasks = math.ceil(size / _ROWS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
