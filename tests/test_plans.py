@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of, settings
-from tillhouse.operators import ordered
+from tests.support import bag, plan_of, settings, shuffled_rows
+from tillhouse.operators import ordered, partitioning
 from tillhouse.operators.joins import lookup, narrow, split_lookup
 from tillhouse.operators.merge import unseen_rows
 from tillhouse.operators.partitioning import HOT_GROUP_SETTING, spread
 from tillhouse.plans import gold, records
 from tillhouse.queries import analytics, loading, refining
 from tillhouse.queries.extract import read
+from tillhouse.reports import sales
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,37 @@ def test_order_totals_scan_the_facts_once(spark, data_dir):
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
 
 
+def order_lines(spark, size, order_id):
+    return spark.range(0, size, 1, 4).selectExpr(
+        f"{order_id} AS order_id",
+        "nullif(id div 5 % 7, 0) AS customer_id",
+        "nullif(string(id div 2 % 11), '0') AS item_name",
+        "nullif(id % 4, 0) AS qty",
+        "nullif(id % 9, 0) / 100 AS total_item_cost",
+        "timestamp_seconds(nullif(id div 4 % 5, 0)) AS order_date",
+        "timestamp_seconds(id div 7 % 3) AS loaded_at",
+    )
+
+
+def test_order_totals_of_a_large_table_are_summed_in_portions_whatever_the_session_says(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        totals = sales.order_totals(order_lines(spark, 600_000, "id div 3"))
+        assert largest_share(totals) < 0.3
+        _, before_shuffle = plan_of(totals).split("Exchange")
+    assert "Aggregate" not in before_shuffle
+
+
+def test_portions_keep_their_size_and_their_totals_and_leave_out_a_hot_order(spark, monkeypatch):
+    facts = order_lines(spark, 6_000, "if(id < 3000, 7, nullif(id div 3, 1500))")
+    expected = bag(sales.order_totals(facts))
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 500)
+    with settings(spark, {HOT_GROUP_SETTING: "500"}):
+        totals = sales.order_totals(facts)
+    assert len(expected) == 1_000 and bag(totals) == expected
+    assert re.search(r"hashpartitioning\(order_id#\w+, 12\)", plan_of(totals))
+    assert max(shuffled_rows(totals)) <= 3_000
+
+
 def test_the_history_listing_isnt_sorted_a_second_time(spark, data_dir):
     assert "Exchange rangepartitioning" not in plan_of(analytics.customer_history(spark, data_dir))
 

@@ -10,6 +10,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.as_of import with_valid_version
 from tillhouse.operators.joins import complete, lookup
 from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.partitioning import hot_groups, portioned
 from tillhouse.operators.series import fill_days, trailing
 from tillhouse.plans.warehouse import CUSTOMERS
 from tillhouse.sources.scratch import materialize
@@ -27,23 +28,33 @@ def timeline(daily_mart: DataFrame) -> DataFrame:
 def order_totals(facts: DataFrame) -> DataFrame:
     """One row per order, flagging lines that disagree on customer or date and items that are listed twice.
 
-    Lines are summed up per order and item, and marked per order and load, in one scan. A second aggregate then has
-    only to count those rows, so even a hot order is shared among all tasks.
+    Most orders have few lines, so summing them up ahead of a shuffle would hold a task's whole scan in memory and
+    save little. A large table is dealt out by order first, except for hot orders, which all tasks share.
     """
-    per_item, per_load = ["order_id", "item_name"], ["order_id", "loaded_at"]
+    lines, size = complete(facts, ["order_id"]), facts.count()
+    is_hot = hot_groups(lines, ["order_id"])
+    if is_hot is None:
+        return _sum_orders(portioned(lines, size, "order_id"))
+    return _sum_orders(portioned(lines.where(~is_hot), size, "order_id")).union(_sum_orders(lines.where(is_hot)))
+
+
+def _sum_orders(facts: DataFrame) -> DataFrame:
+    """Sum lines up per order and item, and mark them per order and load. A second aggregate counts those rows."""
+    is_item = F.col("is_item")
+    item, load = F.when(is_item, F.col("item_name")), F.when(~is_item, F.col("loaded_at"))
     extremes = [(pick, name) for name in ("customer_id", "order_date") for pick in (F.min, F.max)]
+    # Unlike grouping sets, a generator keeps the lines' partitioning.
     groups = (
-        complete(facts, ["order_id"])
-        .groupingSets([per_item, per_load], "order_id", "item_name", "loaded_at")
+        facts.withColumn("is_item", F.explode(F.lit([True, False])))
+        .groupBy("order_id", "is_item", item.alias("item_name"), load.alias("loaded_at"))
         .agg(
-            (F.grouping("item_name") == 0).alias("is_item"),
             *(pick(name).alias(f"{pick.__name__}_{name}") for pick, name in extremes),
             F.count("*").alias("lines"),
             F.sum("qty").alias("units"),
             money_sum().alias("amount"),
         )
     )
-    lines, units, amount = (F.when(F.col("is_item"), F.col(name)) for name in ("lines", "units", "amount"))
+    lines, units, amount = (F.when(is_item, F.col(name)) for name in ("lines", "units", "amount"))
     return groups.groupBy("order_id").agg(
         F.min("min_customer_id").alias("customer_id"),
         F.min("min_order_date").alias("order_date"),
